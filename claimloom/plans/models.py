@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from claimloom.claims.basics import current_claims, with_code_status
 from claimloom.claims.patterns import valid_mentions
 from claimloom.functions.dates import days_between
-from claimloom.models import amounts, evaluation, procedures, segments, volume
+from claimloom.models import amounts, evaluation, linkage, procedures, segments, volume
 from claimloom.models import stays as stay_models
+from claimloom.operators.frames import stack
 from claimloom.reporting.dashboard import claims_over_time
 from claimloom.reporting.views import reporting_view
+from claimloom.rosters.enrollment import standardize_export
 from claimloom.sources.scratch import materialize
 from claimloom.sources.stored import OutputFolder
 from claimloom.sources.tables import Tables
@@ -22,6 +24,7 @@ from claimloom.stays.transfers import snf_claims, snf_transfers
 
 HELD_OUT_FROM = date(2024, 1, 1)
 FORECAST_FROM = date(2024, 6, 3)
+AGES_AS_OF = date(2024, 7, 1)
 
 
 def _save(output: OutputFolder, name: str, model: PipelineModel, quality: DataFrame) -> None:
@@ -116,3 +119,24 @@ def patient_segments(
     segmented = segments.with_segment(profiles, count, seed)
     OutputFolder(spark, output_dir).publish("segment_profiles", segments.segment_summaries(segmented))
     return segmented.select("patient_id", "mentions", "segment")
+
+
+def patient_record_linkage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ages_as_of: date = AGES_AS_OF
+) -> DataFrame:
+    """Give every record of both rosters and the warehouse a person id, and store the learned field weights."""
+    tables = Tables(spark, data_dir)
+    rosters = {
+        "patient_roster": tables["patient_roster"],
+        "enrollment_import": standardize_export(tables["enrollment_import"]),
+    }
+    records = materialize(stack(linkage.comparable_records(rows, name) for name, rows in rosters.items()))
+    persons, weights = linkage.link_records(records)
+    persons = materialize(persons)
+    index = stack([persons, linkage.link_warehouse(tables["patients"], persons, ages_as_of)]).select(
+        F.substring_index("record", ":", 1).alias("source"),
+        F.substring_index("record", ":", -1).cast("bigint").alias("record_id"),
+        "person_id",
+    )
+    outputs = {"person_index": index, "linkage_weights": weights}
+    return OutputFolder(spark, output_dir).publish_all(outputs)["person_index"]

@@ -64,16 +64,19 @@ class Views(NamedTuple):
         """The views over an input folder; ``names`` gives the table behind each view."""
         return cls.over({view: tables[name] for view, name in names.items()})
 
-    def check_keys(self) -> None:
-        """Raise an error unless every primary key is filled and unique."""
+    def key_report(self) -> DataFrame:
+        """Per view with rows: ``view_rows``, and the ``bad_keys`` among them that are null or repeat another."""
         keys = stack(
-            rows.select(F.lit(view).alias("view"), F.col(PRIMARY_KEYS[view]).alias("key"))
+            rows.select(F.lit(view).alias("view_name"), F.col(PRIMARY_KEYS[view]).alias("key"))
             for view, rows in self._asdict().items()
         )
-        bad_rows = keys.groupBy("view").agg((F.count("*") - F.count_distinct("key")).alias("rows"))
-        problems = [f"{view} has {rows} null or repeated keys" for view, rows in sorted(bad_rows.collect()) if rows]
-        if problems:
-            raise InputError("; ".join(problems))
+        bad_keys = F.count("*") - F.count_distinct("key")
+        return keys.groupBy("view_name").agg(F.count("*").alias("view_rows"), bad_keys.alias("bad_keys"))
+
+    def check_keys(self) -> None:
+        """Raise an error unless every primary key is filled and unique."""
+        if broken := sorted(self.key_report().where(F.col("bad_keys") > 0).collect()):
+            raise InputError("; ".join(f"{view} has {bad} null or repeated keys" for view, _, bad in broken))
 
     def publish(self) -> "Views":
         """Check the keys, let SQL name the views in place of any earlier ones, and read them by name."""
