@@ -1,6 +1,6 @@
 """Steps shared by the claim jobs: versions, dates and valid codes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import normalize_code, principal_code
@@ -11,9 +11,9 @@ from claimloom.operators.ranking import dedupe_by_key
 from claimloom.operators.skew import join_lookup
 
 
-def current_claims(claims: DataFrame, **summaries: Column) -> DataFrame:
+def current_claims(claims: DataFrame) -> DataFrame:
     """The latest version of each claim: corrections replace, repeats vanish."""
-    return dedupe_by_key(claims, ["claim_id"], "loaded_at", keep="last", **summaries)
+    return dedupe_by_key(claims, ["claim_id"], F.desc("loaded_at"))
 
 
 def with_principal_diagnosis(claims: DataFrame) -> DataFrame:
@@ -23,7 +23,9 @@ def with_principal_diagnosis(claims: DataFrame) -> DataFrame:
 def with_dates(claims: DataFrame, repair: bool = False) -> DataFrame:
     """Add ``service_date`` and ``received_date``. ``repair`` falls back on the untitled extra column."""
     service = repair_date("date_service", "column7") if repair else parse_date("date_service")
-    return claims.withColumns({"service_date": service, "received_date": parse_date("date_received")})
+    dates = F.struct(service.alias("service_date"), parse_date("date_received").alias("received_date"))
+    # A generator keeps Spark from copying the parsing into every later filter on these columns.
+    return claims.select("*", F.inline(F.array(dates)))
 
 
 def listed_codes(codes: DataFrame, column: str) -> DataFrame:

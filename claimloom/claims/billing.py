@@ -31,12 +31,13 @@ def lag_triangle(claims: DataFrame) -> DataFrame:
 def double_billed(claims: DataFrame, cpt: DataFrame) -> DataFrame:
     """Services (patient, valid procedure, day) that several current claims bill for."""
     return (
-        with_dates(current_claims(claims), repair=True)
-        .transform(keep_present, "patient_id", drop_empty=True)
+        keep_present(current_claims(claims), "patient_id", drop_empty=True)
         .transform(keep_listed, cpt, "procedure_code")
+        .transform(with_dates, repair=True)
+        .transform(keep_present, "service_date")
         .groupBy("patient_id", "procedure_code", "service_date")
         .agg(
-            F.count("service_date").alias("claim_count"),
+            F.count("*").alias("claim_count"),
             F.min("claim_id").alias("first_claim_id"),
             F.max("claim_id").alias("last_claim_id"),
         )

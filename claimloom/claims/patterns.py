@@ -2,7 +2,6 @@
 
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,34 +9,32 @@ from claimloom.claims.basics import current_claims, keep_listed
 from claimloom.functions.codes import CLAIM_SEPARATOR, claim_codes
 from claimloom.functions.numbers import ratio
 from claimloom.operators.frames import keep_present
+from claimloom.operators.itemsets import frequent_itemsets, split_tails
 from claimloom.operators.skew import join_lookup
-from claimloom.session import shuffle_width
 from claimloom.sources.scratch import materialize
 
 
-def valid_mentions(claims: DataFrame, icd: DataFrame) -> DataFrame:
-    """``claim_id``, ``patient_id`` and ``code`` for each distinct valid diagnosis of each current claim."""
-    codes = F.explode(F.array_distinct(claim_codes("diagnosis_codes"))).alias("code")
-    return keep_listed(current_claims(claims).select("claim_id", "patient_id", codes), icd, "code")
+def valid_mentions(rows: DataFrame, icd: DataFrame) -> DataFrame:
+    """One row per distinct valid ``code`` in each row's ``diagnosis_codes``."""
+    codes = F.explode(F.array_distinct(claim_codes("diagnosis_codes")))
+    return keep_listed(rows.withColumn("code", codes), icd, "code")
 
 
-def frequent_code_sets(
-    claims: DataFrame, icd: DataFrame, min_claims: int = 10, one_in: int = 2000
-) -> DataFrame:
-    """Sets of valid diagnoses billed together on ``min_claims`` claims and on one in ``one_in`` of them."""
+def frequent_code_sets(claims: DataFrame, icd: DataFrame, min_claims: int = 10, one_in: int = 2000) -> DataFrame:
+    """Sets of valid diagnoses billed together on ``min_claims`` current claims and on one in ``one_in``."""
+    texts = current_claims(claims).groupBy("diagnosis_codes").agg(F.count("*").alias("weight"))
     baskets = materialize(
-        valid_mentions(claims, icd).groupBy("claim_id").agg(F.collect_list("code").alias("items")).select("items")
+        valid_mentions(texts, icd)
+        .groupBy("diagnosis_codes", "weight")
+        .agg(F.sort_array(F.collect_list("code")).alias("items"))
+        .drop("diagnosis_codes")
     )
-    total = baskets.count()
-    needed = max(min_claims, ceil(total / one_in))
-    # Half a basket below the threshold keeps floating-point error from moving it.
-    support = min((needed - 0.5) / max(total, 1), 1.0)
-    model = FPGrowth(minSupport=support, numPartitions=shuffle_width(claims.sparkSession)).fit(baskets)
-    return model.freqItemsets.where(F.col("freq") >= needed).select(
-        F.array_join(F.sort_array("items"), CLAIM_SEPARATOR).alias("codes"),
-        F.array_size("items").alias("set_size"),
-        F.col("freq").alias("claim_count"),
-        ratio("freq", F.lit(total)).alias("support"),
+    total = baskets.agg(F.sum("weight")).first()[0] or 0
+    return frequent_itemsets(baskets, max(min_claims, ceil(total / one_in)), CLAIM_SEPARATOR).select(
+        F.col("itemset").alias("codes"),
+        F.col("size").alias("set_size"),
+        F.col("weight").alias("claim_count"),
+        ratio("weight", F.lit(total)).alias("support"),
     )
 
 
@@ -75,12 +72,11 @@ def code_pairs(diagnoses: DataFrame, codes: DataFrame, min_patients: int = 3) ->
 
 def _pair_counts(patients: DataFrame) -> DataFrame:
     """Counts each code with the codes after it. Equal tails merge, and a long record spreads over tasks."""
-    later = F.slice("codes", F.col("position") + 2, F.array_size("codes"))
     return (
-        patients.select("codes", F.posexplode("codes").alias("position", "code_a"))
-        .groupBy("code_a", later.alias("later"))
+        split_tails(patients.select(F.col("codes").alias("items")))
+        .groupBy("item", "items")
         .count()
-        .select("code_a", F.explode("later").alias("code_b"), "count")
+        .select(F.col("item").alias("code_a"), F.explode("items").alias("code_b"), "count")
         .groupBy("code_a", "code_b")
         .agg(F.sum("count").alias("patients"))
     )

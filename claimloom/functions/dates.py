@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.text import ColumnOrName, as_column
 
 # Year, day and month with nothing around them. The calendar has no year zero.
-_PAYER_DATE = r"\A(?!0000)([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z"
+_PAYER_DATE = r"\A(?!0000)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"
 
 
 def parse_date(text: ColumnOrName, pattern: str | None = None, strict: bool = False) -> Column:
@@ -20,7 +20,8 @@ def parse_date(text: ColumnOrName, pattern: str | None = None, strict: bool = Fa
     if pattern:
         day = F.try_to_date(text, pattern)
     else:
-        iso_text = F.regexp_replace(text, _PAYER_DATE, "$1-$3-$2")
+        year, month = F.substring(text, 1, 4), F.substring_index(text, "/", -1)
+        iso_text = F.concat_ws("-", year, month, F.substring_index(F.substring(text, 6, 2), "/", 1))
         day = F.when(text.rlike(_PAYER_DATE), iso_text.try_cast("date"))
     if not strict:
         return day

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.contact import email_key, phone_key
 from claimloom.functions.text import ColumnOrName, folded, full_name
-from claimloom.operators.frames import keep_present, stack
 from claimloom.operators.graphs import connected_components
-from claimloom.operators.similarity import similar_texts
 from claimloom.operators.skew import join_lookup
 from claimloom.reporting.spend import plausible_age
 from claimloom.sources.scratch import materialize
 
+SOURCES = ("patient_roster", "enrollment_import", "patients")
 CLASSES = ("same_person", "same_household", "unrelated")
 LEVELS = ("equal", "near", "different")
 
@@ -34,7 +33,6 @@ STARTING_AGREEMENT = {
     "email": (0.9, 0.2, 0.1),
     "address": (0.9, 0.9, 0.01),
 }
-NAME_EDITS = 2
 
 # Values that front desks enter when they do not know the real one.
 _PLACEHOLDERS = ("", "1900-01-01", "0000000000")
@@ -46,6 +44,21 @@ def _known(value: Column) -> Column:
     return F.when(~value.isin(*_PLACEHOLDERS), value)
 
 
+def record_number(source: str, record_id: str) -> Column:
+    """One number that tells both a record's source and its id there."""
+    return (F.col(record_id) * len(SOURCES) + SOURCES.index(source)).alias("record")
+
+
+def person_index(linked: DataFrame) -> DataFrame:
+    """Linked records as ``source``, ``record_id`` and ``person_id``."""
+    source_no = F.pmod("record", F.lit(len(SOURCES)))
+    return linked.select(
+        F.get(F.lit(list(SOURCES)), source_no.cast("int")).alias("source"),
+        F.call_function("div", F.col("record") - source_no, F.lit(len(SOURCES))).alias("record_id"),
+        "person_id",
+    )
+
+
 def comparable_records(rows: DataFrame, source: str) -> DataFrame:
     """A roster's rows as a ``record`` id and the compared fields, tidied and null where unknown."""
     fields = {
@@ -58,30 +71,23 @@ def comparable_records(rows: DataFrame, source: str) -> DataFrame:
         "email": email_key("email"),
         "address": F.concat(F.substring("zip", 1, 5), F.lit(" "), _known(folded("address_line1"))),
     }
-    record = F.concat_ws(":", F.lit(source), "row_id").alias("record")
-    return rows.select(record, *(_known(value).alias(name) for name, value in fields.items()))
+    return rows.select(record_number(source, "row_id"), *(_known(value).alias(name) for name, value in fields.items()))
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of records worth comparing; their number grows with the records, not their square.
+    """Pairs (``a``, ``b``) of records worth comparing; there are at most twelve for each record.
 
-    Among the records that share an identifier, each is paired with the first one, and with the first of
-    its own name; the first records of nearly equal names are paired with each other. Transitive closure
-    later joins what these spokes leave apart.
+    Records that share an identifier form a block, and so do those of them whose first names sound alike.
+    Each is paired with the first record of its block only; transitive closure later joins the rest.
     """
     identifiers = F.array("mrn", "home_phone", "cell_phone", "email", "address", F.concat("born", "last_name"))
-    named = records.select("record", F.concat_ws(" ", "first_name", "last_name").alias("name"), F.explode(identifiers).alias("key"))
-    entries = keep_present(named, "key")
-    firsts = materialize(entries.groupBy("key", "name").agg(F.min("record").alias("a")))
-    same_name = join_lookup(entries, firsts, ["key", "name"]).withColumnRenamed("record", "b")
-    same_key = join_lookup(firsts, firsts.groupBy("key").agg(F.min("a").alias("b")), ["key"])
-    near_name = (
-        similar_texts(firsts, ["key"], "name", NAME_EDITS)
-        .join(firsts.toDF("key", "text_a", "a"), ["key", "text_a"])
-        .join(firsts.toDF("key", "text_b", "b"), ["key", "text_b"])
+    blocks = F.array(F.xxhash64("identifier"), F.xxhash64("identifier", F.soundex("first_name")))
+    members = records.withColumn("identifier", F.explode(F.array_compact(identifiers))).select(
+        F.explode(blocks).alias("block"), F.col("record").alias("b")
     )
-    pairs = stack(found.select("a", "b") for found in (same_name, same_key, near_name))
-    return pairs.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
+    firsts = members.groupBy("block").agg(F.min("b").alias("a"), F.max("b").alias("last"))
+    shared = firsts.where(F.col("a") < F.col("last")).drop("last")
+    return join_lookup(members, shared, ["block"], "inner").where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
 
 def _level(field: str) -> Column:
@@ -93,9 +99,9 @@ def _level(field: str) -> Column:
 
 def with_pattern(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``pattern``, the array of each field's level of agreement."""
-    for end in "ab":
-        fields = records.select(F.col("record").alias(end), F.struct(*STARTING_AGREEMENT).alias(f"fields_{end}"))
-        pairs = join_lookup(pairs, fields, [end], "inner")
+    fields = records.select("record", F.struct(*STARTING_AGREEMENT))
+    # Only the first record of a block can be in many pairs.
+    pairs = join_lookup(pairs, fields.toDF("a", "fields_a"), ["a"], "inner").join(fields.toDF("b", "fields_b"), "b")
     return pairs.select("a", "b", F.array(*map(_level, STARTING_AGREEMENT)).alias("pattern"))
 
 
@@ -136,7 +142,7 @@ def same_person_chance(shares: np.ndarray, chances: np.ndarray) -> Column:
 
 def link_records(records: DataFrame, min_chance: float = 0.9) -> tuple[DataFrame, DataFrame]:
     """The records with a ``person_id``, and the learned chance of each field's levels in each class."""
-    compared = materialize(with_pattern(candidate_pairs(records), records))
+    compared = materialize(with_pattern(materialize(candidate_pairs(records)), records))
     shares, chances = fit_mixture(compared)
     links = compared.where(same_person_chance(shares, chances) >= min_chance)
     persons = records.join(connected_components(links).toDF("record", "person_id"), "record", "left")
@@ -169,7 +175,7 @@ def link_warehouse(patients: DataFrame, persons: DataFrame, ages_as_of: date) ->
     by_age = near_ages.groupBy("name", "age").agg(sole.alias("by_age"))
 
     rows = patients.select(
-        F.concat_ws(":", F.lit("patients"), "patient_id").alias("record"),
+        record_number("patients", "patient_id"),
         _given_name_first("patient_name").alias("name"),
         plausible_age().alias("age"),
     )

@@ -21,7 +21,7 @@ from claimloom.stays.transfers import RANGE_KEY, stay_ranges
 
 RECENT_DAYS = 180
 
-_ADMISSION_FEATURES = ("category", "recent_admissions", "all_admissions", "hospital_days", "from_hospital")
+_ADMISSION_FEATURES = ("category", "recent_admissions", "hospital_days", "from_hospital")
 _DISCHARGE_FEATURES = (*_ADMISSION_FEATURES, "snf_days")
 _HASHED_FEATURES = 1 << 13
 _HOSPITAL_LINK_DAYS = 30
@@ -41,7 +41,6 @@ def with_stay_features(snf_stays: DataFrame, stays: DataFrame) -> DataFrame:
         *RANGE_KEY,
         "is_snf",
         F.count(hospital_stay).over(recently).alias("recent"),
-        F.count(hospital_stay).over(ever).alias("ever"),
         F.max(hospital_stay).over(ever).alias("last"),
     )
     linked = F.coalesce(days_between("from_dt", "last.thru_dt") <= _HOSPITAL_LINK_DAYS, F.lit(False))
@@ -50,7 +49,6 @@ def with_stay_features(snf_stays: DataFrame, stays: DataFrame) -> DataFrame:
         *snf_stays.columns,
         code_category(normalize_code("diagnosis_code")).alias("category"),
         F.log1p("recent").alias("recent_admissions"),
-        F.log1p("ever").alias("all_admissions"),
         F.when(linked, F.log1p(hospital_days)).otherwise(0.0).alias("hospital_days"),
         linked.cast("double").alias("from_hospital"),
         F.log1p(days_between("thru_dt", "from_dt")).alias("snf_days"),

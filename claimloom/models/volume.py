@@ -17,7 +17,7 @@ def forecast_volume(daily: DataFrame, first_day: date, days: int) -> DataFrame:
     """Forecast ``days`` days from ``first_day``, learning only from the ``claims_over_time`` before it.
 
     Returns each day's true ``total_claims``, the ``forecast_claims``, and the recent mean as a baseline.
-    The level is a median over recent days, so that an outage and its catch-up day do not move it.
+    Pattern and level are medians, so that an outage and its catch-up day do not move them.
     """
     calendar = calendar_days(
         daily.sparkSession, first_day - timedelta(PATTERN_DAYS), first_day + timedelta(days - 1), "claim_date"
@@ -25,10 +25,11 @@ def forecast_volume(daily: DataFrame, first_day: date, days: int) -> DataFrame:
     past = F.when(F.col("claim_date") < first_day, F.col("total_claims"))
     recent = F.when(F.col("claim_date") >= first_day - timedelta(LEVEL_DAYS), past)
     # The calendar has a fixed length, so these windows are small whatever the number of claims.
-    all_days = Window.partitionBy()
+    all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.weekday("claim_date"))
     return (
         align_counts(calendar, daily, ["claim_date"])
-        .withColumn("usual", F.avg(past).over(Window.partitionBy(F.weekday("claim_date"))))
+        .withColumn("begun", F.sum(past).over(Window.orderBy("claim_date")) > 0)
+        .withColumn("usual", F.coalesce(F.median(F.when(F.col("begun"), past)).over(same_weekday), F.lit(0.0)))
         .withColumn("level", F.coalesce(F.median(ratio(recent, "usual")).over(all_days), F.lit(0.0)))
         .withColumn("recent_mean", F.avg(recent).over(all_days))
         .where(F.col("claim_date") >= first_day)

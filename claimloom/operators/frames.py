@@ -66,10 +66,22 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def literal_for(rows: DataFrame, column: str, value: object) -> Column:
+    """``value`` in the type of a column. Going through text keeps time zones out of timestamps."""
+    return F.lit(None if value is None else str(value)).cast(rows.schema[column].dataType)
+
+
+def within_range(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """Keep the rows that ``others`` could match on ``column``. Files outside their range are skipped unread."""
+    bounds = (literal_for(rows, column, bound) for bound in others.agg(F.min(column), F.max(column)).first())
+    return rows.where(F.col(column).between(*bounds) | F.isnull(column))
+
+
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows that equal a row of ``keys`` in its columns. Null matches null, as when grouping."""
-    wanted = keys.select(F.struct(*keys.columns).alias("_wanted")).distinct()
-    return rows.join(wanted, F.struct(*keys.columns) == F.col("_wanted"), "left_semi")
+    wanted = keys.distinct().toDF(*(f"_wanted_{name}" for name in keys.columns))
+    same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
+    return within_range(rows, keys, keys.columns[0]).join(wanted, same, "left_semi")
 
 
 def align_counts(rows: DataFrame, counts: DataFrame, keys: Sequence[str], fill: int = 0) -> DataFrame:

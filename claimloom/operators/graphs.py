@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.frames import stack
-from claimloom.operators.skew import broadcast_if_small, join_lookup
+from claimloom.operators.skew import join_lookup
 from claimloom.sources.scratch import materialize
 
 _ITERATIONS_PER_PLAN = 5
+_BROADCAST_NODES = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,48 +64,41 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     ``edges`` has one row per ``source`` and ``target`` with a ``weight``. A node without outgoing edges
     shares its score among all nodes.
     """
-    links = materialize(_transitions(nodes, edges, damping))
-    scores = links.groupBy(F.col("target").alias("source")).agg(F.max("even_share").alias("score"))
+    size = max(nodes.count(), 1)
+    links = materialize(_transitions(nodes, edges, size))
+    # Few enough scores travel to the links, which then never move. Otherwise both meet by source.
+    travel = size <= _BROADCAST_NODES
+    links = links.repartition("target" if travel else "source")
+    scores = links.groupBy(F.col("target").alias("node")).agg(F.max("even_share").alias("score"))
+    received = damping * F.sum(F.col("score") * F.col("share")) + (1 - damping) * F.max("even_share")
     for step in range(1, iterations + 1):
-        received = F.sum(F.col("score") * F.col("share")) + (1 - damping) * F.max("even_share")
         scores = (
-            links.join(broadcast_if_small(scores), "source")
-            .groupBy("target")
+            links.join(scores.hint("broadcast" if travel else "shuffle_hash"), F.col("source").eqNullSafe(F.col("node")))
+            .groupBy(F.col("target").alias("node"))
             .agg(received.alias("score"))
-            .withColumnRenamed("target", "source")
         )
-        if step % _ITERATIONS_PER_PLAN == 0 and step < iterations:
+        if step % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
-    return scores.select("source.node", "score").where(F.col("node").isNotNull())
+    return scores.where(F.col("node").isNotNull())
 
 
-def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The damped transition matrix, extended by a pool (node null) that mirrors all dead ends together.
+def _transitions(nodes: DataFrame, edges: DataFrame, size: int) -> DataFrame:
+    """The transition matrix, extended by a pool (node null) that mirrors all dead ends together.
 
     The pool receives whatever the dead ends receive and passes it on evenly. That keeps each iteration to
     one join and one aggregation, with no separate pass to add up the dead ends' scores. ``even_share`` is
     what a target gets when a score of 1 is spread over all nodes.
     """
-    size = max(nodes.count(), 1)
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     shares = join_lookup(edges, outgoing, ["source"], "inner").select(
         "source", "target", (F.col("weight") / F.col("outgoing")).alias("share")
     )
     dead_ends = nodes.join(outgoing, F.col("node") == F.col("source"), "left_anti").toDF("target")
-    into_pool = join_lookup(shares, dead_ends, ["target"], "left_semi").groupBy("source")
+    into_pool = join_lookup(shares, dead_ends, ["target"], "left_semi").groupBy("source").agg(F.sum("share"))
     from_pool = stack(
         [
             nodes.select(F.col("node").alias("target"), F.lit(1 / size).alias("even_share")),
             dead_ends.agg((F.count("*") / size).alias("even_share")),
         ]
     )
-    links = stack(
-        [shares, into_pool.agg(F.sum("share").alias("share")), from_pool.withColumn("share", F.col("even_share"))]
-    )
-    # Inside a struct the pool's null joins like any other value.
-    return links.select(
-        F.struct(F.col("source").alias("node")).alias("source"),
-        F.struct(F.col("target").alias("node")).alias("target"),
-        (damping * F.col("share")).alias("share"),
-        "even_share",
-    )
+    return stack([shares, into_pool.toDF("source", "share"), from_pool.withColumn("share", F.col("even_share"))])

@@ -9,29 +9,6 @@ from pyspark.sql import functions as F
 from claimloom.functions.text import ColumnOrName
 
 
-def dedupe_by_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: ColumnOrName,
-    keep: Literal["first", "last"] = "first",
-    **summaries: Column,
-) -> DataFrame:
-    """Keep the first or last row of each key by a non-null ``order_by``. Null keys are one group.
-
-    ``summaries`` are aggregates over all rows of the key; they add or replace columns. Choosing column
-    by column lets Spark leave unread the columns that nobody uses.
-    """
-    choose = {"first": F.min_by, "last": F.max_by}[keep]
-    values = {name: choose(f"`{name}`", order_by) for name in rows.columns if name not in keys} | summaries
-    chosen = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in values.items()))
-    return chosen.select(*(f"`{name}`" for name in dict.fromkeys([*rows.columns, *summaries])))
-
-
-def keep_first_loaded(rows: DataFrame, key: str = "mrn", position: str = "row_id") -> DataFrame:
-    """Keep the row of each key that was loaded first."""
-    return dedupe_by_key(rows, [key], position)
-
-
 def top_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows, numbered from 1 in a leading ``place`` column."""
     place = F.row_number().over(Window.orderBy(*order_by))
@@ -50,6 +27,26 @@ def top_per_group(
     return numbered.where(F.col(place) <= k)
 
 
+def dedupe_by_key(rows: DataFrame, keys: Sequence[str], order_by: ColumnOrName) -> DataFrame:
+    """Keep the first row of each key; null keys are one group. A hot key sends one row per task."""
+    return top_per_group(rows, keys, [order_by], 1, place="_place").drop("_place")
+
+
+def keep_first_loaded(rows: DataFrame, key: str = "mrn", position: str = "row_id") -> DataFrame:
+    """Keep the row of each key that was loaded first."""
+    return dedupe_by_key(rows, [key], position)
+
+
+def collapse_by_key(
+    rows: DataFrame, key: str, order_by: str, keep: Literal["first", "last"], **summaries: Column
+) -> DataFrame:
+    """The first or last row of each key, plus ``summaries`` over all its rows that add or replace columns."""
+    kept = [name for name in rows.columns if name != key and name not in summaries]
+    chosen = {"first": F.min_by, "last": F.max_by}[keep](F.struct(*kept), order_by)
+    collapsed = rows.groupBy(key).agg(chosen.alias("row"), *(value.alias(name) for name, value in summaries.items()))
+    return collapsed.select(key, "row.*", *summaries)
+
+
 def preview(rows: DataFrame, order_by: Sequence[ColumnOrName], n: int = 5) -> DataFrame:
     """A first look at a table that does not depend on how it is split into files."""
     return top_rows(rows, order_by, n)

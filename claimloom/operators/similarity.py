@@ -31,13 +31,15 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str, max_edits: i
         forms = forms.withColumn("cut", F.explode(F.sequence("cut", end))).withColumn(
             "form", F.overlay("form", F.lit(""), "cut", F.lit(1))
         )
-    index = forms.select(*block, F.xxhash64("form").alias("form"), "text")
-    candidates = index.withColumnRenamed("text", "text_a").join(
-        index.withColumnRenamed("text", "text_b").hint("merge"), [*block, "form"]
-    )
+    # One number sorts far faster than several texts. The block is compared again in case hashes collide,
+    # as a range so that it stays out of the join key.
+    same_block = F.col("block_a").between(F.col("block_b"), F.col("block_b"))
+    index = forms.select(F.xxhash64(*block, "form"), F.struct(*block), "text")
     return (
-        candidates.where(F.col("text_a") < F.col("text_b"))
-        .select(*block, "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("distance"))
+        index.toDF("form", "block_a", "text_a")
+        .join(index.toDF("form", "block_b", "text_b").hint("merge"), "form")
+        .where((F.col("text_a") < F.col("text_b")) & same_block)
+        .select("block_a.*", "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()
     )

@@ -21,11 +21,6 @@ def is_small(rows: DataFrame) -> bool:
     return stored <= small_table_bytes(rows.sparkSession)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast only if it passes the size check. It must not multiply its input."""
-    return F.broadcast(rows) if is_small(rows) else rows
-
-
 def key_bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_BUCKETS))
 

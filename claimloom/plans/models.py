@@ -115,7 +115,7 @@ def patient_segments(
     """Group patients into segments by their mix of diagnosis categories, and store each segment's profile."""
     tables = Tables(spark, data_dir)
     icd = tables.code_list("ICD")
-    profiles = materialize(segments.patient_profiles(valid_mentions(tables["claims"], icd), icd))
+    profiles = materialize(segments.patient_profiles(valid_mentions(current_claims(tables["claims"]), icd), icd))
     segmented = segments.with_segment(profiles, count, seed)
     OutputFolder(spark, output_dir).publish("segment_profiles", segments.segment_summaries(segmented))
     return segmented.select("patient_id", "mentions", "segment")
@@ -133,10 +133,6 @@ def patient_record_linkage(
     records = materialize(stack(linkage.comparable_records(rows, name) for name, rows in rosters.items()))
     persons, weights = linkage.link_records(records)
     persons = materialize(persons)
-    index = stack([persons, linkage.link_warehouse(tables["patients"], persons, ages_as_of)]).select(
-        F.substring_index("record", ":", 1).alias("source"),
-        F.substring_index("record", ":", -1).cast("bigint").alias("record_id"),
-        "person_id",
-    )
-    outputs = {"person_index": index, "linkage_weights": weights}
+    linked = stack([persons, linkage.link_warehouse(tables["patients"], persons, ages_as_of)])
+    outputs = {"person_index": linkage.person_index(linked), "linkage_weights": weights}
     return OutputFolder(spark, output_dir).publish_all(outputs)["person_index"]

@@ -8,6 +8,7 @@ from claimloom.operators.frames import stack
 from claimloom.rosters import cleanup, contacts, diagnoses, directory, identity
 from claimloom.rosters.enrollment import standardize_export
 from claimloom.rosters.rules import CLEANUP, RosterRules
+from claimloom.sources.scratch import materialize
 from claimloom.sources.stored import OutputFolder, check_row_count
 from claimloom.sources.tables import Tables
 
@@ -56,7 +57,7 @@ def roster_row_outcomes(
 ) -> DataFrame:
     """Say for every roster row whether the clean-up keeps it, and store the removed rows with their reason."""
     tables = Tables(spark, data_dir)
-    rows = cleanup.row_outcomes(tables["patient_roster"], tables["exclusions"], tables["diagnoses"], rules)
+    rows = materialize(cleanup.row_outcomes(tables["patient_roster"], tables["exclusions"], tables["diagnoses"], rules))
     OutputFolder(spark, output_dir).publish("removed_roster_rows", rows.where(F.col("outcome") != cleanup.KEPT))
     return rows.select("row_id", "mrn", "first_row_id", "outcome")
 

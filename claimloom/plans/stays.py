@@ -22,11 +22,6 @@ OBSERVED_UNTIL = date(2024, 6, 30)
 _CLAIM_COLUMNS = ("stay_id", "mbi", "claim_type", "from_dt", "thru_dt", "pcp_npi")
 
 
-def _covered_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    return cohort.within_eligibility(tables["stays"], tables["eligibility"])
-
-
 def load_stay_files(spark: SparkSession, path: str, output_dir: str | None = None, **csv_options) -> DataFrame:
     """Load CSV files of facility claims into a table without repeats, and quarantine bad intervals."""
     checked = materialize(cohort.check_stays(read_claims(spark, path, STAYS, **csv_options)))
@@ -45,11 +40,12 @@ def stays_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFram
 def stay_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the analysis cohort and the removed rows, and say for each claim which filter removes it."""
     tables = Tables(spark, data_dir)
-    rows, kept = cohort.cohort_outcomes(tables["stays"], tables["eligibility"]), F.col("outcome") == cohort.KEPT
-    stored = OutputFolder(spark, output_dir).publish_all(
+    rows = materialize(cohort.cohort_outcomes(tables["stays"], tables["eligibility"]))
+    kept = F.col("outcome") == cohort.KEPT
+    OutputFolder(spark, output_dir).publish_all(
         {"stay_cohort": rows.where(kept).drop("outcome"), "removed_stays": rows.where(~kept)}
     )
-    claims = stack(stored.values()).fillna({"outcome": cohort.KEPT}).groupBy("stay_id", "mbi", "outcome").count()
+    claims = rows.groupBy("stay_id", "mbi", "outcome").count()
     return claims.select("stay_id", "mbi", F.col("count").alias("copies"), "outcome")
 
 
@@ -86,22 +82,26 @@ def snf_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snf_readmission_rate(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Give the true 30-day readmission rate of eligible members transferred in a year."""
-    return measures.readmission_rate(_covered_stays(spark, data_dir), Mode.INTENDED, year)
+    tables = Tables(spark, data_dir)
+    return measures.readmission_rate(tables["stays"], Mode.INTENDED, year, tables["eligibility"])
 
 
 def snf_length_of_stay(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Give the length of eligible members' transfers that ended in a year, by month and overall."""
-    return measures.length_of_stay_by_month(_covered_stays(spark, data_dir), year)
+    tables = Tables(spark, data_dir)
+    return measures.length_of_stay_by_month(tables["stays"], year, tables["eligibility"])
 
 
 def provider_readmissions_in_year(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Rank the 20 providers with most eligible members transferred in a year, with true readmissions."""
-    return measures.provider_readmissions(_covered_stays(spark, data_dir), Mode.INTENDED, year)
+    tables = Tables(spark, data_dir)
+    return measures.provider_readmissions(tables["stays"], Mode.INTENDED, year, tables["eligibility"])
 
 
 def monthly_admissions(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Show each provider's monthly inpatient admissions of eligible members in a year."""
-    return utilization.monthly_admissions(_covered_stays(spark, data_dir), year)
+    tables = Tables(spark, data_dir)
+    return utilization.monthly_admissions(tables["stays"], tables["eligibility"], year)
 
 
 def admissions_per_thousand(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:

@@ -10,9 +10,9 @@ FROM billed_claims
 
 BOUND_VIEW_KEYS_SQL = """
 SELECT 'patients' AS view_name, count(*) AS view_rows, count(*) - count(DISTINCT patient_id) AS bad_keys
-FROM patients
-UNION ALL SELECT 'claims', count(*), count(*) - count(DISTINCT claim_id) FROM billed_claims
-UNION ALL SELECT 'providers', count(*), count(*) - count(DISTINCT provider_id) FROM providers
+FROM patients GROUP BY 1
+UNION ALL SELECT 'claims', count(*), count(*) - count(DISTINCT claim_id) FROM billed_claims GROUP BY 1
+UNION ALL SELECT 'providers', count(*), count(*) - count(DISTINCT provider_id) FROM providers GROUP BY 1
 """
 
 AMOUNT_TILE_SQL = f"SELECT diagnosis_code, {MEAN_AMOUNT} AS avg_claim_amount FROM billed_claims GROUP BY ALL"

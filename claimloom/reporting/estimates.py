@@ -81,7 +81,8 @@ def frequent_diagnoses(claims: DataFrame, min_share: float = 0.0045) -> DataFram
             F.count("*").alias("mentions"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no sketches, which the merge could not handle.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("mentions").alias("mentions"),
     )

@@ -11,7 +11,7 @@ from claimloom.functions.dates import enrollment_date
 from claimloom.functions.programs import assign_device, ccm_flag, monitoring_reason, rpm_flag
 from claimloom.functions.text import is_blank, is_empty
 from claimloom.operators.frames import add_missing_columns, delete_where, first_reason, rename_if_present
-from claimloom.operators.ranking import dedupe_by_key
+from claimloom.operators.ranking import collapse_by_key
 from claimloom.rosters.contacts import MAIL_COLUMNS, tidy_names_and_email
 from claimloom.rosters.directory import add_provider_contact
 from claimloom.rosters.programs import ProgramLists, lookup_data_point, match_program_codes
@@ -45,6 +45,9 @@ LETTER_COLUMNS = (
     *("provider_first_name", "provider_last_name", "provider_email", "provider_signature"),
 )
 
+# All that it takes to decide whether a row is enrolled.
+DECIDING_COLUMNS = ("row_id", "mrn", "primary_insurance", "secondary_insurance", *DIAGNOSIS_COLUMNS, *PROGRAM_COLUMNS)
+
 
 def standardize_export(export: DataFrame) -> DataFrame:
     """Give raw headers their standard names and add the programme columns. Doing it twice changes nothing."""
@@ -144,7 +147,8 @@ def funnel(
     export: DataFrame, exclusions: DataFrame, lists: ProgramLists, rules: RosterRules = ENROLLMENT
 ) -> DataFrame:
     """How many rows each enrollment rule receives, removes and passes on, all counted in one aggregation."""
-    patients = dedupe_by_key(standardize_export(export), ["mrn"], "row_id", loaded_rows=F.count("*"))
+    rows = standardize_export(export).select(*DECIDING_COLUMNS)
+    patients = collapse_by_key(rows, "mrn", "row_id", "first", loaded_rows=F.count("*"))
     losses = {
         "excluded": F.col("excluded"),
         "blank_mrn": is_blank("mrn"),

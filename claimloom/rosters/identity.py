@@ -55,9 +55,8 @@ def duplicate_candidates(export: DataFrame, max_edits: int = 2) -> DataFrame:
         )
     )
     repeated = people.groupBy(*block, "name").count().where(F.col("count") > 1)
-    names = similar_texts(people, block, "name", max_edits).union(
-        repeated.select(*block, "name", "name", F.lit(0))
-    )
+    namesakes = repeated.select(*block, "name", "name", F.lit(0))
+    names = materialize(similar_texts(people, block, "name", max_edits).union(namesakes))
     # Names are matched first; mrns join in last, where every combination is a row of the result.
     first = join_lookup(people.toDF("mrn_a", *block, "text_a"), names, [*block, "text_a"], "inner")
     both = join_lookup(first, people.toDF("mrn_b", *block, "text_b"), [*block, "text_b"], "inner")

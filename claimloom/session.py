@@ -10,7 +10,8 @@ HOT_KEY_ROWS = "spark.claimloom.hotKeyRows"
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every column expression triples the time it takes to build a plan.
+    # Call sites of column expressions and full plan texts for the web page both cost planning time.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs made of many short stages overflow the default cache of 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",

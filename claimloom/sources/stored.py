@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.operators.frames import keep_keys
+from claimloom.operators.frames import keep_keys, stack
 from claimloom.operators.ranking import dedupe_by_key
 from claimloom.sources.extracts import read_extract, write_extract
 from claimloom.sources.files import Location
@@ -57,16 +57,14 @@ class StoredTable:
         """The current rows, or only those that match a row of ``keys`` on its columns."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        versioned = bool(self.key) and len(self.folders) > 1
-        rows = self._load(self.folders)
-        if versioned:
-            # A file's folder begins with the zero-padded version that wrote it.
-            rows = rows.withColumn("_written", F.substring_index("_metadata.file_path", "/", -2).substr(1, 8))
+        superseding = bool(self.key) and len(self.folders) > 1
+        if superseding:
+            rows = stack(self._load([path]).withColumn("_age", F.lit(-i)) for i, path in enumerate(self.folders))
+        else:
+            rows = self._load(self.folders)
         if keys is not None:
             rows = keep_keys(rows, keys)
-        if versioned:
-            rows = dedupe_by_key(rows, self.key, "_written", keep="last").drop("_written")
-        return rows
+        return dedupe_by_key(rows, self.key, "_age").drop("_age") if superseding else rows
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""

@@ -1,5 +1,6 @@
 """The input folder: one Parquet file or folder per table, named ``<table>.parquet``."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,8 @@ class Tables:
 
         A declared schema reads an absent column as nulls, which a job must not take for data.
         """
-        problems = [problem for name in names if (problem := self._problem(name))]
+        with ThreadPoolExecutor() as pool:
+            problems = [problem for problem in pool.map(self._problem, sorted(set(names))) if problem]
         if problems:
             raise InputError(f"unusable input in {self.folder}: {'; '.join(problems)}")
         return self

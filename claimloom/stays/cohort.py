@@ -72,6 +72,11 @@ def within_eligibility(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
     return listed.where(_is_covered()).select(*stays.columns)
 
 
+def ranges_within_eligibility(ranges: DataFrame, eligibility: DataFrame) -> DataFrame:
+    """``within_eligibility`` for distinct date ranges. No member has many, so the join needs no salt."""
+    return ranges.join(_member_periods(eligibility), "mbi").where(_is_covered()).drop("periods")
+
+
 def prepare_cohort(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
     """The analysis cohort: covered claims of members with several claims. Repeated rows stay."""
     members = _member_periods(eligibility).join(_repeat_members(stays), "mbi", "left_semi")

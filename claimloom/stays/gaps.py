@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import days_between
 from claimloom.operators.frames import align_counts, keep_present
-from claimloom.stays.kinds import INPATIENT, SNF, is_snf, stays_of_type
+from claimloom.stays.kinds import INPATIENT, SNF, is_snf, pairing_day, stays_of_type
 
 # Histograms whose sizes multiply to no more than this are correlated in place; larger ones with numpy.
 _SPARSE_CELLS = 1024
@@ -26,9 +26,8 @@ def pairing_days(stays: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``snf_days``, the sum of those lengths. Repeated rows count.
     """
     length = F.when(is_snf(), days_between("thru_dt", "from_dt"))
-    day = F.unix_date(F.when(is_snf(), F.col("from_dt")).otherwise(F.col("thru_dt")))
     return (
-        keep_present(stays_of_type(stays, SNF, INPATIENT).withColumn("day", day), *keys, "day")
+        keep_present(stays_of_type(stays, SNF, INPATIENT).withColumn("day", pairing_day()), *keys, "day")
         .groupBy(*keys, "day")
         .agg(
             F.count_if(is_snf()).alias("starts"),

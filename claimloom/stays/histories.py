@@ -45,8 +45,9 @@ def _predecessors(admissions: DataFrame, max_days: int) -> DataFrame:
     discharge = F.col("is_discharge")
     turn = F.when(~discharge, 1).when(F.col("from_dt") < F.col("thru_dt"), 0).otherwise(2)
     day = F.when(discharge, F.col("thru_dt")).otherwise(F.col("from_dt"))
-    so_far = Window.partitionBy("mbi").orderBy(day, turn, F.desc("stay_id")).rowsBetween(Window.unboundedPreceding, 0)
-    latest = F.last(F.when(discharge, F.struct("stay_id", "from_dt", "thru_dt")), ignorenulls=True)
+    so_far = Window.partitionBy("mbi").orderBy(day, turn).rowsBetween(Window.unboundedPreceding, 0)
+    latest_then_lowest = F.when(discharge, F.struct("thru_dt", F.bitwise_not("stay_id")))
+    latest = F.max_by(F.struct("stay_id", "from_dt", "thru_dt"), latest_then_lowest)
     return (
         events.withColumn("previous", latest.over(so_far))
         .where(~discharge & (days_between("from_dt", "previous.thru_dt") <= max_days))
@@ -92,7 +93,8 @@ def readmission_chains(stays: DataFrame, max_days: int = READMISSION_DAYS) -> Da
 
 def provider_runs(stays: DataFrame) -> DataFrame:
     """Each member's runs of consecutive claims with the same primary care provider."""
-    claims = once_each(keep_present(stays, "mbi", "from_dt", "pcp_npi"), "mbi", "from_dt", "pcp_npi")
+    needed = ("mbi", "from_dt", "pcp_npi")
+    claims = materialize(once_each(keep_present(stays, *needed), *needed))
     numbered = scan_in_order(
         claims,
         ["mbi"],

@@ -15,6 +15,11 @@ def is_snf() -> Column:
     return F.col("claim_type") == SNF
 
 
+def pairing_day() -> Column:
+    """The day number that gaps are measured between: an SNF claim's first day, a hospital claim's last."""
+    return F.unix_date(F.when(is_snf(), F.col("from_dt")).otherwise(F.col("thru_dt")))
+
+
 def stays_of_type(stays: DataFrame, *labels: str) -> DataFrame:
     return stays.where(F.col("claim_type").isin(*labels))
 

@@ -20,6 +20,7 @@ from claimloom.functions.numbers import percent, ratio
 from claimloom.modes import Mode
 from claimloom.operators.frames import in_year, keep_present
 from claimloom.operators.ranking import top_rows
+from claimloom.stays.cohort import within_eligibility
 from claimloom.stays.gaps import pairing_days
 from claimloom.stays.kinds import READMISSION_DAYS, TRANSFER_DAYS, is_snf
 from claimloom.stays.transfers import snf_transfers, transfer_ranges
@@ -63,6 +64,10 @@ def _outcomes_as_intended(transfers: DataFrame, keys: Sequence[str]) -> DataFram
     return members.agg(F.lit(True).alias("discharged"), F.bool_or("readmitted").alias("readmitted"))
 
 
+def _covered(stays: DataFrame, eligibility: DataFrame | None) -> DataFrame:
+    return stays if eligibility is None else within_eligibility(stays, eligibility)
+
+
 def _patient_counts() -> list[Column]:
     return [
         F.count_if("discharged").alias("discharged_patients"),
@@ -78,16 +83,18 @@ def _mean_over_pairs() -> Column:
     return ratio(F.sum("snf_days"), F.sum("pairs")).alias("average_length_of_stay")
 
 
-def readmission_rate(stays: DataFrame, mode: Mode = Mode.AS_WRITTEN, year: int | None = None) -> DataFrame:
+def readmission_rate(
+    stays: DataFrame, mode: Mode = Mode.AS_WRITTEN, year: int | None = None, eligibility: DataFrame | None = None
+) -> DataFrame:
     """One row: discharged and readmitted members, and the second as a percentage of the first.
 
-    ``year`` keeps the SNF stays that start in it.
+    ``year`` keeps the SNF stays that start in it, and ``eligibility`` the claims inside a period of cover.
     """
     stays = _snf_in_year(stays, "from_dt", year)
     if Mode(mode) is Mode.INTENDED:
-        members = _outcomes_as_intended(transfer_ranges(stays), ["mbi"])
+        members = _outcomes_as_intended(transfer_ranges(stays, eligibility), ["mbi"])
     else:
-        members = _outcomes_as_written(stays, ["mbi"], -READMISSION_DAYS)
+        members = _outcomes_as_written(_covered(stays, eligibility), ["mbi"], -READMISSION_DAYS)
     return members.agg(*_patient_counts(), _rate())
 
 
@@ -120,22 +127,26 @@ def top_providers(counts: DataFrame, by: str = "discharged_patients", k: int = T
 
 
 def provider_readmissions(
-    stays: DataFrame, mode: Mode = Mode.AS_WRITTEN, year: int | None = None, k: int = TOP_PROVIDERS
+    stays: DataFrame,
+    mode: Mode = Mode.AS_WRITTEN,
+    year: int | None = None,
+    eligibility: DataFrame | None = None,
+    k: int = TOP_PROVIDERS,
 ) -> DataFrame:
     """Discharged and readmitted members of the ``k`` providers with most discharged members."""
     stays, keys = _snf_in_year(stays, "from_dt", year), ["mbi", "pcp_npi"]
     if Mode(mode) is Mode.INTENDED:
-        members = _outcomes_as_intended(snf_transfers(stays, "pcp_npi"), keys)
+        members = _outcomes_as_intended(snf_transfers(stays, "pcp_npi", eligibility=eligibility), keys)
     else:
-        members = _outcomes_as_written(stays, keys, READMISSION_DAYS)
+        members = _outcomes_as_written(_covered(stays, eligibility), keys, READMISSION_DAYS)
     return top_providers(members.groupBy("pcp_npi").agg(*_patient_counts()), k=k)
 
 
-def length_of_stay_by_month(stays: DataFrame, year: int) -> DataFrame:
+def length_of_stay_by_month(stays: DataFrame, year: int, eligibility: DataFrame | None = None) -> DataFrame:
     """Lengths of the transfers that end in ``year``, per month and for the whole year."""
     periods = F.array(F.substring(F.col("thru_dt").cast("string"), 1, 7), F.lit(str(year)))
     return (
-        in_year(snf_transfers(stays), "thru_dt", year)
+        in_year(snf_transfers(stays, eligibility=eligibility), "thru_dt", year)
         .select(F.explode(periods).alias("period"), days_between("thru_dt", "from_dt").alias("days"))
         .groupBy("period")
         .agg(

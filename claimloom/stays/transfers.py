@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import days_between
 from claimloom.operators.skew import join_lookup
+from claimloom.stays.cohort import ranges_within_eligibility
 from claimloom.stays.kinds import INPATIENT, READMISSION_DAYS, SNF, TRANSFER_DAYS, is_snf, once_each, usable_stays
 
 RANGE_KEY = ("mbi", "from_dt", "thru_dt")
@@ -30,12 +31,18 @@ def _last_hospital_stay(order: Column) -> Column:
 
 
 def transfer_ranges(
-    stays: DataFrame, max_gap: int = TRANSFER_DAYS, window: tuple[int, int] = READMISSION_WINDOW
+    stays: DataFrame,
+    eligibility: DataFrame | None = None,
+    max_gap: int = TRANSFER_DAYS,
+    window: tuple[int, int] = READMISSION_WINDOW,
 ) -> DataFrame:
     """One row per member and SNF date range that is a transfer; see ``snf_transfers`` for the columns."""
+    ranges = stay_ranges(stays)
+    if eligibility is not None:
+        ranges = ranges_within_eligibility(ranges, eligibility)
     snf = F.col("is_snf")
     first_return_day = F.greatest(F.date_add("thru_dt", window[0]), F.date_add("from_dt", 1))
-    linked = stay_ranges(stays).withColumns(
+    linked = ranges.withColumns(
         {
             "before": _last_hospital_stay(F.when(snf, F.col("from_dt")).otherwise(F.col("thru_dt"))),
             "after": _last_hospital_stay(F.when(snf, first_return_day).otherwise(F.col("from_dt")).desc()),
@@ -60,16 +67,20 @@ def snf_claims(stays: DataFrame, *columns: str) -> DataFrame:
 
 
 def snf_transfers(
-    stays: DataFrame, *columns: str, max_gap: int = TRANSFER_DAYS, window: tuple[int, int] = READMISSION_WINDOW
+    stays: DataFrame,
+    *columns: str,
+    eligibility: DataFrame | None = None,
+    max_gap: int = TRANSFER_DAYS,
+    window: tuple[int, int] = READMISSION_WINDOW,
 ) -> DataFrame:
     """SNF claims that start 0 to ``max_gap`` days after a hospital stay of the member ends, once each.
 
     Beside id, member, dates and ``columns``: ``inpatient_stay_id`` and ``gap_days`` of the latest such
     discharge; whether the member is ``readmitted``, by a hospital stay that starts after the SNF stay does
     and within ``window`` days of its end; and ``readmission_stay_id`` and ``days_to_readmission`` of the
-    first one.
+    first one. Given ``eligibility``, only claims inside a period of cover play a part.
     """
-    transfers = transfer_ranges(stays, max_gap, window)
+    transfers = transfer_ranges(stays, eligibility, max_gap, window)
     claims = usable_stays(stays, SNF).select("stay_id", *RANGE_KEY, *columns)
     return join_lookup(claims, transfers, RANGE_KEY, "inner").distinct()
 

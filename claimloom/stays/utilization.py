@@ -9,6 +9,7 @@ from claimloom.functions.dates import month_start
 from claimloom.functions.numbers import ratio
 from claimloom.operators.frames import align_counts, in_year, keep_present, stack
 from claimloom.operators.periods import calendar_days, last_day_number, merge_intervals, months_of
+from claimloom.stays.cohort import within_eligibility
 from claimloom.stays.kinds import INPATIENT, SNF, once_each, usable_stays
 
 
@@ -20,12 +21,13 @@ def admissions_trend(stays: DataFrame, grain: str = "month") -> DataFrame:
     )
 
 
-def monthly_admissions(stays: DataFrame, year: int) -> DataFrame:
-    """Twelve rows per admitting provider: admissions, change on the month before and the year to date."""
+def monthly_admissions(stays: DataFrame, eligibility: DataFrame, year: int) -> DataFrame:
+    """Twelve rows per provider: covered admissions, change on the month before and the year to date."""
+    covered = within_eligibility(in_year(usable_stays(stays, INPATIENT), "from_dt", year), eligibility)
     by_month = F.map_from_entries(F.collect_list(F.struct("period", "admissions")))
     ordered = Window.partitionBy("pcp_npi").orderBy("admission_month")
     return (
-        admissions_trend(in_year(stays, "from_dt", year))
+        admissions_trend(covered)
         .groupBy("pcp_npi")
         .agg(by_month.alias("by_month"))
         .withColumn("admission_month", F.explode(months_of(year)))
@@ -37,28 +39,33 @@ def monthly_admissions(stays: DataFrame, year: int) -> DataFrame:
 
 
 def admission_rates(stays: DataFrame, eligibility: DataFrame, year: int) -> DataFrame:
-    """Per month: members covered on its first day, their admissions, and admissions per thousand of them."""
-    covers_first_day = F.unix_date("month_start").between(F.unix_date("elig_start"), last_day_number("elig_end"))
-    member_months = (
-        keep_present(eligibility, "mbi")
-        .withColumn("month_start", F.explode(months_of(year)))
-        .where(covers_first_day)
-        .select("mbi", "month_start")
-        .distinct()
+    """Per month: members covered on its first day, their admissions, and admissions per thousand of them.
+
+    A member's cover is one number with a bit per month, so there are at most 4,096 patterns to spell out.
+    """
+    first, last = F.unix_date("elig_start"), last_day_number("elig_end")
+    month_starts = months_of(year)
+    month_bits = (F.when(F.unix_date(month_starts[i]).between(first, last), 1 << i).otherwise(0) for i in range(12))
+    cover = keep_present(eligibility, "mbi").groupBy("mbi").agg(F.bit_or(sum(month_bits)).alias("cover"))
+    is_covered = F.getbit("cover", F.month("month_start") - 1) == 1
+    members = (
+        cover.groupBy("cover")
+        .agg(F.count("*").alias("covered_members"))
+        .withColumn("month_start", F.explode(month_starts))
     )
     admitted = (
         once_each(in_year(usable_stays(stays, INPATIENT), "from_dt", year), "mbi", "from_dt")
         .groupBy("mbi", month_start("from_dt").alias("month_start"))
         .agg(F.count("*").alias("admissions"))
+        .join(cover, "mbi")
     )
-    totals = (
-        member_months.join(admitted, ["mbi", "month_start"], "left")
+    months = stays.sparkSession.range(1, numPartitions=1).select(F.explode(month_starts).alias("month_start"))
+    return (
+        stack([months, members.where(is_covered), admitted.where(is_covered)])
         .groupBy("month_start")
-        .agg(F.count("*").alias("covered_members"), F.sum("admissions").alias("admissions"))
-    )
-    months = stays.sparkSession.range(1, numPartitions=1).select(F.explode(months_of(year)).alias("month_start"))
-    return align_counts(months, totals, ["month_start"]).withColumn(
-        "per_thousand", ratio(1000 * F.col("admissions"), "covered_members")
+        .agg(F.sum("covered_members").alias("covered_members"), F.sum("admissions").alias("admissions"))
+        .fillna(0)
+        .withColumn("per_thousand", ratio(1000 * F.col("admissions"), "covered_members"))
     )
 
 

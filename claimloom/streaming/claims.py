@@ -17,7 +17,7 @@ from claimloom.operators.frames import keep_present
 from claimloom.operators.ranking import top_per_group
 from claimloom.sources.stored import OutputFolder, StoredTable
 from claimloom.streaming.feeds import for_each_batch
-from claimloom.streaming.merges import add_to_totals
+from claimloom.streaming.merges import add_to_totals, unseen
 
 DAILY_QUALITY = "daily_quality"
 DAILY_TOTALS = "daily_totals"
@@ -51,16 +51,12 @@ def track_daily_totals(feed: DataFrame, output: OutputFolder) -> DataStreamWrite
 
 def land_versions(feed: DataFrame, output: OutputFolder) -> DataStreamWriter:
     """Append each version (``claim_id``, ``loaded_at``) of a claim to ``CLAIM_VERSIONS`` exactly once."""
-    table, key = output.table(CLAIM_VERSIONS), ["claim_id", "loaded_at"]
+    table = output.table(CLAIM_VERSIONS)
+    columns = list(dict.fromkeys(["claim_id", "loaded_at", *feed.columns]))
 
     def apply(claims: DataFrame, batch: str) -> None:
-        versions = claims.select(*key, *claims.drop(*key).columns).distinct()
-        if table.exists:
-            # A repeat keeps its load time, so stored files outside the batch's times are skipped unread.
-            first, last = claims.agg(F.min("loaded_at").cast("date"), F.max("loaded_at").cast("date")).first()
-            stored = table.read().where(F.col("loaded_at").cast("date").between(first, last))
-            versions = versions.join(stored, key, "left_anti")
-        table.add(with_principal_diagnosis(versions), batch)
+        versions = unseen(table, claims.distinct(), ["loaded_at", "claim_id"])
+        table.add(with_principal_diagnosis(versions.select(*columns)), batch)
 
     return for_each_batch(feed, output, CLAIM_VERSIONS, apply)
 
@@ -69,7 +65,7 @@ def _newer_versions(counted: StoredTable, claims: DataFrame) -> DataFrame:
     """The batch's claims that supersede what is stored: where each counts ``now``, and where it did ``before``."""
     cell = F.struct(month_start(parse_date("date_service")).alias("service_month"), "procedure_code")
     latest = current_claims(claims).select("claim_id", "loaded_at", cell.alias("now"))
-    known = counted.read(latest.select("claim_id")) if counted.exists else latest.limit(0)
+    known = counted.read(claims.select("claim_id")) if counted.exists else latest.limit(0)
     earlier = known.select("claim_id", F.col("loaded_at").alias("known_since"), F.col("now").alias("before"))
     return (
         latest.join(earlier, "claim_id", "left")

@@ -4,18 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimloom.operators.frames import drop_blank_keys
+from claimloom.operators.frames import delete_where, drop_blank_keys
 from claimloom.operators.ranking import keep_first_loaded
-from claimloom.rosters.enrollment import keep_qualified, qualify, standardize_export
+from claimloom.rosters.enrollment import DECIDING_COLUMNS, keep_qualified, qualify, standardize_export
 from claimloom.rosters.programs import ProgramLists
 from claimloom.rosters.rules import ENROLLMENT, RosterRules
 from claimloom.rosters.screening import screen_patients
-from claimloom.sources.stored import OutputFolder
-from claimloom.streaming.feeds import for_each_batch
+from claimloom.sources.stored import OutputFolder, StoredTable
+from claimloom.streaming.feeds import cached, for_each_batch
 
 DECISIONS = "enrollment_decisions"
 
 
+def _deciding_rows(decisions: StoredTable, export: DataFrame) -> DataFrame:
+    """Each patient's first row in the batch, unless an earlier one has already decided."""
+    firsts = keep_first_loaded(export)
+    if not decisions.exists:
+        return firsts
+    decided = decisions.read(export.select("mrn")).select("mrn", F.col("row_id").alias("decided_by"))
+    return delete_where(firsts.join(decided, "mrn", "left"), F.col("decided_by") <= F.col("row_id"))
+
+
 def take_in_patients(
     feed: DataFrame,
     exclusions: DataFrame,
@@ -31,17 +40,13 @@ def take_in_patients(
     decisions = output.table(DECISIONS, key=["mrn"])
 
     def apply(export: DataFrame, batch: str) -> None:
-        firsts = keep_first_loaded(export)
-        if decisions.exists:
-            decided = decisions.read(firsts.select("mrn")).select("mrn", F.col("row_id").alias("decided_by"))
-            firsts = firsts.join(decided, "mrn", "left").where(
-                F.isnull("decided_by") | (F.col("row_id") < F.col("decided_by"))
-            )
-        flags = qualify(screen_patients(firsts, exclusions, rules), lists, rules)
-        flags = flags.select("mrn", "ccm_qualified", "rpm_qualified")
-        decisions.add(firsts.select("mrn", "row_id").join(flags, "mrn", "left"), batch)
-
-    return for_each_batch(drop_blank_keys(standardize_export(feed), "mrn"), output, DECISIONS, apply)
+        with cached(_deciding_rows(decisions, export)) as firsts:
+            qualified = qualify(screen_patients(firsts, exclusions, rules), lists, rules)
+            flags = qualified.select("mrn", "ccm_qualified", "rpm_qualified")
+            decisions.add(firsts.select("mrn", "row_id").join(flags, "mrn", "left"), batch)
+
+    export = drop_blank_keys(standardize_export(feed), "mrn").select(*DECIDING_COLUMNS)
+    return for_each_batch(export, output, DECISIONS, apply)
 
 
 def enrolled_patients(output: OutputFolder) -> DataFrame:

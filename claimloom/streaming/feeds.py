@@ -4,7 +4,8 @@ The jobs return a ``DataStreamWriter``. Start it with a trigger of your choice,
 scheduled run. None has a watermark, because claims and corrections arrive months late.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -30,6 +31,15 @@ def for_each_batch(
     )
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one batch reads several times, and release them when it is done."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process every file that has arrived, then stop. The next call goes on from there."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -5,17 +5,18 @@ the same commit as its rows, so a batch that is offered again has no effect.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.claims.basics import current_claims
 from claimloom.functions.dates import month_start
 from claimloom.functions.numbers import total_amount
 from claimloom.functions.text import is_blank
-from claimloom.operators.frames import drop_blank_keys
-from claimloom.operators.ranking import dedupe_by_key
+from claimloom.operators.frames import drop_blank_keys, literal_for, within_range
+from claimloom.operators.ranking import collapse_by_key
 from claimloom.sources.stored import StoredTable
+from claimloom.streaming.feeds import cached
 
 _THROUGH = "through "
 
@@ -28,10 +29,7 @@ def pending_batches(
     A batch is named for the last position in it. That is the mark from which a later run goes on, whether
     this one was stopped or more rows have arrived.
     """
-
-    def at(text: str):
-        return F.lit(text).cast(rows.schema[position].dataType)
-
+    at = partial(literal_for, rows, position)
     marks = [name.removeprefix(_THROUGH) for name in table.batches if name.startswith(_THROUGH)]
     if marks:
         rows = rows.where(F.col(position) > at(marks[-1]))
@@ -51,28 +49,30 @@ def with_stored(table: StoredTable, rows: DataFrame) -> DataFrame:
 
 
 def unseen(table: StoredTable, rows: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose ``key`` is not in the table yet."""
-    return rows.join(table.read(), key, "left_anti") if table.exists else rows
+    """The rows whose ``key`` is not in the table yet. Lead the key with a column that grows over time."""
+    return rows.join(within_range(table.read(), rows, key[0]), key, "left_anti") if table.exists else rows
 
 
 def add_to_totals(table: StoredTable, changes: DataFrame, batch: str) -> None:
     """Add ``changes`` to a keyed table whose other columns are all sums."""
     measures = [field for field in changes.schema if field.name not in table.key]
     sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures)
-    table.add(with_stored(table, changes).groupBy(*table.key).agg(*sums), batch)
+    with cached(changes):
+        table.add(with_stored(table, changes).groupBy(*table.key).agg(*sums), batch)
 
 
 def merge_claims(table: StoredTable, claims: DataFrame, batch: str) -> None:
     """Keep each claim's latest version and the time it was first loaded, in any order of batches."""
     versions = with_stored(table, claims.withColumn("first_loaded_at", F.col("loaded_at")))
-    table.add(current_claims(versions, first_loaded_at=F.min("first_loaded_at")), batch)
+    latest = collapse_by_key(versions, "claim_id", "loaded_at", "last", first_loaded_at=F.min("first_loaded_at"))
+    table.add(latest, batch)
 
 
 def merge_roster(master: StoredTable, rejected: StoredTable, roster: DataFrame, batch: str) -> None:
     """Keep each mrn's first loaded row and its ``last_row_id``; rows without an mrn go to ``rejected``."""
     rejected.add(roster.where(is_blank("mrn")).withColumn("reason", F.lit("blank_mrn")), batch)
     rows = with_stored(master, drop_blank_keys(roster, "mrn").withColumn("last_row_id", F.col("row_id")))
-    master.add(dedupe_by_key(rows, ["mrn"], "row_id", last_row_id=F.max("last_row_id")), batch)
+    master.add(collapse_by_key(rows, "mrn", "row_id", "first", last_row_id=F.max("last_row_id")), batch)
 
 
 def merge_monthly_summary(table: StoredTable, claims: DataFrame, batch: str) -> None:

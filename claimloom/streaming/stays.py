@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimloom.operators.frames import align_counts
+from claimloom.operators.frames import align_counts, within_range
 from claimloom.operators.skew import join_lookup
-from claimloom.sources.stored import OutputFolder, StoredTable
-from claimloom.stays.kinds import INPATIENT, SNF, once_each, stays_of_type, usable_stays
+from claimloom.sources.stored import OutputFolder
+from claimloom.stays.kinds import INPATIENT, SNF, TRANSFER_DAYS, once_each, pairing_day, stays_of_type, usable_stays
 from claimloom.stays.transfers import snf_transfers
-from claimloom.streaming.feeds import for_each_batch
+from claimloom.streaming.feeds import cached, for_each_batch
 from claimloom.streaming.merges import unseen
 
 TRANSFER_ALERTS = "transfer_alerts"
@@ -24,19 +24,24 @@ def _facility_claims(feed: DataFrame) -> DataFrame:
     return usable_stays(feed, SNF, INPATIENT).select("stay_id", "mbi", "claim_type", "from_dt", "thru_dt", "pcp_npi")
 
 
-def _touched_histories(history: StoredTable, claims: DataFrame, batch: str) -> DataFrame:
-    """Store a batch, and return all claims so far of the members in it."""
-    members = history.add(claims.distinct(), batch).select("mbi").distinct()
-    return join_lookup(history.read(), members, ["mbi"], "left_semi")
+def _of_members(history: DataFrame, claims: DataFrame) -> DataFrame:
+    return join_lookup(history, claims.select("mbi").distinct(), ["mbi"], "left_semi")
 
 
 def alert_transfers(feed: DataFrame, output: OutputFolder) -> DataStreamWriter:
-    """Append one row to ``TRANSFER_ALERTS`` per transfer, as soon as both of its claims have arrived."""
+    """Append one row to ``TRANSFER_ALERTS`` per transfer, as soon as both of its claims have arrived.
+
+    The two claims meet within a few days, so only that part of the history is read.
+    """
     history, alerts = output.table(f"{TRANSFER_ALERTS}_history"), output.table(TRANSFER_ALERTS)
 
     def apply(claims: DataFrame, batch: str) -> None:
-        transfers = snf_transfers(_touched_histories(history, claims, batch), "pcp_npi")
-        alerts.add(unseen(alerts, transfers.select("stay_id", "mbi", "pcp_npi", "from_dt"), ["stay_id"]), batch)
+        arrived = history.add(claims.distinct().withColumn("day", pairing_day()), batch)
+        reach = arrived.select(F.explode(F.array(F.col("day") - TRANSFER_DAYS, F.col("day") + TRANSFER_DAYS)))
+        nearby = _of_members(within_range(history.read(), reach.toDF("day"), "day"), arrived)
+        with cached(snf_transfers(nearby, "pcp_npi")) as transfers:
+            new = unseen(alerts, transfers, ["from_dt", "stay_id"])
+            alerts.add(new.select("stay_id", "mbi", "pcp_npi", "from_dt"), batch)
 
     return for_each_batch(_facility_claims(feed), output, TRANSFER_ALERTS, apply)
 
@@ -60,6 +65,8 @@ def track_members(feed: DataFrame, output: OutputFolder) -> DataStreamWriter:
     members = output.table(MEMBER_READMISSIONS, key=["mbi"])
 
     def apply(claims: DataFrame, batch: str) -> None:
-        members.add(member_summaries(_touched_histories(history, claims, batch)), batch)
+        arrived = history.add(claims.distinct(), batch)
+        with cached(_of_members(history.read(), arrived)) as stays:
+            members.add(member_summaries(stays), batch)
 
     return for_each_batch(_facility_claims(feed), output, MEMBER_READMISSIONS, apply)
