@@ -11,7 +11,7 @@ from claimloom.plans.catalog import JOB_MODULES, STEP_MODULES, jobs_in
 from claimloom.session import build_session
 from claimloom.sources.extracts import write_extract
 
-_OPTION_TYPES = {str: str, int: int, date: date.fromisoformat, Mode: Mode}
+_OPTION_TYPES = {str: str, int: int, float: float, date: date.fromisoformat, Mode: Mode}
 
 
 def _add_job(commands, name: str, job: Callable) -> None:
@@ -33,7 +33,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs_in(JOB_MODULES).items():
         _add_job(commands, name, job)
-    steps = commands.add_parser("step", help="Run a single step of a job.").add_subparsers(required=True, metavar="STEP")
+    step_command = commands.add_parser("step", help="Run a single step of a job.")
+    steps = step_command.add_subparsers(required=True, metavar="STEP")
     for name, step in jobs_in(STEP_MODULES).items():
         _add_job(steps, name, step)
     return parser

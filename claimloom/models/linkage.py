@@ -34,8 +34,14 @@ STARTING_AGREEMENT = {
     "address": (0.9, 0.9, 0.01),
 }
 
+# Merging two patients' records does more harm than leaving one patient's apart.
+MIN_CHANCE = 0.9
+
 # Values that front desks enter when they do not know the real one.
 _PLACEHOLDERS = ("", "1900-01-01", "0000000000")
+# Strangers rarely agree on these. Holding that fixed keeps their class, which few candidates belong to,
+# from drifting into "the same person under a new number".
+_PERSONAL_FIELDS = ("first_name", "born")
 _PRIOR_PAIRS = 20
 _EM_STEPS = 50
 
@@ -118,6 +124,7 @@ def fit_mixture(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     equal = np.array(list(STARTING_AGREEMENT.values()))
     near = (1 - equal) * np.array([0.5, 0.01, 0.01])
     start = np.stack([equal, near, 1 - equal - near], axis=1)
+    personal = np.isin(list(STARTING_AGREEMENT), _PERSONAL_FIELDS)
     shares, chances = np.full(len(CLASSES), 1 / len(CLASSES)), start
     for _ in range(_EM_STEPS):
         joint = shares * np.exp(np.einsum("pfl,flc->pc", seen, np.log(chances)))
@@ -125,6 +132,7 @@ def fit_mixture(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         shares = (weights.sum(axis=0) + _PRIOR_PAIRS) / (counts.sum() + _PRIOR_PAIRS * len(CLASSES))
         chances = np.einsum("pfl,pc->flc", seen, weights) + _PRIOR_PAIRS * start
         chances /= chances.sum(axis=1, keepdims=True)
+        chances[personal, :, -1] = start[personal, :, -1]
     return shares, chances
 
 
@@ -140,7 +148,7 @@ def same_person_chance(shares: np.ndarray, chances: np.ndarray) -> Column:
     return joint(0) / sum(joint(kind) for kind in range(len(CLASSES)))
 
 
-def link_records(records: DataFrame, min_chance: float = 0.9) -> tuple[DataFrame, DataFrame]:
+def link_records(records: DataFrame, min_chance: float = MIN_CHANCE) -> tuple[DataFrame, DataFrame]:
     """The records with a ``person_id``, and the learned chance of each field's levels in each class."""
     compared = materialize(with_pattern(materialize(candidate_pairs(records)), records))
     shares, chances = fit_mixture(compared)
@@ -168,7 +176,10 @@ def link_warehouse(patients: DataFrame, persons: DataFrame, ages_as_of: date) ->
     unknown, the name must be one person's alone. Anyone else remains a person of their own.
     """
     age = F.floor(F.months_between(F.lit(ages_as_of), F.col("born").try_cast("date")) / 12).cast("int")
-    people = persons.select("person_id", full_name("first_name", "last_name").alias("name"), age.alias("age"))
+    names = persons.select("person_id", full_name("first_name", "last_name").alias("name")).dropna()
+    # A birth date on any of a person's records holds for every spelling of their name.
+    ages = persons.groupBy("person_id").agg(F.min(age).alias("age"))
+    people = materialize(join_lookup(names, ages, ["person_id"]).distinct())
     sole = F.when(F.min("person_id") == F.max("person_id"), F.min("person_id"))
     by_name = people.groupBy("name").agg(sole.alias("by_name"), (F.count("age") == 0).alias("ageless"))
     near_ages = people.withColumn("age", F.explode(F.sequence(F.col("age") - 1, F.col("age") + 1)))

@@ -50,6 +50,12 @@ def with_segment(profiles: DataFrame, segments: int, seed: int = 0) -> DataFrame
 def segment_summaries(segmented: DataFrame) -> DataFrame:
     """Per segment: its ``patients`` and ``mean_profile``, a map from category to mean weight."""
     sizes = segmented.groupBy("segment").agg(F.count("*").alias("patients"))
-    weights = segmented.select("segment", F.inline("mix")).groupBy("segment", "category").agg(F.sum("weight").alias("total"))
-    entries = F.sort_array(F.collect_list(F.struct("category", F.col("total") / F.col("patients"))))
-    return weights.join(sizes, "segment").groupBy("segment", "patients").agg(F.map_from_entries(entries).alias("mean_profile"))
+    means = F.sort_array(F.collect_list(F.struct("category", F.col("total") / F.col("patients"))))
+    return (
+        segmented.select("segment", F.inline("mix"))
+        .groupBy("segment", "category")
+        .agg(F.sum("weight").alias("total"))
+        .join(sizes, "segment")
+        .groupBy("segment", "patients")
+        .agg(F.map_from_entries(means).alias("mean_profile"))
+    )

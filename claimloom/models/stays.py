@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.codes import code_category, normalize_code
 from claimloom.functions.dates import days_between
 from claimloom.operators.skew import join_lookup
-from claimloom.stays.transfers import RANGE_KEY, stay_ranges
+from claimloom.stays.kinds import INPATIENT, SNF, is_snf, usable_stays
 
 RECENT_DAYS = 180
 
@@ -34,18 +34,19 @@ def with_stay_features(snf_stays: DataFrame, stays: DataFrame) -> DataFrame:
     History comes from hospital stays that began before the SNF stay did, cut off on the day it began.
     Only ``snf_days`` is not yet known at admission.
     """
+    discharge = F.max(F.when(~is_snf(), F.col("thru_dt")))
+    days = usable_stays(stays, SNF, INPATIENT).groupBy("mbi", "from_dt").agg(discharge.alias("thru_dt"))
     earlier = Window.partitionBy("mbi").orderBy(F.unix_date("from_dt"))
-    ever, recently = earlier.rangeBetween(Window.unboundedPreceding, -1), earlier.rangeBetween(-RECENT_DAYS, -1)
-    hospital_stay = F.when(~F.col("is_snf"), F.struct("from_dt", "thru_dt"))
-    history = stay_ranges(stays).select(
-        *RANGE_KEY,
-        "is_snf",
-        F.count(hospital_stay).over(recently).alias("recent"),
-        F.max(hospital_stay).over(ever).alias("last"),
+    hospital_stay = F.when(F.col("thru_dt").isNotNull(), F.struct("from_dt", "thru_dt"))
+    history = days.select(
+        "mbi",
+        "from_dt",
+        F.count(hospital_stay).over(earlier.rangeBetween(-RECENT_DAYS, -1)).alias("recent"),
+        F.max(hospital_stay).over(earlier.rangeBetween(Window.unboundedPreceding, -1)).alias("last"),
     )
     linked = F.coalesce(days_between("from_dt", "last.thru_dt") <= _HOSPITAL_LINK_DAYS, F.lit(False))
     hospital_days = days_between(F.least("last.thru_dt", "from_dt"), "last.from_dt")
-    return join_lookup(snf_stays, history.where("is_snf"), RANGE_KEY).select(
+    return join_lookup(snf_stays, history, ["mbi", "from_dt"]).select(
         *snf_stays.columns,
         code_category(normalize_code("diagnosis_code")).alias("category"),
         F.log1p("recent").alias("recent_admissions"),

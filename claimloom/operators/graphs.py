@@ -70,13 +70,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     travel = size <= _BROADCAST_NODES
     links = links.repartition("target" if travel else "source")
     scores = links.groupBy(F.col("target").alias("node")).agg(F.max("even_share").alias("score"))
+    is_source = F.col("source").eqNullSafe(F.col("node"))
     received = damping * F.sum(F.col("score") * F.col("share")) + (1 - damping) * F.max("even_share")
     for step in range(1, iterations + 1):
-        scores = (
-            links.join(scores.hint("broadcast" if travel else "shuffle_hash"), F.col("source").eqNullSafe(F.col("node")))
-            .groupBy(F.col("target").alias("node"))
-            .agg(received.alias("score"))
-        )
+        passed = links.join(scores.hint("broadcast" if travel else "shuffle_hash"), is_source)
+        scores = passed.groupBy(F.col("target").alias("node")).agg(received.alias("score"))
         if step % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
     return scores.where(F.col("node").isNotNull())

@@ -122,7 +122,11 @@ def patient_segments(
 
 
 def patient_record_linkage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, ages_as_of: date = AGES_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ages_as_of: date = AGES_AS_OF,
+    min_chance: float = linkage.MIN_CHANCE,
 ) -> DataFrame:
     """Give every record of both rosters and the warehouse a person id, and store the learned field weights."""
     tables = Tables(spark, data_dir)
@@ -131,7 +135,7 @@ def patient_record_linkage(
         "enrollment_import": standardize_export(tables["enrollment_import"]),
     }
     records = materialize(stack(linkage.comparable_records(rows, name) for name, rows in rosters.items()))
-    persons, weights = linkage.link_records(records)
+    persons, weights = linkage.link_records(records, min_chance)
     persons = materialize(persons)
     linked = stack([persons, linkage.link_warehouse(tables["patients"], persons, ages_as_of)])
     outputs = {"person_index": linkage.person_index(linked), "linkage_weights": weights}

@@ -116,7 +116,7 @@ def snf_daily_census(spark: SparkSession, data_dir: str, year: int = REPORTING_Y
 
 
 def stay_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the distribution of day gaps between nursing and hospital claims, to judge the day rules by."""
+    """Show the distribution of day gaps between nursing and hospital claims, to check the day rules against."""
     return gaps.gap_distribution(Tables(spark, data_dir)["stays"])
 
 

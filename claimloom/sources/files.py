@@ -9,15 +9,16 @@ class Location:
     """A file or folder on the file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._to_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = self._to_path(path)
+        self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return self._files.exists(self._path)
+        return self._files.exists(self._hadoop_path)
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
+        stream = self._files.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -25,18 +26,18 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create the file whole or not at all, and fail if it is already there."""
-        draft = self._to_path(self._path.getParent(), f".draft-{uuid4().hex}")
+        draft = self._to_path(self._hadoop_path.getParent(), f".draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(f"{self._path.toString()} was created by another writer")
+        if self.exists() or not self._files.rename(draft, self._hadoop_path):
+            raise FileExistsError(f"{self.path} was created by another writer")
 
     def create_temporary_folder(self) -> None:
         """Create a new folder that is removed when the application ends."""
         if self.exists():
-            raise FileExistsError(self._path.toString())
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._hadoop_path)
+        self._files.deleteOnExit(self._hadoop_path)

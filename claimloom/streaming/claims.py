@@ -92,4 +92,5 @@ def rank_procedures(feed: DataFrame, cpt: DataFrame, output: OutputFolder, k: in
         ranking = top_per_group(valid, ["service_month"], [F.desc("claim_count"), "procedure_code"], k)
         output.publish(TOP_PROCEDURES, ranking.select("service_month", "place", "procedure_code", "claim_count"))
 
-    return for_each_batch(feed.select("claim_id", "loaded_at", "date_service", "procedure_code"), output, TOP_PROCEDURES, apply)
+    needed = feed.select("claim_id", "loaded_at", "date_service", "procedure_code")
+    return for_each_batch(needed, output, TOP_PROCEDURES, apply)

@@ -1,11 +1,11 @@
-"""What the replayed streams end up with, in DuckDB SQL over the whole tables."""
+"""What the streaming jobs have stored once a whole table has arrived, in DuckDB SQL."""
 
 from claimloom.plans.claims_sql import CPT, CURRENT_CLAIMS, DATED_CLAIMS
 from claimloom.plans.enrollment_sql import CODES_AS_WRITTEN, SCREENED, qualifications
 from claimloom.plans.reporting_sql import TOTAL_AMOUNT
 from claimloom.plans.stays_sql import IS_INPATIENT, USABLE, transfers
 
-STREAM_CLAIMS_QUALITY_SQL = f"""
+DAILY_QUALITY_SQL = f"""
 SELECT loaded_at::DATE AS load_date, count(*) AS claim_rows, count(*) - count(procedure_code) AS missing_procedure,
        count(procedure_code) FILTER (procedure_code NOT IN {CPT}) AS invalid_procedure,
        count(*) - count(own_date) AS unreadable_service_date,
@@ -13,7 +13,7 @@ SELECT loaded_at::DATE AS load_date, count(*) AS claim_rows, count(*) - count(pr
 FROM {DATED_CLAIMS} GROUP BY load_date
 """
 
-STREAM_TOP_PROCEDURES_SQL = f"""
+TOP_PROCEDURES_SQL = f"""
 SELECT service_month,
        row_number() OVER (PARTITION BY service_month ORDER BY claim_count DESC, procedure_code)::INT AS place,
        procedure_code, claim_count
@@ -22,21 +22,21 @@ FROM (SELECT date_trunc('month', own_date)::DATE AS service_month, procedure_cod
 QUALIFY place <= 5
 """
 
-STREAM_CLAIMS_DEDUPE_SQL = """
+CLAIM_VERSIONS_SQL = """
 SELECT DISTINCT claim_id, loaded_at, * EXCLUDE (claim_id, loaded_at),
        split_part(diagnosis_codes, '^', 1) AS principal_diagnosis_code
 FROM claims
 """
 
-STREAM_CLAIMS_OVER_TIME_SQL = f"""
+DAILY_TOTALS_SQL = f"""
 SELECT claim_dt AS claim_date, count(*) AS total_claims, {TOTAL_AMOUNT},
        count(*) FILTER (loaded_at::DATE - claim_dt > 30) AS late_claims
 FROM billed_claims GROUP BY claim_dt
 """
 
-STREAM_SNF_TRANSFERS_SQL = f"SELECT stay_id, mbi, pcp_npi, from_dt FROM {transfers(USABLE)}"
+TRANSFER_ALERTS_SQL = f"SELECT stay_id, mbi, pcp_npi, from_dt FROM {transfers(USABLE)}"
 
-STREAM_MEMBER_READMISSIONS_SQL = f"""
+MEMBER_READMISSIONS_SQL = f"""
 SELECT mbi, admissions, last_discharge, count(stay_id) AS transfers,
        count(*) FILTER (readmitted) AS readmitted_transfers
 FROM (SELECT mbi, count(*) AS admissions, max(thru_dt) AS last_discharge
@@ -44,7 +44,7 @@ FROM (SELECT mbi, count(*) AS admissions, max(thru_dt) AS last_discharge
 LEFT JOIN {transfers(USABLE)} USING (mbi) GROUP BY ALL
 """
 
-STREAM_ENROLLMENT_INTAKE_SQL = f"""
+ENROLLED_PATIENTS_SQL = f"""
 SELECT mrn, row_id, ccm_qualified, rpm_qualified
 FROM {SCREENED} JOIN {qualifications(CODES_AS_WRITTEN)} USING (row_id)
 WHERE ccm_qualified = 'CCM' OR rpm_qualified = 'RPM'
