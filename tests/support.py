@@ -1,7 +1,8 @@
 """Building small inputs and comparing results."""
 
 import importlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -9,10 +10,45 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.session import HOT_KEY_ROWS, SMALL_TABLE_BYTES
+from claimloom.sources.files import Location
 from claimloom.sources.schemas import TABLE_SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
+# Makes small tables take the paths of huge ones: nothing is broadcast, and ten rows make a key hot.
+AS_IF_HUGE = {SMALL_TABLE_BYTES: "-1", HOT_KEY_ROWS: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def crash_before_commit(table_name: str, version: int) -> Iterator[None]:
+    """Expect the enclosed job to die after writing that version of the table but before committing it."""
+    create_text = Location.create_text
+
+    def crashing(location: Location, text: str) -> None:
+        if location.path.endswith(f"/{table_name}/_commits/{version:08d}.json"):
+            raise OSError("simulated crash")
+        create_text(location, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(Location, "create_text", crashing)
+        yield
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of an input folder."""
