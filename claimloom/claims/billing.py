@@ -1,12 +1,15 @@
-"""Billing behaviour: how late claims arrive, and services billed more than once."""
+"""Billing behaviour: how late claims arrive, services billed more than once, and corrections."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.claims.basics import current_claims, keep_listed, with_dates
-from claimloom.functions.dates import month_number, month_start
+from claimloom.functions.dates import days_between, month_number, month_start
 from claimloom.functions.numbers import ratio
 from claimloom.operators.frames import keep_present
+from claimloom.operators.sequences import scan_in_order
+from claimloom.operators.skew import join_lookup
+from claimloom.sources.scratch import materialize
 
 
 def lag_triangle(claims: DataFrame) -> DataFrame:
@@ -43,3 +46,26 @@ def double_billed(claims: DataFrame, cpt: DataFrame) -> DataFrame:
         )
         .where(F.col("claim_count") > 1)
     )
+
+
+def corrections(claims: DataFrame) -> DataFrame:
+    """Each later version of a claim: its number, the days since the one before, and the fields it changes."""
+    fields = claims.drop("claim_id", "loaded_at").columns
+    corrected = claims.groupBy("claim_id").agg((F.min("loaded_at") < F.max("loaded_at")).alias("corrected"))
+    corrected_ids = materialize(corrected.where("corrected").select("claim_id"))
+    versions = materialize(join_lookup(claims, corrected_ids, ["claim_id"], "left_semi").distinct())
+    numbered = scan_in_order(
+        versions,
+        ["claim_id"],
+        ["loaded_at"],
+        totals={"version_no": F.lit(1)},
+        previous={"before": F.struct("loaded_at", *fields)},
+    )
+    changes = (F.when(~F.col(name).eqNullSafe(F.col("before")[name]), name) for name in fields)
+    return numbered.where(F.col("version_no") > 1).select(
+        "claim_id",
+        "version_no",
+        "loaded_at",
+        days_between(F.col("loaded_at").cast("date"), F.col("before.loaded_at").cast("date")).alias("days_later"),
+        F.concat_ws(",", *changes).alias("changed_fields"),
+    )

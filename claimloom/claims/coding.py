@@ -66,10 +66,10 @@ def invalid_diagnoses(claims: DataFrame, icd: DataFrame) -> DataFrame:
 
 def top_normalized_diagnoses(claims: DataFrame, icd: DataFrame, k: int = TOP_CODES) -> DataFrame:
     """The commonest principal diagnoses of current claims, once punctuation and case are repaired."""
-    written = with_principal_diagnosis(current_claims(claims)).withColumnRenamed(_PRINCIPAL, "written")
+    written = current_claims(with_principal_diagnosis(claims)).withColumnRenamed(_PRINCIPAL, "written")
     counts = (
-        keep_present(written.withColumn(_PRINCIPAL, normalize_code("written")), _PRINCIPAL, drop_empty=True)
-        .transform(keep_listed, icd, _PRINCIPAL)
+        written.withColumn(_PRINCIPAL, normalize_code("written"))
+        .transform(keep_listed, keep_present(icd, "code", drop_empty=True), _PRINCIPAL)
         .groupBy(_PRINCIPAL)
         .agg(
             F.count("*").alias("claim_count"),

@@ -16,7 +16,7 @@ from claimloom.sources.scratch import materialize
 
 def valid_mentions(rows: DataFrame, icd: DataFrame) -> DataFrame:
     """One row per distinct valid ``code`` in each row's ``diagnosis_codes``."""
-    codes = F.explode(F.array_distinct(claim_codes("diagnosis_codes")))
+    codes = F.explode(F.array_distinct(claim_codes("diagnosis_codes", keep_empty=True)))
     return keep_listed(rows.withColumn("code", codes), icd, "code")
 
 

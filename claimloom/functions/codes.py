@@ -17,14 +17,18 @@ def principal_code(codes: ColumnOrName, separator: str = CLAIM_SEPARATOR) -> Col
     return F.substring_index(codes, separator, 1)
 
 
-def claim_codes(codes: ColumnOrName, separator: str = CLAIM_SEPARATOR) -> Column:
-    """Array of a claim's non-empty codes, as written and in order."""
-    return F.array_remove(F.split(codes, re.escape(separator)), "")
+def claim_codes(codes: ColumnOrName, separator: str = CLAIM_SEPARATOR, keep_empty: bool = False) -> Column:
+    """Array of a claim's codes, as written and in order. Stray separators leave empty ones."""
+    pieces = F.split(codes, re.escape(separator))
+    return pieces if keep_empty else F.array_remove(pieces, "")
 
 
-def normalize_code(code: ColumnOrName) -> Column:
-    """Only the ASCII letters and digits, in upper case: the form that code lists use."""
-    return F.upper(F.regexp_replace(code, "[^A-Za-z0-9]+", ""))
+def normalize_code(code: ColumnOrName, keep: str = "") -> Column:
+    """Only the ASCII letters and digits, in upper case: the form that code lists use.
+
+    To normalize a whole list at once, ``keep`` its separator.
+    """
+    return F.upper(F.regexp_replace(code, f"[^A-Za-z0-9{re.escape(keep)}]+", ""))
 
 
 def code_category(code: ColumnOrName) -> Column:

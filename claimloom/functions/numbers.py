@@ -1,4 +1,4 @@
-"""Rates and money."""
+"""Rates, money and sorted numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,3 +27,14 @@ def total_amount(amount: ColumnOrName) -> Column:
 def mean_amount(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum over the count. ``avg`` of a decimal would round to six places."""
     return ratio(F.sum(amount), F.count(amount))
+
+
+def count_up_to(ascending: Column, limit: Column) -> Column:
+    """How many values of a sorted array are at most ``limit``, by binary search."""
+
+    def try_bit(count: Column, bit: Column) -> Column:
+        more = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, more - 1) <= limit, more).otherwise(count)
+
+    highest_bit = F.log2(F.array_size(ascending) + 1).cast("int")
+    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), try_bit)

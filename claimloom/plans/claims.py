@@ -113,6 +113,11 @@ def double_billed_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.double_billed(tables["claims"], tables["valid_cpt_codes"])
 
 
+def claim_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the corrections of claims with the fields that each changes, to see where data entry goes wrong."""
+    return billing.corrections(Tables(spark, data_dir)["claims"])
+
+
 def claims_review_sample(spark: SparkSession, data_dir: str, per_stratum: int = 20, seed: int = 0) -> DataFrame:
     """Draw a repeatable sample of claims per month and procedure-code status, to check by hand."""
     tables = Tables(spark, data_dir)

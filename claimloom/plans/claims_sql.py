@@ -138,6 +138,19 @@ FROM {CURRENT_CLAIMS} WHERE service_date IS NOT NULL AND procedure_code IN {CPT}
 GROUP BY ALL HAVING count(*) > 1
 """
 
+_CHANGES = ", ".join(
+    f"if({name} IS DISTINCT FROM lag({name}) OVER versions, '{name}', NULL)"
+    for name in ("patient_id", "diagnosis_codes", "procedure_code", "date_service", "date_received", "column7")
+)
+
+CLAIM_CORRECTIONS_SQL = f"""
+SELECT claim_id, row_number() OVER versions AS version_no, loaded_at,
+       (loaded_at::DATE - lag(loaded_at::DATE) OVER versions)::INT AS days_later,
+       concat_ws(',', {_CHANGES}) AS changed_fields
+FROM (SELECT DISTINCT * FROM claims)
+WINDOW versions AS (PARTITION BY claim_id ORDER BY loaded_at) QUALIFY version_no > 1
+"""
+
 DIAGNOSIS_ITEMSETS_SQL = f"""
 WITH RECURSIVE items AS MATERIALIZED (
     SELECT DISTINCT * FROM (SELECT claim_id, unnest(string_split(diagnosis_codes, '^')) AS code

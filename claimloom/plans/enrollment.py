@@ -69,6 +69,13 @@ def care_enrollment_intended(
     )
 
 
+def enrollment_rule_changes(spark: SparkSession, data_dir: str, rules: RosterRules = ENROLLMENT) -> DataFrame:
+    """List the patients who would be gained, lost or served differently if the rules were applied as intended."""
+    tables = Tables(spark, data_dir)
+    inputs = tables["enrollment_import"], tables["exclusions"], ProgramLists.read(tables)
+    return enrollment.changed_decisions(*inputs, before=rules, after=rules.as_intended())
+
+
 def enrollment_letter_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: RosterRules = ENROLLMENT
 ) -> DataFrame:

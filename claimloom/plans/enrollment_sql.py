@@ -97,6 +97,17 @@ WHERE NOT ({blank("mrn")} OR {EXCLUDED} OR {blank("secondary_insurance")})
   AND NOT regexp_matches(lower(secondary_insurance), 'tricare|champva|medicaid|blue cross blue shield sc')
 """
 
+ENROLLMENT_RULE_CHANGES_SQL = f"""
+SELECT mrn, nullif(concat_ws('+', w.ccm_qualified, w.rpm_qualified), '') AS programs_before,
+       w.rpm_device AS device_before,
+       nullif(concat_ws('+', i.ccm_qualified, i.rpm_qualified), '') AS programs_after,
+       i.rpm_device AS device_after,
+       CASE WHEN w.mrn IS NULL THEN 'gained' WHEN i.mrn IS NULL THEN 'lost'
+            WHEN programs_before <> programs_after THEN 'other_programs' ELSE 'other_device' END AS change
+FROM ({CARE_ENROLLMENT_SQL}) w FULL JOIN ({CARE_ENROLLMENT_INTENDED_SQL}) i USING (mrn)
+WHERE programs_before IS DISTINCT FROM programs_after OR device_before IS DISTINCT FROM device_after
+"""
+
 ENROLLMENT_FUNNEL_SQL = f"""
 WITH judged AS (
     SELECT CASE WHEN {EXCLUDED} THEN 1 WHEN row_id > min(row_id) OVER (PARTITION BY mrn) THEN 2

@@ -10,7 +10,7 @@ from claimloom.functions.contact import phone_digits, preferred_phone, strip_pho
 from claimloom.functions.dates import enrollment_date
 from claimloom.functions.programs import assign_device, ccm_flag, monitoring_reason, rpm_flag
 from claimloom.functions.text import is_blank, is_empty
-from claimloom.operators.frames import add_missing_columns, delete_where, first_reason, rename_if_present
+from claimloom.operators.frames import add_missing_columns, delete_where, first_reason, keep_present, rename_if_present
 from claimloom.operators.ranking import collapse_by_key
 from claimloom.rosters.contacts import MAIL_COLUMNS, tidy_names_and_email
 from claimloom.rosters.directory import add_provider_contact
@@ -188,3 +188,27 @@ def device_demand(screened: DataFrame, lists: ProgramLists, rules: RosterRules =
             F.count_if(F.array_size("needed") == 1).alias("sole_need_patients"),
         )
     )
+
+
+def changed_decisions(
+    export: DataFrame, exclusions: DataFrame, lists: ProgramLists, before: RosterRules, after: RosterRules
+) -> DataFrame:
+    """The patients whose programmes or device would differ under other rules, and how."""
+
+    def decisions(rules: RosterRules, when: str) -> DataFrame:
+        return keep_qualified(qualify(screen_export(export, exclusions, rules), lists, rules)).select(
+            "mrn",
+            F.concat_ws("+", "ccm_qualified", "rpm_qualified").alias(f"programs_{when}"),
+            F.col("rpm_device").alias(f"device_{when}"),
+        )
+
+    change = first_reason(
+        {
+            "gained": F.isnull("programs_before"),
+            "lost": F.isnull("programs_after"),
+            "other_programs": F.col("programs_before") != F.col("programs_after"),
+            "other_device": ~F.col("device_before").eqNullSafe(F.col("device_after")),
+        }
+    )
+    compared = decisions(before, "before").join(decisions(after, "after"), "mrn", "full")
+    return keep_present(compared.withColumn("change", change), "change")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.claims.basics import current_claims
-from claimloom.functions.codes import claim_codes, normalize_code
+from claimloom.functions.codes import CLAIM_SEPARATOR, claim_codes, normalize_code
 from claimloom.functions.programs import CCM_MIN_CODES, RPM_MIN_CODES
 from claimloom.operators.frames import drop_blank_keys, stack
 from claimloom.operators.skew import join_lookup
@@ -73,11 +73,10 @@ def lookup_data_point(needs: str = "needs") -> Column:
 
 def candidates_from_claims(claims: DataFrame, lists: ProgramLists, known_mrns: DataFrame) -> DataFrame:
     """Patients outside ``known_mrns`` whose current claims would qualify them for a programme."""
-    mentions = drop_blank_keys(current_claims(claims), "patient_id").select(
-        "patient_id", F.explode(claim_codes("diagnosis_codes")).alias("code")
-    )
+    codes = claim_codes(normalize_code("diagnosis_codes", keep=CLAIM_SEPARATOR))
+    mentions = drop_blank_keys(current_claims(claims), "patient_id").withColumn("code", F.explode(codes))
     return (
-        join_lookup(mentions.withColumn("code", normalize_code("code")), lists.by_code(), ["code"], "inner")
+        join_lookup(mentions, lists.by_code(), ["code"], "inner")
         .select("patient_id", "code", "is_ccm", "is_rpm")
         .distinct()
         .groupBy("patient_id")

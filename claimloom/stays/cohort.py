@@ -1,9 +1,10 @@
 """Which facility claims enter an analysis: load checks, eligibility and the cohort filters."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import days_between
+from claimloom.functions.numbers import count_up_to
 from claimloom.operators.frames import first_reason, keep_present
 from claimloom.operators.periods import last_day_number, merge_intervals
 from claimloom.operators.skew import join_lookup
@@ -31,24 +32,28 @@ def check_stays(stays: DataFrame) -> DataFrame:
 
 
 def _member_periods(eligibility: DataFrame) -> DataFrame:
-    """Per listed member the array ``periods``. Of those starting on one day only the longest matters."""
+    """Per listed member: the distinct ``starts`` of their periods, ascending, and how far cover ``reaches``.
+
+    The reach at a start day is the latest end of any period begun by then.
+    """
+    reach = F.max("last_day").over(Window.partitionBy("mbi").orderBy(F.asc_nulls_last("first_day")))
+    step = F.when(F.col("first_day").isNotNull(), F.struct("first_day", "reach"))
     return (
         keep_present(eligibility, "mbi")
         .groupBy("mbi", F.unix_date("elig_start").alias("first_day"))
         .agg(F.max(last_day_number("elig_end")).alias("last_day"))
+        .withColumn("reach", reach)
         .groupBy("mbi")
-        .agg(F.collect_list(F.struct("first_day", "last_day")).alias("periods"))
+        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        .select("mbi", F.col("steps.first_day").alias("starts"), F.col("steps.reach").alias("reaches"))
     )
 
 
 def _is_covered() -> Column:
-    """Whether a single one of ``periods`` holds both dates of the claim; never null."""
-
-    def holds_claim(period: Column) -> Column:
-        first, last = period["first_day"], period["last_day"]
-        return F.unix_date("from_dt").between(first, last) & F.unix_date("thru_dt").between(first, last)
-
-    return F.coalesce(F.exists("periods", holds_claim), F.lit(False))
+    """Whether a single period of the member holds both dates of the claim; never null."""
+    earlier, later = (F.unix_date(pick("from_dt", "thru_dt")) for pick in (F.least, F.greatest))
+    reach = F.get("reaches", count_up_to(F.col("starts"), earlier) - 1)
+    return F.col("from_dt").isNotNull() & F.col("thru_dt").isNotNull() & F.coalesce(reach >= later, F.lit(False))
 
 
 def _repeat_members(stays: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ def within_eligibility(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
 
 def ranges_within_eligibility(ranges: DataFrame, eligibility: DataFrame) -> DataFrame:
     """``within_eligibility`` for distinct date ranges. No member has many, so the join needs no salt."""
-    return ranges.join(_member_periods(eligibility), "mbi").where(_is_covered()).drop("periods")
+    return ranges.join(_member_periods(eligibility), "mbi").where(_is_covered()).select(*ranges.columns)
 
 
 def prepare_cohort(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
@@ -90,7 +95,7 @@ def cohort_outcomes(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
         {
             "no_member": F.isnull("mbi"),
             "single_claim": F.isnull("member_rows"),
-            "not_listed": F.isnull("periods"),
+            "not_listed": F.isnull("starts"),
             "outside_period": ~_is_covered(),
         },
         KEPT,
