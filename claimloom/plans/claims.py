@@ -16,8 +16,14 @@ from claimloom.sources.tables import Tables
 AUDIT_INPUTS = ("claims", "valid_cpt_codes", "code_lists")
 
 _TYPED_COLUMNS = (
-    *("claim_id", "patient_id", "principal_diagnosis_code", "procedure_code"),
-    *("service_date", "received_date", "repaired", "status"),
+    "claim_id",
+    "patient_id",
+    "principal_diagnosis_code",
+    "procedure_code",
+    "service_date",
+    "received_date",
+    "repaired",
+    "status",
 )
 
 

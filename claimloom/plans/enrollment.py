@@ -63,8 +63,15 @@ def care_enrollment_intended(
         OutputFolder(spark, output_dir)
         .publish("enrollment_list_intended", enrolled)
         .select(
-            *("mrn", "home_phone", "combined_diagnoses", "ccm_filtered_diagnoses", "ccm_qualified"),
-            *("rpm_filtered_diagnoses", "rpm_qualified", "rpm_data_point", "rpm_device"),
+            "mrn",
+            "home_phone",
+            "combined_diagnoses",
+            "ccm_filtered_diagnoses",
+            "ccm_qualified",
+            "rpm_filtered_diagnoses",
+            "rpm_qualified",
+            "rpm_data_point",
+            "rpm_device",
         )
     )
 

@@ -66,7 +66,14 @@ def roster_extract_export(spark: SparkSession, data_dir: str, output_dir: str |
     """Export the roster with two-line addresses as CSV and Parquet, and return what each reads back as."""
     roster = Tables(spark, data_dir)["patient_roster"]
     extract = roster.select(
-        *("row_id", "mrn", "first_name", "last_name", "address_line2", "city", "state", "zip"),
+        "row_id",
+        "mrn",
+        "first_name",
+        "last_name",
+        "address_line2",
+        "city",
+        "state",
+        "zip",
         combine_address("address_line1", "address_line2").alias("combined_address"),
     )
     names = {"csv": "roster_extract_csv", "parquet": "roster_extract_parquet"}

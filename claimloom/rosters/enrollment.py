@@ -36,14 +36,25 @@ PROGRAM_COLUMNS = (
     "rpm_data_point",
 )
 ENROLLMENT_COLUMNS = (
-    *("first_name", "last_name", "mrn", "provider_first_name", "provider_last_name", "pat_dob", "email"),
-    *("address_line1", "address_line2", "city", "state", "zip", "home_phone", "cell_phone"),
-    *("primary_insurance", "secondary_insurance", *PROGRAM_COLUMNS[1:]),
-)
-LETTER_COLUMNS = (
-    *MAIL_COLUMNS,
-    *("provider_first_name", "provider_last_name", "provider_email", "provider_signature"),
+    "first_name",
+    "last_name",
+    "mrn",
+    "provider_first_name",
+    "provider_last_name",
+    "pat_dob",
+    "email",
+    "address_line1",
+    "address_line2",
+    "city",
+    "state",
+    "zip",
+    "home_phone",
+    "cell_phone",
+    "primary_insurance",
+    "secondary_insurance",
+    *(name for name in PROGRAM_COLUMNS if name != "provider_full_name"),
 )
+LETTER_COLUMNS = (*MAIL_COLUMNS, "provider_first_name", "provider_last_name", "provider_email", "provider_signature")
 
 # All that it takes to decide whether a row is enrolled.
 DECIDING_COLUMNS = ("row_id", "mrn", "primary_insurance", "secondary_insurance", *DIAGNOSIS_COLUMNS, *PROGRAM_COLUMNS)

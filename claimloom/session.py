@@ -9,7 +9,6 @@ HOT_KEY_ROWS = "spark.claimloom.hotKeyRows"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Call sites of column expressions and full plan texts for the web page both cost planning time.
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -35,9 +35,15 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._hadoop_path):
             raise FileExistsError(f"{self.path} was created by another writer")
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
+
+class TemporaryFolder(Location):
+    """A new folder with a random name inside ``parent``, removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/claimloom-{uuid4().hex}")
         self._files.mkdirs(self._hadoop_path)
         self._files.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path, True)
+        self._files.cancelDeleteOnExit(self._hadoop_path)

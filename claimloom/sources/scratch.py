@@ -2,11 +2,12 @@
 
 import re
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.sources.files import Location
+from claimloom.sources.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,9 +22,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the shared one, removed when the application ends."""
-    path = f"{shared_folder(spark)}/claimloom-{uuid4().hex}"
-    Location(spark, path).create_temporary_folder()
-    return path
+    return TemporaryFolder(spark, shared_folder(spark)).path
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,6 +35,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts lineage like a checkpoint, and gives later steps column pruning and a true size to plan with.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-running stream leaves nothing behind."""
+    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield _store(rows, folder.path)
+    finally:
+        folder.remove()

@@ -30,7 +30,8 @@ LATE_AFTER_DAYS = 30
 def _store_changed_days(days: DataFrame, output: OutputFolder, name: str) -> DataStreamWriter:
     """Each batch holds the new totals of the days it changed, so storing it twice does no harm."""
     table = output.table(name, key=days.columns[:1])
-    return for_each_batch(days, output, name, lambda changed, _: table.add(changed))
+    # A row per day fits one file, however many partitions the state has.
+    return for_each_batch(days, output, name, lambda changed, _: table.add(changed.repartition(1)))
 
 
 def monitor_quality(feed: DataFrame, cpt: DataFrame, output: OutputFolder) -> DataStreamWriter:

@@ -10,8 +10,9 @@ from claimloom.rosters.enrollment import DECIDING_COLUMNS, keep_qualified, quali
 from claimloom.rosters.programs import ProgramLists
 from claimloom.rosters.rules import ENROLLMENT, RosterRules
 from claimloom.rosters.screening import screen_patients
+from claimloom.sources.scratch import materialized
 from claimloom.sources.stored import OutputFolder, StoredTable
-from claimloom.streaming.feeds import cached, for_each_batch
+from claimloom.streaming.feeds import for_each_batch
 
 DECISIONS = "enrollment_decisions"
 
@@ -40,7 +41,7 @@ def take_in_patients(
     decisions = output.table(DECISIONS, key=["mrn"])
 
     def apply(export: DataFrame, batch: str) -> None:
-        with cached(_deciding_rows(decisions, export)) as firsts:
+        with materialized(_deciding_rows(decisions, export)) as firsts:
             qualified = qualify(screen_patients(firsts, exclusions, rules), lists, rules)
             flags = qualified.select("mrn", "ccm_qualified", "rpm_qualified")
             decisions.add(firsts.select("mrn", "row_id").join(flags, "mrn", "left"), batch)

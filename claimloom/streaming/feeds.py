@@ -4,8 +4,7 @@ The jobs return a ``DataStreamWriter``. Start it with a trigger of your choice,
 scheduled run. None has a watermark, because claims and corrections arrive months late.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,21 +22,17 @@ def read_feed(spark: SparkSession, inbox: str, table: str, files_per_batch: int
 def for_each_batch(
     feed: DataFrame, output: OutputFolder, job: str, apply: Callable[[DataFrame, str], object]
 ) -> DataStreamWriter:
-    """Call ``apply`` with each batch and its name, which a batch repeated after a crash keeps."""
-    return (
-        feed.writeStream.option("checkpointLocation", f"{output.path}/_checkpoints/{job}")
-        .outputMode("update")
-        .foreachBatch(lambda rows, number: apply(rows, f"{job} {number}"))
-    )
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch reads several times, and release them when it is done."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    """Call ``apply`` with each batch and its name, which a batch repeated after a crash keeps.
+
+    The name holds the stream's id, so batches numbered afresh by a new checkpoint are not taken for done.
+    """
+
+    def named(rows: DataFrame, number: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(rows, f"{stream_id} {number}")
+
+    writer = feed.writeStream.option("checkpointLocation", f"{output.path}/_checkpoints/{job}")
+    return writer.outputMode("update").foreachBatch(named)
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -15,8 +15,8 @@ from claimloom.functions.numbers import total_amount
 from claimloom.functions.text import is_blank
 from claimloom.operators.frames import drop_blank_keys, literal_for, within_range
 from claimloom.operators.ranking import collapse_by_key
+from claimloom.sources.scratch import materialized
 from claimloom.sources.stored import StoredTable
-from claimloom.streaming.feeds import cached
 
 _THROUGH = "through "
 
@@ -57,8 +57,8 @@ def add_to_totals(table: StoredTable, changes: DataFrame, batch: str) -> None:
     """Add ``changes`` to a keyed table whose other columns are all sums."""
     measures = [field for field in changes.schema if field.name not in table.key]
     sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures)
-    with cached(changes):
-        table.add(with_stored(table, changes).groupBy(*table.key).agg(*sums), batch)
+    with materialized(changes) as added:
+        table.add(with_stored(table, added).groupBy(*table.key).agg(*sums), batch)
 
 
 def merge_claims(table: StoredTable, claims: DataFrame, batch: str) -> None:

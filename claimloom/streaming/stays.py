@@ -10,10 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from claimloom.operators.frames import align_counts, within_range
 from claimloom.operators.skew import join_lookup
+from claimloom.sources.scratch import materialized
 from claimloom.sources.stored import OutputFolder
 from claimloom.stays.kinds import INPATIENT, SNF, TRANSFER_DAYS, once_each, pairing_day, stays_of_type, usable_stays
 from claimloom.stays.transfers import snf_transfers
-from claimloom.streaming.feeds import cached, for_each_batch
+from claimloom.streaming.feeds import for_each_batch
 from claimloom.streaming.merges import unseen
 
 TRANSFER_ALERTS = "transfer_alerts"
@@ -39,7 +40,7 @@ def alert_transfers(feed: DataFrame, output: OutputFolder) -> DataStreamWriter:
         arrived = history.add(claims.distinct().withColumn("day", pairing_day()), batch)
         reach = arrived.select(F.explode(F.array(F.col("day") - TRANSFER_DAYS, F.col("day") + TRANSFER_DAYS)))
         nearby = _of_members(within_range(history.read(), reach.toDF("day"), "day"), arrived)
-        with cached(snf_transfers(nearby, "pcp_npi")) as transfers:
+        with materialized(snf_transfers(nearby, "pcp_npi")) as transfers:
             new = unseen(alerts, transfers, ["from_dt", "stay_id"])
             alerts.add(new.select("stay_id", "mbi", "pcp_npi", "from_dt"), batch)
 
@@ -66,7 +67,7 @@ def track_members(feed: DataFrame, output: OutputFolder) -> DataStreamWriter:
 
     def apply(claims: DataFrame, batch: str) -> None:
         arrived = history.add(claims.distinct(), batch)
-        with cached(_of_members(history.read(), arrived)) as stays:
+        with materialized(_of_members(history.read(), arrived)) as stays:
             members.add(member_summaries(stays), batch)
 
     return for_each_batch(_facility_claims(feed), output, MEMBER_READMISSIONS, apply)

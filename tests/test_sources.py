@@ -19,7 +19,7 @@ from claimloom.reporting.views import DEFAULT_TABLES, Views
 from claimloom.rosters.enrollment import standardize_export
 from claimloom.sources import extracts, stored
 from claimloom.sources.database import Database, bind_tables
-from claimloom.sources.scratch import materialize, shared_folder
+from claimloom.sources.scratch import materialize, materialized, shared_folder
 from claimloom.sources.tables import InputError
 from tests.support import assert_rows, day, settings, table
 
@@ -149,6 +149,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
         assert Path(file.removeprefix("file://")).is_relative_to(shared)
 
 
+def test_a_block_removes_its_own_intermediate_table_and_no_other(spark):
+    kept = materialize(spark.range(1))
+    with materialized(spark.range(2)) as rows:
+        files = [Path(file.removeprefix("file://")) for file in rows.inputFiles()]
+        assert rows.count() == 2
+    assert not any(file.exists() for file in files) and kept.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

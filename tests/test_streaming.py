@@ -2,71 +2,31 @@
 
 import pytest
 
-from claimloom import Tables
-from claimloom.rosters.programs import ProgramLists
+from claimloom.plans import streams
 from claimloom.stays.kinds import INPATIENT, SNF
-from claimloom.streaming import claims, enrollment, results_sql, stays
-from claimloom.streaming.feeds import drain, read_feed
-from tests.support import assert_matches_sql, assert_rows, connect, crash_before_commit, day, table
-
-
-@pytest.fixture
-def tables(spark, hostile_dir) -> Tables:
-    return Tables(spark, hostile_dir)
-
-
-@pytest.fixture
-def run(tables, output):
-    """Stream a table file by file, crash at the second commit to one of the job's tables, and restart."""
-
-    def with_crash(job, source: str, crashing_table: str, *lookups) -> None:
-        def attempt() -> None:
-            drain(job(read_feed(tables.spark, tables.path(source), source, files_per_batch=1), *lookups, output))
-
-        with crash_before_commit(crashing_table, version=2):
-            attempt()
-        attempt()
-
-    return with_crash
-
-
-def test_daily_quality(run, tables, output):
-    run(claims.monitor_quality, "claims", claims.DAILY_QUALITY, tables["valid_cpt_codes"])
-    assert_matches_sql(output.read(claims.DAILY_QUALITY), connect(tables.folder), results_sql.DAILY_QUALITY_SQL)
-
-
-def test_daily_totals(run, tables, output):
-    run(claims.track_daily_totals, "billed_claims", claims.DAILY_TOTALS)
-    assert_matches_sql(output.read(claims.DAILY_TOTALS), connect(tables.folder), results_sql.DAILY_TOTALS_SQL)
-
-
-def test_claim_versions(run, tables, output):
-    run(claims.land_versions, "claims", claims.CLAIM_VERSIONS)
-    assert_matches_sql(output.read(claims.CLAIM_VERSIONS), connect(tables.folder), results_sql.CLAIM_VERSIONS_SQL)
-
-
-@pytest.mark.parametrize("crashing_table", ["procedure_counts", claims.TOP_PROCEDURES])
-def test_top_procedures(run, tables, output, crashing_table):
-    run(claims.rank_procedures, "claims", crashing_table, tables["valid_cpt_codes"])
-    assert_matches_sql(output.read(claims.TOP_PROCEDURES), connect(tables.folder), results_sql.TOP_PROCEDURES_SQL)
-
-
-def test_transfer_alerts(run, tables, output):
-    run(stays.alert_transfers, "stays", stays.TRANSFER_ALERTS)
-    assert_matches_sql(output.read(stays.TRANSFER_ALERTS), connect(tables.folder), results_sql.TRANSFER_ALERTS_SQL)
-
-
-def test_member_readmissions(run, tables, output):
-    run(stays.track_members, "stays", stays.MEMBER_READMISSIONS)
-    members = output.read(stays.MEMBER_READMISSIONS)
-    assert_matches_sql(members, connect(tables.folder), results_sql.MEMBER_READMISSIONS_SQL)
-
-
-def test_enrolled_patients(run, tables, output):
-    lookups = tables["exclusions"], ProgramLists.read(tables)
-    run(enrollment.take_in_patients, "enrollment_import", enrollment.DECISIONS, *lookups)
-    enrolled = enrollment.enrolled_patients(output)
-    assert_matches_sql(enrolled, connect(tables.folder), results_sql.ENROLLED_PATIENTS_SQL)
+from claimloom.streaming import claims, enrollment, stays
+from claimloom.streaming.feeds import drain, for_each_batch, read_feed
+from tests.support import assert_matches_sql, assert_rows, connect, crash_before_commit, day, sql_of, table
+
+
+@pytest.mark.parametrize(
+    ("job", "crashing_table"),
+    [
+        (streams.stream_claims_quality, claims.DAILY_QUALITY),
+        (streams.stream_claims_over_time, claims.DAILY_TOTALS),
+        (streams.stream_claims_dedupe, claims.CLAIM_VERSIONS),
+        (streams.stream_top_procedures, "procedure_counts"),
+        (streams.stream_top_procedures, claims.TOP_PROCEDURES),
+        (streams.stream_snf_transfers, stays.TRANSFER_ALERTS),
+        (streams.stream_member_readmissions, stays.MEMBER_READMISSIONS),
+        (streams.stream_enrollment_intake, enrollment.DECISIONS),
+    ],
+)
+def test_a_stream_survives_a_crash_in_its_second_batch(spark, hostile_dir, output, job, crashing_table):
+    with crash_before_commit(crashing_table, version=2):
+        job(spark, hostile_dir, output.path, files_per_batch=1)
+    result = job(spark, hostile_dir, output.path, files_per_batch=1)
+    assert_matches_sql(result, connect(hostile_dir), sql_of(job))
 
 
 def test_an_alert_waits_for_the_hospital_claim_and_is_raised_once(spark, tmp_path, output):
@@ -76,3 +36,10 @@ def test_an_alert_waits_for_the_hospital_claim_and_is_raised_once(spark, tmp_pat
         table(spark, "stays", [claim]).write.parquet(str(tmp_path / "inbox" / str(number)))
         drain(stays.alert_transfers(read_feed(spark, str(tmp_path / "inbox"), "stays"), output))
         assert_rows(output.read(stays.TRANSFER_ALERTS).select("stay_id"), [(0,)] * alerts)
+
+
+def test_streams_with_different_checkpoints_name_their_batches_apart(spark, hostile_dir, output):
+    feed, names = read_feed(spark, f"{hostile_dir}/exclusions.parquet", "exclusions"), set()
+    for job in ("first", "second"):
+        drain(for_each_batch(feed, output, job, lambda _, name: names.add(name)))
+    assert len(names) == 2
