@@ -58,7 +58,7 @@ def join_valid_codes(
     if Mode(mode) is Mode.INTENDED:
         if dict(claims.dtypes)[column] == "string":
             claims = claims.withColumn(column, normalize_code(column))
-        return keep_listed(claims, codes, column).select(*claims.columns)
+        return keep_listed(claims, codes, column)
     listed = join_lookup(claims, times_listed(codes, column), [column], "inner")
     listings = F.explode(F.sequence(F.lit(1), "times_listed"))
     return listed.withColumn("listing", listings).select(*claims.columns)

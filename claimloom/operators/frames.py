@@ -84,6 +84,16 @@ def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return within_range(rows, keys, keys.columns[0]).join(wanted, same, "left_semi")
 
 
+def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Anti join for ``rows`` that are already reduced to few per key. A null key is never dropped.
+
+    It is spelled as an outer join because Spark would move an anti join ahead of the reduction, where a
+    hot key still has all its rows.
+    """
+    marked = keys.distinct().withColumn("_listed", F.lit(True))
+    return rows.join(marked, keys.columns, "left").where(F.isnull("_listed")).select(*rows.columns)
+
+
 def align_counts(rows: DataFrame, counts: DataFrame, keys: Sequence[str], fill: int = 0) -> DataFrame:
     """Attach the count columns of ``counts`` to ``rows``, with ``fill`` where a key has none."""
     measures = [name for name in counts.columns if name not in keys]

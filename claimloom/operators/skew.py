@@ -21,7 +21,7 @@ def is_small(rows: DataFrame) -> bool:
     return stored <= small_table_bytes(rows.sparkSession)
 
 
-def key_bucket(keys: Sequence[str]) -> Column:
+def key_bucket(keys: Sequence[Column | str]) -> Column:
     return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_BUCKETS))
 
 
@@ -39,30 +39,33 @@ def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {bucket: ceil(4 * size / share) for bucket, size in sizes.items() if size > share}
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", condition: Column | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that has few rows per key.
 
     A lookup that passes the size check is broadcast. Beyond that the join shuffles, and hot keys are salted:
     their rows are dealt out by input partition, which a retried task repeats exactly, and only their
-    lookup rows are copied to each slice.
+    lookup rows are copied to each slice. The result has the columns of ``rows``, then the lookup's others.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
     if is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    hot = hot_buckets(rows, on)
-    if not hot:
-        return rows.join(lookup, list(on), how)
-
-    # Both sides must hash a key alike, and the hash depends on the type.
-    lookup = lookup.withColumns({f"_{key}": F.col(key).try_cast(rows.schema[key].dataType) for key in on})
-    typed_keys = [f"_{key}" for key in on]
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), _slices(hot, on)))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), _slices(hot, typed_keys) - 1)))
-    return salted.join(copied.drop(*typed_keys), [*on, "_salt"], how).drop("_salt")
-
-
-def _slices(hot: dict[int, int], keys: Sequence[str]) -> Column:
+        lookup = F.broadcast(lookup)
+    elif hot := hot_buckets(rows, on):
+        # Both sides must hash a key alike, and the hash depends on the type.
+        typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in on]
+        rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), _slices(hot, on)))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), _slices(hot, typed_keys) - 1)))
+        on = [*on, "_salt"]
+    aliases = {key: f"_lookup_{key}" for key in on}
+    tests = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+    if condition is not None:
+        tests.append(condition)
+    return rows.join(lookup.withColumnsRenamed(aliases), tests, how).drop("_salt", *aliases.values())
+
+
+def _slices(hot: dict[int, int], keys: Sequence[Column | str]) -> Column:
     per_bucket = F.expr(f"map({', '.join(f'{bucket}L, {slices}' for bucket, slices in hot.items())})")
     return F.coalesce(F.try_element_at(per_bucket, key_bucket(keys)), F.lit(1))
 

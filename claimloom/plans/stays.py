@@ -40,12 +40,11 @@ def stays_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFram
 def stay_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the analysis cohort and the removed rows, and say for each claim which filter removes it."""
     tables = Tables(spark, data_dir)
-    rows = materialize(cohort.cohort_outcomes(tables["stays"], tables["eligibility"]))
-    kept = F.col("outcome") == cohort.KEPT
-    OutputFolder(spark, output_dir).publish_all(
-        {"stay_cohort": rows.where(kept).drop("outcome"), "removed_stays": rows.where(~kept)}
+    inputs = tables["stays"], tables["eligibility"]
+    stored = OutputFolder(spark, output_dir).publish_all(
+        {"stay_cohort": cohort.prepare_cohort(*inputs), "removed_stays": cohort.removed_from_cohort(*inputs)}
     )
-    claims = rows.groupBy("stay_id", "mbi", "outcome").count()
+    claims = stack(stored.values()).fillna({"outcome": cohort.KEPT}).groupBy("stay_id", "mbi", "outcome").count()
     return claims.select("stay_id", "mbi", F.col("count").alias("copies"), "outcome")
 
 

@@ -74,7 +74,7 @@ def contact_clusters(roster: DataFrame, max_sharers: int = 10) -> DataFrame:
     """
     rows = drop_blank_keys(roster, "mrn")
     contact = F.explode(F.array(email_key("email"), phone_key("home_phone"), phone_key("cell_phone")))
-    contacts = rows.select("mrn", contact.alias("contact")).dropna().distinct()
+    contacts = materialize(rows.select("mrn", contact.alias("contact")).dropna().distinct())
     shared = (
         contacts.groupBy("contact")
         .agg(F.count("*").alias("sharers"), F.min("mrn").alias("first_mrn"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.claims.basics import current_claims
 from claimloom.functions.codes import CLAIM_SEPARATOR, claim_codes, normalize_code
 from claimloom.functions.programs import CCM_MIN_CODES, RPM_MIN_CODES
-from claimloom.operators.frames import drop_blank_keys, stack
+from claimloom.operators.frames import drop_blank_keys, drop_keys, stack
 from claimloom.operators.skew import join_lookup
 from claimloom.sources.tables import Tables
 
@@ -84,5 +84,5 @@ def candidates_from_claims(claims: DataFrame, lists: ProgramLists, known_mrns: D
         .withColumn("ccm_qualified", F.col("ccm_codes") >= CCM_MIN_CODES)
         .withColumn("rpm_qualified", F.col("rpm_codes") >= RPM_MIN_CODES)
         .where(F.col("ccm_qualified") | F.col("rpm_qualified"))
-        .join(known_mrns.toDF("patient_id").distinct(), "patient_id", "left_anti")
+        .transform(drop_keys, known_mrns.toDF("patient_id"))
     )

@@ -6,14 +6,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.frames import delete_where, drop_blank_keys
+from claimloom.operators.frames import delete_where, drop_blank_keys, drop_keys
 from claimloom.operators.ranking import keep_first_loaded
 from claimloom.rosters.rules import RosterRules
 
 
 def drop_excluded(rows: DataFrame, exclusions: DataFrame, key: str = "mrn") -> DataFrame:
     """Remove excluded patients from a table with one row per key. A null key is never excluded."""
-    return rows.join(exclusions.select(key).distinct(), key, "left_anti").select(*rows.columns)
+    return drop_keys(rows, exclusions.select(key))
 
 
 def with_excluded(patients: DataFrame, exclusions: DataFrame) -> DataFrame:

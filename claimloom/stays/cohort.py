@@ -1,13 +1,13 @@
 """Which facility claims enter an analysis: load checks, eligibility and the cohort filters."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import days_between
-from claimloom.functions.numbers import count_up_to
 from claimloom.operators.frames import first_reason, keep_present
 from claimloom.operators.periods import last_day_number, merge_intervals
 from claimloom.operators.skew import join_lookup
+from claimloom.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 KEPT = "kept"
@@ -31,29 +31,15 @@ def check_stays(stays: DataFrame) -> DataFrame:
     )
 
 
-def _member_periods(eligibility: DataFrame) -> DataFrame:
-    """Per listed member: the distinct ``starts`` of their periods, ascending, and how far cover ``reaches``.
-
-    The reach at a start day is the latest end of any period begun by then.
-    """
-    reach = F.max("last_day").over(Window.partitionBy("mbi").orderBy(F.asc_nulls_last("first_day")))
-    step = F.when(F.col("first_day").isNotNull(), F.struct("first_day", "reach"))
-    return (
-        keep_present(eligibility, "mbi")
-        .groupBy("mbi", F.unix_date("elig_start").alias("first_day"))
-        .agg(F.max(last_day_number("elig_end")).alias("last_day"))
-        .withColumn("reach", reach)
-        .groupBy("mbi")
-        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-        .select("mbi", F.col("steps.first_day").alias("starts"), F.col("steps.reach").alias("reaches"))
-    )
+def _periods(eligibility: DataFrame) -> DataFrame:
+    """Periods as ``first_day`` and ``last_day``. Of a member's periods from one day, only the longest matters."""
+    starts = eligibility.groupBy("mbi", F.unix_date("elig_start").alias("first_day"))
+    return starts.agg(F.max(last_day_number("elig_end")).alias("last_day"))
 
 
-def _is_covered() -> Column:
-    """Whether a single period of the member holds both dates of the claim; never null."""
-    earlier, later = (F.unix_date(pick("from_dt", "thru_dt")) for pick in (F.least, F.greatest))
-    reach = F.get("reaches", count_up_to(F.col("starts"), earlier) - 1)
-    return F.col("from_dt").isNotNull() & F.col("thru_dt").isNotNull() & F.coalesce(reach >= later, F.lit(False))
+def _inside_period() -> Column:
+    period = F.col("first_day"), F.col("last_day")
+    return F.unix_date("from_dt").between(*period) & F.unix_date("thru_dt").between(*period)
 
 
 def _repeat_members(stays: DataFrame) -> DataFrame:
@@ -62,45 +48,39 @@ def _repeat_members(stays: DataFrame) -> DataFrame:
 
 def drop_single_claim_members(stays: DataFrame) -> DataFrame:
     """Keep members with two or more rows; one claim alone can be neither a transfer nor a readmission."""
-    return join_lookup(stays, _repeat_members(stays), ["mbi"], "left_semi").select(*stays.columns)
+    return join_lookup(stays, _repeat_members(stays), ["mbi"], "left_semi")
 
 
 def keep_eligible_members(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
     """Keep the claims of members on the eligibility list, whatever their dates."""
     members = eligibility.select("mbi").distinct()
-    return join_lookup(stays, members, ["mbi"], "left_semi").select(*stays.columns)
+    return join_lookup(stays, members, ["mbi"], "left_semi")
 
 
 def within_eligibility(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
     """Keep claims with both dates inside one period of their member. Ends are included; a null end is open."""
-    listed = join_lookup(stays, _member_periods(eligibility), ["mbi"], "inner")
-    return listed.where(_is_covered()).select(*stays.columns)
+    return join_lookup(stays, _periods(eligibility), ["mbi"], "left_semi", _inside_period())
 
 
-def ranges_within_eligibility(ranges: DataFrame, eligibility: DataFrame) -> DataFrame:
-    """``within_eligibility`` for distinct date ranges. No member has many, so the join needs no salt."""
-    return ranges.join(_member_periods(eligibility), "mbi").where(_is_covered()).select(*ranges.columns)
+def _cohort_periods(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
+    return _periods(eligibility).join(_repeat_members(stays), "mbi")
 
 
 def prepare_cohort(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
     """The analysis cohort: covered claims of members with several claims. Repeated rows stay."""
-    members = _member_periods(eligibility).join(_repeat_members(stays), "mbi", "left_semi")
-    return join_lookup(stays, members, ["mbi"], "inner").where(_is_covered()).select(*stays.columns)
+    return join_lookup(stays, _cohort_periods(stays, eligibility), ["mbi"], "left_semi", _inside_period())
 
 
-def cohort_outcomes(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
-    """Every row with its ``outcome``: kept by ``prepare_cohort``, or the filter that removes it."""
-    members = _repeat_members(stays).join(_member_periods(eligibility), "mbi", "left")
+def removed_from_cohort(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
+    """The rows that ``prepare_cohort`` leaves out, with the filter that removes each as its ``outcome``."""
+    removed = join_lookup(stays, _cohort_periods(stays, eligibility), ["mbi"], "left_anti", _inside_period())
+    listed = eligibility.select("mbi", F.lit(True).alias("listed")).distinct()
     outcome = first_reason(
-        {
-            "no_member": F.isnull("mbi"),
-            "single_claim": F.isnull("member_rows"),
-            "not_listed": F.isnull("starts"),
-            "outside_period": ~_is_covered(),
-        },
-        KEPT,
+        {"no_member": F.isnull("mbi"), "single_claim": F.isnull("member_rows"), "not_listed": F.isnull("listed")},
+        "outside_period",
     )
-    return join_lookup(stays, members, ["mbi"]).select(*stays.columns, outcome.alias("outcome"))
+    labelled = join_lookup(materialize(removed), _repeat_members(stays).join(listed, "mbi", "left"), ["mbi"])
+    return labelled.select(*stays.columns, outcome.alias("outcome"))
 
 
 def cover_spans(eligibility: DataFrame) -> DataFrame:

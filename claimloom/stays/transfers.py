@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import days_between
 from claimloom.operators.skew import join_lookup
-from claimloom.stays.cohort import ranges_within_eligibility
+from claimloom.stays.cohort import within_eligibility
 from claimloom.stays.kinds import INPATIENT, READMISSION_DAYS, SNF, TRANSFER_DAYS, is_snf, once_each, usable_stays
 
 RANGE_KEY = ("mbi", "from_dt", "thru_dt")
 READMISSION_WINDOW = (0, READMISSION_DAYS)
 
 
-def stay_ranges(stays: DataFrame) -> DataFrame:
+def _stay_ranges(stays: DataFrame, eligibility: DataFrame | None) -> DataFrame:
     """Each member's distinct hospital and SNF date ranges: ``is_snf`` and the lowest ``first_id`` with it."""
-    ranges = usable_stays(stays, SNF, INPATIENT).groupBy(*RANGE_KEY, is_snf().alias("is_snf"))
-    return ranges.agg(F.min("stay_id").alias("first_id"))
+    claims = usable_stays(stays, SNF, INPATIENT).withColumn("is_snf", is_snf())
+    if eligibility is not None:
+        claims = within_eligibility(claims, eligibility)
+    return claims.groupBy(*RANGE_KEY, "is_snf").agg(F.min("stay_id").alias("first_id"))
 
 
 def _last_hospital_stay(order: Column) -> Column:
@@ -37,12 +39,9 @@ def transfer_ranges(
     window: tuple[int, int] = READMISSION_WINDOW,
 ) -> DataFrame:
     """One row per member and SNF date range that is a transfer; see ``snf_transfers`` for the columns."""
-    ranges = stay_ranges(stays)
-    if eligibility is not None:
-        ranges = ranges_within_eligibility(ranges, eligibility)
     snf = F.col("is_snf")
     first_return_day = F.greatest(F.date_add("thru_dt", window[0]), F.date_add("from_dt", 1))
-    linked = ranges.withColumns(
+    linked = _stay_ranges(stays, eligibility).withColumns(
         {
             "before": _last_hospital_stay(F.when(snf, F.col("from_dt")).otherwise(F.col("thru_dt"))),
             "after": _last_hospital_stay(F.when(snf, first_return_day).otherwise(F.col("from_dt")).desc()),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import month_start
 from claimloom.functions.numbers import total_amount
 from claimloom.functions.text import is_blank
-from claimloom.operators.frames import drop_blank_keys, literal_for, within_range
+from claimloom.operators.frames import drop_blank_keys, drop_keys, literal_for, within_range
 from claimloom.operators.ranking import collapse_by_key
 from claimloom.sources.scratch import materialized
 from claimloom.sources.stored import StoredTable
@@ -50,7 +50,7 @@ def with_stored(table: StoredTable, rows: DataFrame) -> DataFrame:
 
 def unseen(table: StoredTable, rows: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose ``key`` is not in the table yet. Lead the key with a column that grows over time."""
-    return rows.join(within_range(table.read(), rows, key[0]), key, "left_anti") if table.exists else rows
+    return drop_keys(rows, within_range(table.read(), rows, key[0]).select(*key)) if table.exists else rows
 
 
 def add_to_totals(table: StoredTable, changes: DataFrame, batch: str) -> None:

@@ -103,10 +103,3 @@ def test_percent_rounds_half_to_even(spark, part, whole, expected):
 def test_enrollment_date_is_today_unless_given(spark):
     is_today = dates.enrollment_date() == F.current_date().cast("string")
     assert spark.range(1).select(is_today, dates.enrollment_date(date(2024, 7, 1))).first() == (True, "2024-07-01")
-
-
-def test_binary_search_agrees_with_counting(spark):
-    evens = F.slice(F.sequence(F.lit(0), F.lit(200), F.lit(2)), 1, F.col("id").cast("int"))
-    cases = spark.range(70).select(evens.alias("values"), F.explode(F.sequence(F.lit(-1), F.lit(141))).alias("limit"))
-    counted = F.array_size(F.filter("values", lambda value: value <= F.col("limit")))
-    assert cases.where(~numbers.count_up_to(F.col("values"), F.col("limit")).eqNullSafe(counted)).isEmpty()

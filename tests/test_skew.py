@@ -5,10 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimloom import Tables
-from claimloom.claims.basics import current_claims
 from claimloom.operators.sequences import scan_in_order
 from claimloom.operators.skew import hot_buckets, is_small, join_lookup
-from claimloom.plans import claims, rosters, stays
+from claimloom.plans import claims, enrollment, rosters, stays
 from claimloom.session import SMALL_TABLE_BYTES
 from tests.support import AS_IF_HUGE, assert_rows, physical_plan, settings
 
@@ -34,7 +33,9 @@ def _largest_task(rows) -> int:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_one_even_across_key_types(spark, huge, skewed, how):
     lookup = spark.range(400).select((F.col("id") % 300).cast("int").alias("key"), F.col("id").alias("value"))
-    assert_rows(join_lookup(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
+    joined = join_lookup(skewed, lookup, ["key"], how)
+    assert joined.columns == (["id", "key", "value"] if how in ("inner", "left") else ["id", "key"])
+    assert_rows(joined, skewed.join(lookup, "key", how).select(*joined.columns))
 
 
 def test_salting_spreads_the_hot_key(spark, huge, skewed):
@@ -70,10 +71,12 @@ def test_broadcast_needs_a_known_small_size(spark, sample_dir):
     assert not is_small(spark.sparkContext.emptyRDD().toDF("size_unknown int"))
 
 
-def test_top_rows_are_cut_down_before_the_shuffle(spark, sample_dir):
-    for rows in (current_claims(Tables(spark, sample_dir)["claims"]), claims.claims_review_sample(spark, sample_dir)):
-        limits = [line for line in physical_plan(rows).splitlines() if "WindowGroupLimit" in line]
-        assert 0 < sum("Partial" in line for line in limits) == sum("Final" in line for line in limits)
+@pytest.mark.parametrize(
+    "job", [claims.claims_review_sample, rosters.roster_duplicate_emails, enrollment.rpm_device_demand]
+)
+def test_top_rows_are_cut_down_before_any_shuffle_on_their_key(spark, huge, sample_dir, job):
+    limits = [line for line in physical_plan(job(spark, sample_dir)).splitlines() if "WindowGroupLimit" in line]
+    assert 0 < sum("Partial" in line for line in limits) == sum("Final" in line for line in limits)
 
 
 def test_unused_columns_stay_unread(spark, sample_dir):
