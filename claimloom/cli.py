@@ -3,27 +3,39 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from typing import get_args
 
 from claimloom.modes import Mode
 from claimloom.plans.catalog import JOB_MODULES, STEP_MODULES, jobs_in
+from claimloom.rosters.rules import RosterRules
 from claimloom.session import build_session
 from claimloom.sources.extracts import write_extract
 
+_INPUTS = {"data_dir": "folder with one <table>.parquet per input table", "csv_path": "CSV file or folder of them"}
 _OPTION_TYPES = {str: str, int: int, float: float, date: date.fromisoformat, Mode: Mode}
 
 
+def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    kind = get_args(parameter.annotation)[0] if parameter.default is None else parameter.annotation
+    if kind is RosterRules:
+        parser.set_defaults(rules=parameter.default)
+        parser.add_argument("--intended", action="store_true", help="apply the rules as intended, not as written")
+        parser.add_argument("--email-domain", default=parameter.default.email_domain, help="of stand-in addresses")
+    elif kind in _OPTION_TYPES:
+        flag = f"--{parameter.name.replace('_', '-')}"
+        parser.add_argument(flag, type=_OPTION_TYPES[kind], default=parameter.default, help="default: %(default)s")
+
+
 def _add_job(commands, name: str, job: Callable) -> None:
     description = inspect.getdoc(job)
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
     parser.set_defaults(job=job)
-    parser.add_argument("data_dir", help="folder with one <table>.parquet per input table")
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        kind = get_args(parameter.annotation)[0] if parameter.default is None else parameter.annotation
-        if kind in _OPTION_TYPES:
-            flag = f"--{parameter.name.replace('_', '-')}"
-            parser.add_argument(flag, type=_OPTION_TYPES[kind], default=parameter.default, help="default: %(default)s")
+    _, source, *parameters = inspect.signature(job).parameters.values()
+    parser.add_argument(source.name, help=_INPUTS[source.name])
+    for parameter in parameters:
+        _add_option(parser, parameter)
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new folder instead of showing it")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format for --save")
 
@@ -43,6 +55,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, save, file_format = options.pop("job"), options.pop("save"), options.pop("format")
+    if "rules" in options:
+        rules = replace(options["rules"], email_domain=options.pop("email_domain"))
+        options["rules"] = rules.as_intended() if options.pop("intended") else rules
     result = job(build_session(), **options)
     if save:
         write_extract(result, save, file_format)

@@ -18,7 +18,7 @@ STEP_MODULES = (claim_steps, roster_steps, enrollment_steps, stay_steps, reporti
 
 
 def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``modules`` that begin with the parameters ``spark`` and ``data_dir``."""
+    """The public functions of ``modules`` that take a session and then a ``data_dir`` or a ``csv_path``."""
     return {
         name: function
         for module in modules
@@ -26,5 +26,5 @@ def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] in (["spark", "data_dir"], ["spark", "csv_path"])
     }

@@ -5,10 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.claims import billing, coding, patterns, quality
+from claimloom.claims import billing, coding, estimates, patterns, quality
 from claimloom.claims.basics import with_principal_diagnosis
 from claimloom.operators.frames import stack
-from claimloom.reporting import estimates
 from claimloom.sources.extracts import read_code_list
 from claimloom.sources.stored import OutputFolder, check_row_count
 from claimloom.sources.tables import Tables

@@ -19,9 +19,9 @@ def _screened(tables: Tables, rules: RosterRules) -> DataFrame:
     return enrollment.screen_export(tables["enrollment_import"], tables["exclusions"], rules)
 
 
-def import_export_files(spark: SparkSession, path: str, output_dir: str | None = None, **csv_options) -> DataFrame:
+def import_export_files(spark: SparkSession, csv_path: str, output_dir: str | None = None, **csv_options) -> DataFrame:
     """Store a clinic's CSV export as text, with standard names, programme columns and a ``load_position``."""
-    export = enrollment.standardize_export(read_roster_csv(spark, path, "load_position", **csv_options))
+    export = enrollment.standardize_export(read_roster_csv(spark, csv_path, "load_position", **csv_options))
     return OutputFolder(spark, output_dir).publish("imported_export", export)
 
 

@@ -22,9 +22,9 @@ OBSERVED_UNTIL = date(2024, 6, 30)
 _CLAIM_COLUMNS = ("stay_id", "mbi", "claim_type", "from_dt", "thru_dt", "pcp_npi")
 
 
-def load_stay_files(spark: SparkSession, path: str, output_dir: str | None = None, **csv_options) -> DataFrame:
+def load_stay_files(spark: SparkSession, csv_path: str, output_dir: str | None = None, **csv_options) -> DataFrame:
     """Load CSV files of facility claims into a table without repeats, and quarantine bad intervals."""
-    checked = materialize(cohort.check_stays(read_claims(spark, path, STAYS, **csv_options)))
+    checked = materialize(cohort.check_stays(read_claims(spark, csv_path, STAYS, **csv_options)))
     accepted = F.col("status") == cohort.ACCEPTED
     stored = OutputFolder(spark, output_dir).publish_all(
         {"loaded_stays": checked.where(accepted), "quarantined_stays": checked.where(~accepted)}

@@ -1,46 +1,24 @@
 """Estimates from mergeable sketches, whose size does not grow with the data."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.claims.basics import keep_listed
-from claimloom.functions.codes import claim_codes
 from claimloom.functions.dates import month_start
+from claimloom.functions.sketches import distinct_sketch
 from claimloom.operators.frames import keep_present
 
-# 2^14 HyperLogLog registers give a standard error of 0.8%.
-_HLL_BITS = 14
-# Quantiles are off by at most 1/2,000 in rank.
-_QUANTILE_ACCURACY = 2000
-# Counts of frequent items are off by at most 3.5/8,192 of all items.
-_TRACKED_CODES = 6000
-# Per-task sketches are merged in this many groups before the final merge.
-_MERGE_GROUPS = 256
-
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-
-def _patient_sketch() -> Column:
-    # Hashing first makes an empty id count; the sketch itself would skip it.
-    patient = F.when(F.col("patient_id").isNotNull(), F.xxhash64("patient_id"))
-    return F.hll_sketch_agg(patient, _HLL_BITS)
-
-
-def patients_per_procedure(claims: DataFrame, cpt: DataFrame) -> DataFrame:
-    """Per valid procedure of the payer's extract: its rows, and an estimate of its distinct patients."""
-    return (
-        keep_listed(claims, cpt, "procedure_code")
-        .groupBy("procedure_code")
-        .agg(F.count("*").alias("claim_rows"), F.hll_sketch_estimate(_patient_sketch()).alias("approx_patients"))
-    )
+# Quantiles are off by at most 1/2,000 in rank.
+_QUANTILE_ACCURACY = 2000
 
 
 def monthly_patient_sketches(claims: DataFrame) -> DataFrame:
-    """Per month of the claims view: its claims, and a ``sketch`` of its patients of at most 17 kB."""
+    """Per month: its claims, and a ``sketch`` of its patients."""
     return (
         keep_present(claims, "claim_date")
         .groupBy(month_start("claim_date").alias("claim_month"))
-        .agg(F.count("*").alias("total_claims"), _patient_sketch().alias("sketch"))
+        .agg(F.count("*").alias("total_claims"), distinct_sketch("patient_id").alias("sketch"))
     )
 
 
@@ -60,34 +38,10 @@ def active_patients(sketches: DataFrame, months: int = 12) -> DataFrame:
 
 
 def amount_quantiles(claims: DataFrame) -> DataFrame:
-    """Per diagnosis of the claims view: its number of amounts and estimates of their ``QUANTILES``."""
+    """Per diagnosis: its number of amounts and estimates of their ``QUANTILES``."""
     quantiles = F.percentile_approx("claim_amount", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         keep_present(claims, "claim_amount")
         .groupBy("diagnosis_code")
         .agg(F.count("*").alias("amounts"), *(quantiles[i].alias(name) for i, name in enumerate(QUANTILES)))
     )
-
-
-def frequent_diagnoses(claims: DataFrame, min_share: float = 0.0045) -> DataFrame:
-    """Codes that make up ``min_share`` of the diagnoses in the payer's extract, give or take 0.0005."""
-    tracked = F.lit(_TRACKED_CODES)
-    partial = (
-        claims.withColumn("group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-        .select("group", F.explode(claim_codes("diagnosis_codes")).alias("code"))
-        .groupBy("group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("code"), tracked).alias("sketch"),
-            F.count("*").alias("mentions"),
-        )
-    )
-    # Grouping by a constant gives no row for no sketches, which the merge could not handle.
-    merged = partial.groupBy(F.lit("all")).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("mentions").alias("mentions"),
-    )
-    return (
-        merged.select("mentions", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)))
-        .where(F.col("count") >= min_share * F.col("mentions"))
-        .select(F.col("item").alias("code"), F.col("count").alias("approx_occurrences"))
-    )

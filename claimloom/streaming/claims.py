@@ -56,7 +56,7 @@ def land_versions(feed: DataFrame, output: OutputFolder) -> DataStreamWriter:
     columns = list(dict.fromkeys(["claim_id", "loaded_at", *feed.columns]))
 
     def apply(claims: DataFrame, batch: str) -> None:
-        versions = unseen(table, claims.distinct(), ["loaded_at", "claim_id"])
+        versions = unseen(table, claims.distinct(), ["claim_id", "loaded_at"])
         table.add(with_principal_diagnosis(versions.select(*columns)), batch)
 
     return for_each_batch(feed, output, CLAIM_VERSIONS, apply)

@@ -27,17 +27,20 @@ def pending_batches(
     """Split the rows that ``table`` has not seen into ``count`` named batches of ascending ``position``.
 
     A batch is named for the last position in it. That is the mark from which a later run goes on, whether
-    this one was stopped or more rows have arrived.
+    this one was stopped or more rows have arrived. ``rows`` come from files, and of those older than any
+    with new rows only ``position`` is read.
     """
     at = partial(literal_for, rows, position)
     marks = [name.removeprefix(_THROUGH) for name in table.batches if name.startswith(_THROUGH)]
     if marks:
         rows = rows.where(F.col(position) > at(marks[-1]))
-    low, high = rows.agg(F.min(position), F.max(position)).first()
+    file_time = F.unix_micros("_metadata.file_modification_time")
+    low, high, oldest_file = rows.agg(F.min(position), F.max(position), F.min(file_time)).first()
     if low is None:
         if not table.exists:
             yield "nothing yet", rows
         return
+    rows = rows.where(file_time >= oldest_file)
     for mark in dict.fromkeys(str(low + (high - low) * step // count) for step in range(1, count + 1)):
         yield _THROUGH + mark, rows.where(F.col(position) <= at(mark))
         rows = rows.where(F.col(position) > at(mark))
@@ -49,7 +52,7 @@ def with_stored(table: StoredTable, rows: DataFrame) -> DataFrame:
 
 
 def unseen(table: StoredTable, rows: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose ``key`` is not in the table yet. Lead the key with a column that grows over time."""
+    """The rows whose ``key`` is not in the table yet. Lead the key with a number or date that grows over time."""
     return drop_keys(rows, within_range(table.read(), rows, key[0]).select(*key)) if table.exists else rows
 
 

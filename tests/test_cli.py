@@ -11,6 +11,7 @@ def test_job_parameters_become_typed_options():
     assert parse(["run_enrollment", "in", "--as-of", "2025-01-02"]).as_of == date(2025, 1, 2)
     assert parse(["snf_daily_census", "in", "--year", "2022"]).year == 2022
     assert parse(["step", "discharged_members", "in", "--mode", "intended"]).mode is Mode.INTENDED
+    assert parse(["load_stay_files", "stays.csv"]).csv_path == "stays.csv"
     with pytest.raises(SystemExit):
         parse(["no_such_job", "in"])
 
@@ -25,3 +26,10 @@ def test_a_result_is_shown_or_saved(spark, hostile_dir, tmp_path, capsys):
     assert "claim_type" in capsys.readouterr().out
     cli.main(["stays_preview", hostile_dir, "--rows", "2", "--save", str(tmp_path / "preview"), "--format", "csv"])
     assert spark.read.csv(str(tmp_path / "preview"), header=True).count() == 2
+
+
+def test_roster_rules_can_be_chosen(spark, hostile_dir, output):
+    cli.main(["roster_cleanup", hostile_dir, "--output-dir", output.path, "--intended", "--email-domain", "x.example"])
+    roster = output.read("cleaned_roster")
+    assert roster.where("primary_insurance IS NULL").isEmpty()
+    assert not roster.where("email LIKE '%@x.example'").isEmpty()

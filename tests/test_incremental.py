@@ -1,6 +1,6 @@
 """Merges and the nightly run give the result of one clean pass, whatever goes wrong on the way."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -15,7 +15,7 @@ from claimloom.reporting.views import Views
 from claimloom.sources.tables import InputError
 from claimloom.streaming import merges
 from tests.hostile_data import hostile_tables, write_tables
-from tests.support import assert_matches_sql, assert_rows, connect, crash_before_commit, sql_of
+from tests.support import assert_matches_sql, assert_rows, connect, crash_before_commit, sql_of, table
 
 STORED_TABLES = {
     incremental.claims_upsert: "current_claims",
@@ -40,6 +40,22 @@ def test_a_job_resumes_after_a_crash_and_takes_rows_that_came_since(spark, tmp_p
         assert_matches_sql(output.read("rejected_rows").select("row_id"), connect(hostile_dir), without_mrn)
 
 
+def test_a_later_run_reads_only_the_files_with_new_rows(spark, tmp_path, output):
+    def deliver(year: int) -> list:
+        claims = table(spark, "claims", [{"claim_id": 1, "loaded_at": datetime(year, 1, 1)}])
+        claims.repartition(1).write.mode("append").parquet(str(tmp_path / "claims.parquet"))
+        return list(merges.pending_batches(stored, Tables(spark, str(tmp_path))["claims"], "loaded_at", 3))
+
+    stored = output.table("current", key=["claim_id"])
+    [(batch, claims)] = deliver(2022)
+    merges.merge_claims(stored, claims, batch)
+    [old_file] = (tmp_path / "claims.parquet").glob("*.parquet")
+    [(_, claims)] = deliver(2023)
+    # Deliberately corrupted: reading the old file now would fail.
+    old_file.write_bytes(b"not parquet")
+    assert_rows(claims.select("loaded_at"), [(datetime(2023, 1, 1),)])
+
+
 def test_claims_merge_in_any_order_and_twice(spark, hostile_dir, output):
     claims, stored = Tables(spark, hostile_dir)["claims"], output.table("current", key=["claim_id"])
     for number, year in enumerate([2024, 2022, 2023, 2022]):
