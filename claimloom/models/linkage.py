@@ -51,7 +51,7 @@ def _known(value: Column) -> Column:
 
 
 def record_number(source: str, record_id: str) -> Column:
-    """One number that tells both a record's source and its id there."""
+    """One number that tells both a record's source and its id there, for ids below 2^61."""
     return (F.col(record_id) * len(SOURCES) + SOURCES.index(source)).alias("record")
 
 

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.codes import code_category, normalize_code
 from claimloom.functions.dates import days_between
+from claimloom.operators.frames import stack
 from claimloom.operators.skew import join_lookup
+from claimloom.sources.scratch import materialize
 from claimloom.stays.kinds import INPATIENT, SNF, is_snf, usable_stays
 
 RECENT_DAYS = 180
@@ -56,12 +58,21 @@ def with_stay_features(snf_stays: DataFrame, stays: DataFrame) -> DataFrame:
     )
 
 
-def _fit(examples: DataFrame, features: Sequence[str], learner, anchors: Sequence[float], penalty: float):
-    """Fit ``learner`` to ``label``. The featureless ``anchors`` keep it defined when there is nothing to learn."""
-    labels = F.explode(F.lit(list(anchors))).alias("label")
-    anchor_rows = examples.sparkSession.range(1, numPartitions=1).select(labels)
-    training = examples.select("label", *features).unionByName(anchor_rows, allowMissingColumns=True)
-    learner.setParams(regParam=penalty / training.count(), standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-5)
+def _fit(
+    examples: DataFrame,
+    features: Sequence[str],
+    learner: LogisticRegression | LinearRegression,
+    anchors: list[float],
+    penalty: float,
+) -> PipelineModel:
+    """Fit ``learner`` to ``label``. The featureless ``anchors`` keep it defined when there is nothing to learn.
+
+    All inputs take few values, so equal examples are merged and the passes of the fit run over their counts.
+    """
+    anchor_rows = examples.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(anchors)).alias("label"))
+    training = materialize(stack([examples, anchor_rows]).groupBy("label", *features).count())
+    strength = penalty / training.agg(F.sum("count")).first()[0]
+    learner.setParams(weightCol="count", regParam=strength, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-5)
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
     return Pipeline(stages=[hasher, learner]).fit(training)
 

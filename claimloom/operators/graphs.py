@@ -1,8 +1,6 @@
 """Connected components and PageRank as iterated joins."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.frames import stack
@@ -21,10 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     moves = []
     edges = materialize(_without_loops(edges))
-    for seed in count():
-        if edges.isEmpty():
-            break
-        move = materialize(_lowest_neighbours(edges, seed))
+    while not edges.isEmpty():
+        move = materialize(_lowest_neighbours(edges, seed=len(moves)))
         moves.append(move)
         for end in ("a", "b"):
             moved = join_lookup(edges, move.withColumnRenamed("node", end), [end], "inner")
@@ -36,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = moves.pop()
     for move in reversed(moves):
         followed = join_lookup(move, roots.toDF("root", "final_root"), ["root"])
-        # A node that vanished early keeps a root of its own component, so roots of components never clash.
+        # A root that later passes never saw is all that was left of its component.
         roots = followed.select("node", F.coalesce("final_root", "root").alias("root"))
     roots = materialize(roots)
     lowest = roots.groupBy("root").agg(F.min("node").alias("component"))
@@ -49,7 +45,7 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
+    def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
 
     offers = edges.select(

@@ -1,40 +1,44 @@
-"""Exact edit-distance join within blocks of any size."""
+"""Exact edit-distance join within blocks of any size.
+
+Texts are compared only if they share a *form*. Forms are chosen so that every near pair shares one, and so
+that work in a crowded block grows with its texts and near matches instead of their square.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.operators.frames import stack
 from claimloom.operators.skew import join_lookup
 from claimloom.sources.scratch import materialize
 
 # Up to this many distinct texts in a block, comparing them directly is cheaper than indexing them.
 DIRECT_BLOCK_SIZE = 64
+# Beyond this length a text has too many shortened forms, and a part of it is telling enough.
+LONG_TEXT = 48
 
 
 def similar_texts(rows: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
     """Every pair of different texts in one block that are at most ``max_edits`` edits apart.
 
-    Returns the block columns, ``text_a`` < ``text_b`` and ``distance``. Two texts within k edits become
-    equal when up to k characters are deleted from each. Crowded blocks therefore join on those shortened
-    forms, and their work grows with the number of texts and near matches instead of its square.
+    Returns the block columns, ``text_a`` < ``text_b`` and the ``distance`` between the whole texts.
     """
     texts = materialize(rows.select(*block, F.col(text).alias("text")).distinct())
     sizes = texts.groupBy(*block).agg(F.count("*").alias("texts")).where(F.col("texts") > 1)
-    crowded = F.col("texts") > DIRECT_BLOCK_SIZE
-    forms = join_lookup(texts, sizes, block, "inner").withColumns(
-        {"form": F.when(crowded, F.col("text")).otherwise(""), "cut": F.lit(1)}
+    sized = materialize(join_lookup(texts, sizes, block, "inner"))
+    crowded, length = F.col("texts") > DIRECT_BLOCK_SIZE, F.length("text")
+    forms = stack(
+        [
+            sized.where(~crowded).withColumn("form", F.lit("")),
+            _shortened_forms(sized.where(crowded & (length <= LONG_TEXT)), max_edits),
+            _partial_forms(sized.where(crowded & (length > LONG_TEXT - max_edits)), max_edits),
+        ]
     )
-    for _ in range(max_edits):
-        # Cuts move left to right so that each set of positions is tried once; past the end cuts nothing.
-        end = F.greatest(F.length("form") + 1, "cut")
-        forms = forms.withColumn("cut", F.explode(F.sequence("cut", end))).withColumn(
-            "form", F.overlay("form", F.lit(""), "cut", F.lit(1))
-        )
     # One number sorts far faster than several texts. The block is compared again in case hashes collide,
     # as a range so that it stays out of the join key.
-    same_block = F.col("block_a").between(F.col("block_b"), F.col("block_b"))
     index = forms.select(F.xxhash64(*block, "form"), F.struct(*block), "text")
+    same_block = F.col("block_a").between(F.col("block_b"), F.col("block_b"))
     return (
         index.toDF("form", "block_a", "text_a")
         .join(index.toDF("form", "block_b", "text_b").hint("merge"), "form")
@@ -43,3 +47,29 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str, max_edits: i
         .where(F.col("distance") >= 0)
         .distinct()
     )
+
+
+def _shortened_forms(texts: DataFrame, edits: int) -> DataFrame:
+    """Two texts within k edits become equal when up to k characters are deleted from each."""
+    forms = texts.withColumns({"form": F.col("text"), "cut": F.lit(1)})
+    # Cuts move left to right, and take a run of one letter at its start. A cut past the end deletes nothing.
+    places = F.sequence("cut", F.greatest(F.length("form") + 1, "cut"))
+    starts_run = F.substring("form", "next_cut", 1) != F.substring("form", F.col("next_cut") - 1, 1)
+    for _ in range(edits):
+        forms = (
+            forms.withColumn("next_cut", F.explode(places))
+            .where(starts_run | (F.col("next_cut") == F.col("cut")))
+            .withColumns({"form": F.overlay("form", F.lit(""), "next_cut", F.lit(1)), "cut": F.col("next_cut")})
+        )
+    return forms
+
+
+def _partial_forms(texts: DataFrame, edits: int) -> DataFrame:
+    """Cut the shorter of two texts within k edits into k + 1 parts: one is in the other, at most k places off."""
+    widths = F.array_distinct(F.array(*(F.floor((F.length("text") - less) / (edits + 1)) for less in range(edits + 1))))
+    parts = (
+        F.substring("text", F.greatest(part * F.col("width") + 1 + shift, F.lit(1)), "width")
+        for part in range(edits + 1)
+        for shift in range(-edits, edits + 1)
+    )
+    return texts.withColumn("width", F.explode(widths)).withColumn("form", F.explode(F.array_distinct(F.array(*parts))))

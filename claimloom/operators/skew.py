@@ -47,6 +47,9 @@ def join_lookup(
     A lookup that passes the size check is broadcast. Beyond that the join shuffles, and hot keys are salted:
     their rows are dealt out by input partition, which a retried task repeats exactly, and only their
     lookup rows are copied to each slice. The result has the columns of ``rows``, then the lookup's others.
+
+    Finding hot keys computes ``rows`` an extra time, so store them first if they are costly. Store a lookup
+    first if it is much larger than the tables it comes from, or the size check will not see that.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")

@@ -42,7 +42,8 @@ def readmission_risk_model(
     Training stops a month before the held-out stays end, so that every training outcome was known by then.
     """
     stays = Tables(spark, data_dir)["stays"]
-    transfers = materialize(stay_models.with_stay_features(snf_transfers(stays, "diagnosis_code"), stays))
+    found = materialize(snf_transfers(stays, "diagnosis_code"))
+    transfers = materialize(stay_models.with_stay_features(found, stays))
     settled = F.col("thru_dt") < held_out_from - timedelta(READMISSION_DAYS + 1)
     model = stay_models.fit_readmission_risk(transfers.where(settled))
     scored = stay_models.with_risk(transfers.where(F.col("thru_dt") >= held_out_from), model)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimloom.operators import frames, graphs, ranking
 from claimloom.operators.itemsets import frequent_itemsets
 from claimloom.operators.periods import merge_intervals
-from claimloom.operators.similarity import DIRECT_BLOCK_SIZE, similar_texts
+from claimloom.operators.similarity import DIRECT_BLOCK_SIZE, LONG_TEXT, similar_texts
 from tests.support import assert_rows
 
 few_examples = examples(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -105,8 +105,12 @@ def _edit_distance(a: str, b: str) -> int:
 def test_similar_texts_are_exact_in_small_and_crowded_blocks(spark, max_edits):
     chance = random.Random(max_edits)
     words = ["".join(chance.choices("abé😀", k=chance.randrange(9))) for _ in range(260)]
-    blocks = {"crowded": set(words[:230]), "small": set(words[230:]), "alone": {"ab"}}
-    assert len(blocks["small"]) < DIRECT_BLOCK_SIZE < len(blocks["crowded"])
+    long_words = ["".join(chance.choices("abcdefgh", k=LONG_TEXT))]
+    for _ in range(90):
+        word, at = chance.choice(long_words), chance.randrange(LONG_TEXT)
+        long_words.append(word[:at] + chance.choice(["", "x", "y"]) + word[at + chance.randrange(2) :])
+    blocks = {"crowded": set(words[:230]), "small": set(words[230:]), "long": set(long_words), "alone": {"ab"}}
+    assert len(blocks["small"]) < DIRECT_BLOCK_SIZE < min(len(blocks["crowded"]), len(blocks["long"]))
     rows = spark.createDataFrame([(name, word) for name, block in blocks.items() for word in block], ["block", "word"])
     expected = [
         (name, a, b, distance)
@@ -117,6 +121,12 @@ def test_similar_texts_are_exact_in_small_and_crowded_blocks(spark, max_edits):
     assert_rows(similar_texts(rows, ["block"], "word", max_edits), expected)
 
 
+def test_a_very_long_text_in_a_crowded_block_is_compared_whole(spark):
+    words = [chr(number) * 9 for number in range(200, 300)] + ["y" * 5000 + end for end in ("", "z", "abcd")]
+    near = similar_texts(spark.createDataFrame([(0, word) for word in words], ["block", "word"]), ["block"], "word", 2)
+    assert_rows(near, [(0, "y" * 5000, "y" * 5000 + "z", 1)])
+
+
 def test_itemsets_match_counting_every_subset(spark):
     chance = random.Random(2)
     baskets = [(sorted(chance.sample("abcdefg", chance.randrange(7))), chance.randrange(1, 4)) for _ in range(60)]
