@@ -7,8 +7,10 @@ from datetime import date
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimloom.session import HOT_KEY_ROWS, SMALL_TABLE_BYTES
 from claimloom.sources.files import Location
@@ -99,7 +101,8 @@ def assert_matches_sql(actual: DataFrame, database: duckdb.DuckDBPyConnection, s
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict], **defaults) -> DataFrame:
     """An input table from partial rows; columns left out take ``defaults`` or null."""
-    return spark.createDataFrame([{**defaults, **row} for row in rows], TABLE_SCHEMAS[name])
+    filled = pa.Table.from_pylist([{**defaults, **row} for row in rows], to_arrow_schema(TABLE_SCHEMAS[name]))
+    return spark.createDataFrame(filled, TABLE_SCHEMAS[name])
 
 
 def day(month_and_day: str | None) -> date | None:
