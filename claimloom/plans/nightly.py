@@ -65,10 +65,15 @@ def nightly_run(
         if job.name == stop_after:
             break
 
-    return record.read().groupBy("job", "place").agg(
-        F.max("finished_in_run").alias("finished_in_run"),
-        F.count("*").cast("int").alias("times_completed"),
-        F.max("input_rows").alias("input_rows"),
+    return (
+        record.read()
+        .groupBy("job", "place")
+        .agg(
+            F.max("finished_in_run").alias("finished_in_run"),
+            F.count("*").cast("int").alias("times_completed"),
+            F.max("input_rows").alias("input_rows"),
+        )
+        .orderBy("place")
     )
 
 

@@ -65,7 +65,7 @@ def row_outcomes(
         {
             "excluded": F.col("excluded"),
             "primary_plan": fails_primary(rules),
-            "secondary_plan": fails_secondary(rules),
+            "secondary_plan": fails_secondary(rules, roster.columns),
             "one_diagnosis": F.col("code_count") < rules.min_diagnoses,
         },
         KEPT,

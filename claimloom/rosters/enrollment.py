@@ -16,7 +16,7 @@ from claimloom.rosters.contacts import MAIL_COLUMNS, tidy_names_and_email
 from claimloom.rosters.directory import add_provider_contact
 from claimloom.rosters.programs import ProgramLists, lookup_data_point, match_program_codes
 from claimloom.rosters.rules import ENROLLMENT, RosterRules
-from claimloom.rosters.screening import fails_primary, fails_secondary, screen, with_excluded
+from claimloom.rosters.screening import TERTIARY_PLAN, fails_primary, fails_secondary, screen, with_excluded
 from claimloom.sources.schemas import DIAGNOSIS_COLUMNS, STANDARD_NAMES
 from claimloom.sources.tables import InputError
 
@@ -158,13 +158,13 @@ def funnel(
     export: DataFrame, exclusions: DataFrame, lists: ProgramLists, rules: RosterRules = ENROLLMENT
 ) -> DataFrame:
     """How many rows each enrollment rule receives, removes and passes on, all counted in one aggregation."""
-    rows = standardize_export(export).select(*DECIDING_COLUMNS)
+    rows = standardize_export(export).select(*DECIDING_COLUMNS, *{TERTIARY_PLAN}.intersection(export.columns))
     patients = collapse_by_key(rows, "mrn", "row_id", "first", loaded_rows=F.count("*"))
     losses = {
         "excluded": F.col("excluded"),
         "blank_mrn": is_blank("mrn"),
         "primary_plan": fails_primary(rules),
-        "secondary_plan": fails_secondary(rules),
+        "secondary_plan": fails_secondary(rules, rows.columns),
         "null_diagnosis": F.isnull("combined_diagnoses"),
         "unqualified": _is_unqualified(),
     }

@@ -1,5 +1,6 @@
 """Who stays on a roster: exclusions, duplicates and payer rules."""
 
+from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
@@ -10,6 +11,8 @@ from claimloom.operators.frames import delete_where, drop_blank_keys, drop_keys
 from claimloom.operators.ranking import keep_first_loaded
 from claimloom.rosters.rules import RosterRules
 
+TERTIARY_PLAN = "tertiary_insurance"
+
 
 def drop_excluded(rows: DataFrame, exclusions: DataFrame, key: str = "mrn") -> DataFrame:
     """Remove excluded patients from a table with one row per key. A null key is never excluded."""
@@ -38,9 +41,10 @@ def _is_refused(column: str, rules: RosterRules) -> Column:
     return reduce(or_, matches, F.lit(False))
 
 
-def fails_secondary(rules: RosterRules) -> Column:
-    """Whether the secondary plan is missing or one of the refused ones."""
-    return rules.missing_plan("secondary_insurance") | _is_refused("secondary_insurance", rules)
+def fails_secondary(rules: RosterRules, columns: Collection[str] = ()) -> Column:
+    """Whether the secondary plan is missing or refused. As intended, a tertiary one among ``columns`` counts too."""
+    fails = rules.missing_plan("secondary_insurance") | _is_refused("secondary_insurance", rules)
+    return fails | _is_refused(TERTIARY_PLAN, rules) if rules.intended and TERTIARY_PLAN in columns else fails
 
 
 def keep_primary_payer(rows: DataFrame, rules: RosterRules) -> DataFrame:
@@ -48,11 +52,7 @@ def keep_primary_payer(rows: DataFrame, rules: RosterRules) -> DataFrame:
 
 
 def drop_secondary_payers(rows: DataFrame, rules: RosterRules) -> DataFrame:
-    """As intended, a ``tertiary_insurance`` column is checked too if the roster has one."""
-    rows = delete_where(rows, fails_secondary(rules))
-    if rules.intended and "tertiary_insurance" in rows.columns:
-        return delete_where(rows, _is_refused("tertiary_insurance", rules))
-    return rows
+    return delete_where(rows, fails_secondary(rules, rows.columns))
 
 
 def screen_patients(patients: DataFrame, exclusions: DataFrame, rules: RosterRules) -> DataFrame:

@@ -60,6 +60,8 @@ def test_secondary_plan(spark, rules, kept):
 def test_a_tertiary_plan_is_checked_only_as_intended(spark, rules, kept):
     roster = _roster(spark, {}, {}).withColumn("tertiary_insurance", F.when(F.col("row_id") == 0, "Tricare East"))
     assert _ids(screening.drop_secondary_payers(roster, rules)) == kept
+    history = table(spark, "diagnoses", [{"mrn": "M0"}, {"mrn": "M1"}], code="A,B")
+    assert _ids(cleanup.row_outcomes(roster, _exclusions(spark), history, rules).where("outcome = 'kept'")) == kept
 
 
 def test_the_first_loaded_row_decides_even_if_a_later_one_would_pass(spark):
