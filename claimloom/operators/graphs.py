@@ -1,5 +1,8 @@
 """Connected components and PageRank as iterated joins."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,25 +14,24 @@ _ITERATIONS_PER_PLAN = 5
 _BROADCAST_NODES = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 200_000) -> DataFrame:
     """``node`` and ``component`` (its lowest node) for every node that ``edges`` (``a``, ``b``) link.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node moves to its neighbour of lowest
-    hash, which shrinks the graph by a constant factor per pass even if it is one long chain.
+    hash, which shrinks the graph by a constant factor per pass even if it is one long chain. Once at most
+    ``task_edges`` edges are left, a pass costs more than it does, and one task finishes them.
     """
     moves = []
     edges = materialize(_without_loops(edges))
-    while not edges.isEmpty():
+    while edges.count() > task_edges:
         move = materialize(_lowest_neighbours(edges, seed=len(moves)))
         moves.append(move)
         for end in ("a", "b"):
             moved = join_lookup(edges, move.withColumnRenamed("node", end), [end], "inner")
             edges = moved.withColumn(end, F.col("root")).drop("root")
         edges = materialize(_without_loops(edges))
-    if not moves:
-        return edges.toDF("node", "component")
 
-    roots = moves.pop()
+    roots = materialize(_union_find(edges))
     for move in reversed(moves):
         followed = join_lookup(move, roots.toDF("root", "final_root"), ["root"])
         # A root that later passes never saw is all that was left of its component.
@@ -44,6 +46,26 @@ def _without_loops(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
+def _union_find(edges: DataFrame) -> DataFrame:
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node):
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                parents[root(a)] = root(b)
+        if parents:
+            columns = {"node": list(parents), "root": [root(node) for node in parents]}
+            yield pa.record_batch({name: pa.array(nodes, batch["a"].type) for name, nodes in columns.items()})
+
+    return edges.coalesce(1).mapInArrow(find_roots, edges.toDF("node", "root").schema)
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))

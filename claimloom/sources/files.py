@@ -14,6 +14,11 @@ class Location:
         self._hadoop_path = self._to_path(path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with the scheme and host that Spark resolves it to."""
+        return self._files.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
@@ -25,11 +30,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create the file whole or not at all, and fail if it is already there."""
         draft = self._to_path(self._hadoop_path.getParent(), f".draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._hadoop_path):

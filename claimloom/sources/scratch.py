@@ -26,7 +26,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows", compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
