@@ -113,9 +113,10 @@ def _train(rows: Features, labels: np.ndarray, weights: np.ndarray, rank: int, s
     parameters = [np.zeros(1), np.zeros(size), np.zeros((rank, size))]
     machine = FactorisationMachine(*parameters)
     if len(labels):
-        machine.factors[:] = random.normal(0, 0.01, (rank, size))
-        # Hashed features are many and rare, so they learn slowly and are held back more than the statistics.
-        pace = np.where(np.arange(size) < 2 * BUCKETS, 0.05, 1)
+        seen = np.flatnonzero(np.bincount(rows.numbers.values))
+        machine.factors[:, seen] = random.normal(0, 0.01, (rank, len(seen)))
+        # Words are many and rare, so they learn more slowly and are held back more than the other features.
+        pace = np.where(np.arange(size) < BUCKETS, 0.05, 1)
         optimiser = Adam(parameters, [0.1, 0.1 * pace, 0.05 * pace], steps)
         for _ in range(steps):
             batch = random.choice(len(labels), _BATCH, p=weights / weights.sum())

@@ -6,7 +6,7 @@ from claimloom.llm.tasks import store
 from tests.llm.corpus import INSULTS, documents, odd_rows, prose
 from tests.support import assert_rows
 
-PASSAGE, QUESTION = prose(900, 60, "bb"), prose(901, 20, "cc")
+PASSAGE, QUESTION = prose(900, 60, "bb"), prose(901, 20)
 CLEAN = {n: prose(n, 80) for n in range(100, 200)} | {200: prose(200, 2000), 201: f"{prose(201, 80)}\n{PASSAGE}"}
 # The insults are made up for the test. The last one is disguised and has no label.
 TOXIC = {n: f"{prose(n, 80)} {INSULTS[n % 4]} {INSULTS[n % 3]}" for n in range(300, 340)}
