@@ -87,6 +87,10 @@ class Ragged:
         positions = np.flatnonzero(kept)
         return Ragged(self.values[positions], np.searchsorted(positions, self.offsets))
 
+    def closed_by(self, value: int) -> "Ragged":
+        """The same sequences with ``value`` after each."""
+        return Ragged(np.insert(self.values, self.offsets[1:], value), offsets_of(self.lengths + 1))
+
     def merged(self, groups: np.ndarray) -> "Ragged":
         """Concatenate the sequences from ``groups[i]`` up to ``groups[i + 1]`` into sequence ``i``."""
         return Ragged(self.values, self.offsets[groups])

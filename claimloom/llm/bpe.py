@@ -99,7 +99,9 @@ def _shared_codec(rows: DataFrame, tokenizer_path: str | None) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(BytePairCodec(read_tokenizer(tokenizer_path)))
 
 
-def encode(docs: DataFrame, tokenizer_path: str | None = None, packed: bool = False, decoded: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str | None = None, packed: bool = False, decoded: bool = False
+) -> DataFrame:
     """Add ``ids`` and ``n_tokens``.
 
     The ids are an array, or if ``packed`` the bytes of little-endian unsigned 32-bit integers. With

@@ -132,7 +132,7 @@ class _Coder:
         codes = _word_hashes(distinct)
         common, places = _find(self._hashes, codes)
         codes[common] = _FIRST_WORD + self._ranks[places]
-        return Ragged(np.insert(codes[numbers], words.offsets[1:], _END), offsets_of(words.counts + 1))
+        return Ragged(codes[numbers], words.offsets).closed_by(_END)
 
 
 def _ngrams(tokens: Ragged, length: int) -> np.ndarray:
@@ -286,13 +286,14 @@ class _Tables:
 
         blocks = counts.select(F.col("shard").cast("long").alias("block"), "size", "cell")
         partial = self.consult(blocks, lambda shard: unpack(shard["cell"], length + 2)[:, 1:-1], _CELLS, sum_by_context)
-        weighed = _per_shard(stack([self.by_length[length], partial]), ["shard"], f"length int, {_CELLS}", weigh_contexts)
-        return _Tables(replace(formula, order=length + 1), shards, self.by_length | {length: weighed, length + 1: counts})
+        together = stack([self.by_length[length], partial])
+        added = {length: _per_shard(together, ["shard"], f"length int, {_CELLS}", weigh_contexts), length + 1: counts}
+        return _Tables(replace(formula, order=length + 1), shards, self.by_length | added)
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``train_tokens`` counts the words of the training texts and one end for each; ``vocabulary`` the distinct ones."""
+    """``train_tokens`` counts the training words and one end per text, and ``vocabulary`` the distinct ones."""
 
     train_tokens: int
     vocabulary: int
@@ -317,11 +318,13 @@ class KatzModel:
         counts = _count_ngrams(docs, coder, order, shards, max_discounted)
 
         kinds = {length: {} for length in range(1, order + 1)}
-        for length, count, n in counts.select("length", F.posexplode("kinds")).groupBy("length", "pos").sum("col").collect():
+        tally = counts.select("length", F.posexplode("kinds")).groupBy("length", "pos").sum("col")
+        for length, count, n in tally.collect():
             kinds[length][count] = n
         discounts = {length: good_turing_discounts(kinds[length], max_discounted) for length in kinds}
         freed = sum(n * count * (1 - discounts[1][count]) for count, n in kinds[1].items())
-        tables = _Tables(_Formula(1, discounts, *_normalise(n_tokens, freed, 0)), shards, {1: counts.where("length = 1")})
+        formula = _Formula(1, discounts, *_normalise(n_tokens, freed, 0))
+        tables = _Tables(formula, shards, {1: counts.where(F.col("length") == 1)})
         for length in range(2, order + 1):
             tables = tables.extended(counts.where(F.col("length") == length))
         return cls(n_tokens, distinct + (n_documents > 0), coder, tables)

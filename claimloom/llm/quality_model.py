@@ -53,7 +53,8 @@ def _structure(texts: Ragged, words: Spans, hashes: np.ndarray) -> np.ndarray:
     commonest = np.zeros(len(texts), np.int64)
     np.maximum.at(commonest, owners, counts - 1)
     follows = np.flatnonzero(words.positions)
-    pair_owners, _, pair_counts = _count_per_text(words.owners[follows], mix(hashes[follows - 1]) + hashes[follows], 1 << 32)
+    pairs = mix(hashes[follows - 1]) + hashes[follows]
+    pair_owners, _, pair_counts = _count_per_text(words.owners[follows], pairs, 1 << 32)
     lengths = words.stops - words.starts
     shares += [
         commonest / n_words,
@@ -74,7 +75,8 @@ def extract_features(texts: Ragged, metadata: Ragged) -> Features:
     statistic_owners, statistic_numbers = np.divmod(np.arange(len(texts) * _STATISTICS), _STATISTICS)
     owners = np.concatenate([word_owners, fact_owners, statistic_owners])
     numbers = np.concatenate([word_numbers, BUCKETS + fact_numbers, 2 * BUCKETS + statistic_numbers])
-    values = np.concatenate([np.sqrt(counts / words.counts[word_owners]), facts / 4, _structure(texts, words, hashes).ravel()])
+    word_values = np.sqrt(counts / words.counts[word_owners])
+    values = np.concatenate([word_values, facts / 4, _structure(texts, words, hashes).ravel()])
     order = np.argsort(owners, kind="stable")
     offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
     return Features(Ragged(numbers[order], offsets), values[order].astype(np.float32))

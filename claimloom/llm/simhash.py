@@ -111,7 +111,8 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, bucket_size: int)
     few = entries.where(F.col("count") <= bucket_size)
     left, right = (few.select(*bucket, F.col("fingerprint").alias(end)) for end in "ab")
     difference = F.col("a").bitwiseXOR(F.col("b"))
-    candidates = left.join(right, bucket).where((F.col("a") < F.col("b")) & ring.within_budget(F.col("start"), difference))
+    met = left.join(right, bucket).where(F.col("a") < F.col("b"))
+    candidates = met.where(ring.within_budget(F.col("start"), difference))
     links = candidates.where(F.bit_count(difference) <= max_distance).select("a", "b")
     crowd = entries.where(F.col("count") > bucket_size).select("fingerprint").distinct()
     return links.union(_link_crowd(crowd, max_distance))

@@ -51,7 +51,7 @@ def _has_room(words: Spans, length: int) -> np.ndarray:
     return words.positions + length <= words.counts[words.owners]
 
 
-def _make_marks(words: Spans, undecided: np.ndarray, settled: np.ndarray, gap: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def _make_marks(words: Spans, undecided: np.ndarray, settled: np.ndarray, gap: int = 1) -> tuple[np.ndarray, ...]:
     """Marks, and the word at which each starts: the ``undecided`` words, then runs of ``settled`` ones."""
     settled = np.sort(settled)
     opens = run_starts(words.owners[settled]) | (np.diff(settled, prepend=0) > gap)

@@ -154,7 +154,7 @@ def write_tokens(
         file = TokenFileWriter(percentile)
         for chunk in chunks(batches):
             ids = tokenizer.value.encode(texts_of(chunk))
-            file.add(chunk["doc_id"], Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1)))
+            file.add(chunk["doc_id"], ids.closed_by(end_id))
             if file.n_tokens >= file_tokens:
                 yield file
                 file = TokenFileWriter(percentile)

@@ -55,7 +55,8 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     """Odd texts, a very long one, copies, repeated rows, a shared id, null ids and extreme ids."""
     copied = prose(1, 60)
     rows = [*enumerate([*ODD_TEXTS, prose(2, 40_000), copied]), (50, copied), (50, copied), (50, prose(3, 60))]
-    return [*rows, (None, copied), (None, prose(4, 60)), (None, None), (-(2**63), prose(5, 30)), (2**63 - 1, prose(5, 40))]
+    rows += [(None, copied), (None, prose(4, 60)), (None, None)]
+    return [*rows, (-(2**63), prose(5, 30)), (2**63 - 1, prose(5, 40))]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> DataFrame:

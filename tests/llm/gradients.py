@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 
-def assert_gradients(loss: Callable[[], float], parameters: Sequence[np.ndarray], gradients: Sequence[np.ndarray]) -> None:
+def assert_gradients(loss: Callable, parameters: Sequence[np.ndarray], gradients: Sequence[np.ndarray]) -> None:
     """Nudging any one value of ``parameters`` changes ``loss`` as ``gradients`` say."""
     for values, gradient in zip(parameters, gradients, strict=True):
         for place in np.ndindex(values.shape):

@@ -11,7 +11,8 @@ from claimloom.llm.tasks import store
 from tests.llm.corpus import babble, documents, lower, odd_rows, prose, with_clashes
 from tests.support import AS_IF_HUGE, assert_matches_sql, assert_rows, physical_plan, settings
 
-ITEMS = [(9, prose(1, 14).upper()), (10, prose(1, 12)), (10, prose(1, 12)), (None, "École, école"), (3, None), (4, "?!")]
+ITEMS = [(9, prose(1, 14).upper()), (10, prose(1, 12)), (10, prose(1, 12)), (None, "École, école")]
+ITEMS += [(3, None), (4, "?!")]
 ITEMS += [(5, "two_words"), (6, "again again"), (7, babble(99, 30, "ab"))]
 
 
@@ -45,7 +46,8 @@ def test_hits_match_brute_force_whether_the_benchmark_fits_one_broadcast_or_not(
 
 
 def test_spans_or_whole_documents_are_removed(spark):
-    rows = [(1, "» Keep this. The ANSWER, is 42!\nAnd this."), (2, "(the answer is 42)"), (3, "the answer is"), (4, None)]
+    rows = [(1, "» Keep this. The ANSWER, is 42!\nAnd this."), (2, "(the answer is 42)")]
+    rows += [(3, "the answer is"), (4, None)]
     docs, items = with_clashes(documents(spark, rows), "pieces"), benchmark(spark, [(1, "the answer is 42")])
     assert_rows(drop_contaminated(docs, items).select("doc_id", "text"), rows[2:])
     cut = remove_contaminated_spans(docs, items)

@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from functools import cache
 from math import log10
 
@@ -39,7 +40,8 @@ class PlainKatz:
         kept = {word: count * discounts[min(count, 6)] for word, count in counts.items()}
         total = counts.total() + (kept == counts)
         lower_order = sum(self.probability(context[1:], word) for word in counts) if context else 0
-        return {word: share / total for word, share in kept.items()}, (1 - sum(kept.values()) / total) / (1 - lower_order)
+        seen = {word: share / total for word, share in kept.items()}
+        return seen, (1 - sum(seen.values())) / (1 - lower_order)
 
     def probability(self, context: tuple, word: str) -> float:
         seen, backoff = self.weigh(context)
@@ -51,6 +53,9 @@ class PlainKatz:
         base = sum(log10((count + 1) / total) for count in counts)
         return len(found), sum(map(bool, counts)), base, sum(log10(self.probability(g[:-1], g[-1])) for g in found)
 
+    def scores(self, rows: Iterable[tuple]) -> list[tuple]:
+        return [(doc_id, *self.score(text)) for doc_id, text in rows]
+
 
 def zipf_texts(seed: int, count: int) -> list[str]:
     chance = random.Random(seed)
@@ -75,8 +80,8 @@ def test_discounts_free_as_much_as_the_singletons_hold():
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_equal_the_plain_model_across_many_partitions(spark, order):
     training, texts = zipf_texts(0, 200), zipf_texts(0, 20) + zipf_texts(1, 40)
-    model, plain = KatzModel.fit(documents(spark, enumerate(training)), order, shard_tokens=700), PlainKatz(training, order)
-    assert_rows(model.score(documents(spark, enumerate(texts))), [(n, *plain.score(text)) for n, text in enumerate(texts)])
+    model = KatzModel.fit(documents(spark, enumerate(training)), order, shard_tokens=700)
+    assert_rows(model.score(documents(spark, enumerate(texts))), PlainKatz(training, order).scores(enumerate(texts)))
 
 
 def test_probabilities_after_every_context_sum_to_one():
@@ -88,14 +93,14 @@ def test_probabilities_after_every_context_sum_to_one():
 
 def test_odd_rows_each_get_their_score(odd_docs):
     docs, plain = with_clashes(odd_docs, "block", "cell", "score"), PlainKatz([text for _, text in odd_rows()], 2)
-    assert_rows(KatzModel.fit(docs).score(docs), [(doc_id, *plain.score(text)) for doc_id, text in odd_rows()])
+    assert_rows(KatzModel.fit(docs).score(docs), plain.scores(odd_rows()))
 
 
 def test_a_small_model_serves_a_large_corpus_from_copies_of_its_partitions(spark, monkeypatch):
     monkeypatch.setattr(katz, "BLOCK_BYTES", 300)
     texts, plain = zipf_texts(2, 50), PlainKatz(["w1 w2 w1"], 2)
     model = KatzModel.fit(documents(spark, [(0, "w1 w2 w1")]), shard_tokens=1)
-    assert_rows(model.score(documents(spark, enumerate(texts))), [(n, *plain.score(text)) for n, text in enumerate(texts)])
+    assert_rows(model.score(documents(spark, enumerate(texts))), plain.scores(enumerate(texts)))
 
 
 def test_a_model_of_nothing_finds_every_text_certain(spark, no_docs):

@@ -21,7 +21,8 @@ PLANTED = {
 
 
 def write_folder(spark, folder, rows: list[tuple]) -> str:
-    docs = documents(spark, rows).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")})
+    details = {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
+    docs = documents(spark, rows).withColumns(details)
     labels = [(doc_id, int(doc_id in TOXIC)) for doc_id in CLEAN | TOXIC]
     docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, toxic int").coalesce(1).write.parquet(f"{folder}/labels.parquet")

@@ -34,7 +34,8 @@ def test_gradients_equal_finite_differences():
 
 
 def test_it_learns_what_only_an_interaction_of_text_and_metadata_shows(spark):
-    rows = [(n, prose(n, 40).upper() if n % 2 else prose(n, 40), "ab"[n // 2 % 2], (n + n // 2) % 2) for n in range(400)]
+    texts = [prose(n, 40).upper() if n % 2 else prose(n, 40) for n in range(400)]
+    rows = [(n, text, "ab"[n // 2 % 2], (n + n // 2) % 2) for n, text in enumerate(texts)]
     docs = documents(spark, rows, ", site string, label int")
     model = QualityClassifier.fit(docs, docs.where("doc_id < 300"), metadata=["site"])
     assert model.score(docs).where("doc_id >= 300 AND round(quality) != label").count() <= 5
@@ -42,7 +43,8 @@ def test_it_learns_what_only_an_interaction_of_text_and_metadata_shows(spark):
 
 def test_odd_rows_are_learned_from_and_scored(spark, odd_docs):
     docs = with_clashes(odd_docs, "quality", "label", "metadata").withColumn("size", F.length("text") - 1)
-    labels = spark.createDataFrame([(0, 0), (14, 1), (50, 0), (50, 1), (3, None), (None, 1), (4, 7)], "doc_id long, label int")
+    marks = [(0, 0), (14, 1), (50, 0), (50, 1), (3, None), (None, 1), (4, 7)]
+    labels = spark.createDataFrame(marks, "doc_id long, label int")
     scored = QualityClassifier.fit(docs, labels, metadata=["size"], steps=5).score(docs).collect()
     assert_rows([row[:2] for row in scored], odd_rows())
     assert all(0 < row.quality <= 1 if row.text else row.quality == 0 for row in scored)

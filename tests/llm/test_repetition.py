@@ -40,7 +40,8 @@ def test_suffixes_come_sorted_with_their_common_prefixes(values):
 
 
 def test_all_measures_match_brute_force(spark):
-    rows = [*odd_rows(), *((100 + seed, babble(seed, 3 * seed, ["a", "é", "b\n"][: 1 + seed % 3])) for seed in range(50))]
+    dense = [(100 + seed, babble(seed, 3 * seed, ["a", "é", "b\n"][: 1 + seed % 3])) for seed in range(50)]
+    rows = [*odd_rows(), *dense]
     judged = judge_repetition(with_clashes(documents(spark, rows), "kept", "N_WORDS")).collect()
     found = [(row.doc_id, *row[-10:-1], list(map(tuple, row.repeated_spans))) for row in judged]
     assert_rows(found, [(doc_id, *by_brute_force(text)) for doc_id, text in rows])
@@ -50,7 +51,7 @@ def test_each_limit_rejects_a_text_that_the_base_rules_pass(spark):
     covered = f"{prose(1, 40)} {prose(2, 120)} {prose(1, 40)}"
     long = f"{prose(1, 201)} {prose(2, 2000)} {prose(1, 201)}"
     judged = judge_repetition(documents(spark, enumerate([prose(0, 200), covered, long])))
-    assert_rows(judged.select("doc_id", "base_failed", "kept"), [(0, False, True), (1, False, False), (2, False, False)])
+    assert_rows(judged.where("NOT base_failed").select("doc_id", "kept"), [(0, True), (1, False), (2, False)])
 
 
 def test_no_documents_give_no_rows(no_docs):

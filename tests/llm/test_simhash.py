@@ -72,14 +72,16 @@ def test_chains_pass_every_near_pair_and_prune_far_ones(spark):
 @pytest.mark.parametrize("plan", [{}, AS_IF_HUGE])
 def test_odd_rows_and_a_hot_group_match_brute_force(spark, plan):
     base = prose(9, 400)
-    rows = [*odd_rows(), *((100 + n, base) for n in range(40)), *((200 + n, f"{base} {prose(n, 4)}") for n in range(60))]
+    rows = odd_rows() + [(100 + n, base) for n in range(40)]
+    rows += [(200 + n, f"{base} {prose(n, 4)}") for n in range(60)]
     with settings(spark, plan):
         found = near_duplicate_classes(with_clashes(documents(spark, rows), "row", "fingerprint"))
         assert_rows(found, by_brute_force(rows))
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
-    rows = [(3, "a b c"), (2, "A  B C"), (2, "A  B C"), (None, "a b c"), (None, "d"), (None, "d"), (2, "e"), (7, None), (8, " ")]
+    rows = [(3, "a b c"), (2, "A  B C"), (2, "A  B C"), (None, "a b c"), (None, "d"), (None, "d"), (2, "e")]
+    rows += [(7, None), (8, " ")]
     docs = with_clashes(documents(spark, rows), "row", "document", "_salt")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

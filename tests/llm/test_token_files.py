@@ -84,5 +84,6 @@ def test_no_documents_give_no_files(spark, no_docs, tmp_path):
 def test_the_job_reports_each_document_from_the_files(spark, sample_dir, tokenizer):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").orderBy("doc_id").collect()
     ids = [np.array([*encoding.ids, 2], "<u4") for encoding in tokenizer.encode_batch([doc.text for doc in docs])]
-    expected = zip((doc.doc_id for doc in docs), accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    starts = accumulate(map(len, ids), initial=0)
+    expected = zip((doc.doc_id for doc in docs), starts, map(len, ids), map(zlib.crc32, ids))
     assert_rows(token_export(spark, sample_dir), expected)
