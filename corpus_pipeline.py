@@ -34,7 +34,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each passage only in its first document. ``n_chars`` follows a cut, and a document cut to nothing goes."""
-    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    # Inside a struct, the other columns are safe from the two that the operator adds.
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = remove_repeated_passages(docs.select("doc_id", "text", others), window=13)
     untouched = F.col("n_removed") == 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
