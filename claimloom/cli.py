@@ -2,10 +2,11 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
-from typing import get_args
+from typing import get_args, get_origin
 
 from claimloom.modes import Mode
 from claimloom.plans.catalog import JOB_MODULES, STEP_MODULES, jobs_in
@@ -13,22 +14,31 @@ from claimloom.rosters.rules import RosterRules
 from claimloom.session import build_session
 from claimloom.sources.extracts import write_extract
 
-_INPUTS = {"data_dir": "folder with one <table>.parquet per input table", "csv_path": "CSV file or folder of them"}
+_INPUTS = {
+    "data_dir": "folder of <table>.parquet inputs or of loaded tables, or catalog:<database>",
+    "csv_path": "CSV file or folder of them",
+}
 _OPTION_TYPES = {str: str, int: int, float: float, date: date.fromisoformat, Mode: Mode}
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = get_args(parameter.annotation)[0] if parameter.default is None else parameter.annotation
-    if kind is RosterRules:
+    flag = f"--{parameter.name.replace('_', '-')}"
+    if parameter.default is parameter.empty:
+        parser.add_argument(parameter.name)
+    elif kind is bool:
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif get_origin(kind) is dict:
+        parser.add_argument(flag, type=json.loads, metavar="JSON")
+    elif kind is RosterRules:
         parser.set_defaults(rules=parameter.default)
         parser.add_argument("--intended", action="store_true", help="apply the rules as intended, not as written")
         parser.add_argument("--email-domain", default=parameter.default.email_domain, help="of stand-in addresses")
     elif kind in _OPTION_TYPES:
-        flag = f"--{parameter.name.replace('_', '-')}"
         parser.add_argument(flag, type=_OPTION_TYPES[kind], default=parameter.default, help="default: %(default)s")
 
 
-def _add_job(commands, name: str, job: Callable) -> None:
+def add_job(commands, name: str, job: Callable) -> None:
     description = inspect.getdoc(job)
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
     parser.set_defaults(job=job)
@@ -44,16 +54,16 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimloom", description="Run one job over a folder of input tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs_in(JOB_MODULES).items():
-        _add_job(commands, name, job)
+        add_job(commands, name, job)
     step_command = commands.add_parser("step", help="Run a single step of a job.")
     steps = step_command.add_subparsers(required=True, metavar="STEP")
     for name, step in jobs_in(STEP_MODULES).items():
-        _add_job(steps, name, step)
+        add_job(steps, name, step)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, save, file_format = options.pop("job"), options.pop("save"), options.pop("format")
     if "rules" in options:
         rules = replace(options["rules"], email_domain=options.pop("email_domain"))

@@ -6,14 +6,14 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from claimloom.plans import claims, enrollment, incremental, models, nightly, reporting, rosters, stays, streams
+from claimloom.plans import claims, enrollment, incremental, loads, models, nightly, reporting, rosters, stays, streams
 from claimloom.plans.steps import claims as claim_steps
 from claimloom.plans.steps import enrollment as enrollment_steps
 from claimloom.plans.steps import reporting as reporting_steps
 from claimloom.plans.steps import rosters as roster_steps
 from claimloom.plans.steps import stays as stay_steps
 
-JOB_MODULES = (claims, rosters, enrollment, stays, reporting, incremental, streams, models, nightly)
+JOB_MODULES = (loads, claims, rosters, enrollment, stays, reporting, incremental, streams, models, nightly)
 STEP_MODULES = (claim_steps, roster_steps, enrollment_steps, stay_steps, reporting_steps)
 
 

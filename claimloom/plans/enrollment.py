@@ -4,10 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.functions.dates import enrollment_date
 from claimloom.rosters import contacts, enrollment, identity, programs
 from claimloom.rosters.programs import ProgramLists
 from claimloom.rosters.rules import ENROLLMENT, RosterRules
 from claimloom.sources.extracts import read_roster_csv
+from claimloom.sources.scratch import materialize
 from claimloom.sources.stored import OutputFolder
 from claimloom.sources.tables import Tables
 
@@ -19,10 +21,20 @@ def _screened(tables: Tables, rules: RosterRules) -> DataFrame:
     return enrollment.screen_export(tables["enrollment_import"], tables["exclusions"], rules)
 
 
-def import_export_files(spark: SparkSession, csv_path: str, output_dir: str | None = None, **csv_options) -> DataFrame:
-    """Store a clinic's CSV export as text, with standard names, programme columns and a ``load_position``."""
-    export = enrollment.standardize_export(read_roster_csv(spark, csv_path, "load_position", **csv_options))
-    return OutputFolder(spark, output_dir).publish("imported_export", export)
+def import_export_files(
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str | None = None,
+    headers: dict[str, str] | None = None,
+    line_breaks: bool = True,
+) -> DataFrame:
+    """Store a clinic's CSV export as text, with standard names, programme columns and a ``load_position``.
+
+    ``headers`` maps unusual headers to their standard names. Without ``line_breaks`` in values, a large file is
+    read by many tasks.
+    """
+    export = read_roster_csv(spark, csv_path, "load_position", multiLine=line_breaks)
+    return OutputFolder(spark, output_dir).publish("imported_export", enrollment.standardize_export(export, headers))
 
 
 def run_enrollment(
@@ -38,12 +50,12 @@ def run_enrollment(
     qualification.
     """
     tables, output = Tables(spark, data_dir).require(*ENROLLMENT_INPUTS), OutputFolder(spark, output_dir)
-    screened = _screened(tables, rules)
+    screened = materialize(_screened(tables, rules))
     enrolled = enrollment.enroll_patients(screened, tables["providers"], ProgramLists.read(tables), rules, as_of)
     stored = output.publish_all(
         {"enrollment_duplicate_emails": contacts.duplicate_emails(screened), "enrollment_list": enrolled}
     )
-    output.publish("letter_list", enrollment.letter_list(stored["enrollment_list"]), "csv")
+    output.hand_off("letter_list", enrollment.letter_list(stored["enrollment_list"]))
     return stored["enrollment_list"]
 
 
@@ -55,13 +67,17 @@ def care_enrollment(spark: SparkSession, data_dir: str, output_dir: str | None =
 def care_enrollment_intended(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Store the enrollment list by the rules as intended, and show the columns that those rules change."""
+    """Store the enrollment list by the rules as intended, and show the columns that those rules change.
+
+    Providers' contact details are left out; ``run_enrollment`` adds them under either set of rules.
+    """
     tables, rules = Tables(spark, data_dir), ENROLLMENT.as_intended()
     lists = ProgramLists.read(tables)
-    enrolled = enrollment.enroll_patients(_screened(tables, rules), tables["providers"], lists, rules, as_of)
+    qualified = enrollment.keep_qualified(enrollment.qualify(_screened(tables, rules), lists, rules))
+    dated = enrollment.enrollment_list(qualified.withColumn("enrollment_date", enrollment_date(as_of)))
     return (
         OutputFolder(spark, output_dir)
-        .publish("enrollment_list_intended", enrolled)
+        .publish("enrollment_list_intended", dated.drop("provider_email", "provider_signature"))
         .select(
             "mrn",
             "home_phone",
@@ -90,7 +106,7 @@ def enrollment_letter_list(
     tables = Tables(spark, data_dir)
     lists = ProgramLists.read(tables)
     enrolled = enrollment.enroll_patients(_screened(tables, rules), tables["providers"], lists, rules)
-    return OutputFolder(spark, output_dir).publish("letter_list", enrollment.letter_list(enrolled), "csv")
+    return OutputFolder(spark, output_dir).hand_off("letter_list", enrollment.letter_list(enrolled))
 
 
 def enrollment_duplicate_emails(spark: SparkSession, data_dir: str, rules: RosterRules = ENROLLMENT) -> DataFrame:

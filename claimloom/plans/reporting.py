@@ -13,8 +13,8 @@ from claimloom.sources.tables import Tables
 DASHBOARD_INPUTS = ("billed_claims", "patients", "providers")
 
 
-def _views(spark: SparkSession, data_dir: str) -> Views:
-    return Views.read(Tables(spark, data_dir))
+def _views(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [views.read_view(Tables(spark, data_dir), name) for name in names]
 
 
 def import_database(
@@ -40,61 +40,55 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def explore_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join patients to their claims, keeping patients who have none."""
-    patients, claims, _ = _views(spark, data_dir)
-    return views.explore_patients(patients, claims)
+    return views.explore_patients(*_views(spark, data_dir, "patients", "claims"))
 
 
 def explore_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each claim to its patient, keeping claims that have none."""
-    patients, claims, _ = _views(spark, data_dir)
-    return views.explore_claims(claims, patients)
+    return views.explore_claims(*_views(spark, data_dir, "claims", "patients"))
 
 
 def explore_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join providers to their claims, keeping providers who have none."""
-    bound = _views(spark, data_dir)
-    return views.explore_providers(bound.providers, bound.claims)
+    return views.explore_providers(*_views(spark, data_dir, "providers", "claims"))
 
 
 def claims_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn claims over time into a gap-free daily series with a weekly average and last year's figure."""
-    return dashboard.rolling_trend(_views(spark, data_dir).claims)
+    return dashboard.rolling_trend(*_views(spark, data_dir, "claims"))
 
 
 def spend_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize claims, patients and spend by year, age band and gender, with every subtotal."""
-    patients, claims, _ = _views(spark, data_dir)
-    return spend.spend_cube(claims, patients)
+    return spend.spend_cube(*_views(spark, data_dir, "claims", "patients"))
 
 
 def high_cost_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each year's costliest one percent of patients and their share of spend."""
-    patients, claims, _ = _views(spark, data_dir)
-    return spend.costliest_patients(claims, patients)
+    return spend.costliest_patients(*_views(spark, data_dir, "claims", "patients"))
 
 
 def claim_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag claims billed at more than five times the median amount of their procedure."""
-    return spend.amount_outliers(_views(spark, data_dir).claims)
+    return spend.amount_outliers(*_views(spark, data_dir, "claims"))
 
 
 def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every provider across all three views, counting each patient once."""
-    return providers.scorecard(_views(spark, data_dir))
+    return providers.scorecard(Views.read(Tables(spark, data_dir)))
 
 
 def provider_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank providers by how central they are in the flow of patients from one provider to the next."""
-    bound = _views(spark, data_dir)
-    return providers.flow_rank(bound.claims, bound.providers)
+    return providers.flow_rank(*_views(spark, data_dir, "claims", "providers"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper quantiles of claim amounts per diagnosis."""
-    return estimates.amount_quantiles(_views(spark, data_dir).claims)
+    return estimates.amount_quantiles(*_views(spark, data_dir, "claims"))
 
 
 def approx_rolling_active_patients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a patient sketch per month, and estimate monthly and twelve-month active patients from those."""
-    sketches = estimates.monthly_patient_sketches(_views(spark, data_dir).claims)
+    sketches = estimates.monthly_patient_sketches(*_views(spark, data_dir, "claims"))
     return estimates.active_patients(OutputFolder(spark, output_dir).publish("monthly_patient_sketches", sketches))

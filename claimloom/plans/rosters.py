@@ -27,7 +27,7 @@ def roster_cleanup(
     roster = output.publish("cleaned_roster", cleanup.clean_roster(*(tables[name] for name in CLEANUP_INPUTS), rules))
     output.publish_all(
         {"roster_duplicate_emails": contacts.duplicate_emails(roster), "mail_list": contacts.mail_list(roster)},
-        csv=["mail_list"],
+        hand_offs={"mail_list": "csv"},
     )
     return roster
 
@@ -44,7 +44,7 @@ def roster_mail_list(
 ) -> DataFrame:
     """Write the postal addresses of the cleaned roster as CSV."""
     addresses = contacts.mail_list(_clean_patients(Tables(spark, data_dir), rules))
-    return OutputFolder(spark, output_dir).publish("mail_list", addresses, "csv")
+    return OutputFolder(spark, output_dir).hand_off("mail_list", addresses)
 
 
 def roster_duplicate_emails(spark: SparkSession, data_dir: str, rules: RosterRules = CLEANUP) -> DataFrame:
@@ -76,12 +76,12 @@ def roster_extract_export(spark: SparkSession, data_dir: str, output_dir: str |
         "zip",
         combine_address("address_line1", "address_line2").alias("combined_address"),
     )
-    names = {"csv": "roster_extract_csv", "parquet": "roster_extract_parquet"}
-    stored = OutputFolder(spark, output_dir).publish_all(dict.fromkeys(names.values(), extract), csv=[names["csv"]])
+    formats = {"roster_extract_csv": "csv", "roster_extract_parquet": "parquet"}
+    stored = OutputFolder(spark, output_dir).publish_all(dict.fromkeys(formats, extract), hand_offs=formats)
     expected = roster.count()
     for name, rows in stored.items():
         check_row_count(name, rows, expected)
-    return stack(stored[name].select(F.lit(kind).alias("file_format"), "*") for kind, name in names.items())
+    return stack(stored[name].select(F.lit(kind).alias("file_format"), "*") for name, kind in formats.items())
 
 
 def patient_diagnosis_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.reporting import dashboard
-from claimloom.reporting.views import DEFAULT_TABLES, Views
+from claimloom.reporting.views import DEFAULT_TABLES, Views, read_view
 from claimloom.sources.database import bind_tables
 from claimloom.sources.tables import Tables
 
 
-def _views(spark: SparkSession, data_dir: str) -> Views:
-    return Views.read(Tables(spark, data_dir))
-
-
 def claims_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billed claims under the view's field names."""
-    return _views(spark, data_dir).claims
+    return read_view(Tables(spark, data_dir), "claims")
 
 
 def bound_view_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +27,7 @@ def amount_tile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_tile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of patients of each age."""
-    return dashboard.age_distribution(_views(spark, data_dir).patients)
+    return dashboard.age_distribution(read_view(Tables(spark, data_dir), "patients"))
 
 
 def time_tile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +37,9 @@ def time_tile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_tile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of claims per provider name."""
-    views = _views(spark, data_dir)
-    return dashboard.claims_by_provider(views.claims, views.providers)
+    return dashboard.claims_by_provider(claims_view(spark, data_dir), read_view(Tables(spark, data_dir), "providers"))
 
 
 def dashboard_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four tiles as rows of tile, label and value."""
-    return dashboard.stack_tiles(dashboard.dashboard_tables(_views(spark, data_dir)).values())
+    return dashboard.stack_tiles(dashboard.dashboard_tables(Views.read(Tables(spark, data_dir))).values())

@@ -49,6 +49,11 @@ def reporting_view(table: DataFrame, view: str) -> DataFrame:
     )
 
 
+def read_view(tables: Tables, view: str) -> DataFrame:
+    """One view over its usual table. The tables of the other views need not exist."""
+    return reporting_view(tables[DEFAULT_TABLES[view]], view)
+
+
 class Views(NamedTuple):
     patients: DataFrame
     claims: DataFrame

@@ -1,5 +1,6 @@
 """From a clinic system's export to the list of patients to enroll in the care programmes."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,9 @@ from claimloom.rosters.contacts import MAIL_COLUMNS, tidy_names_and_email
 from claimloom.rosters.directory import add_provider_contact
 from claimloom.rosters.programs import ProgramLists, lookup_data_point, match_program_codes
 from claimloom.rosters.rules import ENROLLMENT, RosterRules
-from claimloom.rosters.screening import TERTIARY_PLAN, fails_primary, fails_secondary, screen, with_excluded
-from claimloom.sources.schemas import DIAGNOSIS_COLUMNS, STANDARD_NAMES
-from claimloom.sources.tables import InputError
+from claimloom.rosters.screening import fails_primary, fails_secondary, screen, with_excluded
+from claimloom.sources.schemas import DIAGNOSIS_COLUMNS, STANDARD_NAMES, TERTIARY_PLAN
+from claimloom.sources.tables import InputError, plain_header
 
 # Columns that enrollment fills in, and the layouts of the two lists that it hands off.
 PROGRAM_COLUMNS = (
@@ -56,13 +57,14 @@ ENROLLMENT_COLUMNS = (
 )
 LETTER_COLUMNS = (*MAIL_COLUMNS, "provider_first_name", "provider_last_name", "provider_email", "provider_signature")
 
-# All that it takes to decide whether a row is enrolled.
-DECIDING_COLUMNS = ("row_id", "mrn", "primary_insurance", "secondary_insurance", *DIAGNOSIS_COLUMNS, *PROGRAM_COLUMNS)
 
+def standardize_export(export: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrame:
+    """Give raw headers their standard names and add the programme columns. Doing it twice changes nothing.
 
-def standardize_export(export: DataFrame) -> DataFrame:
-    """Give raw headers their standard names and add the programme columns. Doing it twice changes nothing."""
-    renamed = rename_if_present(export, STANDARD_NAMES)
+    The usual raw headers are known in any case and spacing. ``headers`` maps other ones to their standard names.
+    """
+    mapped = rename_if_present(export, headers or {})
+    renamed = rename_if_present(mapped.toDF(*map(plain_header, mapped.columns)), STANDARD_NAMES)
     raw_names = {standard: raw for raw, standard in STANDARD_NAMES.items()}
     missing = [
         f"{name} (or {raw_names[name]})" if name in raw_names else name
@@ -74,6 +76,13 @@ def standardize_export(export: DataFrame) -> DataFrame:
     return add_missing_columns(renamed, dict.fromkeys(PROGRAM_COLUMNS, "string"))
 
 
+def deciding_columns(export: DataFrame) -> DataFrame:
+    """All that it takes to decide whether a row of the export is enrolled."""
+    rows = standardize_export(export)
+    plans = ["primary_insurance", "secondary_insurance", *{TERTIARY_PLAN}.intersection(rows.columns)]
+    return rows.select("row_id", "mrn", *plans, *DIAGNOSIS_COLUMNS, *PROGRAM_COLUMNS)
+
+
 def screen_export(export: DataFrame, exclusions: DataFrame, rules: RosterRules = ENROLLMENT) -> DataFrame:
     """The export's patients who pass the payer rules, with tidy contact details."""
     if rules.intended:
@@ -158,7 +167,7 @@ def funnel(
     export: DataFrame, exclusions: DataFrame, lists: ProgramLists, rules: RosterRules = ENROLLMENT
 ) -> DataFrame:
     """How many rows each enrollment rule receives, removes and passes on, all counted in one aggregation."""
-    rows = standardize_export(export).select(*DECIDING_COLUMNS, *{TERTIARY_PLAN}.intersection(export.columns))
+    rows = deciding_columns(export)
     patients = collapse_by_key(rows, "mrn", "row_id", "first", loaded_rows=F.count("*"))
     losses = {
         "excluded": F.col("excluded"),

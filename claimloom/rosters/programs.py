@@ -43,7 +43,7 @@ class ProgramLists(NamedTuple):
 
 
 def match_program_codes(patients: DataFrame, codes: str, lists: ProgramLists, key: str = "mrn") -> DataFrame:
-    """Look up each patient's array of distinct ``codes``; ``key`` must be unique and filled.
+    """Look up each patient's array of distinct ``codes``; ``key`` must be unique.
 
     Adds three sorted arrays, each null if it would be empty: ``ccm_codes``, ``rpm_codes`` and ``needs``,
     the RPM codes that call for monitoring together with their ``data_points``.
@@ -53,17 +53,21 @@ def match_program_codes(patients: DataFrame, codes: str, lists: ProgramLists, ke
         values = F.sort_array(F.collect_list(F.when(condition, value)))
         return F.when(F.array_size(values) > 0, values)
 
-    mentions = patients.select(key, F.explode(codes).alias("code"))
-    matches = (
-        join_lookup(mentions, lists.by_code(), ["code"], "inner")
+    # The patient's row rides along with their first code, so that it need not be read again and joined back.
+    mentions = patients.select(key, F.struct("*").alias("patient"), F.posexplode_outer(codes).alias("place", "code"))
+    mentions = mentions.withColumn("patient", F.when(F.coalesce("place", F.lit(0)) == 0, F.col("patient")))
+    return (
+        join_lookup(mentions, lists.by_code(), ["code"])
+        .where(F.col("patient").isNotNull() | F.col("is_ccm").isNotNull())
         .groupBy(key)
         .agg(
+            F.first("patient", ignorenulls=True).alias("patient"),
             gathered(F.col("is_ccm"), F.col("code")).alias("ccm_codes"),
             gathered(F.col("is_rpm"), F.col("code")).alias("rpm_codes"),
             gathered(F.array_size("data_points") > 0, F.struct("code", "data_points")).alias("needs"),
         )
+        .select("patient.*", "ccm_codes", "rpm_codes", "needs")
     )
-    return patients.join(matches, key, "left")
 
 
 def lookup_data_point(needs: str = "needs") -> Column:

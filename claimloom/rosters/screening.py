@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.operators.frames import delete_where, drop_blank_keys, drop_keys
 from claimloom.operators.ranking import keep_first_loaded
 from claimloom.rosters.rules import RosterRules
-
-TERTIARY_PLAN = "tertiary_insurance"
+from claimloom.sources.schemas import TERTIARY_PLAN
 
 
 def drop_excluded(rows: DataFrame, exclusions: DataFrame, key: str = "mrn") -> DataFrame:

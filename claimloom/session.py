@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 SMALL_TABLE_BYTES = "spark.claimloom.smallTableBytes"
 HOT_KEY_ROWS = "spark.claimloom.hotKeyRows"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -14,6 +16,9 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs made of many short stages overflow the default cache of 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember every claim, which is more than a heap holds.
+    STATE_STORE: ROCKS_DB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

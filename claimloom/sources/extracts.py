@@ -5,16 +5,22 @@ defaults lose both, so all CSV goes through the dialect below: null is an empty
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.operators.frames import stack
 from claimloom.operators.sequences import scan_in_order
 from claimloom.operators.skew import join_lookup
+from claimloom.sources.files import Location, without_wildcards
 from claimloom.sources.schemas import CLAIMS, CODE_FILE_SCHEMAS
 from claimloom.sources.scratch import materialize
 
+_MAX_HEADER_BYTES = 1 << 16
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -39,8 +45,27 @@ _READ_OPTIONS = {
 }
 
 
-def _reader(spark: SparkSession, file_format: str, options: dict) -> DataFrameReader:
-    return spark.read.format(file_format).options(**{**_READ_OPTIONS[file_format], **options})
+def _load(
+    spark: SparkSession, path: str | Sequence[str], schema: StructType | None, file_format: str, options: dict
+) -> list[DataFrame]:
+    """One frame for each line end, LF or CR LF, that the files' headers have.
+
+    The CSV parser must be told the line end, or it rewrites the ones inside quoted values.
+    """
+    options = {**_READ_OPTIONS[file_format], **options}
+    if not options.get("multiLine") or "lineSep" in options:
+        return [spark.read.load(path, file_format, schema, **options)]
+    files = sorted(map(unquote, spark.read.options(**options).text(path).inputFiles()))
+    with ThreadPoolExecutor() as pool:
+        line_ends = list(pool.map(lambda file: _line_end(Location(spark, file)), files))
+    groups = {} if files else {"\n": path}
+    for file, line_end in zip(files, line_ends):
+        groups.setdefault(line_end, []).append(without_wildcards(file))
+    return [spark.read.load(paths, file_format, schema, lineSep=end, **options) for end, paths in groups.items()]
+
+
+def _line_end(file: Location) -> str:
+    return "\r\n" if file.read_start(_MAX_HEADER_BYTES).partition(b"\n")[0].endswith(b"\r") else "\n"
 
 
 def write_extract(rows: DataFrame, path: str, file_format: str = "csv", **options) -> None:
@@ -56,7 +81,7 @@ def read_extract(
     A CSV file that may hold line breaks cannot be split, so it is read by one task. Pass
     ``multiLine=False`` for large files known to have none.
     """
-    return _reader(spark, file_format, options).schema(schema).load(path)
+    return stack(_load(spark, path, schema, file_format, options))
 
 
 def read_claims(
@@ -71,15 +96,21 @@ def read_code_list(spark: SparkSession, path: str, list_name: str) -> DataFrame:
     return read_extract(spark, path, CODE_FILE_SCHEMAS[list_name])
 
 
+def read_csv_text(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Read CSV files by their header, all columns as text."""
+    return reduce(DataFrame.unionByName, _load(spark, path, None, "csv", options))
+
+
 def read_roster_csv(spark: SparkSession, path: str, position: str = "row_id", **options) -> DataFrame:
     """Read CSV files by their header, all columns as text, numbering rows from 1 by file name and line.
 
     Each split numbers its own rows; a running total over one summary row per split supplies the offsets,
     so the rows themselves are never sorted.
     """
-    text = _reader(spark, "csv", options).load(path)
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    lines = materialize(text.withColumns({"_split": split, "_line": F.monotonically_increasing_id()}))
+    place = {"_split": split, "_line": F.monotonically_increasing_id()}
+    texts = (text.withColumns(place) for text in _load(spark, path, None, "csv", options))
+    lines = materialize(reduce(DataFrame.unionByName, texts))
     splits = lines.groupBy("_split").agg(F.count("*").alias("lines"), F.max("_line").alias("last_line"))
     offsets = scan_in_order(materialize(splits), [], ["_split"], totals={"through": F.col("lines")}).select(
         "_split", (F.col("through") - F.col("last_line")).alias("_offset")

@@ -1,16 +1,23 @@
 """Small-file access through Hadoop, so that any path Spark can write to works here too."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """The path of one file as Spark's readers need it, since they take every path for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder on the file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._to_path = self._hadoop.fs.Path
         self._hadoop_path = self._to_path(path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,6 +29,25 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._hadoop_path).isDirectory()
+
+    @property
+    def modified(self) -> int:
+        """The time of the last change, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._hadoop_path).getModificationTime()
+
+    def names(self) -> list[str]:
+        """What a folder holds."""
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._hadoop_path)
+
+    def move_to(self, path: str) -> None:
+        if self._files.exists(self._to_path(path)) or not self._files.rename(self._hadoop_path, self._to_path(path)):
+            raise FileExistsError(f"{self.path} could not be moved to {path}")
+
     def read_text(self) -> str:
         stream = self._files.open(self._hadoop_path)
         try:
@@ -29,6 +55,15 @@ class Location:
         finally:
             stream.close()
 
+    def read_start(self, size: int) -> bytes:
+        """The first ``size`` bytes of a file's content, which may be compressed as its name says."""
+        codec = self._hadoop.io.compress.CompressionCodecFactory(self._files.getConf()).getCodec(self._hadoop_path)
+        stream = self._files.open(self._hadoop_path)
+        try:
+            return bytes((stream if codec is None else codec.createInputStream(stream)).readNBytes(size))
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
         self.create(text.encode())
 
@@ -44,14 +79,25 @@ class Location:
             raise FileExistsError(f"{self.path} was created by another writer")
 
 
-class TemporaryFolder(Location):
-    """A new folder with a random name inside ``parent``, removed when the application ends at the latest."""
+class NewFolder(Location):
+    """A folder with a new random name inside ``parent``. Only such a folder can be removed again."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the application ends at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/claimloom-{uuid4().hex}")
-        self._files.mkdirs(self._hadoop_path)
+        super().__init__(spark, parent, "claimloom")
+        self.make_folder()
         self._files.deleteOnExit(self._hadoop_path)
 
     def remove(self) -> None:
-        self._files.delete(self._hadoop_path, True)
+        super().remove()
         self._files.cancelDeleteOnExit(self._hadoop_path)

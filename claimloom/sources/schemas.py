@@ -55,6 +55,8 @@ DIAGNOSIS_COLUMNS = (
     "pat_last_vst_diagnosis_codes",
 )
 
+TERTIARY_PLAN = "tertiary_insurance"
+
 CLAIMS = _schema(
     claim_id=_LONG,
     patient_id=_TEXT,
@@ -117,6 +119,9 @@ TABLE_SCHEMAS = {
     "providers": PROVIDERS,
 }
 
+# Columns that are read where a table has them.
+OPTIONAL_FIELDS = dict.fromkeys(["patient_roster", "enrollment_import"], [StructField(TERTIARY_PLAN, _TEXT)])
+
 # Layout of each code list as it is delivered.
 CODE_FILE_SCHEMAS = {
     "CPT": VALID_CPT_CODES,

@@ -1,13 +1,14 @@
 """Job outputs on plain files that stay consistent through reruns and crashes.
 
 Every write goes to a new folder and counts only once a small commit file names it. Readers therefore see
-the old content or the new, never a part; a batch is recorded in the same step as its rows; and nothing
-is ever overwritten or deleted.
+the old content or the new, never a part, and a batch is recorded in the same step as its rows. Nothing that
+an earlier run wrote is ever overwritten or deleted.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -18,22 +19,27 @@ from pyspark.sql.types import StructType
 from claimloom.operators.frames import keep_keys, stack
 from claimloom.operators.ranking import dedupe_by_key
 from claimloom.sources.extracts import read_extract, write_extract
-from claimloom.sources.files import Location
+from claimloom.sources.files import Location, NewFolder
 from claimloom.sources.scratch import scratch_folder
 
-# A keyed table is rewritten as one folder once its current rows are spread over more than this many.
-_MAX_FOLDERS = 32
+# So many folders of one tier are merged into one of the next. A table of n batches thus has O(log n) folders,
+# and each row is rewritten O(log n) times.
+_FOLDERS_PER_TIER = 8
+# Only a recent batch can be offered again, so a commit names no more than these.
+_REMEMBERED_BATCHES = 64
+_HAND_OFF_MARK = "_hand_off.json"
 
 
 class StoredTable:
     """One output table with a single writer. Given a ``key``, added rows replace those with their key."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.spark, self.path = spark, path
         self._version = self._latest_version()
-        self._state = {"key": list(key), "format": file_format, "folders": [], "batches": {}}
+        self._state = {"key": list(key), "folders": [], "tiers": {}, "batches": {}}
+        self._written: list[NewFolder] = []
         if self.exists:
-            self._state = json.loads(self._commit_file(self._version).read_text())
+            self._state |= json.loads(self._commit_file(self._version).read_text())
 
     @property
     def exists(self) -> bool:
@@ -45,52 +51,89 @@ class StoredTable:
 
     @property
     def batches(self) -> list[str]:
-        """Names of the batches applied so far, oldest first."""
+        """Names of the latest batches, oldest first."""
         return list(self._state["batches"])
 
     @property
     def folders(self) -> list[str]:
-        """Folders that hold the current rows. After ``replace`` there is one, ready to hand off."""
+        """Folders that hold the current rows."""
         return [f"{self.path}/{folder}" for folder in self._state["folders"]]
 
+    @property
+    def superseded_folders(self) -> list[str]:
+        """Folders that neither a reader nor a repeat of the last batch needs, for a retention job to expire."""
+        needed = {"_commits", *self._state["folders"], *list(self._state["batches"].values())[-1:]}
+        return [f"{self.path}/{name}" for name in Location(self.spark, self.path).names() if name not in needed]
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a row of ``keys`` on its columns."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        superseding = bool(self.key) and len(self.folders) > 1
-        if superseding:
-            rows = stack(self._load([path]).withColumn("_age", F.lit(-i)) for i, path in enumerate(self.folders))
-        else:
-            rows = self._load(self.folders)
-        if keys is not None:
-            rows = keep_keys(rows, keys)
-        return dedupe_by_key(rows, self.key, "_age").drop("_age") if superseding else rows
+        return self._latest(self._state["folders"], keys)
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+    def read_batch(self, batch: str) -> DataFrame:
+        return self._load([self._state["batches"][batch]])
+
+    def declare(self, schema: StructType) -> "StoredTable":
+        """Make the table exist, without rows, unless it already does."""
+        if not self.exists:
+            self._commit(schema=schema.jsonValue())
+        return self
+
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, batch, kept_folders=[])
+        return self._write(rows, kept=[])
 
     def add(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows``, and return them as stored. A known ``batch`` returns what it stored before."""
-        if self.key and len(self.folders) >= _MAX_FOLDERS:
-            self.replace(self.read())
-        return self._write(rows, batch, kept_folders=self._state["folders"])
-
-    def _write(self, rows: DataFrame, batch: str | None, kept_folders: list[str]) -> DataFrame:
-        folder = self._state["batches"].get(batch)
-        if folder is None:
-            folder = f"{self._version + 1:08d}-{uuid4().hex[:8]}"
-            write_extract(rows, f"{self.path}/{folder}", self._state["format"])
-            state = {**self._state, "schema": rows.schema.jsonValue(), "folders": [*kept_folders, folder]}
-            if batch is not None:
-                state["batches"] = {**state["batches"], batch: folder}
-            self._commit_file(self._version + 1).create_text(json.dumps(state))
-            self._version, self._state = self._version + 1, state
-        return self._load([f"{self.path}/{folder}"])
+        if batch in self._state["batches"]:
+            return self.read_batch(batch)
+        self._merge_full_tiers()
+        return self._write(rows, self._state["folders"], batch)
+
+    def remove_own_superseded(self) -> None:
+        """Remove the folders that this very object wrote and that no longer hold current rows."""
+        superseded = [folder for folder in self._written if folder.path not in self.folders]
+        for folder in superseded:
+            folder.remove()
+            self._written.remove(folder)
+
+    def _merge_full_tiers(self) -> None:
+        while len(folders := self._state["folders"]) >= _FOLDERS_PER_TIER:
+            older, newest = folders[:-_FOLDERS_PER_TIER], folders[-_FOLDERS_PER_TIER:]
+            tiers = {self._state["tiers"].get(folder, 0) for folder in newest}
+            if len(tiers) > 1:
+                return
+            self._write(self._latest(newest), older, tier=tiers.pop() + 1)
+
+    def _write(self, rows: DataFrame, kept: list[str], batch: str | None = None, tier: int = 0) -> DataFrame:
+        folder = NewFolder(self.spark, self.path, prefix=f"{self._version + 1:08d}")
+        rows.write.parquet(folder.path)
+        self._written.append(folder)
+        tiers = {name: self._state["tiers"].get(name, 0) for name in kept} | {folder.name: tier}
+        batches = self._state["batches"] | ({} if batch is None else {batch: folder.name})
+        recent = dict(list(batches.items())[-_REMEMBERED_BATCHES:])
+        self._commit(schema=rows.schema.jsonValue(), folders=list(tiers), tiers=tiers, batches=recent)
+        return self._load([folder.name])
+
+    def _commit(self, **changes) -> None:
+        state = self._state | changes
+        self._commit_file(self._version + 1).create_text(json.dumps(state))
+        self._version, self._state = self._version + 1, state
+
+    def _latest(self, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
+        superseding = bool(self.key) and len(folders) > 1
+        if superseding:
+            rows = stack(self._load([name]).withColumn("_age", F.lit(-i)) for i, name in enumerate(folders))
+        else:
+            rows = self._load(folders)
+        if keys is not None:
+            rows = keep_keys(rows, keys)
+        return dedupe_by_key(rows, self.key, "_age").drop("_age") if superseding else rows
 
     def _load(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._state["schema"])
-        return read_extract(self.spark, folders, schema, self._state["format"], lineSep="\n")
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{version:08d}.json")
@@ -113,26 +156,48 @@ class OutputFolder:
         self.spark = spark
         self.path = path or scratch_folder(spark)
 
-    def table(self, name: str, key: Sequence[str] = (), file_format: str = "parquet") -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{name}", key, file_format)
+    def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/{name}", key)
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
-
-    def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+        """The current rows of a table or a hand-off."""
+        mark = Location(self.spark, f"{self.path}/{name}/{_HAND_OFF_MARK}")
+        if not mark.exists():
+            return self.table(name).read()
+        layout = json.loads(mark.read_text())
+        schema = StructType.fromJson(layout["schema"])
+        return read_extract(self.spark, f"{self.path}/{name}", schema, layout["format"], lineSep="\n")
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table, and return it as stored."""
-        return self.table(name, file_format=file_format).replace(rows)
-
-    def publish_all(self, tables: Mapping[str, DataFrame], csv: Collection[str] = ()) -> dict[str, DataFrame]:
-        """Replace several tables as concurrent Spark jobs; those named in ``csv`` are written as CSV."""
+        return self.table(name).replace(rows)
+
+    def hand_off(self, name: str, rows: DataFrame, file_format: str = "csv") -> DataFrame:
+        """Make ``rows`` the only content of the folder ``name``, for any tool to read, and return them as stored.
+
+        The new files are complete before they take the place of the previous ones, which are kept under
+        ``_archive``. A folder that is not an earlier hand-off is left alone, with an error.
+        """
+        target = Location(self.spark, f"{self.path}/{name}")
+        if target.exists() and _HAND_OFF_MARK not in target.names():
+            raise FileExistsError(f"{target.path} exists and is not a hand-off")
+        draft = Location(self.spark, f"{self.path}/_archive/{name}/{uuid4().hex}")
+        write_extract(rows, draft.path, file_format)
+        layout = {"format": file_format, "schema": rows.schema.jsonValue()}
+        Location(self.spark, f"{draft.path}/{_HAND_OFF_MARK}").create_text(json.dumps(layout))
+        if target.exists():
+            target.move_to(f"{self.path}/_archive/{name}/{target.modified}-{uuid4().hex[:8]}")
+        draft.move_to(target.path)
+        return self.read(name)
+
+    def publish_all(
+        self, tables: Mapping[str, DataFrame], hand_offs: Mapping[str, str] | None = None
+    ) -> dict[str, DataFrame]:
+        """Replace several tables as concurrent Spark jobs. ``hand_offs`` gives the format of those to hand off."""
+        writers = {name: partial(self.hand_off, file_format=kind) for name, kind in (hand_offs or {}).items()}
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = {
-                name: pool.submit(
-                    inheritable_thread_target(self.spark)(self.publish),
-                    name,
-                    rows,
-                    "csv" if name in csv else "parquet",
-                )
+                name: pool.submit(inheritable_thread_target(self.spark)(writers.get(name, self.publish)), name, rows)
                 for name, rows in tables.items()
             }
             return {name: write.result() for name, write in writes.items()}

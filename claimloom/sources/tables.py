@@ -1,34 +1,90 @@
-"""The input folder: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""A job's input tables, checked against their declared schemas."""
 
+import re
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import lru_cache
+from time import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimloom.sources.files import Location
-from claimloom.sources.schemas import CODE_FILE_SCHEMAS, STANDARD_NAMES, TABLE_SCHEMAS
+from claimloom.sources.schemas import CODE_FILE_SCHEMAS, OPTIONAL_FIELDS, STANDARD_NAMES, TABLE_SCHEMAS
+from claimloom.sources.stored import StoredTable
+
+CATALOG = "catalog:"
+
+# The names under which the loading and merging jobs store a table.
+LOADED_AS = {"enrollment_import": "imported_export", "stays": "loaded_stays", "claims": "current_claims"}
 
 
 class InputError(ValueError):
     """An input lacks a table or column, or fails a check that a job depends on."""
 
 
+def plain_header(header: str) -> str:
+    """A delivered header as a column name: ``Pat First Name`` becomes ``pat_first_name``."""
+    return re.sub(r"\W+", "_", header.strip().lower())
+
+
+def declared_schema(name: str, columns: Sequence[str]) -> StructType:
+    """The schema to read a table by, given the columns that it has. Raises an error if a needed one is missing.
+
+    A declared schema reads an absent column as nulls, which a job must not take for data.
+    """
+    present = {column.lower() for column in columns}
+    needed = TABLE_SCHEMAS[name]
+    if missing := [column for column in needed.names if not present & {column, STANDARD_NAMES.get(column)}]:
+        raise InputError(f"table {name} lacks {', '.join(missing)}")
+    return StructType([*needed, *(field for field in OPTIONAL_FIELDS.get(name, []) if field.name in present)])
+
+
+def reading_schema(name: str, found: StructType) -> StructType:
+    """The declared schema where there is one. The export keeps its own, as its names may be raw or standard."""
+    declared = declared_schema(name, found.names) if name in TABLE_SCHEMAS else found
+    return found if name == "enrollment_import" else declared
+
+
+@lru_cache(maxsize=256)
+def _file_schema(spark: SparkSession, path: str, modified: float) -> StructType:
+    """Finding a schema takes a Spark job, so it is remembered until the path is ``modified`` again."""
+    return spark.read.parquet(path).schema
+
+
 @dataclass(frozen=True)
 class Tables:
-    """Reads the tables of one input folder, as in ``Tables(spark, folder)["claims"]``."""
+    """Reads tables by name, as in ``Tables(spark, source)["claims"]``.
+
+    ``source`` is ``catalog:<database>`` for the tables of a database in the Spark catalog, or a folder. In a folder,
+    a table is ``<name>.parquet``, or else what a loading job has stored there.
+    """
 
     spark: SparkSession
-    folder: str
+    source: str
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.source}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name == "enrollment_import" or name not in TABLE_SCHEMAS:
-            # The export's columns may come under raw or standard names, so its files decide the schema.
-            return self.spark.read.parquet(self.path(name))
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        if self.source.startswith(CATALOG) or not (files := Location(self.spark, self.path(name))).exists():
+            rows = self._named_table(name)
+            return rows.to(reading_schema(name, rows.schema))
+        # Object stores give no time for a folder, and then nothing is remembered.
+        found = _file_schema(self.spark, files.path, files.modified or time())
+        return self.spark.read.schema(reading_schema(name, found)).parquet(files.path)
+
+    def _named_table(self, name: str) -> DataFrame:
+        if self.source.startswith(CATALOG):
+            if self.spark.catalog.tableExists(qualified := f"{self.source.removeprefix(CATALOG)}.{name}"):
+                return self.spark.table(qualified)
+        else:
+            for stored_name in (name, LOADED_AS.get(name, name)):
+                if (table := StoredTable(self.spark, f"{self.source}/{stored_name}")).exists:
+                    return table.read().withColumnRenamed("load_position", "row_id")
+        raise InputError(f"table {name} is missing")
 
     def code_list(self, list_name: str) -> DataFrame:
         """The lines of one diagnosis code list: ICD, CCM, RPM or DEVICE."""
@@ -36,23 +92,16 @@ class Tables:
         return lines.select(*CODE_FILE_SCHEMAS[list_name].names)
 
     def require(self, *names: str) -> "Tables":
-        """Raise one error that lists every missing table and column.
-
-        A declared schema reads an absent column as nulls, which a job must not take for data.
-        """
+        """Raise one error that lists every missing table and column, before a job writes anything."""
         with ThreadPoolExecutor() as pool:
             problems = [problem for problem in pool.map(self._problem, sorted(set(names))) if problem]
         if problems:
-            raise InputError(f"unusable input in {self.folder}: {'; '.join(problems)}")
+            raise InputError(f"unusable input in {self.source}: {'; '.join(problems)}")
         return self
 
     def _problem(self, name: str) -> str | None:
-        if not Location(self.spark, self.path(name)).exists():
-            return f"table {name} is missing"
-        present = set(self.spark.read.parquet(self.path(name)).columns)
-        missing = [
-            column
-            for column in TABLE_SCHEMAS[name].names
-            if column not in present and STANDARD_NAMES.get(column) not in present
-        ]
-        return f"table {name} lacks {', '.join(missing)}" if missing else None
+        try:
+            self[name]
+        except InputError as error:
+            return str(error)
+        return None

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from claimloom.operators.frames import delete_where, drop_blank_keys
 from claimloom.operators.ranking import keep_first_loaded
-from claimloom.rosters.enrollment import DECIDING_COLUMNS, keep_qualified, qualify, standardize_export
+from claimloom.rosters.enrollment import deciding_columns, keep_qualified, qualify
 from claimloom.rosters.programs import ProgramLists
 from claimloom.rosters.rules import ENROLLMENT, RosterRules
 from claimloom.rosters.screening import screen_patients
@@ -20,8 +21,6 @@ DECISIONS = "enrollment_decisions"
 def _deciding_rows(decisions: StoredTable, export: DataFrame) -> DataFrame:
     """Each patient's first row in the batch, unless an earlier one has already decided."""
     firsts = keep_first_loaded(export)
-    if not decisions.exists:
-        return firsts
     decided = decisions.read(export.select("mrn")).select("mrn", F.col("row_id").alias("decided_by"))
     return delete_where(firsts.join(decided, "mrn", "left"), F.col("decided_by") <= F.col("row_id"))
 
@@ -38,7 +37,8 @@ def take_in_patients(
     Refusals are stored too, with both flags null: they keep a later duplicate from enrolling the patient,
     and they withdraw a patient whose true first row arrives late.
     """
-    decisions = output.table(DECISIONS, key=["mrn"])
+    columns = StructType.fromDDL("mrn string, row_id long, ccm_qualified string, rpm_qualified string")
+    decisions = output.table(DECISIONS, key=["mrn"]).declare(columns)
 
     def apply(export: DataFrame, batch: str) -> None:
         with materialized(_deciding_rows(decisions, export)) as firsts:
@@ -46,7 +46,7 @@ def take_in_patients(
             flags = qualified.select("mrn", "ccm_qualified", "rpm_qualified")
             decisions.add(firsts.select("mrn", "row_id").join(flags, "mrn", "left"), batch)
 
-    export = drop_blank_keys(standardize_export(feed), "mrn").select(*DECIDING_COLUMNS)
+    export = drop_blank_keys(deciding_columns(feed), "mrn")
     return for_each_batch(export, output, DECISIONS, apply)
 
 

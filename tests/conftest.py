@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from claimloom import OutputFolder, build_session
+from claimloom.session import STATE_STORE
 from tests.hostile_data import hostile_tables, write_tables
 
 pytest.register_assert_rewrite("tests.support")
@@ -16,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs never repay the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The heap store starts faster than RocksDB, which has a test of its own.
+        STATE_STORE: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

@@ -112,3 +112,25 @@ def day(month_and_day: str | None) -> date | None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """Lists a path once for each scan of it in any DataFrame that is written or collected within the block."""
+    paths, frame = [], type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        def record(rows: DataFrame):
+            leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    paths.extend(leaf.relation().location().rootPaths().mkString("\n").splitlines())
+            return action(rows)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(recording(frame.write.fget)))
+        for name in ("collect", "count", "isEmpty"):
+            patch.setattr(frame, name, recording(getattr(frame, name)))
+        yield paths

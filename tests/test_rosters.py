@@ -129,7 +129,7 @@ def test_cleanup_stores_its_lists_and_leaves_the_input_alone(spark, hostile_dir,
         roster = roster_cleanup(spark, hostile_dir, output.path)
     assert_rows(output.read("mail_list"), contacts.mail_list(roster))
     assert_rows(output.read("roster_duplicate_emails"), contacts.duplicate_emails(roster))
-    first_file = min(Path(output.table("mail_list").folders[0]).glob("*.csv"))
+    first_file = min(Path(output.path, "mail_list").glob("*.csv"))
     assert first_file.read_text().startswith(",".join(contacts.MAIL_COLUMNS))
     assert before == {file: file.read_bytes() for file in Path(hostile_dir).glob("*/*.parquet")}
 

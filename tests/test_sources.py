@@ -1,5 +1,6 @@
 """Files, databases and stored tables. The odd texts are made up to strain the CSV dialect."""
 
+import gzip
 from datetime import datetime
 from itertools import product
 from pathlib import Path
@@ -14,6 +15,7 @@ from claimloom import Tables
 from claimloom.plans.claims import load_code_lists
 from claimloom.plans.enrollment import import_export_files
 from claimloom.plans.reporting import import_database
+from claimloom.plans.rosters import roster_extract_export
 from claimloom.plans.stays import load_stay_files
 from claimloom.reporting.views import DEFAULT_TABLES, Views
 from claimloom.rosters.enrollment import standardize_export
@@ -29,7 +31,7 @@ def test_every_awkward_text_survives_a_round_trip(spark, output, file_format):
     texts = [None, "", "\\N", "null", "007", "é😀"]
     texts += ["".join(letters) for size in (1, 2, 3) for letters in product('",\\\r\n #\t\0a', repeat=size)]
     rows = spark.createDataFrame([(text, text) for text in texts], "first string, last string")
-    assert_rows(output.publish("texts", rows, file_format), rows)
+    assert_rows(output.hand_off("texts", rows, file_format), rows)
 
 
 def test_typed_claims_survive_csv(spark, tmp_path):
@@ -56,6 +58,12 @@ def test_rows_are_numbered_by_file_name_then_line(spark, tmp_path, line_breaks):
     assert_rows(rows, [(line, str(line)) for line in range(1, 420)])
 
 
+def test_files_with_different_line_ends_keep_the_ones_inside_their_values(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_bytes(b'note\n"x\r\ny"\n')
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'note\r\n"x\r\ny\nz"\r\n'))
+    assert_rows(extracts.read_roster_csv(spark, str(tmp_path)), [(1, "x\r\ny"), (2, "x\r\ny\nz")])
+
+
 def test_export_import_keeps_values_and_standardizes_once(spark, tmp_path, hostile_dir, output):
     export = Tables(spark, hostile_dir)["enrollment_import"].drop("row_id")
     extracts.write_extract(export, str(tmp_path / "export"))
@@ -76,7 +84,7 @@ def test_code_lists_load_from_files_with_windows_line_ends(spark, tmp_path, outp
     report = load_code_lists(spark, {name: str(tmp_path / name) for name in files}, output.path)
     expected = [("ICD", "A1", 1, True), ("ICD", "B2", 1, True), ("CCM", "A1", 2, True), ("CCM", " a1", 1, False)]
     assert_rows(report, expected)
-    assert_rows(output.read("icd_codes"), [("A1",), ("B2",)])
+    assert_rows(Tables(spark, output.path).code_list("ICD"), [("A1",), ("B2",)])
 
 
 def test_stay_files_load_once_however_often_the_job_runs(spark, tmp_path, output):
@@ -128,12 +136,28 @@ def test_a_batch_counts_once_and_returns_what_it_first_stored(spark, output):
 
 
 def test_later_rows_replace_their_key_also_after_compaction(spark, output, monkeypatch):
-    monkeypatch.setattr(stored, "_MAX_FOLDERS", 3)
+    monkeypatch.setattr(stored, "_FOLDERS_PER_TIER", 2)
     latest = output.table("latest", key=["key"])
     for number, key in enumerate(["a", None, "b", "a", None, "c"]):
         latest.add(spark.range(number, number + 1).select(F.lit(key).cast("string").alias("key"), "id"), str(number))
     assert_rows(output.read("latest"), [("a", 3), (None, 4), ("b", 2), ("c", 5)])
     assert len(latest.folders) <= 3 and len(latest.batches) == 6
+    assert len(latest.superseded_folders) + len(latest.folders) == 6 + 3
+
+
+def test_a_rerun_replaces_a_hand_off_at_its_path_and_keeps_the_old_one_apart(spark, hostile_dir, output):
+    for _ in range(2):
+        roster_extract_export(spark, hostile_dir, output.path)
+    size = Tables(spark, hostile_dir)["patient_roster"].count()
+    assert spark.read.parquet(f"{output.path}/roster_extract_parquet").count() == size
+    assert spark.read.csv(f"{output.path}/roster_extract_csv", header=True, multiLine=True, escape='"').count() == size
+    assert len(list(Path(output.path, "_archive", "roster_extract_csv").iterdir())) == 1
+
+
+def test_a_hand_off_leaves_a_folder_of_someone_else_alone(spark, output):
+    spark.range(1).write.parquet(f"{output.path}/numbers")
+    with pytest.raises(FileExistsError, match="not a hand-off"):
+        output.hand_off("numbers", spark.range(5))
 
 
 def test_a_second_writer_is_noticed(spark, output):
