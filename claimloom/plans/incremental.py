@@ -1,4 +1,4 @@
-"""Jobs that bring a stored table up to date. Run again, they resume and take only rows loaded since."""
+"""Jobs that bring a stored table up to date. Run again, they resume and take only the files delivered since."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +8,7 @@ from claimloom.rosters.screening import drop_excluded
 from claimloom.sources.stored import OutputFolder
 from claimloom.sources.tables import Tables
 from claimloom.streaming import merges
+from claimloom.streaming.deliveries import pending_batches
 
 BATCHES = 3
 
@@ -17,7 +18,7 @@ def claims_upsert(
 ) -> DataFrame:
     """Merge new claims, corrections and repeats into the table of current claims."""
     table = OutputFolder(spark, output_dir).table("current_claims", key=["claim_id"])
-    for batch, claims in merges.pending_batches(table, Tables(spark, data_dir)["claims"], "loaded_at", batches):
+    for batch, claims in pending_batches(table, Tables(spark, data_dir), "claims", "loaded_at", batches):
         merges.merge_claims(table, claims, batch)
     return table.read()
 
@@ -25,23 +26,37 @@ def claims_upsert(
 def roster_incremental_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Merge roster loads into a master list in which the first row stands, then delete excluded patients."""
+    """Merge roster loads into a master list in which the first row stands, then delete excluded patients.
+
+    No folder that this run wrote still holds them afterwards. Folders of earlier runs are not deleted: they are
+    among the master's ``superseded_folders`` until a retention job expires them.
+    """
     tables, output = Tables(spark, data_dir), OutputFolder(spark, output_dir)
     master, rejected = output.table("master_roster", key=["mrn"]), output.table("rejected_rows", key=["row_id"])
     details = ["first_name", "last_name", "primary_insurance", "secondary_insurance", "email"]
-    loads = tables["patient_roster"].select("mrn", "row_id", *details)
-    for batch, roster in merges.pending_batches(master, loads, "row_id", batches):
-        merges.merge_roster(master, rejected, roster, batch)
-    remaining = master.replace(drop_excluded(master.read(), tables["exclusions"]))
-    return remaining.select("mrn", "row_id", "last_row_id", *details)
+    exclusions = tables["exclusions"]
+    for batch, roster in pending_batches(master, tables, "patient_roster", "row_id", batches):
+        merges.merge_roster(master, rejected, roster.select("mrn", "row_id", *details), batch)
+    if not master.read().select("mrn").join(exclusions, "mrn", "left_semi").isEmpty():
+        master.replace(drop_excluded(master.read(), exclusions))
+        master.remove_own_superseded()
+    return master.read().select("mrn", "row_id", "last_row_id", *details)
 
 
 def dashboard_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Add arriving claims, however late, to the monthly summary by diagnosis."""
-    table = OutputFolder(spark, output_dir).table("monthly_summary", key=["claim_month", "diagnosis_code"])
-    billed = Tables(spark, data_dir)["billed_claims"]
-    for batch, claims in merges.pending_batches(table, billed, "loaded_at", batches):
-        merges.merge_monthly_summary(table, reporting_view(claims, "claims"), batch)
+    """Add arriving claims, however late, to the monthly summary by diagnosis.
+
+    Sums cannot tell that a claim was delivered before, so the counted claims are stored beside them.
+    """
+    output = OutputFolder(spark, output_dir)
+    table = output.table("monthly_summary", key=["claim_month", "diagnosis_code"])
+    counted = output.table("monthly_summary_claims")
+    # A run that stopped between its two writes left one batch stored but not summed.
+    for batch in set(counted.batches[-1:]).difference(table.batches):
+        merges.merge_monthly_summary(table, reporting_view(counted.read_batch(batch), "claims"), batch)
+    for batch, claims in pending_batches(table, Tables(spark, data_dir), "billed_claims", "loaded_at", batches):
+        new = counted.add(merges.unseen(counted, claims, ["claim_id", "loaded_at"]), batch)
+        merges.merge_monthly_summary(table, reporting_view(new, "claims"), batch)
     return table.read().withColumn("avg_claim_amount", ratio("total_amount", "amounts")).drop("amounts")

@@ -68,7 +68,8 @@ def stream_member_readmissions(
 ) -> DataFrame:
     """Bring each member's admissions, transfers and 30-day readmissions up to date."""
     output = OutputFolder(spark, output_dir)
-    drain(stays.track_members(_feed(Tables(spark, data_dir), "stays", inbox, feed_options), output))
+    for step in stays.track_members(_feed(Tables(spark, data_dir), "stays", inbox, feed_options), output):
+        drain(step)
     return output.read(stays.MEMBER_READMISSIONS)
 
 

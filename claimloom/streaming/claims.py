@@ -1,12 +1,9 @@
-"""Streaming jobs over claims.
-
-Totals per day live in Spark's state store, where the calendar bounds them. What has to be remembered per
-claim grows without end, so it lives in stored tables instead.
-"""
+"""Streaming jobs over claims."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from claimloom.claims.audit import TOP_CODES
 from claimloom.claims.basics import current_claims, keep_listed, with_principal_diagnosis
@@ -16,8 +13,8 @@ from claimloom.functions.numbers import total_amount
 from claimloom.operators.frames import keep_present
 from claimloom.operators.ranking import top_per_group
 from claimloom.sources.stored import OutputFolder, StoredTable
-from claimloom.streaming.feeds import for_each_batch
-from claimloom.streaming.merges import add_to_totals, unseen
+from claimloom.streaming.feeds import append_to_table, for_each_batch
+from claimloom.streaming.merges import add_to_totals
 
 DAILY_QUALITY = "daily_quality"
 DAILY_TOTALS = "daily_totals"
@@ -29,9 +26,9 @@ LATE_AFTER_DAYS = 30
 
 def _store_changed_days(days: DataFrame, output: OutputFolder, name: str) -> DataStreamWriter:
     """Each batch holds the new totals of the days it changed, so storing it twice does no harm."""
-    table = output.table(name, key=days.columns[:1])
+    table = output.table(name, key=days.columns[:1]).declare(days.schema)
     # A row per day fits one file, however many partitions the state has.
-    return for_each_batch(days, output, name, lambda changed, _: table.add(changed.repartition(1)))
+    return for_each_batch(days, output, name, lambda changed, _: table.add(changed.repartition(1)), "update")
 
 
 def monitor_quality(feed: DataFrame, cpt: DataFrame, output: OutputFolder) -> DataStreamWriter:
@@ -52,14 +49,9 @@ def track_daily_totals(feed: DataFrame, output: OutputFolder) -> DataStreamWrite
 
 def land_versions(feed: DataFrame, output: OutputFolder) -> DataStreamWriter:
     """Append each version (``claim_id``, ``loaded_at``) of a claim to ``CLAIM_VERSIONS`` exactly once."""
-    table = output.table(CLAIM_VERSIONS)
-    columns = list(dict.fromkeys(["claim_id", "loaded_at", *feed.columns]))
-
-    def apply(claims: DataFrame, batch: str) -> None:
-        versions = unseen(table, claims.distinct(), ["claim_id", "loaded_at"])
-        table.add(with_principal_diagnosis(versions.select(*columns)), batch)
-
-    return for_each_batch(feed, output, CLAIM_VERSIONS, apply)
+    key = ["claim_id", "loaded_at"]
+    versions = with_principal_diagnosis(feed.dropDuplicates(key).select(*key, *feed.drop(*key).columns))
+    return append_to_table(versions, output, CLAIM_VERSIONS)
 
 
 def _newer_versions(counted: StoredTable, claims: DataFrame) -> DataFrame:
@@ -84,6 +76,8 @@ def rank_procedures(feed: DataFrame, cpt: DataFrame, output: OutputFolder, k: in
     cell = ["service_month", "procedure_code"]
     counted = output.table("counted_claims", key=["claim_id"])
     counts = output.table("procedure_counts", key=cell)
+    columns = StructType.fromDDL("service_month date, place int, procedure_code long, claim_count long")
+    top = output.table(TOP_PROCEDURES).declare(columns)
 
     def apply(claims: DataFrame, batch: str) -> None:
         changed = counted.add(_newer_versions(counted, claims), batch)
@@ -91,7 +85,7 @@ def rank_procedures(feed: DataFrame, cpt: DataFrame, output: OutputFolder, k: in
         add_to_totals(counts, keep_present(steps, *cell).groupBy(*cell).agg(F.sum("step").alias("claim_count")), batch)
         valid = keep_listed(counts.read().where(F.col("claim_count") > 0), cpt, "procedure_code")
         ranking = top_per_group(valid, ["service_month"], [F.desc("claim_count"), "procedure_code"], k)
-        output.publish(TOP_PROCEDURES, ranking.select("service_month", "place", "procedure_code", "claim_count"))
+        top.replace(ranking.select(columns.names))
 
     needed = feed.select("claim_id", "loaded_at", "date_service", "procedure_code")
     return for_each_batch(needed, output, TOP_PROCEDURES, apply)

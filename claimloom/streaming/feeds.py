@@ -1,26 +1,38 @@
 """Streams of arriving files, and the sink that the streaming jobs share.
 
 The jobs return a ``DataStreamWriter``. Start it with a trigger of your choice, or ``drain`` it from a
-scheduled run. None has a watermark, because claims and corrections arrive months late.
+scheduled run. None has a watermark, because claims and corrections arrive months late. State per
+claim therefore stays for good, and belongs in the RocksDB state store, which ``build_session`` selects.
 """
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from claimloom.sources.schemas import TABLE_SCHEMAS
+from claimloom.sources.files import without_wildcards
+from claimloom.sources.schemas import OPTIONAL_FIELDS, TABLE_SCHEMAS
 from claimloom.sources.stored import OutputFolder
+from claimloom.sources.tables import reading_schema
 
 
 def read_feed(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """Parquet files of one input table as they arrive anywhere below ``inbox``."""
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).options(**options).parquet(inbox)
+    """Parquet files of one input table as they arrive anywhere below ``inbox``, however old they are by then.
+
+    If files are there already, one is checked for the table's columns.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+    schema = StructType([*TABLE_SCHEMAS[table], *OPTIONAL_FIELDS.get(table, [])])
+    if arrived := spark.read.schema(schema).options(**options).parquet(inbox).inputFiles():
+        checked = reading_schema(table, spark.read.parquet(without_wildcards(unquote(max(arrived)))).schema)
+        schema = StructType([*checked, *(field for field in OPTIONAL_FIELDS.get(table, []) if field not in checked)])
+    return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
 
 def for_each_batch(
-    feed: DataFrame, output: OutputFolder, job: str, apply: Callable[[DataFrame, str], object]
+    feed: DataFrame, output: OutputFolder, job: str, apply: Callable[[DataFrame, str], object], mode: str = "append"
 ) -> DataStreamWriter:
     """Call ``apply`` with each batch and its name, which a batch repeated after a crash keeps.
 
@@ -32,7 +44,21 @@ def for_each_batch(
         apply(rows, f"{stream_id} {number}")
 
     writer = feed.writeStream.option("checkpointLocation", f"{output.path}/_checkpoints/{job}")
-    return writer.outputMode("update").foreachBatch(named)
+    return writer.outputMode(mode).foreachBatch(named)
+
+
+def append_to_table(rows: DataFrame, output: OutputFolder, name: str) -> DataStreamWriter:
+    """Add each batch of a stream to a stored table once."""
+    table = output.table(name).declare(rows.schema)
+
+    def apply(arrived: DataFrame, batch: str) -> None:
+        if batch in table.batches:
+            # The rows are stored, but the stream's state only moves on if they are computed again.
+            arrived.write.format("noop").mode("append").save()
+        else:
+            table.add(arrived, batch)
+
+    return for_each_batch(rows, output, name, apply)
 
 
 def drain(writer: DataStreamWriter) -> None:

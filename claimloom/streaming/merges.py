@@ -4,47 +4,17 @@ A merge looks up only the keys in its batch and writes only those. The table rec
 the same commit as its rows, so a batch that is offered again has no effect.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import month_start
 from claimloom.functions.numbers import total_amount
 from claimloom.functions.text import is_blank
-from claimloom.operators.frames import drop_blank_keys, drop_keys, literal_for, within_range
+from claimloom.operators.frames import drop_blank_keys, drop_keys, within_range
 from claimloom.operators.ranking import collapse_by_key
 from claimloom.sources.scratch import materialized
 from claimloom.sources.stored import StoredTable
 
-_THROUGH = "through "
-
-
-def pending_batches(
-    table: StoredTable, rows: DataFrame, position: str, count: int
-) -> Iterator[tuple[str, DataFrame]]:
-    """Split the rows that ``table`` has not seen into ``count`` named batches of ascending ``position``.
-
-    A batch is named for the last position in it. That is the mark from which a later run goes on, whether
-    this one was stopped or more rows have arrived. ``rows`` come from files, and of those older than any
-    with new rows only ``position`` is read.
-    """
-    at = partial(literal_for, rows, position)
-    marks = [name.removeprefix(_THROUGH) for name in table.batches if name.startswith(_THROUGH)]
-    if marks:
-        rows = rows.where(F.col(position) > at(marks[-1]))
-    file_time = F.unix_micros("_metadata.file_modification_time")
-    low, high, oldest_file = rows.agg(F.min(position), F.max(position), F.min(file_time)).first()
-    if low is None:
-        if not table.exists:
-            yield "nothing yet", rows
-        return
-    rows = rows.where(file_time >= oldest_file)
-    for mark in dict.fromkeys(str(low + (high - low) * step // count) for step in range(1, count + 1)):
-        yield _THROUGH + mark, rows.where(F.col(position) <= at(mark))
-        rows = rows.where(F.col(position) > at(mark))
-
 
 def with_stored(table: StoredTable, rows: DataFrame) -> DataFrame:
     """``rows`` together with the stored rows that have one of their keys."""

@@ -1,73 +1,72 @@
 """Streaming jobs over facility claims, which arrive in any order.
 
-Each batch is added to a stored history, and the batch operators are run again on the history of just the
-members in it. Unlike per-member state, this spreads a member with very many claims over many tasks.
+A claim waits for its partner in the state of a stream-to-stream join, keyed by member and day. A batch thus touches
+only the state of its own claims, and a member with very many claims is spread over many keys.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimloom.operators.frames import align_counts, within_range
-from claimloom.operators.skew import join_lookup
-from claimloom.sources.scratch import materialized
+from claimloom.operators.frames import stack
+from claimloom.sources.files import Location
 from claimloom.sources.stored import OutputFolder
-from claimloom.stays.kinds import INPATIENT, SNF, TRANSFER_DAYS, once_each, pairing_day, stays_of_type, usable_stays
-from claimloom.stays.transfers import snf_transfers
-from claimloom.streaming.feeds import for_each_batch
-from claimloom.streaming.merges import unseen
+from claimloom.stays.kinds import INPATIENT, READMISSION_DAYS, TRANSFER_DAYS, once_each, usable_stays
+from claimloom.stays.transfers import snf_claims
+from claimloom.streaming.feeds import append_to_table, for_each_batch
 
 TRANSFER_ALERTS = "transfer_alerts"
 MEMBER_READMISSIONS = "member_readmissions"
+MEMBER_EVENTS = "member_events"
 
 
-def _facility_claims(feed: DataFrame) -> DataFrame:
-    return usable_stays(feed, SNF, INPATIENT).select("stay_id", "mbi", "claim_type", "from_dt", "thru_dt", "pcp_npi")
+def _transfers(feed: DataFrame, *columns: str) -> DataFrame:
+    """SNF claims that start on a day that a discharge covers. Each day counts once, so each claim matches once."""
+    days = F.explode(F.array(*(F.date_add("thru_dt", gap) for gap in range(TRANSFER_DAYS + 1))))
+    covered = usable_stays(feed, INPATIENT).select("mbi", days.alias("from_dt")).distinct()
+    return snf_claims(feed, *columns).join(covered, ["mbi", "from_dt"])
 
 
-def _of_members(history: DataFrame, claims: DataFrame) -> DataFrame:
-    return join_lookup(history, claims.select("mbi").distinct(), ["mbi"], "left_semi")
+def _period(day: Column) -> Column:
+    """Periods as long as the readmission window, which therefore touches at most two."""
+    return F.floor(day / (READMISSION_DAYS + 1))
+
+
+def _readmitted_transfers(feed: DataFrame) -> DataFrame:
+    first = F.greatest(F.unix_date("thru_dt"), F.unix_date("from_dt") + 1)
+    last = F.unix_date("thru_dt") + READMISSION_DAYS
+    windows = _transfers(feed).withColumn("period", F.explode(F.sequence(_period(first), _period(last))))
+    admissions = usable_stays(feed, INPATIENT).select("mbi", F.unix_date("from_dt").alias("admitted")).distinct()
+    returns = windows.join(admissions.withColumn("period", _period(F.col("admitted"))), ["mbi", "period"])
+    return once_each(returns.where(F.col("admitted").between(first, last)), "mbi")
 
 
 def alert_transfers(feed: DataFrame, output: OutputFolder) -> DataStreamWriter:
-    """Append one row to ``TRANSFER_ALERTS`` per transfer, as soon as both of its claims have arrived.
+    """Append one row to ``TRANSFER_ALERTS`` per transfer, as soon as both of its claims have arrived."""
+    alerts = _transfers(feed, "pcp_npi").select("stay_id", "mbi", "pcp_npi", "from_dt")
+    return append_to_table(alerts, output, TRANSFER_ALERTS)
+
+
+def track_members(feed: DataFrame, output: OutputFolder) -> tuple[DataStreamWriter, DataStreamWriter]:
+    """Keep each member's admissions, last discharge, transfers and readmitted transfers in ``MEMBER_READMISSIONS``.
 
-    The two claims meet within a few days, so only that part of the history is read.
+    Spark cannot update totals behind a join of streams, so there are two steps, to be started in this order. The
+    first appends each of those events to ``MEMBER_EVENTS`` once; the second adds them up and stores changed members.
     """
-    history, alerts = output.table(f"{TRANSFER_ALERTS}_history"), output.table(TRANSFER_ALERTS)
-
-    def apply(claims: DataFrame, batch: str) -> None:
-        arrived = history.add(claims.distinct().withColumn("day", pairing_day()), batch)
-        reach = arrived.select(F.explode(F.array(F.col("day") - TRANSFER_DAYS, F.col("day") + TRANSFER_DAYS)))
-        nearby = _of_members(within_range(history.read(), reach.toDF("day"), "day"), arrived)
-        with materialized(snf_transfers(nearby, "pcp_npi")) as transfers:
-            new = unseen(alerts, transfers, ["from_dt", "stay_id"])
-            alerts.add(new.select("stay_id", "mbi", "pcp_npi", "from_dt"), batch)
-
-    return for_each_batch(_facility_claims(feed), output, TRANSFER_ALERTS, apply)
-
-
-def member_summaries(stays: DataFrame) -> DataFrame:
-    """Per member with a hospital claim: admissions, last discharge, transfers and readmitted transfers."""
-    admitted = (
-        once_each(stays_of_type(stays, INPATIENT), "mbi", "thru_dt")
-        .groupBy("mbi")
-        .agg(F.count("*").alias("admissions"), F.max("thru_dt").alias("last_discharge"))
-    )
-    transferred = snf_transfers(stays).groupBy("mbi").agg(
-        F.count("*").alias("transfers"), F.count_if("readmitted").alias("readmitted_transfers")
-    )
-    return align_counts(admitted, transferred, ["mbi"])
-
-
-def track_members(feed: DataFrame, output: OutputFolder) -> DataStreamWriter:
-    """Keep ``member_summaries`` current in ``MEMBER_READMISSIONS``, writing only the members in a batch."""
-    history = output.table(f"{MEMBER_READMISSIONS}_history")
-    members = output.table(MEMBER_READMISSIONS, key=["mbi"])
-
-    def apply(claims: DataFrame, batch: str) -> None:
-        arrived = history.add(claims.distinct(), batch)
-        with materialized(_of_members(history.read(), arrived)) as stays:
-            members.add(member_summaries(stays), batch)
-
-    return for_each_batch(_facility_claims(feed), output, MEMBER_READMISSIONS, apply)
+    kinds = {
+        "admissions": once_each(usable_stays(feed, INPATIENT), "mbi", "thru_dt"),
+        "transfers": _transfers(feed).select("stay_id", "mbi"),
+        "readmitted_transfers": _readmitted_transfers(feed),
+    }
+    events = stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+    path = f"{output.path}/{MEMBER_EVENTS}"
+    checkpoint = f"{output.path}/_checkpoints/{MEMBER_EVENTS}"
+    recording = events.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
+
+    # With the sink's log in place from the start, the second step never reads files of an unfinished batch.
+    Location(output.spark, f"{path}/_spark_metadata").make_folder()
+    admissions, *others = (F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds)
+    recorded = output.spark.readStream.schema(events.schema).parquet(path)
+    members = recorded.groupBy("mbi").agg(admissions, F.max("thru_dt").alias("last_discharge"), *others)
+    table = output.table(MEMBER_READMISSIONS, key=["mbi"]).declare(members.schema)
+    return recording, for_each_batch(members, output, MEMBER_READMISSIONS, lambda rows, _: table.add(rows), "update")

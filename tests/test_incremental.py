@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from claimloom.reporting.views import Views
 from claimloom.sources.tables import InputError
 from claimloom.streaming import merges
 from tests.hostile_data import hostile_tables, write_tables
-from tests.support import assert_matches_sql, assert_rows, connect, crash_before_commit, sql_of, table
+from tests.support import assert_matches_sql, assert_rows, connect, crash_before_commit, recorded_scans, sql_of, table
 
 STORED_TABLES = {
     incremental.claims_upsert: "current_claims",
@@ -31,29 +32,64 @@ def test_a_job_resumes_after_a_crash_and_takes_rows_that_came_since(spark, tmp_p
 
     earlier = {name: list(filter(came_early, rows)) for name, rows in hostile_tables().items()}
     with crash_before_commit(STORED_TABLES[job], version=2):
-        job(spark, write_tables(tmp_path / "earlier", earlier), output.path, batches=2)
+        job(spark, write_tables(tmp_path / "earlier", earlier), output.path, batches=3)
     for _ in range(2):
         assert_matches_sql(job(spark, hostile_dir, output.path, batches=2), connect(hostile_dir), sql_of(job))
-    assert len(output.table(STORED_TABLES[job]).batches) == 3
     if job is incremental.roster_incremental_merge:
         without_mrn = f"SELECT row_id FROM patient_roster WHERE {blank('mrn')}"
         assert_matches_sql(output.read("rejected_rows").select("row_id"), connect(hostile_dir), without_mrn)
 
 
-def test_a_later_run_reads_only_the_files_with_new_rows(spark, tmp_path, output):
-    def deliver(year: int) -> list:
-        claims = table(spark, "claims", [{"claim_id": 1, "loaded_at": datetime(year, 1, 1)}])
-        claims.repartition(1).write.mode("append").parquet(str(tmp_path / "claims.parquet"))
-        return list(merges.pending_batches(stored, Tables(spark, str(tmp_path))["claims"], "loaded_at", 3))
+def _deliver(spark, folder: str, number: int, years: list[int | None]) -> None:
+    """One more file of each table, with a row per year. The first claim and mrn return in every delivery."""
+    rows = [
+        {
+            "claim_id": 10 * number + place,
+            "row_id": 100 * (year or 0) + number,
+            "mrn": f"M{10 * number + place}" if place else "M",
+            "loaded_at": year and datetime(year, 1, 1),
+            "procedure_code": None,
+            "claim_dt": date(2023, 1, 1),
+        }
+        for place, year in enumerate(years)
+    ]
+    for name in ("claims", "patient_roster", "billed_claims"):
+        delivered = [rows[0] | {"claim_id": 0, "patient_id": str(number)}, *rows[1:]] if name == "claims" else rows
+        pq.write_table(table(spark, name, delivered).toArrow(), f"{folder}/{name}.parquet/delivery [{number}].parquet")
 
-    stored = output.table("current", key=["claim_id"])
-    [(batch, claims)] = deliver(2022)
-    merges.merge_claims(stored, claims, batch)
-    [old_file] = (tmp_path / "claims.parquet").glob("*.parquet")
-    [(_, claims)] = deliver(2023)
-    # Deliberately corrupted: reading the old file now would fail.
-    old_file.write_bytes(b"not parquet")
-    assert_rows(claims.select("loaded_at"), [(datetime(2023, 1, 1),)])
+
+@pytest.mark.parametrize("job", STORED_TABLES)
+def test_later_files_are_merged_whatever_positions_they_hold(spark, tmp_path, output, job):
+    folder = write_tables(tmp_path / "input", {})
+    _deliver(spark, folder, 1, [2020, 2021, 2023])
+    job(spark, folder, output.path, batches=1)
+    _deliver(spark, folder, 2, [2022, 2019, 2023, 9000, None])
+    with crash_before_commit(STORED_TABLES[job], version=3):
+        job(spark, folder, output.path, batches=2)
+    _deliver(spark, folder, 3, [2021, 2024])
+    assert_matches_sql(job(spark, folder, output.path, batches=1), connect(folder), sql_of(job))
+
+
+def test_a_later_run_reads_only_new_and_rewritten_files(spark, tmp_path, output):
+    folder = write_tables(tmp_path / "input", {})
+    _deliver(spark, folder, 1, [2020] * 9)
+    _deliver(spark, folder, 2, [2021])
+    incremental.claims_upsert(spark, folder, output.path, batches=1)
+    _deliver(spark, folder, 2, [2021, 2019])
+    with recorded_scans(spark) as scans:
+        current = incremental.claims_upsert(spark, folder, output.path, batches=1)
+    assert {Path(path).name for path in scans if "/claims.parquet/" in path} == {"delivery [2].parquet"}
+    assert_matches_sql(current, connect(folder), sql_of(incremental.claims_upsert))
+
+
+def test_excluded_patients_are_in_no_file_of_the_run_and_an_idle_run_writes_nothing(spark, hostile_dir, output):
+    incremental.roster_incremental_merge(spark, hostile_dir, output.path)
+    master = Path(output.path, "master_roster")
+    on_disk = {mrn for file in master.glob("*/*.parquet") for mrn in pq.read_table(file)["mrn"].to_pylist()}
+    assert on_disk and on_disk.isdisjoint(row["mrn"] for row in hostile_tables()["exclusions"])
+    files = set(Path(output.path).rglob("*"))
+    incremental.roster_incremental_merge(spark, hostile_dir, output.path)
+    assert set(Path(output.path).rglob("*")) == files
 
 
 def test_claims_merge_in_any_order_and_twice(spark, hostile_dir, output):
@@ -76,7 +112,7 @@ def test_a_summary_batch_rewrites_only_its_months_and_counts_once(spark, hostile
 
 def test_the_nightly_run_repeats_only_the_job_that_crashed(spark, hostile_dir, output):
     night = date(2024, 7, 1)
-    with crash_before_commit("letter_list", version=1):
+    with crash_before_commit("enrollment_list", version=1):
         nightly_run(spark, hostile_dir, output.path, night)
     finished = output.table("cleaned_roster").folders
     record = nightly_run(spark, hostile_dir, output.path, night).select("place", "finished_in_run", "times_completed")

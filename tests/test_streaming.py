@@ -1,12 +1,36 @@
 """Each stream ends with the batch result, although files come in random order and the job crashes."""
 
+import shutil
+from datetime import datetime, timedelta
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from claimloom.plans import streams
+from claimloom.plans.catalog import jobs_in
+from claimloom.session import ROCKS_DB, STATE_STORE
 from claimloom.stays.kinds import INPATIENT, SNF
 from claimloom.streaming import claims, enrollment, stays
 from claimloom.streaming.feeds import drain, for_each_batch, read_feed
-from tests.support import assert_matches_sql, assert_rows, connect, crash_before_commit, day, sql_of, table
+from tests.hostile_data import write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    connect,
+    crash_before_commit,
+    day,
+    recorded_scans,
+    settings,
+    sql_of,
+    table,
+)
+
+
+@pytest.fixture(autouse=True)
+def few_state_partitions(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
 
 
 @pytest.mark.parametrize(
@@ -18,17 +42,32 @@ from tests.support import assert_matches_sql, assert_rows, connect, crash_before
         (streams.stream_top_procedures, "procedure_counts"),
         (streams.stream_top_procedures, claims.TOP_PROCEDURES),
         (streams.stream_snf_transfers, stays.TRANSFER_ALERTS),
-        (streams.stream_member_readmissions, stays.MEMBER_READMISSIONS),
         (streams.stream_enrollment_intake, enrollment.DECISIONS),
     ],
 )
-def test_a_stream_survives_a_crash_in_its_second_batch(spark, hostile_dir, output, job, crashing_table):
-    with crash_before_commit(crashing_table, version=2):
+def test_a_stream_survives_a_crash_after_its_first_batch(spark, hostile_dir, output, job, crashing_table):
+    with crash_before_commit(crashing_table, version=3):
         job(spark, hostile_dir, output.path, files_per_batch=1)
     result = job(spark, hostile_dir, output.path, files_per_batch=1)
     assert_matches_sql(result, connect(hostile_dir), sql_of(job))
 
 
+def test_member_totals_survive_a_crash_between_their_two_steps(spark, hostile_dir, tmp_path, output):
+    job, inbox = streams.stream_member_readmissions, tmp_path / "inbox"
+    first, second, *others = Path(hostile_dir, "stays.parquet").iterdir()
+    inbox.mkdir()
+
+    def run_after_delivering(*files: Path):
+        for file in files:
+            shutil.copy(file, inbox)
+        return job(spark, hostile_dir, output.path, str(inbox))
+
+    run_after_delivering(first)
+    with crash_before_commit(stays.MEMBER_READMISSIONS, version=3):
+        run_after_delivering(second)
+    assert_matches_sql(run_after_delivering(*others), connect(hostile_dir), sql_of(job))
+
+
 def test_an_alert_waits_for_the_hospital_claim_and_is_raised_once(spark, tmp_path, output):
     deliveries = [(SNF, "01-10", 0), (INPATIENT, "01-06", 0), (INPATIENT, "01-07", 1), (INPATIENT, "01-10", 1)]
     for number, (kind, date, alerts) in enumerate(deliveries):
@@ -43,3 +82,36 @@ def test_streams_with_different_checkpoints_name_their_batches_apart(spark, host
     for job in ("first", "second"):
         drain(for_each_batch(feed, output, job, lambda _, name: names.add(name)))
     assert len(names) == 2
+
+
+@pytest.mark.parametrize("job", jobs_in([streams]).values())
+def test_a_first_run_over_an_empty_inbox_gives_an_empty_table(spark, empty_dir, tmp_path, job):
+    assert_matches_sql(job(spark, empty_dir, inbox=str(tmp_path)), connect(empty_dir), sql_of(job))
+
+
+@pytest.mark.parametrize(
+    ("job", "result"),
+    [
+        (streams.stream_claims_dedupe, claims.CLAIM_VERSIONS),
+        (streams.stream_snf_transfers, stays.TRANSFER_ALERTS),
+        (streams.stream_member_readmissions, stays.MEMBER_READMISSIONS),
+    ],
+)
+def test_batches_with_late_rows_and_a_hot_member_do_not_read_the_history(spark, tmp_path, output, job, result):
+    folder, batches = write_tables(tmp_path / "input", {}), 12
+    for number in range(batches):
+        today, first = day("01-01") + timedelta(10 * number), day("01-01")
+        claimed = [(SNF, today), (INPATIENT, today), (SNF, first)]
+        rows = [
+            {"stay_id": 3 * number + n, "claim_id": n * number, "claim_type": kind, "from_dt": on, "thru_dt": on}
+            for n, (kind, on) in enumerate(claimed)
+        ]
+        for name in ("stays", "claims"):
+            delivered = table(spark, name, rows, mbi="hot", loaded_at=datetime(2023, 1, 1))
+            pq.write_table(delivered.toArrow(), f"{folder}/{name}.parquet/{number}.parquet")
+    with settings(spark, {STATE_STORE: ROCKS_DB, "spark.sql.shuffle.partitions": "1"}), recorded_scans(spark) as scans:
+        found = job(spark, folder, output.path, files_per_batch=1)
+    assert_matches_sql(found, connect(folder), sql_of(job))
+    # Nothing is read back but one tier of folders, once, to merge them. Members are stored once per run.
+    assert sum(output.path in path for path in scans) == (0 if result == stays.MEMBER_READMISSIONS else 8)
+    assert len(output.table(result).folders) < 8
