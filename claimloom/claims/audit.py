@@ -24,30 +24,31 @@ def count_patients(rows: DataFrame, id_column: str = "patient_id") -> DataFrame:
     return rows.agg(F.count_distinct(id_column).alias("patient_count"))
 
 
-def _top_codes(counts: DataFrame, column: str, k: int) -> DataFrame:
-    return top_rows(counts, [F.desc(f"count_{column}"), column], k)
+def top_codes(counts: DataFrame, k: int = TOP_CODES, codes: DataFrame | None = None) -> DataFrame:
+    """The ``k`` highest of ``code_counts``; ties go to the lower code.
 
-
-def _top_valid_codes(claims: DataFrame, codes: DataFrame, column: str, k: int) -> DataFrame:
-    """Ranks by matching (claim, list line) pairs, so a code listed twice counts double."""
-    count = f"count_{column}"
-    listed = code_counts(claims, column).join(times_listed(codes, column), column)
-    return _top_codes(listed.select(column, (F.col(count) * F.col("times_listed")).alias(count)), column, k)
+    Given valid ``codes``, it ranks by matching (claim, list line) pairs, so a code listed twice counts double.
+    """
+    column, count = counts.columns
+    if codes is not None:
+        listed = counts.join(times_listed(codes, column), column)
+        counts = listed.select(column, (F.col(count) * F.col("times_listed")).alias(count))
+    return top_rows(counts, [F.desc(count), column], k)
 
 
 def top_valid_procedures(claims: DataFrame, cpt: DataFrame, k: int = TOP_CODES) -> DataFrame:
-    """The ``k`` commonest valid procedure codes; ties go to the lower code."""
-    return _top_valid_codes(claims, cpt, "procedure_code", k)
+    """The ``k`` commonest valid procedure codes."""
+    return top_codes(code_counts(claims, "procedure_code"), k, cpt)
 
 
 def top_valid_diagnoses(claims: DataFrame, icd: DataFrame, k: int = TOP_CODES) -> DataFrame:
-    """The ``k`` commonest valid principal diagnoses, exactly as written; ties go to the lower code."""
-    return _top_valid_codes(with_principal_diagnosis(claims), icd, "principal_diagnosis_code", k)
+    """The ``k`` commonest valid principal diagnoses, exactly as written."""
+    return top_codes(code_counts(with_principal_diagnosis(claims), "principal_diagnosis_code"), k, icd)
 
 
 def most_frequent_code(claims: DataFrame, column: str = "procedure_code") -> DataFrame:
     """The commonest code, valid or not. A placeholder typed in by default shows up here."""
-    return _top_codes(code_counts(claims, column), column, 1)
+    return top_codes(code_counts(claims, column), 1)
 
 
 def invalid_codes(claims: DataFrame, codes: DataFrame, column: str) -> DataFrame:
@@ -55,9 +56,9 @@ def invalid_codes(claims: DataFrame, codes: DataFrame, column: str) -> DataFrame
     return drop_listed(code_counts(claims, column), codes, column)
 
 
-def claims_with_codes(claims: DataFrame, top_codes: DataFrame, column: str = "procedure_code") -> DataFrame:
+def claims_with_codes(claims: DataFrame, ranking: DataFrame, column: str = "procedure_code") -> DataFrame:
     """Claims that have one of a ranking's codes. Spark sizes the ranking by its limit and broadcasts it."""
-    return claims.join(top_codes.select(column), column, "left_semi").select(*claims.columns)
+    return claims.join(ranking.select(column), column, "left_semi").select(*claims.columns)
 
 
 def patients_with_top_procedures(claims: DataFrame, cpt: DataFrame, k: int = TOP_CODES) -> DataFrame:

@@ -11,7 +11,8 @@ from claimloom.claims.basics import with_code_status, with_dates, with_principal
 from claimloom.functions.dates import days_between, parse_date
 from claimloom.functions.numbers import percent
 from claimloom.functions.text import is_blank
-from claimloom.operators.frames import first_reason, stack
+from claimloom.operators.frames import first_reason, keep_present, stack
+from claimloom.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 
@@ -91,15 +92,11 @@ def _date_checks() -> list[Column]:
     ]
 
 
-def _quality_figures(claims: DataFrame) -> DataFrame:
-    missing = _null_percent("procedure_code").alias("missing_procedure_percent")
-    return with_dates(claims).agg(*_date_checks(), missing)
-
-
 def claims_quality_report(claims: DataFrame) -> DataFrame:
     """One row: bad service dates, early claims, missing procedure codes and the commonest code."""
     commonest = audit.most_frequent_code(claims).select("procedure_code").scalar()
-    return _quality_figures(claims).withColumn("most_frequent_procedure", commonest)
+    missing = _null_percent("procedure_code").alias("missing_procedure_percent")
+    return with_dates(claims).agg(*_date_checks(), missing).withColumn("most_frequent_procedure", commonest)
 
 
 def daily_quality(claims: DataFrame, cpt: DataFrame) -> DataFrame:
@@ -116,12 +113,24 @@ def daily_quality(claims: DataFrame, cpt: DataFrame) -> DataFrame:
     )
 
 
-def audit_findings(claims: DataFrame, cpt: DataFrame, icd: DataFrame) -> DataFrame:
-    """The whole audit as rows of ``finding``, ``place``, ``code`` and ``value``."""
+def early_claim_ids(audited: DataFrame) -> DataFrame:
+    """The ids of claims, already ``with_dates``, that were received before their service."""
+    return audited.where(_is_early()).select("claim_id")
+
+
+def audit_findings(audited: DataFrame, cpt: DataFrame, icd: DataFrame) -> DataFrame:
+    """The whole audit as rows of ``finding``, ``place``, ``code`` and ``value``.
+
+    The claims already have their dates and principal diagnosis. All findings but the number of patients come
+    from one aggregate by procedure and diagnosis.
+    """
+    codes = ["procedure_code", "principal_diagnosis_code"]
+    summary = materialize(audited.groupBy(codes).agg(F.count("*").alias("claims"), *_date_checks()))
+    procedures, diagnoses = (keep_present(summary, c).groupBy(c).agg(F.sum("claims").alias("claims")) for c in codes)
     rankings = {
-        "top_procedure": audit.top_valid_procedures(claims, cpt),
-        "top_diagnosis": audit.top_valid_diagnoses(claims, icd),
-        "most_frequent_procedure": audit.most_frequent_code(claims),
+        "top_procedure": audit.top_codes(procedures, codes=cpt),
+        "top_diagnosis": audit.top_codes(diagnoses, codes=icd),
+        "most_frequent_procedure": audit.top_codes(procedures, k=1),
     }
     ranked = [
         ranking.toDF("place", "code", "value").select(
@@ -129,10 +138,15 @@ def audit_findings(claims: DataFrame, cpt: DataFrame, icd: DataFrame) -> DataFra
         )
         for finding, ranking in rankings.items()
     ]
-    patients = audit.patients_with_top_procedures(claims, cpt).toDF("patients_with_top_procedure")
+    patients = audit.count_patients(audit.claims_with_codes(audited, rankings["top_procedure"]))
+    uncoded = F.sum(F.col("claims") * F.isnull("procedure_code").cast("int"))
+    checks = summary.agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summary.drop("claims", *codes).columns),
+        percent(uncoded, F.sum("claims")).alias("missing_procedure_percent"),
+    )
     figures = [
         row.unpivot([], None, "finding", "value").withColumn("place", F.lit(1))
-        for row in (patients, _quality_figures(claims))
+        for row in (patients.toDF("patients_with_top_procedure"), checks)
     ]
     return stack(ranked + figures)
 

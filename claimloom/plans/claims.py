@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.claims import billing, coding, estimates, patterns, quality
-from claimloom.claims.basics import with_principal_diagnosis
-from claimloom.operators.frames import stack
+from claimloom.claims.basics import with_dates, with_principal_diagnosis
+from claimloom.operators.frames import add_missing_columns, stack
 from claimloom.sources.extracts import read_code_list
 from claimloom.sources.stored import OutputFolder, check_row_count
 from claimloom.sources.tables import Tables
@@ -29,22 +29,21 @@ _TYPED_COLUMNS = (
 def claims_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit the extract: commonest valid codes, patients affected and data-quality findings.
 
-    Stores the claims with their principal diagnosis, the ids of claims received before their service, and
-    the findings.
+    Stores the claims with their principal diagnosis and parsed dates, the ids of claims received before their
+    service, and the findings. The extract is read once; the rest reads a few of the stored columns.
     """
-    tables = Tables(spark, data_dir).require(*AUDIT_INPUTS)
-    claims = tables["claims"]
+    tables, output = Tables(spark, data_dir).require(*AUDIT_INPUTS), OutputFolder(spark, output_dir)
+    audited = output.publish("audited_claims", with_dates(with_principal_diagnosis(tables["claims"])))
     outputs = {
-        "audited_claims": with_principal_diagnosis(claims),
-        "early_claim_ids": quality.received_before_service(claims).select("claim_id"),
-        "audit_findings": quality.audit_findings(claims, tables["valid_cpt_codes"], tables.code_list("ICD")),
+        "early_claim_ids": quality.early_claim_ids(audited),
+        "audit_findings": quality.audit_findings(audited, tables["valid_cpt_codes"], tables.code_list("ICD")),
     }
-    return OutputFolder(spark, output_dir).publish_all(outputs)["audit_findings"]
+    return output.publish_all(outputs)["audit_findings"]
 
 
 def claims_typed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw claims into a typed table, and quarantine unusable rows with their raw values and reason."""
-    raw = Tables(spark, data_dir).require("claims")["claims"]
+    raw = Tables(spark, data_dir)["claims"]
     typed, accepted = quality.type_claims(raw), F.col("status") == quality.ACCEPTED
     stored = OutputFolder(spark, output_dir).publish_all(
         {
@@ -60,11 +59,18 @@ def claims_typed_load(spark: SparkSession, data_dir: str, output_dir: str | None
 def load_code_lists(spark: SparkSession, paths: Mapping[str, str], output_dir: str | None = None) -> DataFrame:
     """Store each delivered code list as a lookup table, and check for repeated and invalid codes.
 
-    ``paths`` gives the CSV file or folder of each list, and must include ``ICD``.
+    ``paths`` gives the CSV file or folder of each list, and must include ``ICD``. The tables are stored as
+    ``code_lists`` and ``valid_cpt_codes``, under which the other jobs read them.
     """
-    lists = {f"{name.lower()}_codes": read_code_list(spark, path, name) for name, path in paths.items()}
-    stored = OutputFolder(spark, output_dir).publish_all(lists)
-    return coding.check_code_lists(dict(zip(paths, stored.values())))
+    lists = {name: read_code_list(spark, path, name) for name, path in paths.items()}
+    lines = stack(rows.withColumn("list_name", F.lit(name)) for name, rows in lists.items() if name != "CPT")
+    tables = {"code_lists": add_missing_columns(lines, {"data_point": "string"})}
+    if "CPT" in lists:
+        tables["valid_cpt_codes"] = lists["CPT"]
+    output = OutputFolder(spark, output_dir)
+    output.publish_all(tables)
+    stored = Tables(spark, output.path)
+    return coding.check_code_lists({n: stored["valid_cpt_codes"] if n == "CPT" else stored.code_list(n) for n in paths})
 
 
 def claims_received_before_service(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,14 @@ OBSERVED_UNTIL = date(2024, 6, 30)
 _CLAIM_COLUMNS = ("stay_id", "mbi", "claim_type", "from_dt", "thru_dt", "pcp_npi")
 
 
-def load_stay_files(spark: SparkSession, csv_path: str, output_dir: str | None = None, **csv_options) -> DataFrame:
-    """Load CSV files of facility claims into a table without repeats, and quarantine bad intervals."""
-    checked = materialize(cohort.check_stays(read_claims(spark, csv_path, STAYS, **csv_options)))
+def load_stay_files(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Load CSV files of facility claims into a table without repeats, and quarantine bad intervals.
+
+    Without ``line_breaks`` in values, a large file is read by many tasks.
+    """
+    checked = materialize(cohort.check_stays(read_claims(spark, csv_path, STAYS, multiLine=line_breaks)))
     accepted = F.col("status") == cohort.ACCEPTED
     stored = OutputFolder(spark, output_dir).publish_all(
         {"loaded_stays": checked.where(accepted), "quarantined_stays": checked.where(~accepted)}
@@ -40,11 +45,12 @@ def stays_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFram
 def stay_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the analysis cohort and the removed rows, and say for each claim which filter removes it."""
     tables = Tables(spark, data_dir)
-    inputs = tables["stays"], tables["eligibility"]
-    stored = OutputFolder(spark, output_dir).publish_all(
-        {"stay_cohort": cohort.prepare_cohort(*inputs), "removed_stays": cohort.removed_from_cohort(*inputs)}
+    labelled = materialize(cohort.with_cohort_outcome(tables["stays"], tables["eligibility"]))
+    kept = F.col("outcome") == cohort.KEPT
+    OutputFolder(spark, output_dir).publish_all(
+        {"stay_cohort": labelled.where(kept).drop("outcome"), "removed_stays": labelled.where(~kept)}
     )
-    claims = stack(stored.values()).fillna({"outcome": cohort.KEPT}).groupBy("stay_id", "mbi", "outcome").count()
+    claims = labelled.groupBy("stay_id", "mbi", "outcome").count()
     return claims.select("stay_id", "mbi", F.col("count").alias("copies"), "outcome")
 
 

@@ -66,13 +66,13 @@ def discharge_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.filter_gap(member_gaps(spark, data_dir), highest=kinds.TRANSFER_DAYS)
 
 
-def _discharged(pairs: DataFrame) -> DataFrame:
-    return gaps.patients_per_provider(gaps.filter_gap(pairs, highest=kinds.TRANSFER_DAYS), "discharged_patients")
+def _per_provider(members: DataFrame, outcome: str) -> DataFrame:
+    return gaps.patients_per_provider(members.where(outcome), f"{outcome}_patients")
 
 
 def discharged_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's members who count as discharged as written."""
-    return _discharged(provider_gaps(spark, data_dir))
+    return _per_provider(measures.provider_members_as_written(_stays(spark, data_dir)), "discharged")
 
 
 def busiest_providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +82,8 @@ def busiest_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmitted_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every discharging provider's members who count as readmitted as written."""
-    pairs = materialize(provider_gaps(spark, data_dir))
-    returns = gaps.filter_gap(pairs, kinds.READMISSION_DAYS, kinds.READMISSION_DAYS)
-    readmitted = gaps.patients_per_provider(returns, "readmitted_patients")
-    return frames.align_counts(_discharged(pairs), readmitted, ["pcp_npi"])
+    members = materialize(measures.provider_members_as_written(_stays(spark, data_dir)))
+    return frames.align_counts(_per_provider(members, "discharged"), _per_provider(members, "readmitted"), ["pcp_npi"])
 
 
 def last_day_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:

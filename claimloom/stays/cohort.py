@@ -7,7 +7,6 @@ from claimloom.functions.dates import days_between
 from claimloom.operators.frames import first_reason, keep_present
 from claimloom.operators.periods import last_day_number, merge_intervals
 from claimloom.operators.skew import join_lookup
-from claimloom.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 KEPT = "kept"
@@ -37,9 +36,12 @@ def _periods(eligibility: DataFrame) -> DataFrame:
     return starts.agg(F.max(last_day_number("elig_end")).alias("last_day"))
 
 
+def _inside(first_day: Column, last_day: Column) -> Column:
+    return F.unix_date("from_dt").between(first_day, last_day) & F.unix_date("thru_dt").between(first_day, last_day)
+
+
 def _inside_period() -> Column:
-    period = F.col("first_day"), F.col("last_day")
-    return F.unix_date("from_dt").between(*period) & F.unix_date("thru_dt").between(*period)
+    return _inside(F.col("first_day"), F.col("last_day"))
 
 
 def _repeat_members(stays: DataFrame) -> DataFrame:
@@ -62,25 +64,20 @@ def within_eligibility(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
     return join_lookup(stays, _periods(eligibility), ["mbi"], "left_semi", _inside_period())
 
 
-def _cohort_periods(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
-    return _periods(eligibility).join(_repeat_members(stays), "mbi")
-
-
 def prepare_cohort(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
     """The analysis cohort: covered claims of members with several claims. Repeated rows stay."""
-    return join_lookup(stays, _cohort_periods(stays, eligibility), ["mbi"], "left_semi", _inside_period())
-
-
-def removed_from_cohort(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
-    """The rows that ``prepare_cohort`` leaves out, with the filter that removes each as its ``outcome``."""
-    removed = join_lookup(stays, _cohort_periods(stays, eligibility), ["mbi"], "left_anti", _inside_period())
-    listed = eligibility.select("mbi", F.lit(True).alias("listed")).distinct()
-    outcome = first_reason(
-        {"no_member": F.isnull("mbi"), "single_claim": F.isnull("member_rows"), "not_listed": F.isnull("listed")},
-        "outside_period",
-    )
-    labelled = join_lookup(materialize(removed), _repeat_members(stays).join(listed, "mbi", "left"), ["mbi"])
-    return labelled.select(*stays.columns, outcome.alias("outcome"))
+    periods = _periods(eligibility).join(_repeat_members(stays), "mbi")
+    return join_lookup(stays, periods, ["mbi"], "left_semi", _inside_period())
+
+
+def with_cohort_outcome(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
+    """Every row with its ``outcome``: kept by ``prepare_cohort``, or the first filter that removes it."""
+    listed = F.collect_list(F.struct("first_day", "last_day"))
+    periods = _periods(eligibility).groupBy("mbi").agg(listed.alias("periods"))
+    covered = F.exists("periods", lambda period: _inside(period["first_day"], period["last_day"]))
+    reasons = {"no_member": F.isnull("mbi"), "single_claim": F.isnull("member_rows"), "not_listed": F.isnull("periods")}
+    labelled = join_lookup(stays, _repeat_members(stays).join(periods, "mbi", "left"), ["mbi"])
+    return labelled.select(*stays.columns, first_reason({**reasons, KEPT: covered}, "outside_period").alias("outcome"))
 
 
 def cover_spans(eligibility: DataFrame) -> DataFrame:

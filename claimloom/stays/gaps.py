@@ -93,9 +93,9 @@ def filter_gap(pairs: DataFrame, lowest: int | None = None, highest: int | None
     return pairs
 
 
-def patients_per_provider(pairs: DataFrame, name: str = "patients") -> DataFrame:
+def patients_per_provider(rows: DataFrame, name: str = "patients") -> DataFrame:
     """Distinct members per non-null provider."""
-    return keep_present(pairs, "pcp_npi").groupBy("pcp_npi").agg(F.count_distinct("mbi").alias(name))
+    return keep_present(rows, "pcp_npi").groupBy("pcp_npi").agg(F.count_distinct("mbi").alias(name))
 
 
 def gap_distribution(stays: DataFrame) -> DataFrame:

@@ -35,52 +35,70 @@ def episodes(stays: DataFrame, max_gap: int = TRANSFER_DAYS) -> DataFrame:
 
 
 def _predecessors(admissions: DataFrame, max_days: int) -> DataFrame:
-    """Per member and admission ``day`` that has one: the ``previous`` claim's ``stay_id`` and ``from_dt``.
+    """Each member's admission days, numbered from 1 as ``day_no``, with the ``previous`` claim if there is one.
 
     On one day, discharges of earlier admissions come first, then that day's admissions, and last the
     discharges of one-day stays, which cannot precede an admission of their own day.
     """
     ranges = admissions.groupBy("mbi", "from_dt", "thru_dt").agg(F.min("stay_id").alias("stay_id"))
+    ranges = ranges.withColumn("day_no", F.dense_rank().over(Window.partitionBy("mbi").orderBy("from_dt")))
     events = ranges.withColumn("is_discharge", F.explode(F.array(F.lit(False), F.lit(True))))
     discharge = F.col("is_discharge")
     turn = F.when(~discharge, 1).when(F.col("from_dt") < F.col("thru_dt"), 0).otherwise(2)
     day = F.when(discharge, F.col("thru_dt")).otherwise(F.col("from_dt"))
     so_far = Window.partitionBy("mbi").orderBy(day, turn).rowsBetween(Window.unboundedPreceding, 0)
     latest_then_lowest = F.when(discharge, F.struct("thru_dt", F.bitwise_not("stay_id")))
-    latest = F.max_by(F.struct("stay_id", "from_dt", "thru_dt"), latest_then_lowest)
-    return (
-        events.withColumn("previous", latest.over(so_far))
-        .where(~discharge & (days_between("from_dt", "previous.thru_dt") <= max_days))
-        .select("mbi", F.col("from_dt").alias("day"), "previous")
-    )
+    latest = F.max_by(F.struct("stay_id", "day_no", "thru_dt"), latest_then_lowest)
+    previous = F.when(days_between("from_dt", "latest.thru_dt") <= max_days, F.col("latest"))
+    admitted = events.withColumn("latest", latest.over(so_far)).where(~discharge)
+    return admitted.select("mbi", "day_no", "from_dt", previous.alias("previous"))
 
 
-def _extend_chains(chains: Column, link: Column) -> Column:
-    """Add one admission day to the map of earlier ones. Its predecessor began earlier, so it is there."""
-    previous = link["previous"]
-    before = F.try_element_at(chains, previous["from_dt"])
-    chain = F.struct(
+def _first_step(day: Column) -> Column:
+    """A day's chain after one step back: it has ``reached`` that day number, or null at its beginning."""
+    previous = day["previous"]
+    return F.struct(
+        day["from_dt"].alias("from_dt"),
         previous["stay_id"].alias("previous_stay_id"),
-        F.coalesce(before["index_stay_id"], previous["stay_id"]).alias("index_stay_id"),
-        (F.coalesce(before["depth"], F.lit(0)) + 1).alias("depth"),
+        previous["day_no"].alias("reached"),
+        previous["stay_id"].alias("index_stay_id"),
+        previous.isNotNull().cast("int").alias("depth"),
     )
-    return F.map_concat(chains, F.create_map(link["day"], chain))
+
+
+def _double_steps(chains: Column, _: Column) -> Column:
+    """Continue each of a member's chains with that of the day it has reached."""
+
+    def continued(chain: Column) -> Column:
+        rest = F.try_element_at(chains, chain["reached"])
+        return F.struct(
+            chain["from_dt"].alias("from_dt"),
+            chain["previous_stay_id"].alias("previous_stay_id"),
+            rest["reached"].alias("reached"),
+            F.coalesce(rest["index_stay_id"], chain["index_stay_id"]).alias("index_stay_id"),
+            (chain["depth"] + F.coalesce(rest["depth"], F.lit(0))).alias("depth"),
+        )
+
+    return F.transform(chains, continued)
 
 
 def readmission_chains(stays: DataFrame, max_days: int = READMISSION_DAYS) -> DataFrame:
     """Each hospital claim with its predecessor, the claim that began its chain and the steps between.
 
     A claim's predecessor began on an earlier day and ended last within ``max_days`` before it. That is
-    the same for all claims of one member and day, so chains are followed over days, in one fold per member.
+    the same for all claims of one member and day, so chains are followed over days. Pointer doubling takes
+    log n passes over a member's n days.
     """
     admissions = usable_stays(stays, INPATIENT)
-    no_chains = F.create_map().cast("map<date, struct<previous_stay_id: bigint, index_stay_id: bigint, depth: int>>")
-    links = F.sort_array(F.collect_set(F.struct("day", "previous")))
+    days = F.sort_array(F.collect_set(F.struct("day_no", "from_dt", "previous")))
+    passes = F.array_repeat(F.lit(0), F.ceil(F.log2(F.size("days"))).cast("int"))
     chains = (
         _predecessors(admissions, max_days)
         .groupBy("mbi")
-        .agg(links.alias("links"))
-        .select("mbi", F.explode(F.aggregate("links", no_chains, _extend_chains)).alias("from_dt", "chain"))
+        .agg(days.alias("days"))
+        .select("mbi", F.explode(F.aggregate(passes, F.transform("days", _first_step), _double_steps)).alias("chain"))
+        .where(F.col("chain.depth") > 0)
+        .select("mbi", "chain.from_dt", "chain")
     )
     return once_each(
         join_lookup(admissions, chains, ["mbi", "from_dt"]),

@@ -59,6 +59,11 @@ def _outcomes_as_written(stays: DataFrame, keys: Sequence[str], readmission_gap:
     )
 
 
+def provider_members_as_written(stays: DataFrame) -> DataFrame:
+    """Per member and provider, whether the member counts as ``discharged`` and as ``readmitted``."""
+    return _outcomes_as_written(stays, ["mbi", "pcp_npi"], READMISSION_DAYS).drop("pairs", "snf_days")
+
+
 def _outcomes_as_intended(transfers: DataFrame, keys: Sequence[str]) -> DataFrame:
     members = keep_present(transfers, *keys).groupBy(*keys)
     return members.agg(F.lit(True).alias("discharged"), F.bool_or("readmitted").alias("readmitted"))
@@ -138,7 +143,7 @@ def provider_readmissions(
     if Mode(mode) is Mode.INTENDED:
         members = _outcomes_as_intended(snf_transfers(stays, "pcp_npi", eligibility=eligibility), keys)
     else:
-        members = _outcomes_as_written(_covered(stays, eligibility), keys, READMISSION_DAYS)
+        members = provider_members_as_written(_covered(stays, eligibility))
     return top_providers(members.groupBy("pcp_npi").agg(*_patient_counts()), k=k)
 
 

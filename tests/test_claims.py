@@ -62,7 +62,8 @@ def test_pairs_count_the_widest_records_without_pairing_them_up(spark):
 def test_audit_stores_its_tables_and_a_rerun_replaces_them(spark, hostile_dir, output):
     for _ in range(2):
         findings = jobs.claims_audit(spark, hostile_dir, output.path)
-    assert_rows(output.read("audited_claims"), basics.with_principal_diagnosis(Tables(spark, hostile_dir)["claims"]))
+    audited = basics.with_dates(basics.with_principal_diagnosis(Tables(spark, hostile_dir)["claims"]))
+    assert_rows(output.read("audited_claims"), audited)
     assert output.read("early_claim_ids").count() == findings.where("finding = 'received_before_service'").first().value
 
 
