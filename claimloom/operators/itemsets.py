@@ -20,12 +20,13 @@ def frequent_itemsets(baskets: DataFrame, min_weight: int, separator: str) -> Da
     """Each ``itemset``, joined by ``separator``, whose baskets weigh at least ``min_weight`` together.
 
     A basket has sorted distinct text ``items`` and a ``weight``. Each pass extends only the sets that the
-    last one found frequent, and shuffles nothing but counts.
+    last one found frequent. It stores what is left of the baskets, equal ones merged, for the next.
     """
     growing, levels = baskets.withColumn("itemset", F.lit(None).cast("string")), []
-    while not levels or not levels[-1].isEmpty():
+    while not levels or not growing.isEmpty():
         grown = split_tails(growing).withColumn("itemset", F.concat_ws(separator, "itemset", "item")).drop("item")
         weights = grown.groupBy("itemset").agg(F.sum("weight").alias("weight"))
         levels.append(materialize(weights.where(F.col("weight") >= min_weight)))
-        growing = join_lookup(grown, levels[-1], ["itemset"], "left_semi")
+        extensible = join_lookup(grown.where(F.array_size("items") > 0), levels[-1], ["itemset"], "left_semi")
+        growing = materialize(extensible.groupBy("itemset", "items").agg(F.sum("weight").alias("weight")))
     return stack(level.withColumn("size", F.lit(size)) for size, level in enumerate(levels, start=1))

@@ -1,10 +1,18 @@
 """Exact edit-distance join within blocks of any size.
 
-Texts are compared only if they share a *form*. Forms are chosen so that every near pair shares one, and so
-that work in a crowded block grows with its texts and near matches instead of their square.
+Texts are compared only if they meet in a *bucket*, and buckets are chosen so that every near pair meets in one:
+
+1. A small block is one bucket.
+2. In a crowded block, each text goes to the buckets of its rarest grams (Xiao, Wang and Lin, 2008). An edit destroys
+   at most ``_GRAM`` of them, so near texts share one of their ``_GRAM * edits + 1`` rarest. What many texts have in
+   common, such as a placeholder first name, plays no part.
+3. Where a bucket still has more texts than each has shortened forms, they meet by those forms instead.
+
+The work per text is thus bounded by its length and its near matches, whatever the size of its block.
 """
 
 from collections.abc import Sequence
+from math import factorial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +21,10 @@ from claimloom.operators.frames import stack
 from claimloom.operators.skew import join_lookup
 from claimloom.sources.scratch import materialize
 
-# Up to this many distinct texts in a block, comparing them directly is cheaper than indexing them.
+# Up to this many distinct texts, comparing them directly is cheaper than indexing them.
 DIRECT_BLOCK_SIZE = 64
-# Beyond this length a text has too many shortened forms, and a part of it is telling enough.
-LONG_TEXT = 48
+
+_GRAM = 4
 
 
 def similar_texts(rows: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
@@ -24,31 +32,52 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str, max_edits: i
 
     Returns the block columns, ``text_a`` < ``text_b`` and the ``distance`` between the whole texts.
     """
+    pairs = candidate_pairs(rows, block, text, max_edits)
+    return pairs.withColumn("distance", F.levenshtein("text_a", "text_b", max_edits)).where(F.col("distance") >= 0)
+
+
+def candidate_pairs(rows: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
+    """The block columns and ``text_a`` < ``text_b``, once for each pair that may be near."""
     texts = materialize(rows.select(*block, F.col(text).alias("text")).distinct())
     sizes = texts.groupBy(*block).agg(F.count("*").alias("texts")).where(F.col("texts") > 1)
-    sized = materialize(join_lookup(texts, sizes, block, "inner"))
-    crowded, length = F.col("texts") > DIRECT_BLOCK_SIZE, F.length("text")
-    forms = stack(
-        [
-            sized.where(~crowded).withColumn("form", F.lit("")),
-            _shortened_forms(sized.where(crowded & (length <= LONG_TEXT)), max_edits),
-            _partial_forms(sized.where(crowded & (length > LONG_TEXT - max_edits)), max_edits),
-        ]
-    )
+    sized = join_lookup(texts, sizes, block, "inner")
+    sized = materialize(sized.select(F.struct(*block).alias("block"), "text", "texts"))
+    crowded = F.col("texts") > DIRECT_BLOCK_SIZE
+    index = sized.where(~crowded).select(F.xxhash64("block").alias("bucket"), "block", "text")
+    if not sized.where(crowded).isEmpty():
+        index = stack([index, _index_crowded(sized.where(crowded).drop("texts"), max_edits)])
     # One number sorts far faster than several texts. The block is compared again in case hashes collide,
     # as a range so that it stays out of the join key.
-    index = forms.select(F.xxhash64(*block, "form"), F.struct(*block), "text")
     same_block = F.col("block_a").between(F.col("block_b"), F.col("block_b"))
-    return (
-        index.toDF("form", "block_a", "text_a")
-        .join(index.toDF("form", "block_b", "text_b").hint("merge"), "form")
-        .where((F.col("text_a") < F.col("text_b")) & same_block)
-        .select("block_a.*", "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("distance"))
-        .where(F.col("distance") >= 0)
+    similar_length = F.abs(F.length("text_a") - F.length("text_b")) <= max_edits
+    return materialize(
+        index.toDF("bucket", "block_a", "text_a")
+        .join(index.toDF("bucket", "block_b", "text_b").hint("merge"), "bucket")
+        .where((F.col("text_a") < F.col("text_b")) & same_block & similar_length)
+        .select("block_a.*", "text_a", "text_b")
         .distinct()
     )
 
 
+def _index_crowded(texts: DataFrame, edits: int) -> DataFrame:
+    # The padding gives all texts one gram in common, so that even the shortest meet.
+    padded = F.concat("text", F.lit(" " * _GRAM))
+    starts = F.sequence(F.lit(1), F.length("text") + 1)
+    buckets = F.array_distinct(F.transform(starts, lambda at: F.xxhash64("block", F.substring(padded, at, _GRAM))))
+    grams = texts.withColumn("bucket", F.explode(buckets))
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "bucket"))), 1, _GRAM * edits + 1)["bucket"]
+    counted = join_lookup(grams, materialize(grams.groupBy("bucket").count()), ["bucket"], "inner")
+    entries = materialize(counted.groupBy("block", "text").agg(F.explode(rarest).alias("bucket")))
+
+    forms_each = F.avg(F.pow(F.length("text"), edits)) / factorial(edits)
+    is_full = F.count("*") > F.greatest(forms_each, F.lit(DIRECT_BLOCK_SIZE))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("texts"), is_full.alias("full")).where("texts > 1")
+    placed = join_lookup(entries, materialize(shared), ["bucket"], "inner")
+    forms = _shortened_forms(placed.where("full").select("block", "text").distinct(), edits)
+    by_form = forms.withColumn("bucket", F.xxhash64("form", "block"))
+    return stack(rows.select("bucket", "block", "text") for rows in (placed.where(~F.col("full")), by_form))
+
+
 def _shortened_forms(texts: DataFrame, edits: int) -> DataFrame:
     """Two texts within k edits become equal when up to k characters are deleted from each."""
     forms = texts.withColumns({"form": F.col("text"), "cut": F.lit(1)})
@@ -62,14 +91,3 @@ def _shortened_forms(texts: DataFrame, edits: int) -> DataFrame:
             .withColumns({"form": F.overlay("form", F.lit(""), "next_cut", F.lit(1)), "cut": F.col("next_cut")})
         )
     return forms
-
-
-def _partial_forms(texts: DataFrame, edits: int) -> DataFrame:
-    """Cut the shorter of two texts within k edits into k + 1 parts: one is in the other, at most k places off."""
-    widths = F.array_distinct(F.array(*(F.floor((F.length("text") - less) / (edits + 1)) for less in range(edits + 1))))
-    parts = (
-        F.substring("text", F.greatest(part * F.col("width") + 1 + shift, F.lit(1)), "width")
-        for part in range(edits + 1)
-        for shift in range(-edits, edits + 1)
-    )
-    return texts.withColumn("width", F.explode(widths)).withColumn("form", F.explode(F.array_distinct(F.array(*parts))))

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from claimloom.operators import frames, graphs, ranking
 from claimloom.operators.itemsets import frequent_itemsets
 from claimloom.operators.periods import merge_intervals
-from claimloom.operators.similarity import DIRECT_BLOCK_SIZE, LONG_TEXT, similar_texts
+from claimloom.operators.similarity import DIRECT_BLOCK_SIZE, candidate_pairs, similar_texts
 from tests.support import assert_rows
 
 few_examples = examples(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -65,7 +66,8 @@ def test_adjoining_intervals_merge_into_runs_of_days(spark, intervals):
     assert_rows(spans.select("span_start", "span_end"), zip(starts, ends))
 
 
-def test_components_of_a_long_chain_a_star_and_random_pairs(spark):
+@pytest.mark.parametrize("task_edges", [0, 100, 10_000])
+def test_components_of_a_long_chain_a_star_and_random_pairs(spark, task_edges):
     chance = random.Random(1)
     edges = [(node, node + 1) for node in range(300)] + [(1000, 1001 + leaf) for leaf in range(200)] + [(9, 9)]
     edges += [tuple(chance.sample(range(2000, 2200), 2)) for _ in range(90)]
@@ -73,7 +75,7 @@ def test_components_of_a_long_chain_a_star_and_random_pairs(spark):
     for a, b in edges:
         joined = groups.get(a, {a}) | groups.get(b, {b})
         groups.update(dict.fromkeys(joined, joined))
-    found = graphs.connected_components(spark.createDataFrame(edges + edges[:5], "a long, b long"))
+    found = graphs.connected_components(spark.createDataFrame(edges + edges[:5], "a long, b long"), task_edges)
     assert_rows(found, [(node, min(group)) for node, group in groups.items()])
 
 
@@ -105,9 +107,9 @@ def _edit_distance(a: str, b: str) -> int:
 def test_similar_texts_are_exact_in_small_and_crowded_blocks(spark, max_edits):
     chance = random.Random(max_edits)
     words = ["".join(chance.choices("abé😀", k=chance.randrange(9))) for _ in range(260)]
-    long_words = ["".join(chance.choices("abcdefgh", k=LONG_TEXT))]
+    long_words = ["".join(chance.choices("abcdefgh", k=48))]
     for _ in range(90):
-        word, at = chance.choice(long_words), chance.randrange(LONG_TEXT)
+        word, at = chance.choice(long_words), chance.randrange(48)
         long_words.append(word[:at] + chance.choice(["", "x", "y"]) + word[at + chance.randrange(2) :])
     blocks = {"crowded": set(words[:230]), "small": set(words[230:]), "long": set(long_words), "alone": {"ab"}}
     assert len(blocks["small"]) < DIRECT_BLOCK_SIZE < min(len(blocks["crowded"]), len(blocks["long"]))
@@ -127,6 +129,17 @@ def test_a_very_long_text_in_a_crowded_block_is_compared_whole(spark):
     assert_rows(near, [(0, "y" * 5000, "y" * 5000 + "z", 1)])
 
 
+@pytest.mark.parametrize(("size", "letters", "most_per_name"), [(20_000, 10, 50), (1500, 5, 100)])
+def test_a_long_shared_first_name_makes_few_candidates(spark, size, letters, most_per_name):
+    chance = random.Random(0)
+    first_name = "".join(chance.choices(ascii_lowercase, k=41))
+    names = {f"{first_name} {''.join(chance.choices(ascii_lowercase, k=letters))}" for _ in range(size)}
+    rows = spark.createDataFrame([(0, name) for name in [*names, f"x{min(names)[1:-1]}"]], ["block", "name"])
+    candidates = candidate_pairs(rows, ["block"], "name", 2)
+    assert candidates.count() < most_per_name * size
+    assert not candidates.where("length(text_a) != length(text_b)").isEmpty()
+
+
 def test_itemsets_match_counting_every_subset(spark):
     chance = random.Random(2)
     baskets = [(sorted(chance.sample("abcdefg", chance.randrange(7))), chance.randrange(1, 4)) for _ in range(60)]
