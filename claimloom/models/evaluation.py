@@ -1,11 +1,11 @@
 """Quality of predictions on held-out rows, as one-row reports."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import ratio
-
-_RISK_DIGITS = 4
+from claimloom.operators.sequences import scan_in_order
+from claimloom.sources.scratch import materialize
 
 
 def error_report(rows: DataFrame, actual: Column, predicted: Column, baseline: Column) -> DataFrame:
@@ -23,16 +23,13 @@ def accuracy_report(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
 
 
 def risk_report(rows: DataFrame, outcome: str, risk: str) -> DataFrame:
-    """Area under the ROC curve, with the observed and the predicted rate.
-
-    Risks are compared to four decimals, so at most 10,001 rows are put in order.
-    """
-    levels = rows.groupBy(F.round(risk, _RISK_DIGITS).alias("risk")).agg(
+    """The exact area under the ROC curve, with the observed and the predicted rate."""
+    levels = rows.groupBy(F.col(risk).alias("risk")).agg(
         F.count_if(outcome).alias("events"), F.count_if(~F.col(outcome)).alias("others")
     )
-    outranked = F.sum("others").over(Window.orderBy("risk")) - F.col("others") / 2
+    ranked = scan_in_order(materialize(levels), [], ["risk"], totals={"others_through": F.col("others")})
     size = F.col("events") + F.col("others")
-    return levels.withColumn("outranked", outranked).agg(
+    return ranked.withColumn("outranked", F.col("others_through") - F.col("others") / 2).agg(
         F.coalesce(F.sum(size), F.lit(0)).alias("held_out_rows"),
         ratio(ratio(F.sum(F.col("events") * F.col("outranked")), F.sum("events")), F.sum("others")).alias("roc_area"),
         ratio(F.sum("events"), F.sum(size)).alias("observed_rate"),

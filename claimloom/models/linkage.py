@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.contact import email_key, phone_key
 from claimloom.functions.text import ColumnOrName, folded, full_name
+from claimloom.operators.frames import stack
 from claimloom.operators.graphs import connected_components
+from claimloom.operators.ranking import top_per_group
 from claimloom.operators.skew import join_lookup
 from claimloom.reporting.spend import plausible_age
 from claimloom.sources.scratch import materialize
 
-SOURCES = ("patient_roster", "enrollment_import", "patients")
 CLASSES = ("same_person", "same_household", "unrelated")
 LEVELS = ("equal", "near", "different")
 
@@ -39,6 +40,9 @@ MIN_CHANCE = 0.9
 
 # Values that front desks enter when they do not know the real one.
 _PLACEHOLDERS = ("", "1900-01-01", "0000000000")
+# Other placeholders, and front desks, show by how many people share them: each identifier, and what tells them apart.
+_SHARERS = {"mrn": "first_name", "home_phone": "mrn", "cell_phone": "mrn", "email": "mrn", "address": "mrn"}
+MAX_SHARERS = 10
 # Strangers rarely agree on these. Holding that fixed keeps their class, which few candidates belong to,
 # from drifting into "the same person under a new number".
 _PERSONAL_FIELDS = ("first_name", "born")
@@ -50,19 +54,15 @@ def _known(value: Column) -> Column:
     return F.when(~value.isin(*_PLACEHOLDERS), value)
 
 
-def record_number(source: str, record_id: str) -> Column:
-    """One number that tells both a record's source and its id there, for ids below 2^61."""
-    return (F.col(record_id) * len(SOURCES) + SOURCES.index(source)).alias("record")
+def record_key(source: str, record_id: str) -> Column:
+    """A record's source and its id there, as in ``patients:17``. A person is named by one of their records."""
+    return F.concat_ws(":", F.lit(source), record_id).alias("record")
 
 
 def person_index(linked: DataFrame) -> DataFrame:
     """Linked records as ``source``, ``record_id`` and ``person_id``."""
-    source_no = F.pmod("record", F.lit(len(SOURCES)))
-    return linked.select(
-        F.get(F.lit(list(SOURCES)), source_no.cast("int")).alias("source"),
-        F.call_function("div", F.col("record") - source_no, F.lit(len(SOURCES))).alias("record_id"),
-        "person_id",
-    )
+    source, record_id = (F.split_part("record", F.lit(":"), F.lit(part)) for part in (1, 2))
+    return linked.select(source.alias("source"), record_id.try_cast("long").alias("record_id"), "person_id")
 
 
 def comparable_records(rows: DataFrame, source: str) -> DataFrame:
@@ -77,23 +77,39 @@ def comparable_records(rows: DataFrame, source: str) -> DataFrame:
         "email": email_key("email"),
         "address": F.concat(F.substring("zip", 1, 5), F.lit(" "), _known(folded("address_line1"))),
     }
-    return rows.select(record_number(source, "row_id"), *(_known(value).alias(name) for name, value in fields.items()))
+    return rows.select(record_key(source, "row_id"), *(_known(value).alias(name) for name, value in fields.items()))
 
 
-def candidate_pairs(records: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of records worth comparing; there are at most twelve for each record.
+def without_placeholders(records: DataFrame) -> DataFrame:
+    """Make unknown every identifier that more than ``MAX_SHARERS`` people give."""
+    given = [
+        F.struct(F.lit(field).alias("field"), F.col(field).alias("value"), F.col(person).alias("person"))
+        for field, person in _SHARERS.items()
+    ]
+    sharers = records.select(F.inline(F.array(*given))).dropna().distinct().groupBy("field", "value").count()
+    shared = materialize(sharers.where(F.col("count") > MAX_SHARERS))
+    for (field,) in shared.select("field").distinct().collect():
+        values = shared.where(F.col("field") == field).select(F.col("value").alias(field), "count")
+        telling = F.when(F.isnull("count"), F.col(field))
+        records = join_lookup(records, values, [field]).withColumn(field, telling).drop("count")
+    return records
 
-    Records that share an identifier form a block, and so do those of them whose first names sound alike.
-    Each is paired with the first record of its block only; transitive closure later joins the rest.
-    """
+
+def _block_members(records: DataFrame) -> DataFrame:
+    """Records (``b``) with one identifier form a ``block``, and so do those of them with like-sounding first names."""
     identifiers = F.array("mrn", "home_phone", "cell_phone", "email", "address", F.concat("born", "last_name"))
     blocks = F.array(F.xxhash64("identifier"), F.xxhash64("identifier", F.soundex("first_name")))
-    members = records.withColumn("identifier", F.explode(F.array_compact(identifiers))).select(
-        F.explode(blocks).alias("block"), F.col("record").alias("b")
-    )
-    firsts = members.groupBy("block").agg(F.min("b").alias("a"), F.max("b").alias("last"))
-    shared = firsts.where(F.col("a") < F.col("last")).drop("last")
-    return join_lookup(members, shared, ["block"], "inner").where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    identified = records.withColumn("identifier", F.explode(F.array_distinct(F.array_compact(identifiers))))
+    content = F.xxhash64(*(F.coalesce(field, F.lit("")) for field in STARTING_AGREEMENT))
+    return identified.select(F.explode(F.array_distinct(blocks)), "record", content).toDF("block", "b", "content")
+
+
+def _compare_with_leaders(members: DataFrame, records: DataFrame, leaders: int) -> DataFrame:
+    """Each member of a block with each of its first ``leaders`` (``a``) before it, and their ``pattern``."""
+    first = top_per_group(members, ["block"], ["b"], leaders).select("block", "b", "content")
+    met = join_lookup(members, materialize(first).toDF("block", "a", "leader_content"), ["block"], "inner")
+    met = materialize(met.where(F.col("a") < F.col("b")))
+    return materialize(met.join(with_pattern(met.select("a", "b").distinct(), records), ["a", "b"]))
 
 
 def _level(field: str) -> Column:
@@ -106,7 +122,7 @@ def _level(field: str) -> Column:
 def with_pattern(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``pattern``, the array of each field's level of agreement."""
     fields = records.select("record", F.struct(*STARTING_AGREEMENT))
-    # Only the first record of a block can be in many pairs.
+    # Only the leaders of a block can be in many pairs.
     pairs = join_lookup(pairs, fields.toDF("a", "fields_a"), ["a"], "inner").join(fields.toDF("b", "fields_b"), "b")
     return pairs.select("a", "b", F.array(*map(_level, STARTING_AGREEMENT)).alias("pattern"))
 
@@ -149,11 +165,25 @@ def same_person_chance(shares: np.ndarray, chances: np.ndarray) -> Column:
 
 
 def link_records(records: DataFrame, min_chance: float = MIN_CHANCE) -> tuple[DataFrame, DataFrame]:
-    """The records with a ``person_id``, and the learned chance of each field's levels in each class."""
-    compared = materialize(with_pattern(materialize(candidate_pairs(records)), records))
-    shares, chances = fit_mixture(compared)
-    links = compared.where(same_person_chance(shares, chances) >= min_chance)
-    persons = records.join(connected_components(links).toDF("record", "person_id"), "record", "left")
+    """The records with a ``person_id``, and the learned chance of each field's levels in each class.
+
+    Records are first compared with the leader of their block. Those that no leader accounts for form the block of
+    the next pass, which has twice as many leaders. So one person's many records cost one pass, and no record is
+    given up on before it has met every other that is left.
+    """
+    leaders = 1
+    compared = _compare_with_leaders(_block_members(records), records, leaders)
+    shares, chances = fit_mixture(compared.select("a", "b", "pattern").distinct())
+    linked = same_person_chance(shares, chances) >= min_chance
+    links = [compared.where(linked)]
+    while not compared.isEmpty():
+        # A copy of a leader that does not link with it holds too little to link with anything.
+        accounted = F.bool_or(linked | (F.col("content") == F.col("leader_content"))) | (F.count("*") < leaders)
+        members = compared.groupBy("block", "b", "content").agg(accounted.alias("accounted"))
+        leaders *= 2
+        compared = _compare_with_leaders(members.where(~F.col("accounted")).drop("accounted"), records, leaders)
+        links.append(compared.where(linked))
+    persons = records.join(connected_components(stack(links)).toDF("record", "person_id"), "record", "left")
     weights = [
         (field, level, *chances[row, column].tolist())
         for row, field in enumerate(STARTING_AGREEMENT)
@@ -186,7 +216,7 @@ def link_warehouse(patients: DataFrame, persons: DataFrame, ages_as_of: date) ->
     by_age = near_ages.groupBy("name", "age").agg(sole.alias("by_age"))
 
     rows = patients.select(
-        record_number("patients", "patient_id"),
+        record_key("patients", "patient_id"),
         _given_name_first("patient_name").alias("name"),
         plausible_age().alias("age"),
     )

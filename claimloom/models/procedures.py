@@ -1,46 +1,66 @@
 """Suggesting a claim's procedure code from its diagnoses.
 
 The model is a table of the commonest procedure for each diagnosis, for each diagnosis category, and
-overall. A claim gets the suggestion of the most specific level that has enough evidence.
+overall. Every diagnosis of a claim votes for its procedure, by the most specific level that has enough
+evidence. In learning and in voting, a diagnosis weighs less the later it is listed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import claim_codes, code_category, normalize_code
 from claimloom.operators.skew import join_lookup
+from claimloom.sources.scratch import materialize
 
 # Below this many claims, a diagnosis says less about the procedure than its category does.
 MIN_CLAIMS_PER_CODE = 50
+# The n-th diagnosis weighs n to this power.
+_WEIGHT_POWER = -3
 
 
-def _leading_code() -> Column:
-    return normalize_code(F.get(claim_codes("diagnosis_codes"), 0))
+def _mentions(claims: DataFrame) -> DataFrame:
+    """One row per diagnosis, with its ``code`` and ``weight``. A claim without any has one with a null code."""
+    listed = claims.select("*", F.posexplode_outer(claim_codes("diagnosis_codes")).alias("place", "code"))
+    weight = F.pow(F.coalesce("place", F.lit(0)) + 1, _WEIGHT_POWER)
+    # Exact sums make ties fall the same way in every run.
+    return listed.withColumns({"code": normalize_code("code"), "weight": weight.cast("decimal(18,12)")})
 
 
 def fit_suggestions(claims: DataFrame) -> DataFrame:
-    """From claims with a trusted ``procedure_code``: the ``suggested_code`` per ``level`` and ``diagnosis``."""
-    levels = F.create_map(
-        F.lit("code"), "code", F.lit("category"), code_category("code"), F.lit("overall"), F.lit("")
-    )
-    best = F.min_by("procedure_code", F.struct(-F.col("claims"), "procedure_code"))
+    """From claims with a trusted ``procedure_code``: the ``suggested_code`` per ``level`` and ``diagnosis``.
+
+    ``evidence`` is the weight of all claims behind a suggestion, and ``support`` that of those it is right for.
+    """
+    levels = F.create_map(F.lit("code"), "code", F.lit("category"), code_category("code"), F.lit("overall"), F.lit(""))
+    best = F.min_by("procedure_code", F.struct(-F.col("weight"), "procedure_code"))
     return (
-        claims.groupBy(_leading_code().alias("code"), "procedure_code")
-        .count()
-        .select(F.explode(levels).alias("level", "diagnosis"), "procedure_code", "count")
+        _mentions(claims)
+        .groupBy("code", "procedure_code")
+        .agg(F.sum("weight").alias("weight"))
+        .select(F.explode(levels).alias("level", "diagnosis"), "procedure_code", "weight")
         .groupBy("level", "diagnosis", "procedure_code")
-        .agg(F.sum("count").alias("claims"))
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("level", "diagnosis")
-        .agg(best.alias("suggested_code"), F.sum("claims").alias("evidence"))
+        .agg(best.alias("suggested_code"), F.max("weight").alias("support"), F.sum("weight").alias("evidence"))
         .where((F.col("level") != "code") | (F.col("evidence") >= MIN_CLAIMS_PER_CODE))
     )
 
 
 def with_suggestion(claims: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``suggested_code``, from ``diagnosis_codes`` alone. It is null only for an empty model."""
-    rows = claims.withColumn("code", _leading_code()).withColumn("category", code_category("code"))
+    mentions = _mentions(claims.select("diagnosis_codes").distinct()).withColumn("category", code_category("code"))
+    opinion = F.struct("suggested_code", (F.col("support") / (F.col("evidence") + 1)).alias("confidence"))
     for level in ("code", "category"):
-        known = model.where(F.col("level") == level).select("diagnosis", "suggested_code")
-        rows = join_lookup(rows, known.toDF(level, f"by_{level}"), [level])
+        known = model.where(F.col("level") == level).select("diagnosis", opinion)
+        mentions = join_lookup(mentions, known.toDF(level, f"by_{level}"), [level])
+    elected = materialize(
+        mentions.withColumn("vote", F.coalesce("by_code", "by_category"))
+        .dropna(subset="vote")
+        .groupBy("diagnosis_codes", "vote.suggested_code")
+        .agg(F.sum(F.col("weight") * F.col("vote.confidence")).alias("votes"))
+        .groupBy("diagnosis_codes")
+        .agg(F.min_by("suggested_code", F.struct(-F.col("votes"), "suggested_code")).alias("elected"))
+    )
     overall = model.where(F.col("level") == "overall").select("suggested_code").scalar()
-    return rows.select(*claims.columns, F.coalesce("by_code", "by_category", overall).alias("suggested_code"))
+    suggested = F.coalesce("elected", overall).alias("suggested_code")
+    return join_lookup(claims, elected, ["diagnosis_codes"]).select(*claims.columns, suggested)

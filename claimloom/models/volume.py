@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import ratio
-from claimloom.operators.frames import align_counts
+from claimloom.operators.frames import align_counts, stack
 from claimloom.operators.periods import calendar_days
 
-PATTERN_DAYS = 364
 LEVEL_DAYS = 28
 
 
@@ -17,19 +16,22 @@ def forecast_volume(daily: DataFrame, first_day: date, days: int) -> DataFrame:
     """Forecast ``days`` days from ``first_day``, learning only from the ``claims_over_time`` before it.
 
     Returns each day's true ``total_claims``, the ``forecast_claims``, and the recent mean as a baseline.
-    Pattern and level are medians, so that an outage and its catch-up day do not move them.
+    The pattern comes from every earlier week that has a claim. Pattern and level are medians, so that an
+    outage, its catch-up day or a mistyped year do not move them.
     """
-    calendar = calendar_days(
-        daily.sparkSession, first_day - timedelta(PATTERN_DAYS), first_day + timedelta(days - 1), "claim_date"
-    )
+    earlier = daily.where(F.col("claim_date") < first_day)
+    monday = F.date_sub("claim_date", F.weekday("claim_date"))
+    busy_weeks = earlier.select(F.explode(F.array(*(F.date_add(monday, n) for n in range(7)))).alias("claim_date"))
+    span = first_day - timedelta(LEVEL_DAYS), first_day + timedelta(days - 1)
+    dates = stack([busy_weeks.withColumn("busy", F.lit(True)), calendar_days(daily.sparkSession, *span, "claim_date")])
+    calendar = dates.groupBy("claim_date").agg(F.max("busy").alias("busy"))
     past = F.when(F.col("claim_date") < first_day, F.col("total_claims"))
     recent = F.when(F.col("claim_date") >= first_day - timedelta(LEVEL_DAYS), past)
-    # The calendar has a fixed length, so these windows are small whatever the number of claims.
+    # There is one row per day, so these windows are small whatever the number of claims.
     all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.weekday("claim_date"))
     return (
         align_counts(calendar, daily, ["claim_date"])
-        .withColumn("begun", F.sum(past).over(Window.orderBy("claim_date")) > 0)
-        .withColumn("usual", F.coalesce(F.median(F.when(F.col("begun"), past)).over(same_weekday), F.lit(0.0)))
+        .withColumn("usual", F.coalesce(F.median(F.when(F.col("busy"), past)).over(same_weekday), F.lit(0.0)))
         .withColumn("level", F.coalesce(F.median(ratio(recent, "usual")).over(all_days), F.lit(0.0)))
         .withColumn("recent_mean", F.avg(recent).over(all_days))
         .where(F.col("claim_date") >= first_day)

@@ -136,7 +136,7 @@ def patient_record_linkage(
         "enrollment_import": standardize_export(tables["enrollment_import"]),
     }
     records = materialize(stack(linkage.comparable_records(rows, name) for name, rows in rosters.items()))
-    persons, weights = linkage.link_records(records, min_chance)
+    persons, weights = linkage.link_records(materialize(linkage.without_placeholders(records)), min_chance)
     persons = materialize(persons)
     linked = stack([persons, linkage.link_warehouse(tables["patients"], persons, ages_as_of)])
     outputs = {"person_index": linkage.person_index(linked), "linkage_weights": weights}

@@ -1,7 +1,7 @@
 """Models are scored here independently, on rows that they did not learn from."""
 
 import random
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -34,7 +34,7 @@ def test_readmission_risk(spark, large_dir, output):
     lead = rows.risk[rows.readmitted].to_numpy()[:, None] - rows.risk[~rows.readmitted].to_numpy()
     area, report = (np.sign(lead).mean() + 1) / 2, output.read("readmission_risk_quality").first()
     assert rows.risk.between(0, 1).all() and area > 0.65
-    assert report.roc_area == pytest.approx(area, abs=1e-3)
+    assert report.roc_area == pytest.approx(area)
 
     stays = Tables(spark, large_dir)["stays"]
     later = stay_models.with_stay_features(snf_transfers(stays, "diagnosis_code"), stays).where("year(thru_dt) > 2023")
@@ -76,6 +76,40 @@ def test_procedure_suggestions(spark, sample_dir, output):
     assert suggested.dropna(subset="suggested_code").count() == 4
 
 
+def test_a_later_diagnosis_decides_where_the_first_is_unknown(spark, tmp_path):
+    known = [("A01", 1)] * 9 + [("Z99^B02", 2)] * 4 + [("???^B02", None), ("A01^B02", None)]
+    loaded = datetime(2023, 1, 1)
+    claims = [
+        {"claim_id": number, "diagnosis_codes": codes, "procedure_code": procedure, "loaded_at": loaded}
+        for number, (codes, procedure) in enumerate(known)
+    ]
+    folder = write_tables(tmp_path, {"claims": claims, "valid_cpt_codes": [{"code": 1}, {"code": 2}]})
+    assert_rows(models.missing_procedure_model(spark, folder).select("claim_id", "suggested_code"), [(13, 2), (14, 1)])
+
+
+def test_weeks_of_long_ago_shape_the_forecast_and_a_mistyped_year_does_not(spark, tmp_path):
+    def week(weeks_ago: int, monday: int, tuesday: int) -> list[date]:
+        start = models.FORECAST_FROM - timedelta(weeks=weeks_ago)
+        return [start] * monday + [start + timedelta(1)] * tuesday
+
+    days = [day for n in range(1, 5) for day in week(n, 2, 2)] + [day for n in range(60, 70) for day in week(n, 1, 4)]
+    billed = [{"claim_id": n, "claim_dt": day} for n, day in enumerate([*days, date(1924, 1, 1)])]
+    forecast = models.claims_volume_forecast(spark, write_tables(tmp_path, {"billed_claims": billed}), days=2)
+    assert_rows(forecast.select(F.weekday("claim_date"), "forecast_claims"), [(0, 1.25), (1, 5.0)])
+
+
+def test_records_link_behind_an_unrelated_first_record_and_not_through_a_placeholder(spark, tmp_path):
+    # Made-up people. The home phone is the pair's only identifier, and a stranger of like-sounding name has it too.
+    pair = {"first_name": "Robert", "last_name": "Gray", "home_phone": "5550100001"}
+    stranger = pair | {"first_name": "Rupert", "last_name": "Stone"}
+    roster = [{"row_id": 1, **stranger}, {"row_id": 2, **pair}, {"row_id": 2**62, **pair}]
+    roster += [{"row_id": n, "mrn": f"M{n}", "email": "nobody@example.org"} for n in range(50, 62)]
+    roster += [{"row_id": n, "first_name": "Ann", "last_name": "Lee", "email": "nobody@example.org"} for n in (10, 11)]
+    index = models.patient_record_linkage(spark, write_tables(tmp_path, {"patient_roster": roster}), min_chance=0.8)
+    joined = index.where(F.concat_ws(":", "source", "record_id") != F.col("person_id"))
+    assert_rows(joined, [("patient_roster", 2**62, "patient_roster:2")])
+
+
 def test_expected_amounts(spark, sample_dir, output):
     result, database = models.expected_amount_model(spark, sample_dir, output.path), connect(sample_dir)
     priced = "SELECT claim_id, amount AS claim_amount FROM billed_claims WHERE amount > 0"
