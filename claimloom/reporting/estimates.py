@@ -1,5 +1,7 @@
 """Estimates from mergeable sketches, whose size does not grow with the data."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from claimloom.operators.frames import keep_present
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# Quantiles are off by at most 1/2,000 in rank.
-_QUANTILE_ACCURACY = 2000
+# With a KLL sketch of this size, quantiles are off by well under 1/1,000 in rank.
+_QUANTILE_SKETCH_SIZE = 4096
 
 
 def monthly_patient_sketches(claims: DataFrame) -> DataFrame:
@@ -38,10 +40,18 @@ def active_patients(sketches: DataFrame, months: int = 12) -> DataFrame:
 
 
 def amount_quantiles(claims: DataFrame) -> DataFrame:
-    """Per diagnosis: its number of amounts and estimates of their ``QUANTILES``."""
-    quantiles = F.percentile_approx("claim_amount", list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    """Per diagnosis: its number of amounts and estimates of their ``QUANTILES``, each one of those amounts.
+
+    The sketch holds whole cents, since a double cannot tell all amounts of 18 digits apart.
+    """
+    sketch = F.kll_sketch_agg_bigint((F.col("claim_amount") * 100).cast("long"), _QUANTILE_SKETCH_SIZE)
+    cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(QUANTILES.values())))
+    amounts = (F.col("cents")[i] * F.lit(Decimal("0.01")) for i in range(len(QUANTILES)))
     return (
         keep_present(claims, "claim_amount")
         .groupBy("diagnosis_code")
-        .agg(F.count("*").alias("amounts"), *(quantiles[i].alias(name) for i, name in enumerate(QUANTILES)))
+        .agg(F.count("*").alias("amounts"), sketch.alias("sketch"))
+        .withColumn("cents", cents)
+        .withColumns({name: amount.cast("decimal(18,2)") for name, amount in zip(QUANTILES, amounts)})
+        .drop("sketch", "cents")
     )

@@ -1,6 +1,7 @@
 """Published views, and estimates against exact counts."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
@@ -9,7 +10,8 @@ from claimloom.plans import claims, reporting
 from claimloom.reporting.estimates import QUANTILES
 from claimloom.reporting.views import Views
 from claimloom.sources.tables import InputError
-from tests.support import connect
+from tests.hostile_data import write_tables
+from tests.support import assert_rows, connect
 
 
 @pytest.fixture(params=["large", "hostile", "empty"])
@@ -77,6 +79,13 @@ def test_amount_quantiles(spark, folder):
             assert through >= (share - 0.005) * len(amounts) and below <= (share + 0.005) * len(amounts)
 
 
+def test_quantiles_are_amounts_to_the_cent_however_large(spark, tmp_path):
+    amounts = [Decimal("1234567890123456.78"), Decimal("9999999999999999.99"), Decimal("-9999999999999999.98")]
+    billed = [{"claim_id": n, "diagnosis_code": str(amount), "amount": amount} for n, amount in enumerate(amounts)]
+    found = reporting.approx_amount_quantiles(spark, write_tables(tmp_path, {"billed_claims": billed}))
+    assert_rows(found, [(str(amount), 1, amount, amount, amount) for amount in amounts])
+
+
 def test_frequent_diagnoses(spark, folder):
     exact = connect(folder).sql("""
         SELECT code, count(*) FROM (SELECT unnest(string_split(diagnosis_codes, '^')) AS code FROM claims)
