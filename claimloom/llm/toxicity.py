@@ -27,8 +27,9 @@ _FULL_WEIGHT_WORDS = 100
 _MIN_DOCUMENTS, _MIN_LIFT = 2, 3
 # Every stem starts with so many harmless occurrences, which favours few common stems over many rare ones.
 _PRIOR_OCCURRENCES = 0.5
-_ITERATIONS = 300
-_MIN_RATE = 0.01
+# Stopping early leaves the blame shared among related stems, which generalises better from few examples.
+_ITERATIONS = 30
+_MIN_RATE = 0.001
 
 
 def _stem_weights(restored: pa.Array, stems: pa.Array | None = None) -> tuple[pa.Array, Ragged, np.ndarray]:
