@@ -33,9 +33,9 @@ def _is_held_out(folds: int = 4) -> Column:
     return held_out(folds, fold=2).alias("held_out")
 
 
-def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def training_labels(tables: Tables, name: str) -> DataFrame:
     """``doc_id`` and ``label`` from one column of the table ``labels``, without the held-out fold."""
-    return Tables(spark, data_dir)["labels"].where(~_is_held_out()).select("doc_id", F.col(name).alias("label"))
+    return tables["labels"].where(~_is_held_out()).select("doc_id", F.col(name).alias("label"))
 
 
 def _verdicts(scored: DataFrame, name: str, threshold: float) -> DataFrame:
@@ -67,7 +67,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
     """Learn quality from the labels and score each document, with its recorded length as metadata."""
     docs = _texts(spark, data_dir, "n_chars")
-    model = QualityClassifier.fit(docs, training_labels(spark, data_dir, "quality"), metadata=["n_chars"])
+    model = QualityClassifier.fit(docs, training_labels(Tables(spark, data_dir), "quality"), metadata=["n_chars"])
     return _verdicts(model.score(docs), "quality", threshold)
 
 
@@ -113,5 +113,5 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, window: int = 10
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXICITY_THRESHOLD) -> DataFrame:
     """Learn toxicity from the labels and score each document after undoing its disguises."""
     docs = _texts(spark, data_dir)
-    model = ToxicityClassifier.fit(docs, training_labels(spark, data_dir, "toxic"))
+    model = ToxicityClassifier.fit(docs, training_labels(Tables(spark, data_dir), "toxic"))
     return _verdicts(model.score(docs), "toxicity", threshold)
