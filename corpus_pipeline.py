@@ -23,7 +23,7 @@ from claimloom.sources.tables import Tables
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a toxicity model, learned from the labelled ones among them, does not reject."""
-    model = ToxicityClassifier.fit(docs, training_labels(spark, sf_dir, "toxic"))
+    model = ToxicityClassifier.fit(docs, training_labels(Tables(spark, sf_dir), "toxic"))
     return model.drop_toxic(docs, TOXICITY_THRESHOLD)
 
 
