@@ -40,7 +40,12 @@ def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", condition: Column | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    condition: Column | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that has few rows per key.
 
@@ -49,11 +54,12 @@ def join_lookup(
     lookup rows are copied to each slice. The result has the columns of ``rows``, then the lookup's others.
 
     Finding hot keys computes ``rows`` an extra time, so store them first if they are costly. Store a lookup
-    first if it is much larger than the tables it comes from, or the size check will not see that.
+    first if it is much larger than the tables it comes from, or the size check will not see that. Nor does it
+    see how well a lookup compresses; a caller who has measured it in memory can clear ``may_broadcast``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
-    if is_small(lookup):
+    if may_broadcast and is_small(lookup):
         lookup = F.broadcast(lookup)
     elif hot := hot_buckets(rows, on):
         # Both sides must hash a key alike, and the hash depends on the type.
