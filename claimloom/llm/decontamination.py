@@ -21,7 +21,7 @@ from claimloom.operators.skew import join_lookup
 # All of ASCII but letters and digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
-_ROW_OVERHEAD_BYTES = 48
+_ROW_OVERHEAD_BYTES, _ID_OVERHEAD_BYTES = 48, 16
 BROADCAST_BYTES = 128 << 20
 
 
@@ -76,9 +76,14 @@ def _find_hits(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_byt
     return store(words.join(items, "digest"))
 
 
-def _join_hits(docs: DataFrame, hits: DataFrame, how: str) -> DataFrame:
+def _join_hits(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: int, how: str) -> DataFrame:
     """The caller's columns go into the struct ``document``, where their names clash with nothing."""
-    return join_lookup(docs.select(_digest(), F.struct("*").alias("document")), hits, ["digest"], how)
+    hits = _find_hits(docs, benchmark, window, broadcast_bytes)
+    # Runs of positions compress so well that the stored size says little.
+    ids_bytes = F.octet_length(F.array_join("item_ids", "")) + _ID_OVERHEAD_BYTES * F.size("item_ids")
+    [size] = hits.agg(F.sum(2 * _ROW_OVERHEAD_BYTES + 4 * F.size("hit_words") + ids_bytes)).first()
+    keyed = docs.select(_digest(), F.struct("*").alias("document"))
+    return join_lookup(keyed, hits, ["digest"], how, may_broadcast=(size or 0) <= broadcast_bytes)
 
 
 def mark_contamination(
@@ -92,8 +97,7 @@ def mark_contamination(
 
     A benchmark whose windows take more than ``broadcast_bytes`` is broadcast in shares, with one scan for each.
     """
-    hits = _find_hits(docs, benchmark, window, broadcast_bytes)
-    marked = _join_hits(docs.drop("n_words", "hit_words", "item_ids"), hits, "left")
+    marked = _join_hits(docs.drop("n_words", "hit_words", "item_ids"), benchmark, window, broadcast_bytes, "left")
     found = [F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")]
     return marked.select("document.*", *found).withColumn("n_words", F.regexp_count(_text(), F.lit(_WORD)).cast("long"))
 
@@ -102,7 +106,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """The rows in which ``mark_contamination`` hits no word, unchanged."""
-    return _join_hits(docs, _find_hits(docs, benchmark, window, broadcast_bytes), "left_anti").select("document.*")
+    return _join_hits(docs, benchmark, window, broadcast_bytes, "left_anti").select("document.*")
 
 
 def remove_contaminated_spans(
@@ -113,7 +117,7 @@ def remove_contaminated_spans(
     # Piece 0 is what stands before the first word, so that a word's position is the number of its piece.
     lead = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
     pieces = F.array_prepend(F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0), lead)
-    marked = _join_hits(docs, _find_hits(docs, benchmark, window, broadcast_bytes), "left")
+    marked = _join_hits(docs, benchmark, window, broadcast_bytes, "left")
     marked = marked.withColumn("pieces", F.when(F.col("hit_words").isNotNull(), pieces))
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("pieces") - 1), "hit_words")
     cut = F.array_join(F.transform(kept, lambda number: F.col("pieces")[number]), "")

@@ -50,12 +50,14 @@ def supply_library(spark: SparkSession) -> None:
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and give back the disk that the shuffles behind them took."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
+    # Of calls that overlap, only the one that turned the setting on turns it off.
+    if settings.get(_RELEASE_SHUFFLES) == "true":
+        return materialize(rows)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        settings.set(_RELEASE_SHUFFLES, "false")
 
 
 def with_valid_text(docs: DataFrame) -> DataFrame:
