@@ -77,7 +77,7 @@ def standardize_export(export: DataFrame, headers: Mapping[str, str] | None = No
 
 
 def deciding_columns(export: DataFrame) -> DataFrame:
-    """All that it takes to decide whether a row of the export is enrolled."""
+    """All that it takes to decide whether a row of the export is enrolled, led by its ``row_id``."""
     rows = standardize_export(export)
     plans = ["primary_insurance", "secondary_insurance", *{TERTIARY_PLAN}.intersection(rows.columns)]
     return rows.select("row_id", "mrn", *plans, *DIAGNOSIS_COLUMNS, *PROGRAM_COLUMNS)

@@ -5,26 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from claimloom.operators.frames import delete_where, drop_blank_keys
-from claimloom.operators.ranking import keep_first_loaded
+from claimloom.operators.frames import drop_blank_keys
 from claimloom.rosters.enrollment import deciding_columns, keep_qualified, qualify
 from claimloom.rosters.programs import ProgramLists
 from claimloom.rosters.rules import ENROLLMENT, RosterRules
 from claimloom.rosters.screening import screen_patients
 from claimloom.sources.scratch import materialized
-from claimloom.sources.stored import OutputFolder, StoredTable
+from claimloom.sources.stored import OutputFolder
 from claimloom.streaming.feeds import for_each_batch
 
 DECISIONS = "enrollment_decisions"
 
 
-def _deciding_rows(decisions: StoredTable, export: DataFrame) -> DataFrame:
-    """Each patient's first row in the batch, unless an earlier one has already decided."""
-    firsts = keep_first_loaded(export)
-    decided = decisions.read(export.select("mrn")).select("mrn", F.col("row_id").alias("decided_by"))
-    return delete_where(firsts.join(decided, "mrn", "left"), F.col("decided_by") <= F.col("row_id"))
-
-
 def take_in_patients(
     feed: DataFrame,
     exclusions: DataFrame,
@@ -34,20 +26,21 @@ def take_in_patients(
 ) -> DataStreamWriter:
     """Keep one decision per patient in ``DECISIONS``, made on their lowest ``row_id`` so far.
 
-    Refusals are stored too, with both flags null: they keep a later duplicate from enrolling the patient,
-    and they withdraw a patient whose true first row arrives late.
+    The stream's state holds that row. Refusals are stored too, with both flags null, so that they withdraw a
+    patient whose true first row arrives late.
     """
     columns = StructType.fromDDL("mrn string, row_id long, ccm_qualified string, rpm_qualified string")
     decisions = output.table(DECISIONS, key=["mrn"]).declare(columns)
 
-    def apply(export: DataFrame, batch: str) -> None:
-        with materialized(_deciding_rows(decisions, export)) as firsts:
+    def decide(changed: DataFrame, batch: str) -> None:
+        with materialized(changed) as firsts:
             qualified = qualify(screen_patients(firsts, exclusions, rules), lists, rules)
             flags = qualified.select("mrn", "ccm_qualified", "rpm_qualified")
             decisions.add(firsts.select("mrn", "row_id").join(flags, "mrn", "left"), batch)
 
     export = drop_blank_keys(deciding_columns(feed), "mrn")
-    return for_each_batch(export, output, DECISIONS, apply)
+    first_rows = export.groupBy("mrn").agg(F.min(F.struct("*")).alias("first")).select("first.*")
+    return for_each_batch(first_rows, output, DECISIONS, decide, "update")
 
 
 def enrolled_patients(output: OutputFolder) -> DataFrame:

@@ -59,7 +59,7 @@ def test_rows_are_numbered_by_file_name_then_line(spark, tmp_path, line_breaks):
 
 
 def test_files_with_different_line_ends_keep_the_ones_inside_their_values(spark, tmp_path):
-    (tmp_path / "a [1].csv").write_bytes(b'note\n"x\r\ny"\n')
+    (tmp_path / "a 1.csv").write_bytes(b'note\n"x\r\ny"\n')
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'note\r\n"x\r\ny\nz"\r\n'))
     assert_rows(extracts.read_roster_csv(spark, str(tmp_path)), [(1, "x\r\ny"), (2, "x\r\ny\nz")])
 
