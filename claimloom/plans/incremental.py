@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.numbers import ratio
-from claimloom.reporting.views import reporting_view
 from claimloom.rosters.screening import drop_excluded
 from claimloom.sources.stored import OutputFolder
 from claimloom.sources.tables import Tables
@@ -52,11 +51,11 @@ def dashboard_incremental_refresh(
     """
     output = OutputFolder(spark, output_dir)
     table = output.table("monthly_summary", key=["claim_month", "diagnosis_code"])
-    counted = output.table("monthly_summary_claims")
+    counted, key = output.table("monthly_summary_claims"), ["claim_id", "loaded_at"]
     # A run that stopped between its two writes left one batch stored but not summed.
     for batch in set(counted.batches[-1:]).difference(table.batches):
-        merges.merge_monthly_summary(table, reporting_view(counted.read_batch(batch), "claims"), batch)
+        merges.merge_monthly_summary(table, counted.read_batch(batch), batch)
     for batch, claims in pending_batches(table, Tables(spark, data_dir), "billed_claims", "loaded_at", batches):
-        new = counted.add(merges.unseen(counted, claims, ["claim_id", "loaded_at"]), batch)
-        merges.merge_monthly_summary(table, reporting_view(new, "claims"), batch)
+        needed = claims.selectExpr(*key, "diagnosis_code", "claim_dt AS claim_date", "amount AS claim_amount")
+        merges.merge_monthly_summary(table, counted.add(merges.unseen(counted, needed, key), batch), batch)
     return table.read().withColumn("avg_claim_amount", ratio("total_amount", "amounts")).drop("amounts")

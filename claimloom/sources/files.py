@@ -49,9 +49,12 @@ class Location:
             raise FileExistsError(f"{self.path} could not be moved to {path}")
 
     def read_text(self) -> str:
+        return self.read().decode()
+
+    def read(self) -> bytes:
         stream = self._files.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
