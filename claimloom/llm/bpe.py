@@ -5,26 +5,42 @@ one is encoded whole, repeated rows stay repeated, and a column with the name of
 """
 
 import json
-from functools import cached_property
+import re
+from functools import cache, cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from claimloom.llm.arrays import Ragged
 from claimloom.llm.pieces import PieceEncoder, byte_alphabet, read_tokenizer, splits_into_pieces
 from claimloom.llm.tasks import annotate, texts_of
 
-# The split pattern of byte-level tokenizers. No merge reaches from one match into the next.
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The split pattern of byte-level tokenizers, by letters, numbers and white space. No merge reaches across matches.
+_SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{s}{L}{N}]+|[{s}]+(?![^{s}])|[{s}]+"
+_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "s": r"\s"}
 _NO_SYMBOL = -1
 
 
+@cache
+def _split_pattern() -> re.Pattern:
+    """What a letter is depends on the version of Unicode, so the classes are those of the ``tokenizers`` library."""
+    everything = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    spelled = {}
+    for name, members in _CLASSES.items():
+        found = Replace(Regex(f"[^{members}]+"), "").normalize_str(everything)
+        points = np.frombuffer(found.encode("utf-32-le"), "<u4")
+        runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+        spelled[name] = "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+    return re.compile(_SPLIT.format(**spelled))
+
+
 def merge_symbols(symbols: list[int], ranks: dict[tuple[int, int], int], products: list[int]) -> list[int]:
     """Merge neighbours, lowest rank first and leftmost among equals, in O(n log n).
 
@@ -67,7 +83,8 @@ class BytePairCodec:
         self._products = [ids[left + right] for left, right in merges]
         self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._split = _split_pattern()
 
         byte_of = {character: byte for byte, character in enumerate(alphabet)}
         strings = {number: bytes(map(byte_of.get, token)) for token, number in ids.items()}
@@ -84,7 +101,7 @@ class BytePairCodec:
             if part in self._special_ids:
                 ids.append(self._special_ids[part])
             else:
-                for word in _SPLIT.findall(part):
+                for word in self._split.findall(part):
                     ids += merge_symbols([byte_ids[byte] for byte in word.encode()], self._ranks, self._products)
         return pack(f"<{len(ids)}I", *ids)
 

@@ -30,7 +30,7 @@ def test_the_lowest_rank_merges_first_and_stale_entries_are_skipped():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8", max_codepoint=0x7FF)).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)))
 def test_encoding_equals_the_tokenizers_library(codec, tokenizer, texts):
     ids = codec.encode(Ragged.from_bytes([text.encode() for text in texts]))
     assert ids.to_lists().to_pylist() == [tokenizer.encode(text).ids for text in texts]
