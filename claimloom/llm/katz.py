@@ -13,6 +13,7 @@ token from the answers. So no word, however common, makes a hot key, and no tabl
 Words are compared with A to Z lower-cased, and are told apart, like n-grams, by 64-bit hashes.
 """
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -21,7 +22,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.llm.arrays import Ragged, offsets_of, ranges, run_starts
@@ -29,6 +30,7 @@ from claimloom.llm.records import Keys, pack, row_hashes, unpack
 from claimloom.llm.tasks import arrow_schema, as_batch, map_chunks, store, texts_of
 from claimloom.llm.words import ascii_lower, split_words, string_hashes
 from claimloom.operators.frames import stack
+from claimloom.sources.files import Location
 
 BLOCK_BYTES = 6 << 20
 
@@ -126,6 +128,10 @@ class _Coder:
         self._ranks = np.argsort(by_rank).astype(np.int32)
         self._hashes = by_rank[self._ranks]
 
+    @property
+    def by_rank(self) -> np.ndarray:
+        return self._hashes[np.argsort(self._ranks)]
+
     def tokens(self, texts: Ragged) -> Ragged:
         words = split_words(ascii_lower(texts))
         distinct, numbers = words.distinct()
@@ -162,14 +168,9 @@ def _commonest(words: DataFrame) -> np.ndarray:
     return common.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
 
 
-def _per_group(columns: str, compute: Callable[..., list]) -> Callable[..., pa.Table]:
-    schema = arrow_schema(columns)
-    return lambda *groups: pa.Table.from_batches([as_batch(compute(*groups), schema)])
-
-
 def _per_shard(cells: DataFrame, keys: list[str], columns: str, compute: Callable[[pa.Table], list]) -> DataFrame:
-    run = _per_group(columns, compute)
-    return store(cells.groupBy(keys).applyInArrow(lambda shard: run(shard), columns))
+    schema = arrow_schema(columns)
+    return store(cells.groupBy(keys).applyInArrow(lambda shard: pa.table(as_batch(compute(shard), schema)), columns))
 
 
 def _count_ngrams(docs: DataFrame, coder: Broadcast, order: int, shards: int, max_discounted: int) -> DataFrame:
@@ -194,10 +195,12 @@ def _count_ngrams(docs: DataFrame, coder: Broadcast, order: int, shards: int, ma
 
 
 def _labelled(labels: list[int], columns: list) -> list:
+    """``columns``, led by a constant one for each label."""
     return [*(np.full(len(columns[0]), label) for label in labels), *columns]
 
 
 def _stacked(parts: list[list]) -> list:
+    """The columns of all ``parts``, one part below the other."""
     return [pa.concat_arrays([pa.array(piece) for piece in pieces]) for pieces in zip(*parts)]
 
 
@@ -217,17 +220,18 @@ class _Tables:
         finish: Callable[[pa.Table, np.ndarray, np.ndarray], list],
     ) -> DataFrame:
         """Evaluate the n-grams of each stored row of ``blocks``; ``finish`` gets the row and what that gives."""
-        formula, shards = self.formula, self.shards
+        formula, shards, schema = self.formula, self.shards, arrow_schema(columns)
 
         def ask(block: pa.RecordBatch) -> list:
             ngrams, number, lengths = ngrams_of(block), block["block"][0].as_py(), range(1, formula.order + 1)
             return _stacked([_labelled([number, n], formula.keys(ngrams, n).deal(shards)) for n in lengths])
 
+        def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
+            return pa.table(as_batch(finish(block, *formula.evaluate(ngrams_of(block), answers)), schema))
+
         questions = map_chunks(blocks, _QUESTIONS, ask, chunk_bytes=1, column="cell")
-        answers = store(self._answer(questions, blocks.agg(F.sum("size")).first()[0] or 0))
-        run = _per_group(columns, lambda block, cells: finish(block, *formula.evaluate(ngrams_of(block), cells)))
-        together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return together.applyInArrow(lambda block, cells: run(block, cells), columns)
+        answered = store(self._answer(questions, blocks.agg(F.sum("size")).first()[0] or 0))
+        return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(evaluate, columns)
 
     def _answer(self, questions: DataFrame, n_ngrams: int) -> DataFrame:
         """Each task loads a partition of a table and lets the questions for it stream past."""
@@ -268,6 +272,7 @@ class _Tables:
         """The tables of the next order. Its ``counts`` give the present top table its totals and backoff weights."""
         formula, shards, length = self.formula, self.shards, self.formula.order
 
+        # Cells hold integers, so the sums of probabilities and the weights travel as the bits of their doubles.
         def sum_by_context(shard: pa.Table, lower: np.ndarray, _: np.ndarray) -> list:
             records = unpack(shard["cell"], length + 2)
             contexts, seen = Keys(records[:, :length]), records[:, -1]
@@ -329,6 +334,32 @@ class KatzModel:
             tables = tables.extended(counts.where(F.col("length") == length))
         return cls(n_tokens, distinct + (n_documents > 0), coder, tables)
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, where it outlives the application."""
+        tables, formula = stack(self._tables.by_length.values()), self._tables.formula
+        spark = tables.sparkSession
+        tables.select("length", "shard", "cell").write.partitionBy("length").parquet(f"{folder}/ngrams")
+        Location(spark, f"{folder}/common_words").create(self._coder.value.by_rank.astype("<i8").tobytes())
+        figures = {
+            "train_tokens": self.train_tokens,
+            "vocabulary": self.vocabulary,
+            "shards": self._tables.shards,
+            "discounts": [discounts.tolist() for discounts in formula.discounts.values()],
+            "total": int(formula.total),
+            "unknown": formula.unknown,
+        }
+        Location(spark, f"{folder}/model.json").create_text(json.dumps(figures))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        figures = json.loads(Location(spark, f"{folder}/model.json").read_text())
+        discounts = dict(enumerate(map(np.array, figures["discounts"]), start=1))
+        formula = _Formula(len(discounts), discounts, figures["total"], figures["unknown"])
+        cells = spark.read.schema("length int, shard int, cell binary").parquet(f"{folder}/ngrams")
+        tables = _Tables(formula, figures["shards"], {n: cells.where(F.col("length") == n) for n in discounts})
+        coder = _Coder(np.frombuffer(Location(spark, f"{folder}/common_words").read(), "<i8"))
+        return cls(figures["train_tokens"], figures["vocabulary"], spark.sparkContext.broadcast(coder), tables)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each of ``docs``, whether or not its id is null or repeated. Other columns are ignored.
 

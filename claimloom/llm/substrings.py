@@ -10,7 +10,7 @@ copies of a window lie, some offset below the period puts both on a cover positi
 3. The marks go back to their documents.
 
 No pairs of documents are formed. Repeats within a chunk of text are settled on the spot, and each chunk sends
-a hash only once, so even a passage in every document makes no hot key.
+a hash only once: a passage in every document is one row per 2 MB of text.
 """
 
 from dataclasses import dataclass

@@ -103,6 +103,13 @@ def test_a_small_model_serves_a_large_corpus_from_copies_of_its_partitions(spark
     assert_rows(model.score(documents(spark, enumerate(texts))), plain.scores(enumerate(texts)))
 
 
+def test_a_saved_model_scores_the_same(spark, tmp_path):
+    training, texts = zipf_texts(0, 50), zipf_texts(1, 10)
+    KatzModel.fit(documents(spark, enumerate(training)), shard_tokens=700).save(str(tmp_path))
+    scores = KatzModel.load(spark, str(tmp_path)).score(documents(spark, enumerate(texts)))
+    assert_rows(scores, PlainKatz(training, 2).scores(enumerate(texts)))
+
+
 def test_a_model_of_nothing_finds_every_text_certain(spark, no_docs):
     model = KatzModel.fit(no_docs)
     assert model.score(no_docs).isEmpty()
