@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType
 
 from claimloom.llm.arrays import Ragged, mix, offsets_of
 from claimloom.llm.repetition import SYMBOLS
-from claimloom.llm.tasks import annotate, map_chunks, texts_of
+from claimloom.llm.tasks import annotate, map_chunks, texts_of, unused_name
 from claimloom.llm.training import Adam, labelled_sample, sigmoid
 from claimloom.llm.words import Spans, ascii_lower, is_among, is_between, split_words
 
@@ -175,13 +175,12 @@ class QualityClassifier:
 
         Each row is scored on its whole text, without a shuffle. A null or empty text scores 0.
         """
-        machine = docs.sparkSession.sparkContext.broadcast(self.machine)
+        machine, metadata = docs.sparkSession.sparkContext.broadcast(self.machine), unused_name(docs)
 
         def compute(chunk: pa.RecordBatch) -> list:
             texts = texts_of(chunk)
-            rows = extract_features(texts, Ragged.from_lists(chunk["quality"]))
+            rows = extract_features(texts, Ragged.from_lists(chunk[metadata]))
             return [sigmoid(machine.value.log_odds(rows)) * (texts.lengths > 0)]
 
-        # The metadata travel in the column that the score replaces, so that they clash with none of the caller's.
-        described = docs.drop("quality").withColumn("quality", _metadata_hashes(docs, self.metadata))
-        return annotate(described, "quality double", compute, reads=["text", "quality"])
+        described = docs.withColumn(metadata, _metadata_hashes(docs, self.metadata))
+        return annotate(described, "quality double", compute, reads=["text", metadata]).drop(metadata)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.llm.arrays import Ragged, covered, mix, ranges, run_starts
-from claimloom.llm.tasks import annotate, map_chunks, store, texts_of
+from claimloom.llm.tasks import annotate, map_chunks, store, texts_of, unused_name
 from claimloom.llm.words import Spans, split_words
 
 # Searching for a smallest cover is instant up to this period, where 6 positions in 31 are enough.
@@ -115,10 +115,10 @@ class _Search:
         spread = mix(mix(doc_ids[len(hashes) :].view(np.uint64)) + marks[len(hashes) :].view(np.uint64))
         return [doc_ids, contents, marks, np.append(hashes, spread.view(np.int64))]
 
-    def remove(self, chunk: pa.RecordBatch) -> list:
+    def remove(self, chunk: pa.RecordBatch, marks: pa.Array) -> list:
         words = split_words(texts_of(chunk))
-        marked = ranges(*_read_marks(words, chunk["n_removed"]))
-        touched = chunk["n_removed"].is_valid().to_numpy(zero_copy_only=False)
+        marked = ranges(*_read_marks(words, marks))
+        touched = marks.is_valid().to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(touched[words.owners] & _has_room(words, self.window))
         within_text = words.hashes()[0] ^ mix(words.owners.view(np.uint64))
         distinct, numbers = np.unique(_sequence_hashes(within_text, starts, self.window), return_inverse=True)
@@ -167,8 +167,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, single_spaced: b
     windows = windows.withColumn("earliest", F.min("doc_id").over(Window.partitionBy("key", "check")))
     repeated = _gather(windows.where(_is_settled() | (F.col("doc_id") > F.col("earliest"))))
 
-    # The marks travel in the columns that the result replaces, so that they clash with none of the caller's.
-    repeated = repeated.select(F.struct("doc_id", "content").alias("n_words"), F.col("marks").alias("n_removed"))
-    same_row = [F.col("doc_id") == F.col("n_words.doc_id"), content == F.col("n_words.content")]
-    marked = docs.drop("n_words", "n_removed").join(repeated, same_row, "left").drop("n_words")
-    return annotate(marked, "text string, n_words long, n_removed long", search.remove, ["text", "n_removed"])
+    found = unused_name(docs)
+
+    def remove(chunk: pa.RecordBatch) -> list:
+        return search.remove(chunk, pc.struct_field(chunk[found], "marks"))
+
+    same_row = [F.col("doc_id") == F.col(found)["doc_id"], content == F.col(found)["content"]]
+    marked = docs.join(repeated.select(F.struct("*").alias(found)), same_row, "left")
+    return annotate(marked, "text string, n_words long, n_removed long", remove, reads=["text", found]).drop(found)

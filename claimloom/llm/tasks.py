@@ -106,6 +106,11 @@ def map_chunks(
     return (with_valid_text(rows) if column == "text" else rows).mapInArrow(run, columns)
 
 
+def unused_name(rows: DataFrame) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    return "w" * (1 + max(map(len, rows.columns)))
+
+
 def annotate(docs: DataFrame, columns: str, compute: Compute, reads: Sequence[str] = ("text",)) -> DataFrame:
     """Add ``columns`` (as in ``"n long, ok boolean"``), for which ``compute`` gives one value per row.
 

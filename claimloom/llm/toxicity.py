@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.arrays import Ragged, offsets_of
 from claimloom.llm.deobfuscation import Deobfuscator
-from claimloom.llm.tasks import annotate, map_chunks, store
+from claimloom.llm.tasks import annotate, map_chunks, store, unused_name
 from claimloom.llm.training import Sample, labelled_sample
 from claimloom.llm.words import split_words
 
@@ -127,5 +127,5 @@ class ToxicityClassifier:
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows that score below ``threshold``, with the columns they had."""
-        unused = "_" * (1 + max(map(len, docs.columns)))
-        return self.score(docs, unused).where(F.col(unused) < threshold).drop(unused)
+        score = unused_name(docs)
+        return self.score(docs, score).where(F.col(score) < threshold).drop(score)
