@@ -37,6 +37,11 @@ class Location:
         """The time of the last change, in milliseconds since 1970."""
         return self._files.getFileStatus(self._hadoop_path).getModificationTime()
 
+    @property
+    def size(self) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
+
     def names(self) -> list[str]:
         """What a folder holds."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import lru_cache
-from time import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +48,8 @@ def reading_schema(name: str, found: StructType) -> StructType:
 
 
 @lru_cache(maxsize=256)
-def _file_schema(spark: SparkSession, path: str, modified: float) -> StructType:
-    """Finding a schema takes a Spark job, so it is remembered until the path is ``modified`` again."""
+def _file_schema(spark: SparkSession, path: str, version: tuple[int, int]) -> StructType:
+    """Finding a schema takes a Spark job, so it is remembered for each ``version`` of the files."""
     return spark.read.parquet(path).schema
 
 
@@ -68,12 +67,15 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.source}/{name}.parquet"
 
+    def has_files(self, name: str) -> bool:
+        return not self.source.startswith(CATALOG) and Location(self.spark, self.path(name)).exists()
+
     def __getitem__(self, name: str) -> DataFrame:
-        if self.source.startswith(CATALOG) or not (files := Location(self.spark, self.path(name))).exists():
+        if not self.has_files(name):
             rows = self._named_table(name)
             return rows.to(reading_schema(name, rows.schema))
-        # Object stores give no time for a folder, and then nothing is remembered.
-        found = _file_schema(self.spark, files.path, files.modified or time())
+        files = Location(self.spark, self.path(name))
+        found = _file_schema(self.spark, files.path, version=(files.modified, files.size))
         return self.spark.read.schema(reading_schema(name, found)).parquet(files.path)
 
     def _named_table(self, name: str) -> DataFrame:

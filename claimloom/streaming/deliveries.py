@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from claimloom.operators.frames import literal_for
 from claimloom.sources.files import Location, without_wildcards
 from claimloom.sources.stored import StoredTable
-from claimloom.sources.tables import Tables
+from claimloom.sources.tables import InputError, Tables
 
 Batches = Iterator[tuple[str, DataFrame]]
 
@@ -28,6 +28,8 @@ def pending_batches(target: StoredTable, tables: Tables, name: str, position: st
     one that has since been rewritten counts as new.
     """
     schema, ledger = tables[name].schema, StoredTable(target.spark, f"{target.path}_deliveries")
+    if not tables.has_files(name):
+        raise InputError(f"an incremental job follows the files of {name}.parquet, which {tables.source} does not have")
     if ledger.exists:
         yield from _split(target, ledger, schema, position, count)
     listing = tables.spark.read.format("binaryFile").load(tables.path(name))
@@ -39,9 +41,14 @@ def pending_batches(target: StoredTable, tables: Tables, name: str, position: st
 
 
 def _read_files(files: DataFrame, schema: StructType) -> DataFrame:
-    """Only the paths are collected, as Spark does for any table that it reads."""
-    entries, reader = files.collect(), files.sparkSession.read.schema(schema)
-    if Location(files.sparkSession, entries[0].table).is_folder():
+    """Only the paths are collected, as Spark does for any table that it reads.
+
+    A file that is gone, say after a compaction, is skipped: what took its place is part of the next delivery.
+    """
+    spark = files.sparkSession
+    entries = [entry for entry in files.collect() if Location(spark, entry.path).exists()]
+    reader = spark.read.schema(schema)
+    if entries and Location(spark, entries[0].table).is_folder():
         # The values of partition columns are in the names of the folders below the table's.
         reader = reader.option("basePath", entries[0].table)
     return reader.parquet(*(without_wildcards(entry.path) for entry in entries))
