@@ -9,15 +9,11 @@ from datetime import date
 from typing import get_args, get_origin
 
 from claimloom.modes import Mode
-from claimloom.plans.catalog import JOB_MODULES, STEP_MODULES, jobs_in
+from claimloom.plans.catalog import JOB_MODULES, PLACES, STEP_MODULES, jobs_in
 from claimloom.rosters.rules import RosterRules
 from claimloom.session import build_session
 from claimloom.sources.extracts import write_extract
 
-_INPUTS = {
-    "data_dir": "folder of <table>.parquet inputs or of loaded tables, or catalog:<database>",
-    "csv_path": "CSV file or folder of them",
-}
 _OPTION_TYPES = {str: str, int: int, float: float, date: date.fromisoformat, Mode: Mode}
 
 
@@ -25,7 +21,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     kind = get_args(parameter.annotation)[0] if parameter.default is None else parameter.annotation
     flag = f"--{parameter.name.replace('_', '-')}"
     if parameter.default is parameter.empty:
-        parser.add_argument(parameter.name)
+        parser.add_argument(parameter.name, help=PLACES.get(parameter.name))
     elif kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif get_origin(kind) is dict:
@@ -43,7 +39,7 @@ def add_job(commands, name: str, job: Callable) -> None:
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
     parser.set_defaults(job=job)
     _, source, *parameters = inspect.signature(job).parameters.values()
-    parser.add_argument(source.name, help=_INPUTS[source.name])
+    parser.add_argument(source.name, help=PLACES[source.name])
     for parameter in parameters:
         _add_option(parser, parameter)
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new folder instead of showing it")

@@ -6,19 +6,37 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from claimloom.plans import claims, enrollment, incremental, loads, models, nightly, reporting, rosters, stays, streams
+from claimloom.plans import (
+    claims,
+    enrollment,
+    incremental,
+    loads,
+    models,
+    nightly,
+    reporting,
+    rosters,
+    stays,
+    streams,
+    warehouse,
+)
 from claimloom.plans.steps import claims as claim_steps
 from claimloom.plans.steps import enrollment as enrollment_steps
 from claimloom.plans.steps import reporting as reporting_steps
 from claimloom.plans.steps import rosters as roster_steps
 from claimloom.plans.steps import stays as stay_steps
 
-JOB_MODULES = (loads, claims, rosters, enrollment, stays, reporting, incremental, streams, models, nightly)
+JOB_MODULES = (loads, claims, rosters, enrollment, stays, reporting, warehouse, incremental, streams, models, nightly)
 STEP_MODULES = (claim_steps, roster_steps, enrollment_steps, stay_steps, reporting_steps)
 
+PLACES = {
+    "data_dir": "folder of <table>.parquet inputs or of loaded tables, or catalog:<database>",
+    "csv_path": "CSV file or folder of them",
+    "database": "database of the Spark catalog to publish the results in",
+}
+
 
 def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``modules`` that take a session and then a ``data_dir`` or a ``csv_path``."""
+    """The public functions of ``modules`` that take a session and then one of the ``PLACES``."""
     return {
         name: function
         for module in modules
@@ -26,5 +44,5 @@ def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] in (["spark", "data_dir"], ["spark", "csv_path"])
+        and list(inspect.signature(function).parameters)[:2] in (["spark", place] for place in PLACES)
     }

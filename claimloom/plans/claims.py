@@ -33,10 +33,15 @@ def claims_audit(spark: SparkSession, data_dir: str, output_dir: str | None = No
     service, and the findings. The extract is read once; the rest reads a few of the stored columns.
     """
     tables, output = Tables(spark, data_dir).require(*AUDIT_INPUTS), OutputFolder(spark, output_dir)
-    audited = output.publish("audited_claims", with_dates(with_principal_diagnosis(tables["claims"])))
+    return store_audit(output, tables["claims"], tables["valid_cpt_codes"], tables.code_list("ICD"))
+
+
+def store_audit(output: OutputFolder, claims: DataFrame, cpt: DataFrame, icd: DataFrame) -> DataFrame:
+    """Store the three outputs of an audit, and return the findings as stored."""
+    audited = output.publish("audited_claims", with_dates(with_principal_diagnosis(claims)))
     outputs = {
         "early_claim_ids": quality.early_claim_ids(audited),
-        "audit_findings": quality.audit_findings(audited, tables["valid_cpt_codes"], tables.code_list("ICD")),
+        "audit_findings": quality.audit_findings(audited, cpt, icd),
     }
     return output.publish_all(outputs)["audit_findings"]
 

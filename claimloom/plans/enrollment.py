@@ -50,8 +50,22 @@ def run_enrollment(
     qualification.
     """
     tables, output = Tables(spark, data_dir).require(*ENROLLMENT_INPUTS), OutputFolder(spark, output_dir)
-    screened = materialize(_screened(tables, rules))
-    enrolled = enrollment.enroll_patients(screened, tables["providers"], ProgramLists.read(tables), rules, as_of)
+    inputs = tables["enrollment_import"], tables["exclusions"], tables["providers"], ProgramLists.read(tables)
+    return store_enrollment(output, *inputs, as_of, rules)
+
+
+def store_enrollment(
+    output: OutputFolder,
+    export: DataFrame,
+    exclusions: DataFrame,
+    providers: DataFrame,
+    lists: ProgramLists,
+    as_of: date | None,
+    rules: RosterRules,
+) -> DataFrame:
+    """Store the three outputs of an enrollment, and return the enrollment list as stored."""
+    screened = materialize(enrollment.screen_export(export, exclusions, rules))
+    enrolled = enrollment.enroll_patients(screened, providers, lists, rules, as_of)
     stored = output.publish_all(
         {"enrollment_duplicate_emails": contacts.duplicate_emails(screened), "enrollment_list": enrolled}
     )

@@ -1,13 +1,43 @@
-"""Loading delivered CSV files, so that the other jobs can run on the folder that they were loaded to."""
+"""Jobs that start from delivered CSV files: they load them into stored tables, and work from those."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.operators.frames import rename_if_present
-from claimloom.sources.extracts import read_csv_text, read_roster_csv
-from claimloom.sources.schemas import STANDARD_NAMES, TABLE_SCHEMAS
+from claimloom.modes import Mode
+from claimloom.operators.frames import add_missing_columns, stack
+from claimloom.operators.profiles import profile_columns
+from claimloom.plans.enrollment import store_enrollment
+from claimloom.plans.stays import REPORTING_YEAR, store_checked_stays
+from claimloom.rosters import cleanup, contacts
+from claimloom.rosters.programs import ProgramLists
+from claimloom.rosters.rules import CLEANUP, ENROLLMENT, RosterRules
+from claimloom.sources import schemas
+from claimloom.sources.deliveries import find_deliveries, read_delivery
 from claimloom.sources.stored import OutputFolder
-from claimloom.sources.tables import InputError, declared_schema, plain_header
+from claimloom.sources.tables import InputError, Tables
+from claimloom.stays import measures, utilization
+
+RAW_EXTRACTS = ("claims", "stays", "patient_roster", "enrollment_import")
+
+# The deliveries that enrollment needs, with their columns, and the clinic's headers that differ from those.
+ENROLLMENT_DELIVERIES = {
+    "enrollment_import": schemas.ENROLLMENT_IMPORT,
+    "exclusions": schemas.EXCLUSIONS,
+    "provider_contacts": [schemas.PROVIDERS[name] for name in ("provider_name", "email", "signature")],
+    "ccm_codes": schemas.CODE_FILE_SCHEMAS["CCM"],
+    "rpm_codes": schemas.CODE_FILE_SCHEMAS["RPM"],
+    "device_codes": schemas.CODE_FILE_SCHEMAS["DEVICE"],
+}
+CLINIC_HEADERS = {"Name": "provider_name", "Diagnoses": "code"}
+
+
+def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every column of the raw extracts, to expose missing values and placeholders before any job runs."""
+    tables = Tables(spark, data_dir)
+    profiles = {name: profile_columns(tables[name].drop("loaded_at")) for name in RAW_EXTRACTS}
+    return stack(profile.select(F.lit(name).alias("table_name"), "*") for name, profile in profiles.items())
 
 
 def load_table_files(
@@ -18,23 +48,91 @@ def load_table_files(
     headers: dict[str, str] | None = None,
     line_breaks: bool = True,
 ) -> DataFrame:
-    """Store CSV files as one of the input tables, such as claims, exclusions or providers.
+    """Store CSV files as one of the input tables, so that other jobs can run on ``output_dir``.
+
+    Each file is read by its own header; ``headers`` maps unusual ones to the table's columns. Without
+    ``line_breaks`` in values, a large file is read by many tasks.
+    """
+    if table not in schemas.TABLE_SCHEMAS:
+        raise InputError(f"the table must be one of {', '.join(schemas.TABLE_SCHEMAS)}")
+    columns = schemas.TABLE_SCHEMAS[table], schemas.OPTIONAL_FIELDS.get(table, [])
+    rows = read_delivery(spark, csv_path, *columns, headers, line_breaks)
+    return OutputFolder(spark, output_dir).publish(table, rows)
+
+
+def enroll_from_files(
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str | None = None,
+    as_of: date | None = None,
+    headers: dict[str, str] | None = None,
+    rules: RosterRules = ENROLLMENT,
+) -> DataFrame:
+    """Run the enrollment end to end, from the clinic's six CSV deliveries to the enrollment and letter lists.
+
+    The folder holds enrollment_import, exclusions, provider_contacts, ccm_codes, rpm_codes and device_codes, each
+    as a file ``<name>.csv`` or a folder of files. ``headers`` maps unusual headers to column names.
+    """
+    output, headers = OutputFolder(spark, output_dir), CLINIC_HEADERS | (headers or {})
+    delivered = {
+        name: read_delivery(spark, path, ENROLLMENT_DELIVERIES[name], [schemas.TERTIARY_FIELD], headers)
+        for name, path in find_deliveries(spark, csv_path, list(ENROLLMENT_DELIVERIES)).items()
+    }
+    export, exclusions, providers, *lists = output.publish_all(delivered).values()
+    return store_enrollment(output, export, exclusions, providers, ProgramLists(*lists), as_of, rules)
+
+
+def clean_roster_files(
+    spark: SparkSession,
+    data_dir: str,
+    csv_path: str,
+    output_dir: str | None = None,
+    headers: dict[str, str] | None = None,
+) -> DataFrame:
+    """Load a roster from CSV files of differing layouts, and clean it by the rules as intended.
+
+    A refused tertiary plan removes a patient where their file has that column. Exclusions and diagnoses come from
+    ``data_dir``. Stores the cleaned roster and its mail list (CSV).
+    """
+    tables, output = Tables(spark, data_dir).require("exclusions", "diagnoses"), OutputFolder(spark, output_dir)
+    loaded = load_table_files(spark, csv_path, "patient_roster", output.path, headers)
+    roster = add_missing_columns(loaded, {schemas.TERTIARY_PLAN: "string"})
+    patients = cleanup.clean_patients(roster, tables["exclusions"], tables["diagnoses"], CLEANUP.as_intended())
+    cleaned = output.publish("cleaned_roster_intended", patients)
+    output.hand_off("mail_list", contacts.mail_list(cleaned))
+    phones = ("home_phone", "cell_phone", "main_phone")
+    return cleaned.select("mrn", "row_id", "diagnosis_codes", *phones, schemas.TERTIARY_PLAN)
+
+
+def report_from_stay_files(
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str | None = None,
+    year: int = REPORTING_YEAR,
+    line_breaks: bool = True,
+) -> DataFrame:
+    """Load facility claim files, and report a year's readmission rate, length of stay and provider trends.
 
-    Columns are found by their headers in any order, case and spacing; ``headers`` maps other ones to the table's.
-    A value of the wrong type is an error. A roster without a ``row_id`` is numbered by file name and line.
-    Without ``line_breaks`` in values, a large file is read by many tasks.
+    The folder holds stays and eligibility, each as a file ``<name>.csv`` or a folder of files. The report has one
+    row per ``figure``, and where that applies per provider and month. Stays with bad intervals are quarantined.
     """
-    if table not in TABLE_SCHEMAS:
-        raise InputError(f"the table must be one of {', '.join(TABLE_SCHEMAS)}")
-
-    def named(rows: DataFrame) -> DataFrame:
-        mapped = rename_if_present(rows, headers or {})
-        plain = mapped.toDF(*map(plain_header, mapped.columns))
-        raw_names = {standard: raw for raw, standard in STANDARD_NAMES.items() if raw in TABLE_SCHEMAS[table].names}
-        return rename_if_present(plain, raw_names)
-
-    text = named(read_csv_text(spark, csv_path, multiLine=line_breaks))
-    if "row_id" in TABLE_SCHEMAS[table].names and "row_id" not in text.columns:
-        text = named(read_roster_csv(spark, csv_path, multiLine=line_breaks))
-    typed = text.select(*(F.col(field.name).cast(field.dataType) for field in declared_schema(table, text.columns)))
-    return OutputFolder(spark, output_dir).publish(table, typed)
+    output = OutputFolder(spark, output_dir)
+    delivered = {
+        name: read_delivery(spark, path, schemas.TABLE_SCHEMAS[name], line_breaks=line_breaks)
+        for name, path in find_deliveries(spark, csv_path, ["stays", "eligibility"]).items()
+    }
+    stays, quarantined = store_checked_stays(output, delivered["stays"])
+    eligibility = output.publish("eligibility", delivered["eligibility"])
+    whole_year = F.when(F.col("period") == str(year), F.col("average_days"))
+    parts = [
+        stack([stays, quarantined]).agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read")),
+        stays.agg(F.count("*").alias("accepted_stays")),
+        quarantined.agg(F.count("*").alias("quarantined_stays")),
+        measures.readmission_rate(stays, Mode.INTENDED, year, eligibility),
+        measures.length_of_stay_by_month(stays, year, eligibility).agg(F.max(whole_year).alias("average_days")),
+        measures.provider_readmissions(stays, Mode.INTENDED, year, eligibility).drop("place"),
+        utilization.monthly_admissions(stays, eligibility, year).select("pcp_npi", "admission_month", "admissions"),
+    ]
+    keys = ["pcp_npi", "admission_month"]
+    figures = (part.unpivot([key for key in keys if key in part.columns], None, "figure", "value") for part in parts)
+    return output.publish("stay_report", stack(figures).select("figure", *keys, "value"))

@@ -29,12 +29,16 @@ def load_stay_files(
 
     Without ``line_breaks`` in values, a large file is read by many tasks.
     """
-    checked = materialize(cohort.check_stays(read_claims(spark, csv_path, STAYS, multiLine=line_breaks)))
-    accepted = F.col("status") == cohort.ACCEPTED
-    stored = OutputFolder(spark, output_dir).publish_all(
-        {"loaded_stays": checked.where(accepted), "quarantined_stays": checked.where(~accepted)}
-    )
-    return stack(stored.values()).select(*_CLAIM_COLUMNS, "copies", "status", "stay_days")
+    stays = read_claims(spark, csv_path, STAYS, multiLine=line_breaks)
+    stored = store_checked_stays(OutputFolder(spark, output_dir), stays)
+    return stack(stored).select(*_CLAIM_COLUMNS, "copies", "status", "stay_days")
+
+
+def store_checked_stays(output: OutputFolder, stays: DataFrame) -> list[DataFrame]:
+    """Store each claim once, and return the accepted and the quarantined ones as stored."""
+    checked, accepted = materialize(cohort.check_stays(stays)), F.col("status") == cohort.ACCEPTED
+    tables = {"loaded_stays": checked.where(accepted), "quarantined_stays": checked.where(~accepted)}
+    return list(output.publish_all(tables).values())
 
 
 def stays_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:

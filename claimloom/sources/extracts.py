@@ -4,9 +4,9 @@ Null and empty text lead to different business outcomes, and addresses hold line
 defaults lose both, so all CSV goes through the dialect below: null is an empty field, empty text is ``""``.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,24 +48,28 @@ _READ_OPTIONS = {
 def _load(
     spark: SparkSession, path: str | Sequence[str], schema: StructType | None, file_format: str, options: dict
 ) -> list[DataFrame]:
-    """One frame for each line end, LF or CR LF, that the files' headers have.
+    """One frame for each header line, with its line end, that the CSV files have.
 
-    The CSV parser must be told the line end, or it rewrites the ones inside quoted values.
+    The parser must be told whether lines end in LF or CR LF, or it rewrites the line ends inside quoted values.
     """
     options = {**_READ_OPTIONS[file_format], **options}
-    if not options.get("multiLine") or "lineSep" in options:
+    if file_format != "csv" or "lineSep" in options:
         return [spark.read.load(path, file_format, schema, **options)]
-    files = sorted(map(unquote, spark.read.options(**options).text(path).inputFiles()))
+    files, by_header = sorted(map(unquote, spark.read.options(**options).text(path).inputFiles())), defaultdict(list)
     with ThreadPoolExecutor() as pool:
-        line_ends = list(pool.map(lambda file: _line_end(Location(spark, file)), files))
-    groups = {} if files else {"\n": path}
-    for file, line_end in zip(files, line_ends):
-        groups.setdefault(line_end, []).append(without_wildcards(file))
-    return [spark.read.load(paths, file_format, schema, lineSep=end, **options) for end, paths in groups.items()]
+        for file, header in zip(files, pool.map(lambda file: _first_line(Location(spark, file)), files)):
+            by_header[header].append(without_wildcards(file))
 
+    def load(header: bytes, paths: str | Sequence[str]) -> DataFrame:
+        line_end = {"lineSep": "\r\n" if header.endswith(b"\r\n") else "\n"} if options["multiLine"] else {}
+        return spark.read.load(paths, file_format, schema, **options, **line_end)
 
-def _line_end(file: Location) -> str:
-    return "\r\n" if file.read_start(_MAX_HEADER_BYTES).partition(b"\n")[0].endswith(b"\r") else "\n"
+    return [load(header, paths) for header, paths in by_header.items() if header] or [load(b"", path)]
+
+
+def _first_line(file: Location) -> bytes:
+    line, line_feed, _ = file.read_start(_MAX_HEADER_BYTES).partition(b"\n")
+    return line + line_feed
 
 
 def write_extract(rows: DataFrame, path: str, file_format: str = "csv", **options) -> None:
@@ -96,21 +100,28 @@ def read_code_list(spark: SparkSession, path: str, list_name: str) -> DataFrame:
     return read_extract(spark, path, CODE_FILE_SCHEMAS[list_name])
 
 
-def read_csv_text(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Read CSV files by their header, all columns as text."""
-    return reduce(DataFrame.unionByName, _load(spark, path, None, "csv", options))
+def read_csv_layouts(spark: SparkSession, path: str, **options) -> list[DataFrame]:
+    """Read CSV files by their headers, all columns as text: one frame for each header that occurs."""
+    return _load(spark, path, None, "csv", options)
 
 
 def read_roster_csv(spark: SparkSession, path: str, position: str = "row_id", **options) -> DataFrame:
-    """Read CSV files by their header, all columns as text, numbering rows from 1 by file name and line.
+    """Read CSV files that have the same columns, all as text, numbering rows from 1 by file name and line."""
+    layouts = read_csv_layouts(spark, path, **options)
+    if len({frozenset(text.columns) for text in layouts}) > 1:
+        raise ValueError(f"the files at {path} do not all have the same columns")
+    return number_lines(layouts, position)
+
+
+def number_lines(layouts: Sequence[DataFrame], position: str) -> DataFrame:
+    """The rows of frames read from files, led by their ``position`` by file name and line.
 
     Each split numbers its own rows; a running total over one summary row per split supplies the offsets,
     so the rows themselves are never sorted.
     """
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
     place = {"_split": split, "_line": F.monotonically_increasing_id()}
-    texts = (text.withColumns(place) for text in _load(spark, path, None, "csv", options))
-    lines = materialize(reduce(DataFrame.unionByName, texts))
+    lines = materialize(stack(text.withColumns(place) for text in layouts))
     splits = lines.groupBy("_split").agg(F.count("*").alias("lines"), F.max("_line").alias("last_line"))
     offsets = scan_in_order(materialize(splits), [], ["_split"], totals={"through": F.col("lines")}).select(
         "_split", (F.col("through") - F.col("last_line")).alias("_offset")

@@ -56,6 +56,7 @@ DIAGNOSIS_COLUMNS = (
 )
 
 TERTIARY_PLAN = "tertiary_insurance"
+TERTIARY_FIELD = StructField(TERTIARY_PLAN, _TEXT)
 
 CLAIMS = _schema(
     claim_id=_LONG,
@@ -120,7 +121,7 @@ TABLE_SCHEMAS = {
 }
 
 # Columns that are read where a table has them.
-OPTIONAL_FIELDS = dict.fromkeys(["patient_roster", "enrollment_import"], [StructField(TERTIARY_PLAN, _TEXT)])
+OPTIONAL_FIELDS = dict.fromkeys(["patient_roster", "enrollment_import"], [TERTIARY_FIELD])
 
 # Layout of each code list as it is delivered.
 CODE_FILE_SCHEMAS = {

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from claimloom import Tables, cli
 from claimloom.plans import claims, enrollment, reporting, rosters, stays, streams
-from claimloom.plans.loads import load_table_files
+from claimloom.plans.loads import clean_roster_files, enroll_from_files, load_table_files, report_from_stay_files
+from claimloom.plans.warehouse import NEEDED_COLUMNS, report_on_named_tables
 from claimloom.rosters.programs import ProgramLists
 from claimloom.rosters.rules import ENROLLMENT
 from claimloom.sources.schemas import DIAGNOSIS_COLUMNS, STANDARD_NAMES
 from claimloom.sources.tables import InputError
+from claimloom.stays.kinds import INPATIENT, SNF
 from claimloom.streaming.enrollment import enrolled_patients, take_in_patients
 from claimloom.streaming.feeds import drain, read_feed
 from tests.hostile_data import hostile_tables, write_tables
@@ -94,3 +96,68 @@ def test_a_refused_tertiary_plan_counts_in_the_intended_jobs_and_streams(spark,
     feed = read_feed(spark, tables.path("enrollment_import"), "enrollment_import")
     drain(take_in_patients(feed, tables["exclusions"], ProgramLists.read(tables), output, ENROLLMENT.as_intended()))
     assert enrolled_patients(output).isEmpty()
+
+
+def _deliver(folder, **files: str) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, content in files.items():
+        (folder / f"{name}.csv").write_bytes(content.encode())
+    return str(folder)
+
+
+def test_six_deliveries_with_the_clinics_headers_enroll_in_one_job(spark, tmp_path, output):
+    lists = {"ccm_codes": "Diagnoses\r\n", "rpm_codes": "Diagnoses\r\nI10\r\n"}
+    export = f"{','.join(HEADERS)}\r\n{PATIENT}\r\n"
+    inbox = _deliver(tmp_path / "inbox", enrollment_import=export, exclusions="MRN\r\n", **lists)
+    with pytest.raises(InputError, match="lacks the deliveries provider_contacts, device_codes"):
+        enroll_from_files(spark, inbox, output.path)
+    devices = "Data Point,Diagnoses\r\nBlood Pressure,I10\r\n"
+    contacts = "Name,Mail,Signature\r\nBo Ray,bo@x.example,\r\n"
+    _deliver(tmp_path / "inbox", device_codes=devices, provider_contacts=contacts)
+    with pytest.raises(InputError, match="provider_contacts.csv lacks email"):
+        enroll_from_files(spark, inbox, output.path)
+    enrolled = enroll_from_files(spark, inbox, output.path, headers={"Mail": "email"})
+    shown = enrolled.select("address_line2", "provider_email", "rpm_device")
+    assert_rows(shown, [("x\r\ny\nz", "bo@x.example", "Blood Pressure Monitor")])
+
+
+def test_roster_files_of_differing_layouts_are_cleaned_as_one(spark, tmp_path, output):
+    others = "first_name,last_name,home_phone,cell_phone,email,address_line1,address_line2,city,state,zip"
+    others += ",main_phone,insurance_id,secondary_insurance_id,provider_name"
+    plans, blanks = "primary_insurance,secondary_insurance", "," * others.count(",")
+    plain = f"mrn,{plans},{others}\nM1,Medicare,Aetna,{blanks}\n"
+    lines = [f"{others},{plans},Tertiary Insurance,MRN"]
+    lines += [f"{blanks},Medicare,Aetna,{ending}" for ending in ("TRICARE,M1", "TRICARE,M2", "Cigna,M3")]
+    diagnoses = [{"mrn": mrn, "code": "A,B"} for mrn in ("M1", "M2", "M3")]
+    inbox = _deliver(tmp_path / "inbox", a=plain, b="\r\n".join(lines))
+    cleaned = clean_roster_files(spark, write_tables(tmp_path / "in", {"diagnoses": diagnoses}), inbox, output.path)
+    assert_rows(cleaned.select("mrn", "row_id", "tertiary_insurance"), [("M1", 1, None), ("M3", 4, "Cigna")])
+    assert output.read("mail_list").count() == 2
+
+
+def test_stay_files_are_loaded_and_reported_on(spark, tmp_path, output):
+    claimed = [(1, INPATIENT, "01", "03"), (2, SNF, "04", "10"), (2, SNF, "04", "10"), (3, SNF, "09", "08")]
+    lines = [f"{number},m,{kind},2023-01-{start},2023-01-{end},p,," for number, kind, start, end in claimed]
+    header = "stay_id,mbi,claim_type,from_dt,thru_dt,pcp_npi,diagnosis_code,loaded_at"
+    cover = "mbi,elig_start,elig_end\nm,2020-01-01,\n"
+    inbox = _deliver(tmp_path / "inbox", stays="\n".join([header, *lines]), eligibility=cover)
+    overall = report_from_stay_files(spark, inbox, output.path).where("pcp_npi IS NULL").select("figure", "value")
+    loaded = {"rows_read": 4, "accepted_stays": 2, "quarantined_stays": 1}
+    measured = {"discharged_patients": 1, "readmitted_patients": 0, "readmission_rate": 0, "average_days": 6}
+    assert dict(overall.collect()) == loaded | measured
+
+
+def test_published_views_follow_a_rerun_on_named_tables(spark, hostile_dir, tmp_path, output):
+    tables, names = Tables(spark, hostile_dir), {name: f"dw_{name}" for name in NEEDED_COLUMNS}
+    spark.sql(f"CREATE DATABASE published LOCATION '{tmp_path}/database'")
+    with pytest.raises(InputError, match=r"no table for claims \(dw_claims\)"):
+        report_on_named_tables(spark, "published", output.path, names)
+    for name, physical in names.items():
+        (tables.code_list("ICD") if name == "valid_icd_codes" else tables[name]).createOrReplaceTempView(physical)
+    for age in (70, 80):
+        tables["patients"].withColumn("age", F.lit(age)).createOrReplaceTempView("dw_patients")
+        report_on_named_tables(spark, "published", output.path, names)
+        assert_rows(spark.sql("SELECT age FROM published.age_distribution"), [(age,)])
+    tables["patients"].drop("age").createOrReplaceTempView("dw_patients")
+    with pytest.raises(InputError, match="dw_patients lacks age"):
+        report_on_named_tables(spark, "published", output.path, names)
