@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from claimloom.llm.arrays import Ragged, offsets_of, ranges, run_starts
 from claimloom.llm.records import Keys, pack, row_hashes, unpack
 from claimloom.llm.tasks import arrow_schema, as_batch, map_chunks, store, texts_of
-from claimloom.llm.words import ascii_lower, split_words, string_hashes
+from claimloom.llm.words import ascii_lower, split_words
 from claimloom.operators.frames import stack
 from claimloom.sources.files import Location
 
@@ -117,8 +117,11 @@ def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return found, places[found]
 
 
-def _word_hashes(distinct: pa.Array) -> np.ndarray:
-    return (string_hashes(distinct)[0] >> 1).view(np.int64)
+def _distinct_words(texts: Ragged) -> tuple[np.ndarray, Ragged]:
+    """The hashes of the distinct words, and for each word of each text which of them it is."""
+    words = split_words(ascii_lower(texts))
+    encoded = pa.array((words.quick_hashes() >> 1).view(np.int64)).dictionary_encode()
+    return encoded.dictionary.to_numpy(), Ragged(encoded.indices.to_numpy(), words.offsets)
 
 
 class _Coder:
@@ -133,12 +136,11 @@ class _Coder:
         return self._hashes[np.argsort(self._ranks)]
 
     def tokens(self, texts: Ragged) -> Ragged:
-        words = split_words(ascii_lower(texts))
-        distinct, numbers = words.distinct()
-        codes = _word_hashes(distinct)
-        common, places = _find(self._hashes, codes)
-        codes[common] = _FIRST_WORD + self._ranks[places]
-        return Ragged(codes[numbers], words.offsets).closed_by(_END)
+        hashes, numbers = _distinct_words(texts)
+        codes, order = hashes.copy(), np.argsort(hashes)
+        common, places = _find(self._hashes, hashes[order])
+        codes[order[common]] = _FIRST_WORD + self._ranks[places]
+        return Ragged(codes[numbers.values], numbers.offsets).closed_by(_END)
 
 
 def _ngrams(tokens: Ragged, length: int) -> np.ndarray:
@@ -152,8 +154,8 @@ def _ngrams(tokens: Ragged, length: int) -> np.ndarray:
 
 def _count_words(docs: DataFrame) -> DataFrame:
     def count(chunk: pa.RecordBatch) -> list:
-        distinct, numbers = split_words(ascii_lower(texts_of(chunk))).distinct()
-        return [_word_hashes(distinct), np.bincount(numbers)]
+        hashes, numbers = _distinct_words(texts_of(chunk))
+        return [hashes, np.bincount(numbers.values)]
 
     partial = map_chunks(docs, "word long, count long", count, BLOCK_BYTES)
     return store(partial.groupBy("word").agg(F.sum("count").alias("count")))

@@ -4,60 +4,112 @@ A Spark row spends some thirty bytes on a pair of small word codes. Here a value
 all records that a task has for one shard travel as one cell. Spark still partitions, shuffles and stores the cells.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
 from claimloom.llm.arrays import Ragged, mix, offsets_of, run_starts
 
+# Arrays are worked on in pieces that stay in the processor's cache, which is several times faster.
+_PIECE = 1 << 14
+# Steps that spread 56 bits over the low seven bits of eight bytes: which bits move up, and how far.
+_SPREAD = [(0x00FFFFFFF0000000, 4), (0x0FFFC0000FFFC000, 2), (0x3F803F803F803F80, 1)]
+# By the number of bytes that a value takes, up to nine: which of its first eight exist, and which say "more follow".
+_OWN_BYTES = np.array([(1 << 8 * min(size, 8)) - 1 for size in range(10)], "<u8")
+_CONTINUED = np.roll(_OWN_BYTES, 1) & 0x8080808080808080
+
+
+def _in_pieces(compute: Callable[..., np.ndarray], *arrays: np.ndarray) -> np.ndarray:
+    starts = range(0, max(len(arrays[0]), 1), _PIECE)
+    return np.concatenate([compute(*(array[start : start + _PIECE] for array in arrays)) for start in starts])
+
+
+def _sizes(values: np.ndarray) -> np.ndarray:
+    sizes = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        sizes += (values >= 1 << bits).view(np.uint8)
+    return sizes
+
+
+def _encode(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    spread = values & (1 << 56) - 1
+    for moving, distance in _SPREAD:
+        spread += (spread & moving) * ((1 << distance) - 1)
+    slots = np.column_stack([spread | _CONTINUED.take(sizes), values >> 56])
+    starts = np.arange(0, 16 * len(values), 16)
+    bounds = np.append(np.column_stack([starts, starts + sizes]), 16 * len(values))
+    used = Ragged(slots.view(np.uint8).ravel(), bounds).to_binary().take(starts >> 3)
+    return Ragged.from_strings(used).values
+
 
 def pack(records: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
     """One cell for the rows from each of ``bounds`` to the next, or for all rows. No value may be negative."""
-    values = records.ravel()
-    sizes = np.ones(len(values), np.int8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << bits
-    offsets = offsets_of(sizes)
-    content, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(values):
-        content[places] = values.astype(np.uint8) | 0x80
-        longer = np.flatnonzero(values >= 0x80)
-        values, places = values[longer] >> 7, places[longer] + 1
-    content[offsets[1:] - 1] &= 0x7F
+    values = records.ravel().view("<u8")
+    sizes = _in_pieces(_sizes, values)
     bounds = np.array([0, len(records)]) if bounds is None else bounds
-    return Ragged(content, offsets[bounds * records.shape[1]]).to_binary()
+    return Ragged(_in_pieces(_encode, values, sizes), offsets_of(sizes)[bounds * records.shape[1]]).to_binary()
 
 
 def unpack(cells: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The rows of all ``cells``, one cell after the other."""
     content = Ragged.from_strings(cells.combine_chunks() if isinstance(cells, pa.ChunkedArray) else cells).values
-    places = np.flatnonzero(content < 0x80)
-    values, unfinished = content[places].astype(np.int64), np.arange(len(places))
-    while len(places):
-        # Before the first byte this looks at the very last, which ends a value and so stops the search.
-        earlier = content[places - 1]
-        longer = np.flatnonzero(earlier >= 0x80)
-        places, unfinished = places[longer] - 1, unfinished[longer]
-        values[unfinished] = values[unfinished] << 7 | earlier[longer] & 0x7F
-    return values.reshape(-1, width)
+    # The padding ends a value before the first, and lets eight bytes be read after the last.
+    padded = np.pad(content, (1, 9))
+    eight_after = np.ndarray(len(content) + 1, "<u8", padded, offset=1, strides=1)
+
+    def decode(previous_ends: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        sizes = ends - previous_ends
+        values = eight_after[previous_ends] & (_OWN_BYTES & 0x7F7F7F7F7F7F7F7F).take(sizes)
+        for moving, distance in reversed(_SPREAD):
+            values -= (values >> distance & moving) * ((1 << distance) - 1)
+        longest = np.flatnonzero(sizes == 9)
+        values[longest] |= padded[ends[longest]].astype("<u8") << 56
+        return values
+
+    ends = np.flatnonzero(padded[:-9] < 0x80)
+    return _in_pieces(decode, ends[:-1], ends[1:]).view(np.int64).reshape(-1, width)
 
 
 def row_hashes(keys: np.ndarray) -> np.ndarray:
-    hashes = np.zeros(len(keys), np.uint64)
-    for column in keys.T:
-        hashes = mix(hashes + column.view(np.uint64) + 1)
-    return hashes
+    def hash_rows(rows: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(rows), np.uint64)
+        for column in rows.T:
+            hashes = mix(hashes + column.view(np.uint64) + 1)
+        return hashes
+
+    return _in_pieces(hash_rows, keys)
+
+
+def _sorted_with_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorting values is far faster than ``argsort``, so each position rides in the low bits of its hash."""
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order = (order & low_bits).view(np.int64)
+    ordered = hashes[order]
+    if np.any(ordered[1:] < ordered[:-1]):
+        # Two hashes differ in their low bits alone.
+        order = np.argsort(hashes)
+        ordered = hashes[order]
+    return ordered, order
 
 
 class Keys:
     """The distinct ``rows`` of a matrix, by ascending hash, and for each row of the matrix its number among them."""
 
     def __init__(self, keys: np.ndarray):
-        hashes = row_hashes(keys)
-        order = np.argsort(hashes)
-        first = run_starts(hashes[order])
-        self.rows = keys.take(order[first], axis=0)
-        self.numbers = np.empty(len(keys), np.int32)
-        self.numbers[order] = np.cumsum(first, dtype=np.int32) - 1
+        repeats = slice(None)
+        if keys.shape[1] == 1:
+            # Single words repeat so much that it pays to sort only the distinct ones.
+            encoded = pa.array(keys[:, 0]).dictionary_encode()
+            keys, repeats = encoded.dictionary.to_numpy()[:, None], encoded.indices.to_numpy()
+        hashes, order = _sorted_with_order(row_hashes(keys))
+        first = run_starts(hashes)
+        numbers = np.empty(len(keys), np.int32)
+        numbers[order] = np.cumsum(first, dtype=np.int32) - 1
+        self.rows, self.numbers = keys.take(order[first], axis=0), numbers[repeats]
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Per distinct row, the sum of one value per row of the matrix."""

@@ -5,12 +5,17 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from claimloom.llm.arrays import Ragged, offsets_of, ranges
+from claimloom.llm.arrays import Ragged, mix, offsets_of, ranges
 
 SPACE = ord(" ")
 
+_LONG_SPAN = 32
+_SPANS_IN_CACHE = 1 << 14
+_LENGTH_HASHES = mix(np.arange(_LONG_SPAN + 1, dtype=np.uint64))
+_FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+
 
 def is_space(content: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space: the space, or tab to carriage return."""
@@ -38,12 +43,6 @@ def ascii_lower(texts: Ragged) -> Ragged:
     return Ragged(texts.values + is_between(texts.values, "A", "Z") * np.uint8(32), texts.offsets)
 
 
-def string_hashes(strings: pa.Array) -> np.ndarray:
-    """Two rows, each with an independent 64-bit hash of every byte string."""
-    digests = b"".join(map(xxh3_128_digest, strings.to_numpy(zero_copy_only=False)))
-    return np.frombuffer(digests, "<u8").reshape(-1, 2).T
-
-
 @dataclass(frozen=True)
 class Spans:
     """Parts of texts, in order. Text ``i`` has the spans from ``offsets[i]`` up to ``offsets[i + 1]``."""
@@ -96,8 +95,26 @@ class Spans:
         return encoded.dictionary, encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
+        """Two rows, each with an independent 64-bit hash of every span."""
         strings, numbers = self.distinct()
-        return string_hashes(strings).take(numbers, axis=1)
+        digests = b"".join(map(xxh3_128_digest, strings.to_numpy(zero_copy_only=False)))
+        return np.frombuffer(digests, "<u8").reshape(-1, 2).T.take(numbers, axis=1)
+
+    def quick_hashes(self) -> np.ndarray:
+        """One 64-bit hash per span, mixed from eight bytes at a time. Only long spans are hashed one by one."""
+        content, lengths = np.pad(self.texts.values, (0, 8)), self.stops - self.starts
+        eight_from = np.ndarray(len(content) - 7, "<u8", content, strides=1)
+        hashes = _LENGTH_HASHES.take(lengths, mode="clip")
+        for first in range(0, len(self), _SPANS_IN_CACHE):
+            unfinished = np.arange(first, min(first + _SPANS_IN_CACHE, len(self)))
+            for done in range(0, _LONG_SPAN, 8):
+                left = lengths[unfinished] - done
+                part = eight_from[self.starts[unfinished] + done] & _FIRST_BYTES.take(left, mode="clip")
+                hashes[unfinished] = mix(hashes[unfinished] + part)
+                unfinished = unfinished[np.flatnonzero(left > 8)]
+        for span in np.flatnonzero(lengths > _LONG_SPAN):
+            hashes[span] = xxh3_64_intdigest(content[self.starts[span] : self.stops[span]])
+        return hashes
 
     def joined(self) -> "Spans":
         """The same spans in new texts that hold nothing else but one space between each two."""

@@ -20,6 +20,14 @@ def test_words_never_reach_from_one_text_into_the_next(texts):
     assert found.joined().texts.to_binary().to_pylist() == [" ".join(words(text)).encode() for text in texts]
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a", "\0", "é", "b" * 8, "c" * 15, " "])).map("".join)))
+def test_quick_hashes_are_equal_exactly_for_equal_words(texts):
+    hashes = split_words(Ragged.from_bytes([text.encode() for text in texts])).quick_hashes().tolist()
+    found = [word for text in texts for word in words(text)]
+    assert len(set(zip(found, hashes, strict=True))) == len(set(found)) == len(set(hashes))
+
+
 def test_chunks_hold_all_rows_whole():
     batch = pa.record_batch({"text": ["aaaa", None, "b" * 50, "", "cc", "dd"]})
     parts = list(chunks([batch, batch[:0]], chunk_bytes=4))
