@@ -2,6 +2,9 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +12,9 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import falls_in_year
 from claimloom.functions.text import is_blank
 
+# Whole numbers are summarised in about 2 ** _CELL_BITS cells of equal width, and those in at most _MAX_RANGES ranges.
+_CELL_BITS, _MAX_RANGES = 12, 16
+
 
 def rename_if_present(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Apply renames in order, each only if the old name exists and the new one does not."""
@@ -71,10 +77,29 @@ def literal_for(rows: DataFrame, column: str, value: object) -> Column:
     return F.lit(None if value is None else str(value)).cast(rows.schema[column].dataType)
 
 
+def covering_ranges(rows: DataFrame, column: str) -> list[tuple]:
+    """A few closed ranges that hold every non-null value of ``column``.
+
+    Whole numbers are parted at their widest gaps, so that an old id in a batch of new ones gets a range of its own
+    instead of stretching theirs over all history. Other types have one range.
+    """
+    extremes = F.min(column), F.max(column)
+    low, high = rows.agg(*extremes).first()
+    if not isinstance(low, int) or (shift := (high - low).bit_length() - _CELL_BITS) <= 0:
+        return [(low, high)]
+    by_cell = keep_present(rows, column).groupBy(F.shiftright(F.col(column).cast("long"), shift))
+    cells = sorted((first, last) for _, first, last in by_cell.agg(*extremes).collect())
+    cuts = nlargest(_MAX_RANGES - 1, range(1, len(cells)), key=lambda cut: cells[cut][0] - cells[cut - 1][1])
+    return [(cells[start][0], cells[stop - 1][1]) for start, stop in pairwise([0, *sorted(cuts), len(cells)])]
+
+
 def within_range(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """Keep the rows that ``others`` could match on ``column``. Files outside their range are skipped unread."""
-    bounds = (literal_for(rows, column, bound) for bound in others.agg(F.min(column), F.max(column)).first())
-    return rows.where(F.col(column).between(*bounds) | F.isnull(column))
+    """Keep the rows that ``others`` could match on ``column``. Parquet pages outside their ranges are not read."""
+    inside = [
+        F.col(column).between(literal_for(rows, column, low), literal_for(rows, column, high))
+        for low, high in covering_ranges(others, column)
+    ]
+    return rows.where(reduce(or_, inside, F.isnull(column)))
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

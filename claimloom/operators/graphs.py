@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.frames import stack
 from claimloom.operators.skew import join_lookup
-from claimloom.sources.scratch import materialize
+from claimloom.sources.scratch import RollingTable, materialize
 
 _ITERATIONS_PER_PLAN = 5
 _BROADCAST_NODES = 500_000
@@ -21,15 +21,15 @@ def connected_components(edges: DataFrame, task_edges: int = 200_000) -> DataFra
     hash, which shrinks the graph by a constant factor per pass even if it is one long chain. Once at most
     ``task_edges`` edges are left, a pass costs more than it does, and one task finishes them.
     """
-    moves = []
-    edges = materialize(_without_loops(edges))
+    moves, remaining = [], RollingTable()
+    edges = remaining.replace(_without_loops(edges))
     while edges.count() > task_edges:
         move = materialize(_lowest_neighbours(edges, seed=len(moves)))
         moves.append(move)
         for end in ("a", "b"):
             moved = join_lookup(edges, move.withColumnRenamed("node", end), [end], "inner")
             edges = moved.withColumn(end, F.col("root")).drop("root")
-        edges = materialize(_without_loops(edges))
+        edges = remaining.replace(_without_loops(edges))
 
     roots = materialize(_union_find(edges))
     for move in reversed(moves):
@@ -90,11 +90,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     scores = links.groupBy(F.col("target").alias("node")).agg(F.max("even_share").alias("score"))
     is_source = F.col("source").eqNullSafe(F.col("node"))
     received = damping * F.sum(F.col("score") * F.col("share")) + (1 - damping) * F.max("even_share")
+    latest = RollingTable()
     for step in range(1, iterations + 1):
         passed = links.join(scores.hint("broadcast" if travel else "shuffle_hash"), is_source)
         scores = passed.groupBy(F.col("target").alias("node")).agg(received.alias("score"))
         if step % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
+            scores = latest.replace(scores)
     return scores.where(F.col("node").isNotNull())
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.frames import stack
 from claimloom.operators.skew import join_lookup
-from claimloom.sources.scratch import materialize
+from claimloom.sources.scratch import RollingTable, materialize
 
 
 def split_tails(baskets: DataFrame) -> DataFrame:
@@ -22,11 +22,11 @@ def frequent_itemsets(baskets: DataFrame, min_weight: int, separator: str) -> Da
     A basket has sorted distinct text ``items`` and a ``weight``. Each pass extends only the sets that the
     last one found frequent. It stores what is left of the baskets, equal ones merged, for the next.
     """
-    growing, levels = baskets.withColumn("itemset", F.lit(None).cast("string")), []
+    growing, levels, left = baskets.withColumn("itemset", F.lit(None).cast("string")), [], RollingTable()
     while not levels or not growing.isEmpty():
         grown = split_tails(growing).withColumn("itemset", F.concat_ws(separator, "itemset", "item")).drop("item")
         weights = grown.groupBy("itemset").agg(F.sum("weight").alias("weight"))
         levels.append(materialize(weights.where(F.col("weight") >= min_weight)))
         extensible = join_lookup(grown.where(F.array_size("items") > 0), levels[-1], ["itemset"], "left_semi")
-        growing = materialize(extensible.groupBy("itemset", "items").agg(F.sum("weight").alias("weight")))
+        growing = left.replace(extensible.groupBy("itemset", "items").agg(F.sum("weight").alias("weight")))
     return stack(level.withColumn("size", F.lit(size)) for size, level in enumerate(levels, start=1))

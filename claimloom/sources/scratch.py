@@ -38,6 +38,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession))
 
 
+class RollingTable:
+    """``materialize`` for the state of a loop, which then takes the space of two versions however long it runs."""
+
+    def __init__(self):
+        self._folder: TemporaryFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may be computed from the previous version. That one cannot be read afterwards."""
+        folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+        stored = _store(rows, folder.path)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return stored
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a long-running stream leaves nothing behind."""

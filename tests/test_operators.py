@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations
+from pathlib import Path
 from string import ascii_lowercase
 
 import numpy as np
@@ -16,6 +17,7 @@ from claimloom.operators import frames, graphs, ranking
 from claimloom.operators.itemsets import frequent_itemsets
 from claimloom.operators.periods import merge_intervals
 from claimloom.operators.similarity import DIRECT_BLOCK_SIZE, candidate_pairs, similar_texts
+from claimloom.sources.scratch import RollingTable
 from tests.support import assert_rows
 
 few_examples = examples(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -149,3 +151,30 @@ def test_itemsets_match_counting_every_subset(spark):
             weights.update(dict.fromkeys(combinations(items, size), weight))
     found = frequent_itemsets(spark.createDataFrame(baskets, "items array<string>, weight long"), 10, "+")
     assert_rows(found, [("+".join(items), weight, len(items)) for items, weight in weights.items() if weight >= 10])
+
+
+def test_an_old_key_in_a_batch_does_not_make_the_lookup_read_the_history(spark, tmp_path):
+    spark.range(0, 400_000, numPartitions=2).write.parquet(str(tmp_path / "history"))
+    batch = spark.createDataFrame([(7,), (None,), *((key,) for key in range(399_900, 400_100))], "id long").coalesce(1)
+    nearby = frames.within_range(spark.read.parquet(str(tmp_path / "history")), batch, "id")
+    assert_rows(nearby, [(key,) for key in [7, *range(399_900, 400_000)]])
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+
+
+@pytest.mark.parametrize("keys", [[], [None], [-(2**63), -1, 0, 2**63 - 1], [(-n) ** 3 for n in range(-99, 99)]])
+def test_few_ranges_cover_any_keys(spark, keys):
+    ranges = frames.covering_ranges(spark.createDataFrame([(key,) for key in keys], "id long").coalesce(1), "id")
+    assert len(ranges) <= 16
+    assert all(any(low <= key <= high for low, high in ranges) for key in keys if key is not None)
+
+
+def test_a_rolling_table_gives_up_a_version_only_once_the_next_is_stored(spark):
+    state = RollingTable()
+    first = state.replace(spark.range(0, 3, numPartitions=1))
+    [file] = (Path(uri.removeprefix("file:")) for uri in first.inputFiles())
+    with pytest.raises(Exception, match="simulated"):
+        state.replace(first.select(F.raise_error(F.lit("simulated")).cast("long").alias("id")))
+    assert file.exists()
+    assert_rows(state.replace(first.selectExpr("id + 1 AS id")), [(1,), (2,), (3,)])
+    assert not file.exists()
