@@ -64,14 +64,17 @@ def _find_hits(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_byt
     if window < 1:
         raise ValueError("window must be at least one word")
     listed = store(_benchmark_windows(benchmark, window))
-    size, lengths = listed.agg(F.sum(F.octet_length("phrase") + _ROW_OVERHEAD_BYTES), F.collect_set("length")).first()
+    row_bytes = F.octet_length(F.concat_ws("", "phrase", "item_id")) + _ROW_OVERHEAD_BYTES
+    size, lengths = listed.agg(F.sum(row_bytes), F.collect_set("length")).first()
     phrases, passes = listed.select("hash", "phrase").distinct(), ceil((size or 1) / broadcast_bytes)
     shares = [phrases.where(F.pmod("hash", F.lit(passes)) == number) for number in range(passes)]
     hits = stack(_scan(docs, share, sorted(lengths)) for share in shares)
 
     spans = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))
     words = hits.groupBy("digest").agg(F.sort_array(F.array_distinct(F.flatten(spans))).alias("hit_words"))
-    items = hits.select("digest", "phrase").distinct().join(listed.select("phrase", "item_id").distinct(), "phrase")
+    sources, fits = listed.select("phrase", "item_id").distinct(), passes == 1
+    # One leaked passage may be in any share of the documents, so its phrases are hot keys.
+    items = join_lookup(hits.select("digest", "phrase").distinct(), sources, ["phrase"], "inner", may_broadcast=fits)
     items = items.groupBy("digest").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return store(words.join(items, "digest"))
 

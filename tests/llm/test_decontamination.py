@@ -69,3 +69,13 @@ def test_the_job_matches_its_sql_and_runs_no_python(spark, sample_dir, monkeypat
         for name in ("documents", "benchmark"):
             database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
         assert_matches_sql(result, database, BENCHMARK_CONTAMINATION_SQL)
+
+
+def test_a_passage_in_most_documents_is_spread_over_tasks_and_found_in_all(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(decontamination, "store", lambda rows: plans.append(physical_plan(rows)) or store(rows))
+    docs = documents(spark, [(n, f"page {n}: {'two words' if n else 'clean'}") for n in range(200)])
+    with settings(spark, AS_IF_HUGE):
+        marked = mark_contamination(docs, benchmark(spark, [(1, "two words"), (2, "Two words!")]))
+        assert_rows(marked.select("doc_id", "item_ids"), [(n, ["1", "2"] if n else []) for n in range(200)])
+    assert re.search(r"hashpartitioning\(phrase#\d+, _salt", plans[-1])
