@@ -11,6 +11,7 @@ The Parquet table ``manifest`` beside the files lists them in order. Every task
 of its own, and only the attempt that Spark commits gets into the manifest, so a lost executor does no harm.
 """
 
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
@@ -95,6 +96,11 @@ class TokenFile:
             yield self.doc_ids[first:last], bounds[:-1], Ragged(self.read(bounds[0], bounds[-1]), bounds - bounds[0])
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as Arrow spells it. Tasks open token files through Arrow, which knows S3 by one scheme only."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 class _LibraryTokenizer:
     """A tokenizer of the ``tokenizers`` library, built once in each worker."""
 
@@ -148,7 +154,7 @@ def write_tokens(
     spark = docs.sparkSession
     supply_library(spark)
     tokenizer = spark.sparkContext.broadcast(_LibraryTokenizer(read_tokenizer(tokenizer_path)))
-    uri, schema = Location(spark, folder).uri, arrow_schema(_MANIFEST)
+    uri, schema = arrow_uri(Location(spark, folder).uri), arrow_schema(_MANIFEST)
 
     def fill_files(batches: Iterable[pa.RecordBatch]) -> Iterator[TokenFileWriter]:
         file = TokenFileWriter(percentile)
@@ -182,7 +188,7 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
     """
     supply_library(spark)
     columns = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids array<long>" if with_ids else "")
-    uri, schema = Location(spark, folder).uri, arrow_schema(columns)
+    uri, schema = arrow_uri(Location(spark, folder).uri), arrow_schema(columns)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)

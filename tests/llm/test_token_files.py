@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from claimloom.llm.arrays import Ragged
 from claimloom.llm.jobs import token_export
 from claimloom.llm.pfor import HEADER, pack_blocks, unpack_blocks
-from claimloom.llm.token_files import TokenFile, read_tokens, write_tokens
+from claimloom.llm.token_files import TokenFile, arrow_uri, read_tokens, write_tokens
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, with_clashes
 from tests.support import assert_rows
 
@@ -39,6 +39,11 @@ def test_a_damaged_index_is_noticed():
         unpack_blocks(Ragged(packed.values, packed.offsets + [0, 0, 0, 1]))
 
 
+def test_only_the_scheme_of_an_s3_folder_is_respelled():
+    assert arrow_uri("s3a://corpus/tokens") == arrow_uri("s3n://corpus/tokens") == "s3://corpus/tokens"
+    assert all(arrow_uri(uri) == uri for uri in ["hdfs://nodes/s3a://x", "file:/data/s3a", "s3://corpus"])
+
+
 def test_files_hold_every_row_in_order_of_id(spark, odd_docs, tokenizer, tmp_path):
     folder = str(tmp_path / "with space")
     write_tokens(with_clashes(odd_docs, "content", "ids"), folder, end_id=2, file_tokens=100)
