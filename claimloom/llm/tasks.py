@@ -47,15 +47,15 @@ def supply_library(spark: SparkSession) -> None:
         _supplied_applications.add(spark.sparkContext.applicationId)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Write ``rows`` to the shared folder, and give back the disk that the shuffles behind them took."""
     settings = rows.sparkSession.conf
     # Of calls that overlap, only the one that turned the setting on turns it off.
     if settings.get(_RELEASE_SHUFFLES) == "true":
-        return materialize(rows)
+        return write(rows)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return write(rows)
     finally:
         settings.set(_RELEASE_SHUFFLES, "false")
 

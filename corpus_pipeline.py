@@ -18,12 +18,17 @@ from claimloom.llm.simhash import drop_near_duplicates
 from claimloom.llm.substrings import remove_repeated_passages
 from claimloom.llm.tasks import store
 from claimloom.llm.toxicity import ToxicityClassifier
+from claimloom.sources.scratch import RollingTable
 from claimloom.sources.tables import Tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a toxicity model, learned from the labelled ones among them, does not reject."""
-    model = ToxicityClassifier.fit(docs, training_labels(Tables(spark, sf_dir), "toxic"))
+    """Keep the documents that a toxicity model does not reject.
+
+    The labels describe the table ``documents``, so the model learns from that, whatever part or batch ``docs`` is.
+    """
+    tables = Tables(spark, sf_dir)
+    model = ToxicityClassifier.fit(tables["documents"], training_labels(tables, "toxic"))
     return model.drop_toxic(docs, TOXICITY_THRESHOLD)
 
 
@@ -66,8 +71,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = Tables(spark, sf_dir)["documents"]
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder, read again, and removed once the next one is written.
+    """
+    docs, latest = Tables(spark, sf_dir)["documents"], RollingTable()
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store(stage(spark, docs, sf_dir), latest.replace)
     return docs

@@ -56,3 +56,10 @@ def test_each_stage_takes_its_own_cases_among_odd_rows_and_keeps_all_columns(spa
 @pytest.mark.parametrize(("rows", "expected"), [([], []), ([(2, ""), (1, None)], [(1, [], 0, True)])])
 def test_a_corpus_without_words_runs_through(spark, tmp_path, rows, expected):
     assert_rows(corpus_pipeline.run(spark, write_folder(spark, tmp_path, rows)), expected)
+
+
+def test_a_new_batch_is_judged_by_its_texts_and_not_by_the_labels_of_its_ids(spark, tmp_path):
+    folder = write_folder(spark, tmp_path, [*(CLEAN | TOXIC).items()])
+    clean_under_toxic_ids = [(doc_id, prose(doc_id, 80, "cc")) for doc_id in TOXIC]
+    batch = documents(spark, [*clean_under_toxic_ids, (100, PLANTED[400])])
+    assert_rows(corpus_pipeline.drop_toxic(spark, batch, folder), clean_under_toxic_ids)
