@@ -143,15 +143,16 @@ def _stretches(texts: Ragged) -> Spans:
 class Deobfuscator:
     """The decoder with its language model, a table of 4 MB whatever the size of the corpus."""
 
-    def __init__(self, counts: np.ndarray):
-        self.costs = _smoothed_costs(counts)
+    def __init__(self, costs: np.ndarray):
+        self.costs = costs
 
     @classmethod
     def fit(cls, docs: DataFrame) -> "Deobfuscator":
         """Count character 4-grams over all of every text. Without any text, all letters are equally likely."""
         partial = map_chunks(docs.select("text"), "ngram int, count long", _count_ngrams)
         found = partial.groupBy("ngram").agg(F.sum("count").alias("count")).toArrow()
-        return cls(np.bincount(found["ngram"].to_numpy(), found["count"].to_numpy(), _SYMBOLS**_ORDER))
+        counts = np.bincount(found["ngram"].to_numpy(), found["count"].to_numpy(), _SYMBOLS**_ORDER)
+        return cls(_smoothed_costs(counts))
 
     @cached_property
     def _restored(self) -> Memo:

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.llm.arrays import Ragged, offsets_of, ranges
 from claimloom.llm.gru import Tagger
+from claimloom.llm.model_files import load_arrays, save_arrays
 from claimloom.llm.tasks import annotate, map_chunks, texts_of
 from claimloom.llm.training import Adam, labelled_sample
 
@@ -82,6 +83,16 @@ class LanguageIdentifier:
         languages, classes = np.unique(names, return_inverse=True)
         return cls(tuple(languages), _train(windows.values.reshape(-1, WINDOW_BYTES), classes, hidden, steps))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file."""
+        save_arrays(spark, path, "language", languages=self.languages, **(vars(self.tagger) if self.tagger else {}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageIdentifier":
+        stored = load_arrays(spark, path, "language")
+        languages = tuple(stored.pop("languages").tolist())
+        return cls(languages, Tagger(**stored) if languages else None)
+
     def probabilities(self, texts: Ragged) -> np.ndarray:
         """By text and language, the mean over all bytes."""
         windows, counts = _windows(texts)

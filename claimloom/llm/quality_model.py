@@ -9,11 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from claimloom.llm.arrays import Ragged, mix, offsets_of
+from claimloom.llm.model_files import load_arrays, save_arrays
 from claimloom.llm.repetition import SYMBOLS
 from claimloom.llm.tasks import annotate, map_chunks, texts_of, unused_name
 from claimloom.llm.training import Adam, labelled_sample, sigmoid
@@ -170,6 +171,16 @@ class QualityClassifier:
         marks = found["label"].to_numpy()
         return cls(_train(Features(numbers, values.values), marks, sample.weights(marks), rank, steps), tuple(metadata))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file."""
+        save_arrays(spark, path, "quality", metadata=self.metadata, **vars(self.machine))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        stored = load_arrays(spark, path, "quality")
+        metadata = tuple(stored.pop("metadata").tolist())
+        return cls(FactorisationMachine(**stored), metadata)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``quality``, the probability of label 1, replacing a column of that name.
 

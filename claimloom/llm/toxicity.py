@@ -10,11 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.llm.arrays import Ragged, offsets_of
 from claimloom.llm.deobfuscation import Deobfuscator
+from claimloom.llm.model_files import load_arrays, save_arrays
 from claimloom.llm.tasks import annotate, map_chunks, store, unused_name
 from claimloom.llm.training import Sample, labelled_sample
 from claimloom.llm.words import split_words
@@ -111,6 +112,17 @@ class ToxicityClassifier:
         rates, base_rate = _fit_rates(examples, stems, sample)
         return cls(deobfuscator, stems.filter(rates >= _MIN_RATE), rates[rates >= _MIN_RATE], base_rate)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, with its decoder, to a new file."""
+        learned = {"stems": np.array(self.stems.to_pylist(), str), "rates": self.rates, "base_rate": self.base_rate}
+        save_arrays(spark, path, "toxicity", costs=self.deobfuscator.costs, **learned)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityClassifier":
+        stored = load_arrays(spark, path, "toxicity")
+        stems = pa.array(stored["stems"].tolist(), pa.string())
+        return cls(Deobfuscator(stored["costs"]), stems, stored["rates"], float(stored["base_rate"]))
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         _, present, weights = _stem_weights(self.deobfuscator.restore_texts(texts), self.stems)
         evidence = np.bincount(present.owners, self.rates[present.values] * weights, len(texts))
