@@ -8,7 +8,7 @@ labels, by fitting a Fellegi-Sunter mixture to the counts of agreement patterns.
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.contact import email_key, phone_key
@@ -16,7 +16,7 @@ from claimloom.functions.text import ColumnOrName, folded, full_name
 from claimloom.operators.frames import stack
 from claimloom.operators.graphs import connected_components
 from claimloom.operators.ranking import top_per_group
-from claimloom.operators.skew import join_lookup
+from claimloom.operators.skew import hot_buckets, join_lookup, key_bucket
 from claimloom.reporting.spend import plausible_age
 from claimloom.sources.scratch import materialize
 
@@ -86,7 +86,10 @@ def without_placeholders(records: DataFrame) -> DataFrame:
         F.struct(F.lit(field).alias("field"), F.col(field).alias("value"), F.col(person).alias("person"))
         for field, person in _SHARERS.items()
     ]
-    sharers = records.select(F.inline(F.array(*given))).dropna().distinct().groupBy("field", "value").count()
+    mentions = records.select(F.inline(F.array(*given))).dropna().withColumn("hash", F.xxhash64("field", "value"))
+    # Few values are even given that often, and counting hashes finds them without moving any text.
+    frequent = materialize(mentions.groupBy("hash").count().where(F.col("count") > MAX_SHARERS).select("hash"))
+    sharers = join_lookup(mentions, frequent, ["hash"], "left_semi").distinct().groupBy("field", "value").count()
     shared = materialize(sharers.where(F.col("count") > MAX_SHARERS))
     for (field,) in shared.select("field").distinct().collect():
         values = shared.where(F.col("field") == field).select(F.col("value").alias(field), "count")
@@ -95,21 +98,47 @@ def without_placeholders(records: DataFrame) -> DataFrame:
     return records
 
 
-def _block_members(records: DataFrame) -> DataFrame:
-    """Records (``b``) with one identifier form a ``block``, and so do those of them with like-sounding first names."""
+def _pairs_with_leader(records: DataFrame) -> DataFrame:
+    """The first record (``a``) of each ``block`` with each of its others (``b``).
+
+    Records with one identifier form a block, and so do those of them with like-sounding first names.
+    """
     identifiers = F.array("mrn", "home_phone", "cell_phone", "email", "address", F.concat("born", "last_name"))
-    blocks = F.array(F.xxhash64("identifier"), F.xxhash64("identifier", F.soundex("first_name")))
     identified = records.withColumn("identifier", F.explode(F.array_distinct(F.array_compact(identifiers))))
-    content = F.xxhash64(*(F.coalesce(field, F.lit("")) for field in STARTING_AGREEMENT))
-    return identified.select(F.explode(F.array_distinct(blocks)), "record", content).toDF("block", "b", "content")
+    members = identified.select(F.xxhash64("identifier"), F.soundex("first_name"), "record").toDF("key", "sound", "b")
+    if not (hot := hot_buckets(members, ["key"])):
+        return _pairs_in_distinct_blocks(members)
+    is_hot = key_bucket(["key"]).isin(*hot)
+    return stack([_pairs_in_distinct_blocks(members.where(~is_hot)), _pairs_in_hot_blocks(members.where(is_hot))])
+
+
+def _pairs_in_distinct_blocks(members: DataFrame) -> DataFrame:
+    """A person's records share up to twelve blocks. Named by a hash of their members, equal blocks become one."""
+
+    def led_block(*keys: str) -> Column:
+        block, mark = Window.partitionBy(*keys), F.xxhash64("b")
+        sums = (F.sum(half).over(block) for half in (F.shiftright(mark, 32), mark.bitwiseAND(0xFFFFFFFF)))
+        return F.struct(F.xxhash64(*sums).alias("block"), F.min("b").over(block).alias("a"))
 
+    # In this order, one shuffle and one sort serve both kinds of block.
+    alike = members.repartition("key").withColumn("alike", F.when(F.isnotnull("sound"), led_block("key", "sound")))
+    pairs = alike.withColumn("whole", led_block("key")).select(F.inline(F.array("whole", "alike")), "b")
+    return pairs.where(F.col("a") < F.col("b")).distinct()
 
-def _compare_with_leaders(members: DataFrame, records: DataFrame, leaders: int) -> DataFrame:
-    """Each member of a block with each of its first ``leaders`` (``a``) before it, and their ``pattern``."""
-    first = top_per_group(members, ["block"], ["b"], leaders).select("block", "b", "content")
-    met = join_lookup(members, materialize(first).toDF("block", "a", "leader_content"), ["block"], "inner")
-    met = materialize(met.where(F.col("a") < F.col("b")))
-    return materialize(met.join(with_pattern(met.select("a", "b").distinct(), records), ["a", "b"]))
+
+def _pairs_in_hot_blocks(members: DataFrame) -> DataFrame:
+    """Blocks that may be too large for one task. Their leaders travel to the members."""
+    blocks = F.array_distinct(F.array(F.xxhash64("key"), F.xxhash64("key", "sound")))
+    members = members.select(F.explode(blocks).alias("block"), "b")
+    first = materialize(members.groupBy("block").agg(F.min("b").alias("a")))
+    return join_lookup(members, first, ["block"], "inner").where(F.col("a") < F.col("b"))
+
+
+def _compare_with_leaders(members: DataFrame, leaders: int) -> DataFrame:
+    """Each member of a block with each of its first ``leaders`` (``a``) before it. Members carry their fields."""
+    first = top_per_group(members, ["block"], ["b"], leaders).select("block", "b", "fields_b")
+    met = join_lookup(members, materialize(first).toDF("block", "a", "fields_a"), ["block"], "inner")
+    return _compare_fields(met.where(F.col("a") < F.col("b")))
 
 
 def _level(field: str) -> Column:
@@ -119,12 +148,17 @@ def _level(field: str) -> Column:
     return F.when(left == right, 0).when(near, 1).when(left != right, 2).otherwise(-1)
 
 
+def _compare_fields(pairs: DataFrame) -> DataFrame:
+    pattern = F.array(*map(_level, STARTING_AGREEMENT))
+    return pairs.withColumns({"pattern": pattern, "is_copy": F.col("fields_a") == F.col("fields_b")}).drop("fields_a")
+
+
 def with_pattern(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``pattern``, the array of each field's level of agreement."""
+    """Add ``pattern``, the array of each field's level of agreement, ``fields_b``, and whether b ``is_copy`` of a."""
     fields = records.select("record", F.struct(*STARTING_AGREEMENT))
     # Only the leaders of a block can be in many pairs.
     pairs = join_lookup(pairs, fields.toDF("a", "fields_a"), ["a"], "inner").join(fields.toDF("b", "fields_b"), "b")
-    return pairs.select("a", "b", F.array(*map(_level, STARTING_AGREEMENT)).alias("pattern"))
+    return _compare_fields(pairs)
 
 
 def fit_mixture(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -169,19 +203,19 @@ def link_records(records: DataFrame, min_chance: float = MIN_CHANCE) -> tuple[Da
 
     Records are first compared with the leader of their block. Those that no leader accounts for form the block of
     the next pass, which has twice as many leaders. So one person's many records cost one pass, and no record is
-    given up on before it has met every other that is left.
+    given up on before it has met every other that is left. A later pass moves only the records that are left.
     """
     leaders = 1
-    compared = _compare_with_leaders(_block_members(records), records, leaders)
+    compared = materialize(with_pattern(materialize(_pairs_with_leader(records)), records))
     shares, chances = fit_mixture(compared.select("a", "b", "pattern").distinct())
     linked = same_person_chance(shares, chances) >= min_chance
     links = [compared.where(linked)]
     while not compared.isEmpty():
         # A copy of a leader that does not link with it holds too little to link with anything.
-        accounted = F.bool_or(linked | (F.col("content") == F.col("leader_content"))) | (F.count("*") < leaders)
-        members = compared.groupBy("block", "b", "content").agg(accounted.alias("accounted"))
+        apart = compared.where(~linked & ~F.col("is_copy")).groupBy("block", "b", "fields_b").count()
+        members = materialize(apart.where(F.col("count") >= leaders).drop("count"))
         leaders *= 2
-        compared = _compare_with_leaders(members.where(~F.col("accounted")).drop("accounted"), records, leaders)
+        compared = materialize(_compare_with_leaders(members, leaders))
         links.append(compared.where(linked))
     persons = records.join(connected_components(stack(links)).toDF("record", "person_id"), "record", "left")
     weights = [

@@ -137,7 +137,7 @@ def patient_record_linkage(
     }
     records = materialize(stack(linkage.comparable_records(rows, name) for name, rows in rosters.items()))
     persons, weights = linkage.link_records(materialize(linkage.without_placeholders(records)), min_chance)
-    persons = materialize(persons)
+    persons = materialize(persons.select("record", "person_id", "first_name", "last_name", "born"))
     linked = stack([persons, linkage.link_warehouse(tables["patients"], persons, ages_as_of)])
     outputs = {"person_index": linkage.person_index(linked), "linkage_weights": weights}
     return OutputFolder(spark, output_dir).publish_all(outputs)["person_index"]

@@ -16,9 +16,10 @@ from claimloom.plans.claims_sql import CPT, CURRENT_CLAIMS, ICD
 from claimloom.plans.stays_sql import IS_SNF, USABLE, transfers
 from claimloom.reporting.dashboard import claims_over_time
 from claimloom.reporting.views import Views, reporting_view
+from claimloom.sources.scratch import materialize
 from claimloom.stays.transfers import snf_claims, snf_transfers
 from tests.hostile_data import write_tables
-from tests.support import assert_matches_sql, assert_rows, connect, table
+from tests.support import AS_IF_HUGE, assert_matches_sql, assert_rows, connect, settings, table
 
 
 @pytest.fixture(scope="module")
@@ -194,6 +195,39 @@ def test_linkage_follows_people_through_changes_and_keeps_couples_apart(spark, t
     assert output.read("linkage_weights").count() == len(linkage.STARTING_AGREEMENT) * len(linkage.LEVELS)
 
 
+def made_up_record(person: int, home: int, number: int) -> dict:
+    """One record of an invented person, who shares a last name, a home phone and an address with their ``home``."""
+    own = {"mrn": f"m{person}", "first_name": chr(ord("a") + person) * 5, "born": f"{1930 + person}-01-01"}
+    own |= {"cell_phone": f"555011{person:04d}", "email": f"p{person}@example.org"}
+    shared = {"last_name": f"family{home}", "home_phone": f"555010{home:04d}", "address": f"00001 {home} elm st"}
+    return {"record": f"roster:{person:02d}{number:02d}", **own, **shared}
+
+
+def test_records_that_share_every_identifier_are_paired_once(spark, monkeypatch):
+    sizes = []
+
+    def counting(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(linkage, "materialize", counting)
+    rows = [made_up_record(person, person, number) for person in range(20) for number in range(2)]
+    persons, _ = linkage.link_records(materialize(spark.createDataFrame(rows)))
+    assert_rows(persons.select("record", "person_id"), [(row["record"], row["record"][:-2] + "00") for row in rows])
+    assert max(sizes) == 20
+
+
+def test_a_person_with_very_many_records_is_linked_alike_when_their_blocks_are_split(spark):
+    rows = [made_up_record(person, person // 3, n) for person in range(12) for n in range(60 if person == 1 else 2)]
+    records = materialize(spark.createDataFrame(rows))
+    _, unsplit_weights = linkage.link_records(records)
+    with settings(spark, AS_IF_HUGE):
+        persons, weights = linkage.link_records(records)
+    assert_rows(persons.select("record", "person_id"), [(row["record"], row["record"][:-2] + "00") for row in rows])
+    assert_rows(weights, unsplit_weights)
+
+
 @pytest.mark.parametrize(
     "job",
     [
