@@ -10,7 +10,7 @@ from claimloom.rosters.programs import ProgramLists
 from claimloom.sources.stored import OutputFolder
 from claimloom.sources.tables import Tables
 from claimloom.streaming import claims, enrollment, stays
-from claimloom.streaming.feeds import drain, read_feed
+from claimloom.streaming.feeds import drain, read_feed, state_on_disk
 
 
 def _feed(tables: Tables, name: str, inbox: str | None, options: dict) -> DataFrame:
@@ -59,7 +59,8 @@ def stream_snf_transfers(
 ) -> DataFrame:
     """Raise one alert per transfer to a nursing facility once both of its claims have arrived."""
     output = OutputFolder(spark, output_dir)
-    drain(stays.alert_transfers(_feed(Tables(spark, data_dir), "stays", inbox, feed_options), output))
+    with state_on_disk(spark):
+        drain(stays.alert_transfers(_feed(Tables(spark, data_dir), "stays", inbox, feed_options), output))
     return output.read(stays.TRANSFER_ALERTS)
 
 
@@ -68,8 +69,9 @@ def stream_member_readmissions(
 ) -> DataFrame:
     """Bring each member's admissions, transfers and 30-day readmissions up to date."""
     output = OutputFolder(spark, output_dir)
-    for step in stays.track_members(_feed(Tables(spark, data_dir), "stays", inbox, feed_options), output):
-        drain(step)
+    with state_on_disk(spark):
+        for step in stays.track_members(_feed(Tables(spark, data_dir), "stays", inbox, feed_options), output):
+            drain(step)
     return output.read(stays.MEMBER_READMISSIONS)
 
 

@@ -1,44 +1,66 @@
 """Streaming jobs over facility claims, which arrive in any order.
 
-A claim waits for its partner in the state of a stream-to-stream join, keyed by member and day. A batch thus touches
-only the state of its own claims, and a member with very many claims is spread over many keys.
+What a job remembers lies in keyed state, so a batch touches only the state of its own claims and members.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimloom.operators.frames import stack
+from claimloom.functions.dates import days_between
 from claimloom.sources.files import Location
 from claimloom.sources.stored import OutputFolder
-from claimloom.stays.kinds import INPATIENT, READMISSION_DAYS, TRANSFER_DAYS, once_each, usable_stays
-from claimloom.stays.transfers import snf_claims
+from claimloom.stays.kinds import INPATIENT, READMISSION_DAYS, SNF, TRANSFER_DAYS, is_snf, once_each, usable_stays
+from claimloom.stays.transfers import RANGE_KEY, snf_claims
 from claimloom.streaming.feeds import append_to_table, for_each_batch
 
 TRANSFER_ALERTS = "transfer_alerts"
 MEMBER_READMISSIONS = "member_readmissions"
 MEMBER_EVENTS = "member_events"
 
-
-def _transfers(feed: DataFrame, *columns: str) -> DataFrame:
-    """SNF claims that start on a day that a discharge covers. Each day counts once, so each claim matches once."""
-    days = F.explode(F.array(*(F.date_add("thru_dt", gap) for gap in range(TRANSFER_DAYS + 1))))
-    covered = usable_stays(feed, INPATIENT).select("mbi", days.alias("from_dt")).distinct()
-    return snf_claims(feed, *columns).join(covered, ["mbi", "from_dt"])
+# Long enough that the days before an SNF claim mostly lie in one period, short enough to spread a hot member.
+_PERIOD_DAYS = 16
 
 
 def _period(day: Column) -> Column:
-    """Periods as long as the readmission window, which therefore touches at most two."""
-    return F.floor(day / (READMISSION_DAYS + 1))
+    return F.floor(F.unix_date(day) / _PERIOD_DAYS)
 
 
-def _readmitted_transfers(feed: DataFrame) -> DataFrame:
-    first = F.greatest(F.unix_date("thru_dt"), F.unix_date("from_dt") + 1)
-    last = F.unix_date("thru_dt") + READMISSION_DAYS
-    windows = _transfers(feed).withColumn("period", F.explode(F.sequence(_period(first), _period(last))))
-    admissions = usable_stays(feed, INPATIENT).select("mbi", F.unix_date("from_dt").alias("admitted")).distinct()
-    returns = windows.join(admissions.withColumn("period", _period(F.col("admitted"))), ["mbi", "period"])
-    return once_each(returns.where(F.col("admitted").between(first, last)), "mbi")
+def _transfers(feed: DataFrame, *columns: str) -> DataFrame:
+    """SNF claims that start soon after a discharge, once each.
+
+    A claim waits for its partner in a stream-to-stream join keyed by member and period. Each day of discharge is
+    kept once, so a claim meets at most as many as its periods have days.
+    """
+    start = F.col("from_dt")
+    periods = F.sequence(_period(F.date_sub(start, TRANSFER_DAYS)), _period(start))
+    claims = snf_claims(feed, *columns).withColumn("period", F.explode(periods))
+    discharges = usable_stays(feed, INPATIENT).select("mbi", F.col("thru_dt").alias("discharged")).distinct()
+    met = claims.join(discharges.withColumn("period", _period(F.col("discharged"))), ["mbi", "period"])
+    return once_each(met.where(days_between(start, "discharged").between(0, TRANSFER_DAYS)), *RANGE_KEY, *columns)
+
+
+def _member_totals(ranges: DataFrame) -> DataFrame:
+    """Totals from all date ranges of some members, each with its number of ``claims``. No two are ever paired."""
+    snf, start, end = F.col("is_snf"), F.col("from_dt"), F.col("thru_dt")
+    admission, discharge = F.when(~snf, start), F.when(~snf, end)
+    member = Window.partitionBy("mbi")
+    before = member.orderBy(F.coalesce(discharge, start))
+    after = member.orderBy(F.coalesce(admission, F.greatest(end, F.date_add(start, 1))).desc())
+    transfer = snf & (days_between(start, F.max(discharge).over(before)) <= TRANSFER_DAYS)
+    returned = days_between(F.min(admission).over(after), end) <= READMISSION_DAYS
+
+    def claims(counted: Column) -> Column:
+        return F.sum(F.when(counted, F.col("claims")).otherwise(0))
+
+    judged = ranges.withColumns({"transfer": transfer, "returned": returned})
+    totals = judged.groupBy("mbi").agg(
+        claims(~snf).alias("admissions"),
+        F.max(discharge).alias("last_discharge"),
+        claims(F.col("transfer")).alias("transfers"),
+        claims(F.col("transfer") & F.col("returned")).alias("readmitted_transfers"),
+    )
+    return totals.where(F.col("admissions") > 0)
 
 
 def alert_transfers(feed: DataFrame, output: OutputFolder) -> DataStreamWriter:
@@ -50,23 +72,32 @@ def alert_transfers(feed: DataFrame, output: OutputFolder) -> DataStreamWriter:
 def track_members(feed: DataFrame, output: OutputFolder) -> tuple[DataStreamWriter, DataStreamWriter]:
     """Keep each member's admissions, last discharge, transfers and readmitted transfers in ``MEMBER_READMISSIONS``.
 
-    Spark cannot update totals behind a join of streams, so there are two steps, to be started in this order. The
-    first appends each of those events to ``MEMBER_EVENTS`` once; the second adds them up and stores changed members.
+    There are two steps, to be started in this order. The first drops repeated claims and appends each batch's
+    number of claims per member and date range to ``MEMBER_EVENTS``, so the calendar bounds what a batch adds to a
+    member. The second remembers each member's ranges, and stores new totals for the members that changed.
     """
-    kinds = {
-        "admissions": once_each(usable_stays(feed, INPATIENT), "mbi", "thru_dt"),
-        "transfers": _transfers(feed).select("stay_id", "mbi"),
-        "readmitted_transfers": _readmitted_transfers(feed),
-    }
-    events = stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
     path = f"{output.path}/{MEMBER_EVENTS}"
-    checkpoint = f"{output.path}/_checkpoints/{MEMBER_EVENTS}"
-    recording = events.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
-
-    # With the sink's log in place from the start, the second step never reads files of an unfinished batch.
-    Location(output.spark, f"{path}/_spark_metadata").make_folder()
-    admissions, *others = (F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds)
-    recorded = output.spark.readStream.schema(events.schema).parquet(path)
-    members = recorded.groupBy("mbi").agg(admissions, F.max("thru_dt").alias("last_discharge"), *others)
-    table = output.table(MEMBER_READMISSIONS, key=["mbi"]).declare(members.schema)
-    return recording, for_each_batch(members, output, MEMBER_READMISSIONS, lambda rows, _: table.add(rows), "update")
+    claims = once_each(usable_stays(feed, SNF, INPATIENT), *RANGE_KEY, is_snf().alias("is_snf"))
+
+    def events(rows: DataFrame, batch: str) -> DataFrame:
+        return rows.groupBy(*RANGE_KEY, "is_snf").agg(
+            F.count("*").alias("claims"), F.xxhash64(F.lit(batch)).alias("batch")
+        )
+
+    def record(rows: DataFrame, batch: str) -> None:
+        events(rows, batch).write.parquet(path, mode="append")
+
+    Location(output.spark, path).make_folder()
+    recorded = output.spark.readStream.schema(events(claims, "").schema).option("maxFileAge", "36500d").parquet(path)
+    # A batch repeated after a crash appends the same events again, and the set keeps them once.
+    event = F.struct(*recorded.drop("mbi").columns)
+    members = recorded.groupBy("mbi").agg(F.collect_set(event).alias("events"))
+    table = output.table(MEMBER_READMISSIONS, key=["mbi"]).declare(_member_totals(recorded).schema)
+
+    def store(changed: DataFrame, _: str) -> None:
+        table.add(_member_totals(changed.select("mbi", F.inline("events"))))
+
+    return (
+        for_each_batch(claims, output, MEMBER_EVENTS, record),
+        for_each_batch(members, output, MEMBER_READMISSIONS, store, "update"),
+    )

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from claimloom.plans import streams
 from claimloom.plans.catalog import jobs_in
@@ -115,3 +116,70 @@ def test_batches_with_late_rows_and_a_hot_member_do_not_read_the_history(spark,
     # Nothing is read back but one tier of folders, once, to merge them. Members are stored once per run.
     assert sum(output.path in path for path in scans) == (0 if result == stays.MEMBER_READMISSIONS else 8)
     assert len(output.table(result).folders) < 8
+
+
+def deliver_returning_members(spark, inbox: Path, members: int) -> str:
+    """Each member has a hospital stay, two SNF claims for the same days, and a return. Every row comes thrice."""
+    claimed = [(INPATIENT, "01-01", "01-09"), *[(SNF, "01-10", "01-14")] * 2, (INPATIENT, "01-20", "01-25")]
+    rows = [
+        {"stay_id": 4 * member + n, "mbi": f"m{member}", "claim_type": kind, "from_dt": day(start), "thru_dt": day(end)}
+        for member in range(members)
+        for n, (kind, start, end) in enumerate(claimed)
+    ]
+    table(spark, "stays", rows * 3).write.parquet(str(inbox))
+    return str(inbox)
+
+
+def remembered_rows(writer) -> int:
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+
+
+def test_member_totals_remember_one_row_per_claim_and_one_per_member(spark, tmp_path, output):
+    feed = read_feed(spark, deliver_returning_members(spark, tmp_path / "inbox", 10), "stays")
+    assert sum(map(remembered_rows, stays.track_members(feed, output))) == 40 + 10
+    assert_rows(output.read(stays.MEMBER_READMISSIONS), [(f"m{n}", 2, day("01-25"), 2, 2) for n in range(10)])
+
+
+def test_alerts_remember_two_rows_per_discharge_and_three_per_transfer(spark, tmp_path, output):
+    feed = read_feed(spark, deliver_returning_members(spark, tmp_path / "inbox", 10), "stays")
+    assert remembered_rows(stays.alert_transfers(feed, output)) == 2 * 20 + 3 * 20
+    assert output.read(stays.TRANSFER_ALERTS).count() == 20
+
+
+def test_a_transfer_is_found_on_whichever_day_the_discharge_falls(spark, tmp_path):
+    rows = [
+        {"mbi": f"{offset} {gap}", "claim_type": kind, "from_dt": on, "thru_dt": on}
+        for offset in range(40)
+        for gap in range(-1, 5)
+        for kind, on in ((INPATIENT, day("01-01") + timedelta(offset)), (SNF, day("01-01") + timedelta(offset + gap)))
+    ]
+    folder = write_tables(tmp_path, {"stays": [row | {"stay_id": n} for n, row in enumerate(rows)]})
+    alerts = streams.stream_snf_transfers(spark, folder)
+    assert_rows(alerts.select("mbi"), [(f"{offset} {gap}",) for offset in range(40) for gap in range(4)])
+
+
+def test_member_events_that_are_written_twice_count_once(spark, empty_dir, tmp_path, output):
+    inbox, write = deliver_returning_members(spark, tmp_path / "inbox", 1), DataFrameWriter.parquet
+
+    def crashing(*arguments, **options):
+        write(*arguments, **options)
+        raise OSError("simulated crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(DataFrameWriter, "parquet", crashing)
+        streams.stream_member_readmissions(spark, empty_dir, output.path, inbox)
+    totals = streams.stream_member_readmissions(spark, empty_dir, output.path, inbox)
+    assert spark.read.parquet(f"{output.path}/{stays.MEMBER_EVENTS}").count() == 2 * 3
+    assert_rows(totals, [("m0", 2, day("01-25"), 2, 2)])
+
+
+@pytest.mark.parametrize("job", [streams.stream_snf_transfers, streams.stream_member_readmissions])
+def test_facility_claims_are_remembered_on_disk_if_the_session_names_no_store(spark, empty_dir, tmp_path, output, job):
+    with settings(spark, {STATE_STORE: ROCKS_DB}):
+        spark.conf.unset(STATE_STORE)
+        job(spark, empty_dir, output.path, deliver_returning_members(spark, tmp_path / "inbox", 1))
+        assert spark.conf.get(STATE_STORE, None) is None
+    first_batches = list(Path(output.path).glob("_checkpoints/*/offsets/0"))
+    assert first_batches and all(ROCKS_DB in batch.read_text() for batch in first_batches)
