stream_snf_transfers: do less RocksDB work per claim

Symptom: Transfer alerts took 1,723 CPU seconds per GB, and a run over 7,000 stays was stopped for taking more than 0.3 GB of disk.
Evidence: The stateful stages take most of the CPU, in RocksDB gets and puts. Each put came with a get that only fed a row count in progress reports, and the join opened four databases per partition, each reserving disk.
Fix: state_on_disk turns off that count and the reservation and keeps a join in one database, unless the session says otherwise. The plan and the remembered rows are as before, and existing checkpoints resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2183 -> 1475 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3627 -> 1827 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.84 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2437 -> 1129 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -19,6 +19,15 @@ from claimloom.sources.schemas import OPTIONAL_FIELDS, TABLE_SCHEMAS
 from claimloom.sources.stored import OutputFolder
 from claimloom.sources.tables import reading_schema
 
+_ROCKS_DB_DEFAULTS = {
+    # Counting the rows of the state, which only progress reports show, takes a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join then opens and commits one database per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Otherwise each database reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def read_feed(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Parquet files of one input table as they arrive anywhere below ``inbox``, however old they are by then.
@@ -65,15 +74,20 @@ def append_to_table(rows: DataFrame, output: OutputFolder, name: str) -> DataStr
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams first started within the block keep their state in RocksDB, unless the session names a store."""
-    if spark.conf.get(STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE, ROCKS_DB)
+    """Streams first started within the block keep their state in RocksDB, unless the session names a store.
+
+    RocksDB is set up for state that mostly gains new keys. Whatever the session sets itself is left as it is.
+    """
+    on_disk = spark.conf.get(STATE_STORE, ROCKS_DB) == ROCKS_DB
+    defaults = {STATE_STORE: ROCKS_DB, **_ROCKS_DB_DEFAULTS} if on_disk else {}
+    added = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
+        for name in added:
+            spark.conf.set(name, defaults[name])
         yield
     finally:
-        spark.conf.unset(STATE_STORE)
+        for name in added:
+            spark.conf.unset(name)
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -1,6 +1,7 @@
 """Each stream ends with the batch result, although files come in random order and the job crashes."""
 
 import shutil
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from claimloom.plans.catalog import jobs_in
 from claimloom.session import ROCKS_DB, STATE_STORE
 from claimloom.stays.kinds import INPATIENT, SNF
 from claimloom.streaming import claims, enrollment, stays
-from claimloom.streaming.feeds import drain, for_each_batch, read_feed
+from claimloom.streaming.feeds import drain, for_each_batch, read_feed, state_on_disk
 from tests.hostile_data import write_tables
 from tests.support import (
     assert_matches_sql,
@@ -183,3 +184,53 @@ def test_facility_claims_are_remembered_on_disk_if_the_session_names_no_store(sp
         assert spark.conf.get(STATE_STORE, None) is None
     first_batches = list(Path(output.path).glob("_checkpoints/*/offsets/0"))
     assert first_batches and all(ROCKS_DB in batch.read_text() for batch in first_batches)
+
+
+def test_alerts_on_disk_use_one_database_per_operator_and_do_not_count_its_rows(spark, tmp_path, output):
+    feed = read_feed(spark, deliver_returning_members(spark, tmp_path / "inbox", 10), "stays")
+    with settings(spark, {STATE_STORE: ROCKS_DB}), state_on_disk(spark):
+        query = stays.alert_transfers(feed, output).trigger(availableNow=True).start()
+        query.awaitTermination()
+    operators = query.lastProgress.stateOperators
+    assert {operator.numStateStoreInstances / operator.numShufflePartitions for operator in operators} == {1}
+    assert all(operator.numRowsUpdated > 0 >= operator.numRowsTotal for operator in operators)
+    assert output.read(stays.TRANSFER_ALERTS).count() == 20
+
+
+def test_state_on_disk_leaves_the_settings_of_the_session_alone(spark):
+    counting, before = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", spark.conf.getAll
+    with state_on_disk(spark):
+        assert spark.conf.getAll == before
+    with settings(spark, {STATE_STORE: ROCKS_DB, counting: "true"}), state_on_disk(spark):
+        assert spark.conf.get(counting) == "true"
+    assert spark.conf.getAll == before
+
+
+def deliver_odd_claims(spark, inbox: Path, kind: str) -> str:
+    """Claims of one kind with repeated and null ids, no member and bad dates. Every row comes twice."""
+    start, end = ("01-10", "01-14") if kind == SNF else ("01-01", "01-09")
+    claimed = [(1, "m", start, end), (1, "n", start, end), (None, "m", start, end), (2, "", start, end)]
+    unusable = [(3, None, start, end), (4, "m", None, end), (5, "m", start, None), (6, "m", end, start)]
+    rows = [
+        {"stay_id": stay_id, "mbi": mbi, "claim_type": kind, "from_dt": day(first), "thru_dt": day(last)}
+        for stay_id, mbi, first, last in claimed + unusable
+    ]
+    table(spark, "stays", rows * 2).write.parquet(str(inbox), mode="append")
+    return str(inbox)
+
+
+@pytest.mark.parametrize("tuned_at_first", [True, False])
+def test_alerts_on_disk_resume_over_odd_claims_however_they_were_started(spark, tmp_path, output, tuned_at_first):
+    def alerts_after(kind: str):
+        feed = read_feed(spark, deliver_odd_claims(spark, tmp_path / "inbox", kind), "stays")
+        return stays.alert_transfers(feed, output)
+
+    with settings(spark, {STATE_STORE: ROCKS_DB}):
+        with state_on_disk(spark) if tuned_at_first else nullcontext():
+            drain(alerts_after(SNF))
+        with state_on_disk(spark):
+            with crash_before_commit(stays.TRANSFER_ALERTS, version=3):
+                drain(alerts_after(INPATIENT))
+            drain(alerts_after(SNF))
+    alerts = output.read(stays.TRANSFER_ALERTS)
+    assert_rows(alerts.select("stay_id", "mbi"), [(1, "m"), (1, "n"), (None, "m"), (2, "")])
