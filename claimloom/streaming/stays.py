@@ -91,11 +91,14 @@ def track_members(feed: DataFrame, output: OutputFolder) -> tuple[DataStreamWrit
     recorded = output.spark.readStream.schema(events(claims, "").schema).option("maxFileAge", "36500d").parquet(path)
     # A batch repeated after a crash appends the same events again, and the set keeps them once.
     event = F.struct(*recorded.drop("mbi").columns)
-    members = recorded.groupBy("mbi").agg(F.collect_set(event).alias("events"))
+    # Events are reduced already, so sets built ahead of the shuffle would only be packed and unpacked once more.
+    # Only under a new name does the key reach the sink with its partitioning, which the windows there then reuse.
+    by_member = recorded.withColumnRenamed("mbi", "member").repartition("member")
+    members = by_member.groupBy("member").agg(F.collect_set(event).alias("events"))
     table = output.table(MEMBER_READMISSIONS, key=["mbi"]).declare(_member_totals(recorded).schema)
 
     def store(changed: DataFrame, _: str) -> None:
-        table.add(_member_totals(changed.select("mbi", F.inline("events"))))
+        table.add(_member_totals(changed.select(F.col("member").alias("mbi"), F.inline("events"))))
 
     return (
         for_each_batch(claims, output, MEMBER_EVENTS, record),

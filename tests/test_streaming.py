@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from claimloom.plans import streams
 from claimloom.plans.catalog import jobs_in
 from claimloom.session import ROCKS_DB, STATE_STORE
+from claimloom.sources.stored import StoredTable
 from claimloom.stays.kinds import INPATIENT, SNF
 from claimloom.streaming import claims, enrollment, stays
 from claimloom.streaming.feeds import drain, for_each_batch, read_feed, state_on_disk
@@ -22,6 +23,7 @@ from tests.support import (
     connect,
     crash_before_commit,
     day,
+    physical_plan,
     recorded_scans,
     settings,
     sql_of,
@@ -234,3 +236,29 @@ def test_alerts_on_disk_resume_over_odd_claims_however_they_were_started(spark,
             drain(alerts_after(SNF))
     alerts = output.read(stays.TRANSFER_ALERTS)
     assert_rows(alerts.select("stay_id", "mbi"), [(1, "m"), (1, "n"), (None, "m"), (2, "")])
+
+
+def test_member_events_are_shuffled_once_and_only_then_put_into_sets(spark, tmp_path, output, monkeypatch):
+    feed = read_feed(spark, deliver_returning_members(spark, tmp_path / "inbox", 10), "stays")
+    record, total = stays.track_members(feed, output)
+    sink_plans, add = [], StoredTable.add
+
+    def recording(target: StoredTable, rows):
+        sink_plans.append(physical_plan(rows))
+        return add(target, rows)
+
+    monkeypatch.setattr(StoredTable, "add", recording)
+    drain(record)
+    query = total.trigger(availableNow=True).start()
+    query.awaitTermination()
+    _, ahead_of_shuffle = query._jsq.explainInternal(False).split("Exchange")
+    assert "Aggregate" not in ahead_of_shuffle
+    assert sink_plans and not any("Exchange" in plan for plan in sink_plans)
+
+
+def test_member_totals_on_disk_resume_over_odd_claims(spark, empty_dir, tmp_path, output):
+    with settings(spark, {STATE_STORE: ROCKS_DB}):
+        for kind in (SNF, INPATIENT, SNF):
+            inbox = deliver_odd_claims(spark, tmp_path / "inbox", kind)
+            totals = streams.stream_member_readmissions(spark, empty_dir, output.path, inbox)
+    assert_rows(totals, [(mbi, count, day("01-09"), count, 0) for mbi, count in (("m", 2), ("n", 1), ("", 1))])
