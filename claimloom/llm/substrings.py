substring_dedup: send fewer bytes through the shuffles

Symptom: Removing repeated passages from 0.51 GB of documents wrote and read 3,467 MB of shuffle, 6.8 times the input.
Evidence: Anchor and window rows took 1,142 and 859 MB, as each carried a hash of its text and they left in hash order, which compresses badly. The text was written twice, 565 and 563 MB.
Fix: Hashes leave in text order, anchors keep only the bits that their partition needs, and the text hash is sent only if ids repeat. When documents have no further columns, both joins read one shuffle of the text. Windows still match on 96 bits, and no broadcast is added.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 599 -> 511 s, shuffle 4.10 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.22 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 136 MB; at 6 GB of input CPU 4066 -> 3787 s, shuffle 44.40 -> 28.32 GB, spill 0.00 -> 0.00 GB, read 18.45 -> 12.24 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 241 -> 300 s, shuffle 0.83 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.55 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 134 -> 69 MB.

@@ -10,9 +10,11 @@ copies of a window lie, some offset below the period puts both on a cover positi
 3. The marks go back to their documents.
 
 No pairs of documents are formed. Repeats within a chunk of text are settled on the spot, and each chunk sends
-a hash only once: a passage in every document is one row per 2 MB of text.
+a hash only once: a passage in every document is one row per 2 MB of text. Hashes leave in the order of the
+text, so that the shuffle compresses away most of what names their document.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations, count
 
@@ -23,14 +25,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.llm.arrays import Ragged, covered, mix, ranges, run_starts
-from claimloom.llm.tasks import annotate, map_chunks, store, texts_of, unused_name
+from claimloom.llm.tasks import Compute, annotate, map_chunks, store, texts_of, unused_name
 from claimloom.llm.words import Spans, split_words
+from claimloom.operators.skew import is_small
+from claimloom.session import shuffle_width
 
 # Searching for a smallest cover is instant up to this period, where 6 positions in 31 are enough.
 _MAX_PERIOD = 31
 # A mark is a run of word positions in one number: its length above these bits, its first position below.
 # Length zero stands for a single position that the shuffle has yet to decide on.
 _POSITION_BITS = 32
+# Anchors only choose where to look, so a chance match costs a few windows and never changes the result.
+# So many bits tell apart the anchors within a shuffle partition: of 4 million, one in 1,000 matches by chance.
+_ANCHOR_BITS = 32
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -46,6 +53,10 @@ def _sequence_hashes(word_hashes: np.ndarray, starts: np.ndarray, length: int) -
     return hashes.view(np.int64)
 
 
+def _leading_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return hashes & (-1 << (64 - bits))
+
+
 def _has_room(words: Spans, length: int) -> np.ndarray:
     """Which words start a sequence of ``length`` words within their text."""
     return words.positions + length <= words.counts[words.owners]
@@ -79,19 +90,22 @@ class _Search:
     period: int
     cover: tuple[int, ...]
     single_spaced: bool
+    anchor_bits: int
+    row_key: tuple[str, ...]
 
     def anchors(self, chunk: pa.RecordBatch) -> list:
         words, length = split_words(texts_of(chunk)), self.window - self.period + 1
         on_cover = np.isin(np.arange(self.period), self.cover)[words.positions % self.period]
         starts = np.flatnonzero(on_cover & _has_room(words, length) & (words.counts >= self.window)[words.owners])
-        hashes = _sequence_hashes(words.hashes()[0], starts, length)
+        hashes = _leading_bits(_sequence_hashes(words.hashes()[0], starts, length), self.anchor_bits)
         order = np.argsort(hashes)
-        starts, hashes = starts[order], hashes[order]
-        first = run_starts(hashes)
-        marks, at = _make_marks(words, starts[first], starts[~(first & np.roll(first, -1))], gap=self.period)
-        return self._rows(chunk, words.owners[at], marks, hashes[first])
+        first = run_starts(hashes[order])
+        sent, repeats = np.sort(order[first]), order[~(first & np.roll(first, -1))]
+        marks, at = _make_marks(words, starts[sent], starts[repeats], gap=self.period)
+        return self._rows(chunk, words.owners[at], marks, hashes[sent])
 
     def windows(self, chunk: pa.RecordBatch) -> list:
+        chunk = chunk.drop_null()
         words = split_words(texts_of(chunk))
         anchors, lengths = _read_marks(words, chunk["marks"])
         earliest = anchors - np.minimum(words.positions[anchors], self.period - 1)
@@ -99,21 +113,20 @@ class _Search:
         hashes, checks = (_sequence_hashes(row, starts, self.window) for row in words.hashes())
         doc_ids = chunk["doc_id"].to_numpy()[words.owners[starts]]
         order = np.lexsort((doc_ids, hashes))
-        starts, hashes, checks, doc_ids = starts[order], hashes[order], checks[order] >> 32, doc_ids[order]
-        first = run_starts(hashes, checks)
+        checks, doc_ids = _leading_bits(checks, 32), doc_ids[order]
+        first = run_starts(hashes[order], checks[order])
         later = doc_ids > doc_ids[first][np.cumsum(first) - 1]
         # Of a window's repeats within one document only the first is sent. The last step finds the others.
-        sent = ~later & (first | run_starts(words.owners[starts]))
-        marks, at = _make_marks(words, starts[sent], starts[later])
-        checks = np.pad(checks[sent], (0, len(marks) - sent.sum()))
-        return [*self._rows(chunk, words.owners[at], marks, hashes[sent]), checks]
+        sent = np.sort(order[~later & (first | run_starts(words.owners[starts[order]]))])
+        marks, at = _make_marks(words, starts[sent], starts[order[later]])
+        checks = np.pad(checks[sent], (0, len(marks) - len(sent)))
+        return self._rows(chunk, words.owners[at], marks, hashes[sent], checks)
 
-    @staticmethod
-    def _rows(chunk: pa.RecordBatch, owners: np.ndarray, marks: np.ndarray, hashes: np.ndarray) -> list:
+    def _rows(self, chunk: pa.RecordBatch, owners: np.ndarray, marks: np.ndarray, hashes: np.ndarray, *more) -> list:
         """Settled marks have no hash to meet by. They get a key that spreads them over the shuffle."""
-        doc_ids, contents = chunk["doc_id"].to_numpy()[owners], chunk["content"].to_numpy()[owners]
+        doc_ids, *contents = (chunk[name].to_numpy()[owners] for name in self.row_key)
         spread = mix(mix(doc_ids[len(hashes) :].view(np.uint64)) + marks[len(hashes) :].view(np.uint64))
-        return [doc_ids, contents, marks, np.append(hashes, spread.view(np.int64))]
+        return [doc_ids, *contents, *more, np.append(hashes, spread.view(np.int64)), marks]
 
     def remove(self, chunk: pa.RecordBatch, marks: pa.Array) -> list:
         words = split_words(texts_of(chunk))
@@ -136,8 +149,16 @@ def _cut_out(words: Spans, removed: np.ndarray) -> Ragged:
     return words.texts.where(~covered(words.starts[removed], stops[removed], size))
 
 
-def _gather(marks: DataFrame) -> DataFrame:
-    return store(marks.groupBy("doc_id", "content").agg(F.collect_set("mark").alias("marks")))
+def _row_key(docs: DataFrame) -> dict[str, Column]:
+    """What a mark names its row by: the id, and only if some rows share an id, a hash of the text too."""
+    key = {"doc_id": F.col("doc_id").cast("long")}
+    if docs.groupBy(key["doc_id"]).count().where(F.col("count") > 1).isEmpty():
+        return key
+    return key | {"content": F.hash(F.col("text").cast("string")).cast("long")}
+
+
+def _gather(marks: DataFrame, row_key: Iterable[str]) -> DataFrame:
+    return marks.groupBy(*row_key).agg(F.collect_set("mark").alias("marks"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, single_spaced: bool = False) -> DataFrame:
@@ -153,25 +174,34 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, single_spaced: b
     if window < 1:
         raise ValueError("window must be at least one word")
     period = min((window + 1) // 2, _MAX_PERIOD)
-    search = _Search(window, period, difference_cover(period), single_spaced)
-    # The content tells apart rows that share an id.
-    content = F.hash(F.col("text").cast("string"))
-    keyed = docs.select(F.col("doc_id").cast("long"), content.alias("content"), "text").dropna()
-    columns = "doc_id long, content int, mark long, key long"
-
-    anchors = map_chunks(keyed, columns, search.anchors)
-    anchors = anchors.withColumn("copies", F.count("*").over(Window.partitionBy("key")))
-    shared = _gather(anchors.where(_is_settled() | (F.col("copies") > 1)))
-
-    windows = map_chunks(keyed.join(shared, ["doc_id", "content"]), f"{columns}, check int", search.windows)
+    row_key, partitions, found = _row_key(docs), shuffle_width(docs.sparkSession), unused_name(docs)
+    anchor_bits = _ANCHOR_BITS + partitions.bit_length()
+    search = _Search(window, period, difference_cover(period), single_spaced, anchor_bits, tuple(row_key))
+
+    def by_hash(rows: DataFrame, compute: Compute, *more: str) -> DataFrame:
+        hashes = map_chunks(rows, ", ".join(f"{name} long" for name in (*row_key, *more, "key", "mark")), compute)
+        # Spark would merge partitions by their compressed size, and so give a task too many of these rows to sort.
+        return hashes if is_small(docs) else hashes.repartition(partitions, "key")
+
+    def with_marks(marks: DataFrame) -> DataFrame:
+        same_row = [value == F.col(found)[name] for name, value in row_key.items()]
+        return docs.join(marks.select(F.struct("*").alias(found)), same_row, "left")
+
+    keyed = docs.select(*(value.alias(name) for name, value in row_key.items()), "text").dropna()
+    anchors = by_hash(keyed, search.anchors).withColumn("copies", F.count("*").over(Window.partitionBy("key")))
+    shared = store(_gather(anchors.where(_is_settled() | (F.col("copies") > 1)), row_key))
+
+    # Rows without marks are blanked and not filtered out, so that both joins can read one shuffle of the text.
+    suspects = with_marks(shared).select(f"{found}.*", F.when(F.isnotnull(found), F.col("text")).alias("text"))
+    windows = by_hash(suspects, search.windows, "check")
     windows = windows.withColumn("earliest", F.min("doc_id").over(Window.partitionBy("key", "check")))
-    repeated = _gather(windows.where(_is_settled() | (F.col("doc_id") > F.col("earliest"))))
-
-    found = unused_name(docs)
+    repeated = _gather(windows.where(_is_settled() | (F.col("doc_id") > F.col("earliest"))), row_key)
+    if len(docs.columns) > 2:
+        # Further columns need a shuffle of their own. Storing the marks frees the disk of the first one for it.
+        repeated = store(repeated)
 
     def remove(chunk: pa.RecordBatch) -> list:
         return search.remove(chunk, pc.struct_field(chunk[found], "marks"))
 
-    same_row = [F.col("doc_id") == F.col(found)["doc_id"], content == F.col(found)["content"]]
-    marked = docs.join(repeated.select(F.struct("*").alias(found)), same_row, "left")
+    marked = with_marks(repeated)
     return annotate(marked, "text string, n_words long, n_removed long", remove, reads=["text", found]).drop(found)

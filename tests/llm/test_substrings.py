@@ -1,13 +1,15 @@
 from itertools import product
 
 import duckdb
+import numpy as np
 import pytest
 
+from claimloom.llm import substrings
 from claimloom.llm.jobs import repeated_passages
 from claimloom.llm.jobs_sql import REPEATED_PASSAGES_SQL
 from claimloom.llm.substrings import difference_cover, remove_repeated_passages
-from tests.llm.corpus import babble, documents, odd_rows, with_clashes, words
-from tests.support import assert_matches_sql, assert_rows, settings
+from tests.llm.corpus import babble, documents, odd_rows, prose, with_clashes, words
+from tests.support import AS_IF_HUGE, assert_matches_sql, assert_rows, physical_plan, settings
 
 
 def by_brute_force(rows: list[tuple], window: int) -> list[tuple]:
@@ -57,6 +59,37 @@ def test_odd_rows_match_brute_force_and_keep_their_other_columns(odd_docs):
     assert_rows(found.select("doc_id", "text", "n_words", "n_removed", "marks", "content"), expected)
 
 
+@pytest.mark.parametrize("ids_repeat", [True, False])
+def test_both_joins_read_one_shuffle_of_the_text_and_odd_rows_match_brute_force(spark, ids_repeat):
+    rows = odd_rows() if ids_repeat else list(dict(reversed(odd_rows())).items())
+    with settings(spark, AS_IF_HUGE):
+        found = remove_repeated_passages(documents(spark, rows), single_spaced=True)
+        assert_rows(found, by_brute_force(rows, 13))
+    assert any("ReusedExchange" in step and "text" in step for step in physical_plan(found).splitlines())
+
+
+def test_hashes_leave_in_text_order_and_carry_no_content_if_ids_are_unique(spark, monkeypatch):
+    sent, map_chunks = [], substrings.map_chunks
+
+    def recording(*arguments):
+        sent.append(map_chunks(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(substrings, "map_chunks", recording)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        remove_repeated_passages(documents(spark, [(1, prose(1, 100)), (2, prose(1, 100))]))
+        anchors, windows = (hashes.where("doc_id = 1").toArrow() for hashes in sent)
+    for hashes in (anchors, windows):
+        assert "content" not in hashes.column_names
+        assert len(hashes) > 1 and (np.diff(hashes["mark"]) > 0).all()
+
+
+def test_anchors_that_match_by_chance_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_ANCHOR_BITS", 4)
+    rows = [(seed, f"{prose(seed, 40)} {prose(100 + seed % 3, 10 + seed)}") for seed in range(12)]
+    assert_rows(remove_repeated_passages(documents(spark, rows), single_spaced=True), by_brute_force(rows, 13))
+
+
 def test_kept_words_keep_their_white_space(spark):
     rows = [(1, " a b\tc\n"), (2, "x\n\ny a  b c\nz\n"), (3, "a b c")]
     found = remove_repeated_passages(documents(spark, rows), window=3)
